@@ -46,7 +46,9 @@ class Entry:
         """A map from column name to definition; in document order if that was asked for."""
         if self._text is None:
             return json_schema.properties(self.schema)
-        return jsons.ordered_members(jsons.member(self.schema, "properties"), jsons.text_at(self._text, "schema", "properties"))
+        return jsons.ordered_members(
+            jsons.member(self.schema, "properties"), jsons.text_at(self._text, "schema", "properties")
+        )
 
     @property
     def settings(self) -> Column:
@@ -63,7 +65,9 @@ def _entries() -> Column:
     return jsons.as_array(jsons.parse_members(F.col("catalog_json"), "streams")["streams"])
 
 
-def with_streams(catalogs: DataFrame, describe: Callable[[Entry], dict[str, Column]], in_order: bool = False) -> DataFrame:
+def with_streams(
+    catalogs: DataFrame, describe: Callable[[Entry], dict[str, Column]], in_order: bool = False
+) -> DataFrame:
     """The readable catalogs, each with ``streams`` in place of its text: one struct of facts per entry.
 
     ``in_order`` gives ``Entry.columns`` in document order, at the price of a second parse.
@@ -77,12 +81,20 @@ def with_streams(catalogs: DataFrame, describe: Callable[[Entry], dict[str, Colu
         streams = F.zip_with(_entries(), texts, lambda value, text: facts(Entry(value, text)))
     else:
         streams = F.transform(_entries(), lambda value: facts(Entry(value)))
-    return with_computed(spread(catalogs, "catalog_id"), streams=streams).where(F.isnotnull("streams")).drop("catalog_json")
+    return (
+        with_computed(spread(catalogs, "catalog_id"), streams=streams)
+        .where(F.isnotnull("streams"))
+        .drop("catalog_json")
+    )
 
 
 def unreadable_catalogs(catalogs: DataFrame) -> DataFrame:
     """The catalogs that aren't a JSON object with a streams array."""
-    return with_computed(spread(catalogs, "catalog_id"), _unreadable=F.isnull(_entries())).where("_unreadable").drop("_unreadable")
+    return (
+        with_computed(spread(catalogs, "catalog_id"), _unreadable=F.isnull(_entries()))
+        .where("_unreadable")
+        .drop("_unreadable")
+    )
 
 
 def replication_methods(settings: Column) -> Column:
@@ -147,7 +159,11 @@ def discover_columns(catalogs: DataFrame) -> DataFrame:
 
     described = with_streams(
         catalogs,
-        lambda entry: {"id": entry.id, "key": entry.key, "columns": F.transform(F.map_entries(entry.columns), describe_column)},
+        lambda entry: {
+            "id": entry.id,
+            "key": entry.key,
+            "columns": F.transform(F.map_entries(entry.columns), describe_column),
+        },
         in_order=True,
     )
     streams = described.select("catalog_id", F.posexplode("streams").alias("stream_index", "stream"))
@@ -164,7 +180,9 @@ def discover_columns(catalogs: DataFrame) -> DataFrame:
 
 def catalog_drift(catalogs: DataFrame) -> DataFrame:
     """The tables and columns that appeared, vanished or changed type since each connection's previous catalog."""
-    described = with_streams(catalogs, lambda entry: {"key": entry.id, "value": json_schema.type_signatures(entry.schema)})
+    described = with_streams(
+        catalogs, lambda entry: {"key": entry.id, "value": json_schema.type_signatures(entry.schema)}
+    )
     first_of_each = bind(
         F.col("streams.key"),
         lambda ids: F.filter("streams", lambda stream, index: F.array_position(ids, stream["key"]) == index + 1),
@@ -190,12 +208,16 @@ def _table_drift(stream_id: Column, old: Column, new: Column) -> Column:
 
     def difference(name: Column, kind: Column, old_type: Column, new_type: Column) -> Column:
         names = ("tap_stream_id", "column_name", "drift_kind", "old_type", "new_type")
-        return F.struct(*(value.alias(alias) for alias, value in zip(names, (stream_id, name, kind, old_type, new_type))))
+        return F.struct(
+            *(value.alias(alias) for alias, value in zip(names, (stream_id, name, kind, old_type, new_type)))
+        )
 
     def column_drift(name: Column, old_type: Column, new_type: Column) -> Column:
         kind = first_label({"column_added": F.isnull(old_type), "column_removed": F.isnull(new_type)}, "type_changed")
         return F.when(differs(old_type, new_type), difference(name, kind, old_type, new_type))
 
     no_type = F.lit(None).cast("string")
-    whole_table = difference(F.lit(""), first_label({"stream_added": F.isnull(old)}, "stream_removed"), no_type, no_type)
+    whole_table = difference(
+        F.lit(""), first_label({"stream_added": F.isnull(old)}, "stream_removed"), no_type, no_type
+    )
     return F.coalesce(F.array_compact(F.map_values(F.map_zip_with(old, new, column_drift))), F.array(whole_table))

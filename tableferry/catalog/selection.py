@@ -30,10 +30,18 @@ def select_streams(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
         },
     )
     asked = requests.select("job_id", "catalog_id", "source_stream", upper(F.col("replication_method")).alias("asked"))
-    rules = F.transform("streams", lambda stream: options.stream_match_rule(stream["id"], stream["name"], F.col("source_stream")))
-    matched = with_computed(asked.where(F.col("asked").isin(*options.METHODS)).join(described, "catalog_id"), rules=rules)
-    sole_rule = bind(F.array_min("rules"), lambda best: F.when(F.size(F.filter("rules", lambda rule: rule == best)) == 1, best))
-    streams = with_computed(matched, sole_rule=sole_rule).select("job_id", "asked", "sole_rule", F.posexplode(F.arrays_zip("streams", "rules")))
+    rules = F.transform(
+        "streams", lambda stream: options.stream_match_rule(stream["id"], stream["name"], F.col("source_stream"))
+    )
+    matched = with_computed(
+        asked.where(F.col("asked").isin(*options.METHODS)).join(described, "catalog_id"), rules=rules
+    )
+    sole_rule = bind(
+        F.array_min("rules"), lambda best: F.when(F.size(F.filter("rules", lambda rule: rule == best)) == 1, best)
+    )
+    streams = with_computed(matched, sole_rule=sole_rule).select(
+        "job_id", "asked", "sole_rule", F.posexplode(F.arrays_zip("streams", "rules"))
+    )
 
     rule = F.col("col.rules")
     selected = F.isnotnull(rule)
@@ -64,7 +72,11 @@ def derive_output_schemas(requests: DataFrame, catalogs: DataFrame) -> DataFrame
     typed = with_computed(planned, overrides=options.option_map(F.col("output_column_sql_types")))
     outputs = typed.select("job_id", "overrides", F.explode("outputs").alias("output_column", "facts"))
     sql_type = F.coalesce(F.try_element_at("overrides", F.col("output_column")), "sql_type")
-    return outputs.select("job_id", "overrides", "output_column", "facts.*").withColumn("sql_type", sql_type).drop("overrides")
+    return (
+        outputs.select("job_id", "overrides", "output_column", "facts.*")
+        .withColumn("sql_type", sql_type)
+        .drop("overrides")
+    )
 
 
 def _column_facts(name: Column, definition: Column, required: Column) -> Column:
@@ -84,7 +96,11 @@ def derive_output_keys(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The key each script-free request will write with, and whether drops and renames left it complete."""
 
     def describe(entry: Entry) -> dict[str, Column]:
-        return {**_loose_names(entry), "key": entry.key, "columns": F.transform_values(entry.columns, lambda name, _: name)}
+        return {
+            **_loose_names(entry),
+            "key": entry.key,
+            "columns": F.transform_values(entry.columns, lambda name, _: name),
+        }
 
     planned = _with_outputs(requests, with_streams(catalogs, describe, in_order=True))
     is_chosen, output_names = F.size(or_empty(F.col("upsert_key"))) > 0, F.map_keys("outputs")
@@ -111,15 +127,29 @@ def stale_options(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
     described = with_streams(catalogs, lambda entry: {**_loose_names(entry), "columns": F.map_keys(entry.columns)})
     newest = F.max_by(F.struct("catalog_id", "streams"), F.struct("discovered_at", "catalog_id"))
     current = described.groupBy(F.col("connection_id").alias("source_connection_id")).agg(newest.alias("newest"))
-    syncs = _with_source(latest_requests(requests).drop("catalog_id"), current.select("source_connection_id", "newest.*"), "source_connection_id")
+    syncs = _with_source(
+        latest_requests(requests).drop("catalog_id"),
+        current.select("source_connection_id", "newest.*"),
+        "source_connection_id",
+    )
 
-    named = {"drop_columns": F.array_compact("drop_columns"), "column_map": F.map_keys(options.option_map(F.col("column_map")))}
-    stale = F.create_map(*(part for option, names in named.items() for part in (F.lit(option), F.array_except(names, "source.columns"))))
-    findings = syncs.select("*", F.explode(stale).alias("option_name", "names")).withColumn("column_name", F.explode("names"))
+    named = {
+        "drop_columns": F.array_compact("drop_columns"),
+        "column_map": F.map_keys(options.option_map(F.col("column_map"))),
+    }
+    stale = F.create_map(
+        *(part for option, names in named.items() for part in (F.lit(option), F.array_except(names, "source.columns")))
+    )
+    findings = (
+        syncs.select("*", F.explode(stale).alias("option_name", "names")).withColumn("column_name", F.explode("names"))
+    )
     suggestion = bind(
-        lower(F.col("column_name")), lambda wanted: F.array_min(F.filter("source.columns", lambda name: lower(name) == wanted))
+        lower(F.col("column_name")),
+        lambda wanted: F.array_min(F.filter("source.columns", lambda name: lower(name) == wanted)),
+    )
+    return findings.select(
+        "sync_id", "option_name", "column_name", "job_id", "catalog_id", suggestion.alias("suggestion")
     )
-    return findings.select("sync_id", "option_name", "column_name", "job_id", "catalog_id", suggestion.alias("suggestion"))
 
 
 def _loose_names(entry: Entry) -> dict[str, Column]:

@@ -25,7 +25,9 @@ _ANY_NAME = ""
 _HABIT = ["subject", "prefix", "suffix"]
 
 
-def suggest_column_maps(requests: DataFrame, listing: DataFrame, scratch: Scratch, min_confidence: float = 0.05) -> DataFrame:
+def suggest_column_maps(
+    requests: DataFrame, listing: DataFrame, scratch: Scratch, min_confidence: float = 0.05
+) -> DataFrame:
     """Per sync, renames from source columns that its destination lacks to destination columns that nothing fills.
 
     A sync's own renames are no evidence for it, so ``already_mapped`` tells how often proposals are right.
@@ -76,10 +78,12 @@ def _habits(renames: Column) -> Column:
 
 
 def _unplaced_columns(syncs: DataFrame, listing: DataFrame) -> DataFrame:
-    """The source columns that are neither dropped nor in the destination, with the destination's ``unfilled`` columns."""
+    """The source columns that are neither dropped nor in the destination, with the latter's ``unfilled`` columns."""
     unplaced = F.map_filter(
         "source_columns",
-        lambda name, _: is_data_name(name) & ~F.map_contains_key("dest_columns", name) & ~holds(F.col("drop_columns"), name),
+        lambda name, _: is_data_name(name)
+        & ~F.map_contains_key("dest_columns", name)
+        & ~holds(F.col("drop_columns"), name),
     )
     unfilled = F.map_filter("dest_columns", lambda name, _: ~F.map_contains_key("source_columns", name))
     columns = with_native_columns(syncs, listing, "udt_name").select(
@@ -94,5 +98,7 @@ def _unplaced_columns(syncs: DataFrame, listing: DataFrame) -> DataFrame:
 
 def _best_for(candidates: DataFrame, side: str) -> DataFrame:
     """The best candidate for each column of one side: a matching type first, then the greatest confidence."""
-    merit = Window.partitionBy("sync_id", side).orderBy(F.desc("same_type"), F.desc("confidence"), "source_column", "dest_column", "basis")
+    merit = Window.partitionBy("sync_id", side).orderBy(
+        F.desc("same_type"), F.desc("confidence"), "source_column", "dest_column", "basis"
+    )
     return candidates.withColumn("place", F.row_number().over(merit)).where(F.col("place") == 1).drop("place")

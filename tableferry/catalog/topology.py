@@ -26,9 +26,13 @@ def sync_edges(requests: DataFrame) -> DataFrame:
     """Each sync as an edge between the tables of its latest request. Case doesn't matter in their names."""
 
     def node(table: Column) -> Column:
-        return F.struct(table["connection_id"].alias("connection_id"), *(lower(table[name]).alias(name) for name in TABLE_ID[1:]))
+        return F.struct(
+            table["connection_id"].alias("connection_id"), *(lower(table[name]).alias(name) for name in TABLE_ID[1:])
+        )
 
-    return latest_requests(requests).select("sync_id", node(source_table()).alias("src"), node(destination_table()).alias("dst"))
+    return latest_requests(requests).select(
+        "sync_id", node(source_table()).alias("src"), node(destination_table()).alias("dst")
+    )
 
 
 def run_order(requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -61,7 +65,9 @@ def downstream_impact(requests: DataFrame, runs: DataFrame, scratch: Scratch) ->
     last_runs = runs.groupBy("sync_id").agg(F.max_by(succeeded(), F.struct("started_at", "job_id")).alias("is_healthy"))
     broken = syncs.join(last_runs.where(~F.col("is_healthy")), "sync_id", "left_semi")
     stale_tables = broken.select(F.col("sync_id").alias("broken_sync_id"), F.col("dst").alias("origin"))
-    reached = graph.hops_from(stale_tables.select("origin").distinct(), scratch.materialize(syncs.select("src", "dst").distinct()), scratch)
+    reached = graph.hops_from(
+        stale_tables.select("origin").distinct(), scratch.materialize(syncs.select("src", "dst").distinct()), scratch
+    )
     readers = syncs.select(F.col("sync_id").alias("affected_sync_id"), F.col("src").alias("node"))
     return (
         stale_tables.join(reached.join(readers, "node"), "origin")
@@ -79,8 +85,8 @@ def column_copies(requests: DataFrame, listing: DataFrame, scratch: Scratch) ->
     copy_rules = scratch.materialize(copy_rules.withColumn("column_map", option_map(F.col("column_map"))))
     table, name = ["copy_connection_id", "copy_table"], F.col("copy_column")
 
-    def copy_once(known: DataFrame) -> DataFrame:
-        sent = known.where("improved").join(copy_rules, table).where(is_data_name(name) & ~holds(F.col("drop_columns"), name))
+    def copy_once(reached: DataFrame) -> DataFrame:
+        sent = reached.join(copy_rules, table).where(is_data_name(name) & ~holds(F.col("drop_columns"), name))
         return sent.withColumns(
             {
                 "copy_connection_id": F.col("next_connection_id"),

@@ -9,3 +9,8 @@ from importlib import resources
 def equivalent_sql(job_name: str) -> str:
     """DuckDB SQL over the input tables that gives the same rows as the job."""
     return resources.files(__name__).joinpath("sql", f"{job_name}.sql").read_text(encoding="utf-8")
+
+
+def jobs_with_sql() -> list[str]:
+    """The names of the jobs whose result SQL can state."""
+    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).joinpath("sql").iterdir())

@@ -67,7 +67,9 @@ def stale_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source column that each output of every request's script copies. No script is run."""
-    return transforms.script_lineage(read(spark, data_dir, "sync_requests").select("job_id", "transform_script"), "transform_script")
+    return transforms.script_lineage(
+        read(spark, data_dir, "sync_requests").select("job_id", "transform_script"), "transform_script"
+    )
 
 
 def introspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames that would fit each sync's source to its destination, learned from the other syncs."""
-    return suggestions.suggest_column_maps(*read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "suggestions"))
+    return suggestions.suggest_column_maps(
+        *read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "suggestions")
+    )
 
 
 def sync_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +96,13 @@ def sync_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The syncs whose data goes stale because a sync further up their chain is broken."""
-    return topology.downstream_impact(*read_all(spark, data_dir, "sync_requests", "sync_runs"), Scratch(spark, "impact"))
+    return topology.downstream_impact(
+        *read_all(spark, data_dir, "sync_requests", "sync_runs"), Scratch(spark, "impact")
+    )
 
 
 def trace_column_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place that a column's data is copied to, for erasure requests and access reviews."""
-    return topology.column_copies(*read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "column-copies"))
+    return topology.column_copies(
+        *read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "column-copies")
+    )

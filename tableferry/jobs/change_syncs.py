@@ -10,10 +10,10 @@ from tableferry.jobs.locations import (
     SCREENING,
     changes_request,
     dim_bookmark,
-    new_replicator,
     snapshot_request,
     sync_into_dim_copy,
 )
+from tableferry.jobs.outputs import new_replicator
 from tableferry.operators.changes import snapshot_bookmark
 
 
@@ -35,7 +35,9 @@ def sync_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_changes_scripted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed through a screening script. Deletes bypass it, and a dropped change changes nothing."""
-    return sync_into_dim_copy(spark, data_dir, changes_request(write_mode="upsert", hard_delete=True, transform=SCREENING))
+    return sync_into_dim_copy(
+        spark, data_dir, changes_request(write_mode="upsert", hard_delete=True, transform=SCREENING)
+    )
 
 
 def sync_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:

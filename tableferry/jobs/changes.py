@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
+from tableferry.jobs.locations import DIM_LOADED_ON
 from tableferry.operators import changes, sketches
+from tableferry.operators.columns import strip_metadata
 from tableferry.storage import new_folder, save_table
 
 KEY = ["location_id"]
@@ -16,10 +18,19 @@ AUDIT_DAYS = ("2025-03-05", "2025-03-12", "2025-03-19", "2025-03-26")
 HOT_SHARE = 0.045
 
 
+def scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog of ``dim_locations``: each change above its bookmark, once. Older row groups are never read."""
+    feed = _feed(spark, data_dir)
+    (bookmark,) = changes.positions_before(feed, [DIM_LOADED_ON])
+    return strip_metadata(changes.changes_after(feed, bookmark)).dropDuplicates([changes.LSN])
+
+
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed shrunk to each location's last change, so that replays are cheap."""
     compacted = save_table(changes.compact(_feed(spark, data_dir), KEY), new_folder(spark, "compacted-changes"))
-    return compacted.select(*KEY, *changes.ENVELOPE, "location_name", "status", "monthly_rent", "change_count", "first_lsn")
+    return compacted.select(
+        *KEY, *changes.ENVELOPE, "location_name", "status", "monthly_rent", "change_count", "first_lsn"
+    )
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +41,18 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations known to the feed as they stood at the start of each audit day."""
-    return changes.as_of(_feed(spark, data_dir), KEY, ["company_id", "location_name", "status", "monthly_rent"], AUDIT_DAYS)
+    return changes.as_of(
+        _feed(spark, data_dir), KEY, ["company_id", "location_name", "status", "monthly_rent"], AUDIT_DAYS
+    )
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each update really changed, and whether the destination needed it."""
     feed = _feed(spark, data_dir)
     compared = feed.columns[feed.columns.index("company_id") : feed.columns.index("updated_at")]
-    return changes.changed_columns(feed, KEY, compared, ["company_id", "site_code", "location_name", "status", "monthly_rent"])
+    return changes.changed_columns(
+        feed, KEY, compared, ["company_id", "site_code", "location_name", "status", "monthly_rent"]
+    )
 
 
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +68,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different locations change per day, per week and overall, to choose how often to sync."""
-    counts = sketches.distinct_keys_over_time(_feed(spark, data_dir), "location_id", F.col(changes.COMMITTED_AT).cast("date"))
+    counts = sketches.distinct_keys_over_time(
+        _feed(spark, data_dir), "location_id", F.col(changes.COMMITTED_AT).cast("date")
+    )
     return counts.withColumnRenamed("day", "commit_date")
 
 

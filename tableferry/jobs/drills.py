@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs import inputs
-from tableferry.jobs.locations import CHANGES, SCREENING, new_replicator, snapshot_request
+from tableferry.jobs.locations import CHANGES, SCREENING, snapshot_request
+from tableferry.jobs.outputs import new_replicator
 from tableferry.operators.changes import LSN, positions_before
 from tableferry.operators.frames import local_table
 from tableferry.plans.request import SyncRequest
@@ -51,11 +52,15 @@ def sync_changes_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of five scheduled runs over a growing feed. The second fails, and the third makes up for it."""
     feed = inputs.read(spark, data_dir, "location_changes")
     landed = [feed.where(F.col(LSN) <= F.lit(position)) for position in positions_before(feed, SCHEDULED_DAYS)]
-    request = SyncRequest(stream=CHANGES, dest_table="locations", method="LOG_BASED", write_mode="upsert", hard_delete=True)
+    request = SyncRequest(
+        stream=CHANGES, dest_table="locations", method="LOG_BASED", write_mode="upsert", hard_delete=True
+    )
     stores = new_replicator(FrameSource(spark, []))
     sizes = []
     for run_no, visible in enumerate([*landed, feed, feed], start=1):
-        replicator = Replicator(FrameSource(spark, [Stream(CHANGES, visible, ["location_id"])]), stores.target, stores.journal)
+        replicator = Replicator(
+            FrameSource(spark, [Stream(CHANGES, visible, ["location_id"])]), stores.target, stores.journal
+        )
         replicator.run(request, job_id=str(run_no), before_commit=_lose_the_destination if run_no == 2 else None)
         sizes.append((str(run_no), _size(replicator.destination(request))))
     return _reports_with_sizes(stores, sizes).select(
@@ -79,4 +84,6 @@ def _size(destination: Destination) -> int:
 
 def _reports_with_sizes(replicator: Replicator, sizes: list[tuple[str, int]]) -> DataFrame:
     """The run table, with the number of rows that each job's destination had afterwards."""
-    return replicator.journal.runs().join(local_table(replicator.source.spark, sizes, "job_id string, dest_rows bigint"), "job_id")
+    return replicator.journal.runs().join(
+        local_table(replicator.source.spark, sizes, "job_id string, dest_rows bigint"), "job_id"
+    )

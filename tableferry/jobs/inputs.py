@@ -16,7 +16,9 @@ _LOCATION = """
 SCHEMAS = {
     # A snapshot of a source table, its change feed, and its stale destination.
     "source_locations": f"{_LOCATION}, _sdc_table_version int",
-    "location_changes": f"lsn bigint, op string, committed_at timestamp_ntz, {_LOCATION}, _sdc_deleted_at timestamp_ntz",
+    "location_changes": f"""
+        lsn bigint, op string, committed_at timestamp_ntz, {_LOCATION}, _sdc_deleted_at timestamp_ntz
+    """,
     "dim_locations": """
         id bigint, company_id bigint, site_code string, site_name string, status string, monthly_rent decimal(12,2),
         updated_at timestamp_ntz
@@ -53,6 +55,17 @@ SCHEMAS = {
         data_type string, udt_name string, is_nullable string, column_default string, is_identity string,
         identity_generation string, character_maximum_length int, numeric_precision int, numeric_scale int
     """,
+    # Further tables of the source database.
+    "orders": """
+        o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,
+        o_orderpriority string
+    """,
+    "lineitem": """
+        l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
+        l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,
+        l_shipdate timestamp_ntz
+    """,
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 PRIMARY_KEYS = {

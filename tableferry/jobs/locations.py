@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs import inputs
+from tableferry.jobs.outputs import new_replicator
 from tableferry.operators.changes import positions_before
 from tableferry.operators.transforms import RowScript
 from tableferry.plans.bookmarks import with_bookmark
-from tableferry.plans.journal import Journal
 from tableferry.plans.request import SyncRequest
-from tableferry.plans.sync import Replicator
-from tableferry.sinks.base import Commit
-from tableferry.sinks.parquet import Warehouse
-from tableferry.sources.base import Source
-from tableferry.storage import new_folder
+from tableferry.sinks.base import PLAIN_COMMIT, Commit
 
 SNAPSHOT = "public-source_locations"
 CHANGES = "public-location_changes"
 BOOKMARK = "locations"
 
 RENAMES = {"location_id": "id", "location_name": "site_name"}
-NOT_REPLICATED = ("parent_id", "contact_email", "capacity", "latitude", "opened_on", "tags", "address", "attrs_json", "notes")
+NOT_REPLICATED = (
+    "parent_id",
+    "contact_email",
+    "capacity",
+    "latitude",
+    "opened_on",
+    "tags",
+    "address",
+    "attrs_json",
+    "notes",
+)
 DIM_COLUMNS = ("id", "company_id", "site_code", "site_name", "status", "monthly_rent", "updated_at")
 
 # ``dim_locations`` holds what was committed before this day.
@@ -40,7 +46,12 @@ SCREENING = RowScript(SCREENING_SCRIPT, columns={**dict.fromkeys(DIM_COLUMNS), "
 
 def snapshot_request(**options) -> SyncRequest:
     """A request to copy the snapshot into the columns of ``dim_locations``."""
-    shared = {"dest_table": "dim_locations", "drop_columns": NOT_REPLICATED, "column_map": RENAMES, "bookmark_name": BOOKMARK}
+    shared = {
+        "dest_table": "dim_locations",
+        "drop_columns": NOT_REPLICATED,
+        "column_map": RENAMES,
+        "bookmark_name": BOOKMARK,
+    }
     return SyncRequest(**{"stream": SNAPSHOT, **shared, **options})
 
 
@@ -49,23 +60,19 @@ def changes_request(**options) -> SyncRequest:
     return snapshot_request(stream=CHANGES, method="LOG_BASED", **options)
 
 
-def new_replicator(source: Source) -> Replicator:
-    """A replicator from the source into a new, empty warehouse."""
-    folder = new_folder(source.spark, "warehouse")
-    return Replicator(source, Warehouse(source.spark, f"{folder}/tables"), Journal(source.spark, f"{folder}/journal"))
-
-
 def dim_bookmark(spark: SparkSession, data_dir: str) -> Commit:
     """The state that belongs to ``dim_locations``: the last position that was committed when it was loaded."""
     (position,) = positions_before(inputs.read(spark, data_dir, "location_changes"), [DIM_LOADED_ON])
     return Commit(with_bookmark({}, BOOKMARK, position))
 
 
-def sync_into_dim_copy(spark: SparkSession, data_dir: str, request: SyncRequest, state: Commit | None = None, runs: int = 1) -> DataFrame:
+def sync_into_dim_copy(
+    spark: SparkSession, data_dir: str, request: SyncRequest, state: Commit = PLAIN_COMMIT, runs: int = 1
+) -> DataFrame:
     """Run the request against a new copy of ``dim_locations``, and give the destination as written."""
     replicator = new_replicator(inputs.source(spark, data_dir, "source_locations", "location_changes"))
     destination = replicator.destination(request)
-    destination.overwrite(inputs.read(spark, data_dir, "dim_locations"), state or Commit())
+    destination.overwrite(inputs.read(spark, data_dir, "dim_locations"), state)
     for _ in range(runs):
         replicator.run(request).raise_unless_completed()
     return destination.read()

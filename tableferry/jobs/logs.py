@@ -12,6 +12,7 @@ from tableferry.jobs.inputs import read, read_all
 from tableferry.logs import profile, rewrite, states, validation
 from tableferry.logs.messages import LINE_ID, classify, once_per_line
 from tableferry.logs.tables import LogTables, decode_records
+from tableferry.operators import conversion
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import spread
 from tableferry.operators.transforms import RowScript
@@ -23,6 +24,7 @@ from tableferry.storage import Scratch, new_folder, save_table
 
 logger = logging.getLogger(__name__)
 
+INVOICES = "public-invoices"
 INVOICE_SCHEMA = {
     "properties": {
         "id": {"type": "integer"},
@@ -33,7 +35,8 @@ INVOICE_SCHEMA = {
         "due_on": {"type": "string", "format": "date"},
         "tags": {"type": "array", "items": {"type": "string"}},
         "updated_at": {"type": "string", "format": "date-time"},
-    }
+    },
+    "required": ["id", "company_id", "status", "amount"],
 }
 
 LIVENESS_SCRIPT = '''
@@ -68,10 +71,16 @@ def export_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invoice records of all jobs as a typed table."""
-    invoices = decode_records(read(spark, data_dir, "tap_lines"), "public-invoices", INVOICE_SCHEMA, keep=LINE_ID)
+    invoices = decode_records(read(spark, data_dir, "tap_lines"), INVOICES, INVOICE_SCHEMA, keep=LINE_ID)
     return save_table(once_per_line(invoices), new_folder(spark, "invoices"))
 
 
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many decoded invoices lack a usable value in each required column, under its destination name."""
+    invoices = once_per_line(decode_records(read(spark, data_dir, "tap_lines"), INVOICES, INVOICE_SCHEMA, keep=LINE_ID))
+    return conversion.check_required(ColumnRules(rename={"id": "invoice_id"}).apply(invoices))
+
+
 def load_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs of successful runs into one table per sync and stream, on the keys that the logs declare."""
     tables = LogTables(spark, new_folder(spark, "log-tables"))
@@ -81,7 +90,9 @@ def load_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the logs without metadata, keyed on company and id, and with exact amounts."""
-    rewritten = rewrite.transform_log(read(spark, data_dir, "tap_lines"), upsert_key=["company_id", "id"], sql_types={"amount": "numeric(12,2)"})
+    rewritten = rewrite.transform_log(
+        read(spark, data_dir, "tap_lines"), upsert_key=["company_id", "id"], sql_types={"amount": "numeric(12,2)"}
+    )
     return save_table(rewritten, new_folder(spark, "rewritten-logs"))
 
 
@@ -95,7 +106,9 @@ def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIV
 
 def project_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, whatever its shape, without personal fields and with the destination's names."""
-    rules = ColumnRules(drop=("email", "memo"), rename={"id": "source_id", "company_id": "id", "updated_at": "modified_at"})
+    rules = ColumnRules(
+        drop=("email", "memo"), rename={"id": "source_id", "company_id": "id", "updated_at": "modified_at"}
+    )
     modified_at = jsons.as_string(F.try_parse_json(F.try_element_at("fields", F.lit("modified_at"))))
     projected = rewrite.project_records(read(spark, data_dir, "tap_lines"), rules)
     return projected.select(*LINE_ID, "stream", "field_names", modified_at.alias("modified_at"), "record_json")
@@ -107,12 +120,16 @@ def preview_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     def is_no_draft(record: Column) -> Column:
         return ~jsons.as_string(F.try_element_at(record, F.lit("status"))).eqNullSafe("draft")
 
-    return rewrite.preview_records(read(spark, data_dir, "tap_lines"), ColumnRules(drop=["email"]), is_no_draft, DEFAULT_PREVIEW_ROWS)
+    return rewrite.preview_records(
+        read(spark, data_dir, "tap_lines"), ColumnRules(drop=["email"]), is_no_draft, DEFAULT_PREVIEW_ROWS
+    )
 
 
 def validate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that break the schema in force, and list their faults."""
-    screening = validation.quarantine_invalid_records(read(spark, data_dir, "tap_lines"), new_folder(spark, "invalid-records"))
+    screening = validation.quarantine_invalid_records(
+        read(spark, data_dir, "tap_lines"), new_folder(spark, "invalid-records")
+    )
     logger.info("%d records are valid and %d quarantined.", screening.valid_records, screening.quarantined_records)
     return screening.quarantine.select(*LINE_ID, F.inline("faults"), "stream")
 

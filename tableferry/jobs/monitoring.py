@@ -14,7 +14,9 @@ FORECAST_FROM = "2025-03-22"
 
 def report_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's result to a run table: status, stage to blame, error, rows read and duration."""
-    return save_table(runs.run_outcomes(*read_all(spark, data_dir, "sync_runs", "tap_lines")), new_folder(spark, "run-outcomes"))
+    return save_table(
+        runs.run_outcomes(*read_all(spark, data_dir, "sync_runs", "tap_lines")), new_folder(spark, "run-outcomes")
+    )
 
 
 def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a change feed derived from the stock snapshots, for a source whose log can't be read."""
     extracts = read(spark, data_dir, "stock_extracts")
-    feed = snapshots.diff_snapshots(extracts, "extract_date", STOCK_KEY, STOCK_VALUES, ["counted_at", "quantity", "unit_cost"])
+    feed = snapshots.diff_snapshots(
+        extracts, "extract_date", STOCK_KEY, STOCK_VALUES, ["counted_at", "quantity", "unit_cost"]
+    )
     return save_table(feed, new_folder(spark, "stock-changes"))
 
 
@@ -39,7 +41,9 @@ def quarantine_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the locations that fit a stricter destination, and give the others with every reason."""
     warehouse = Warehouse(spark, new_folder(spark, "strict-warehouse"))
     destination, quarantine = warehouse.table("public", "locations"), warehouse.table("quarantine", "locations")
-    limits.load_within_limits(strip_metadata(read(spark, data_dir, "source_locations")), STRICT_LOCATION_LIMITS, destination, quarantine)
+    limits.load_within_limits(
+        strip_metadata(read(spark, data_dir, "source_locations")), STRICT_LOCATION_LIMITS, destination, quarantine
+    )
     return quarantine.read().select("location_id", "site_code", "location_name", "monthly_rent", "parent_id", "reasons")
 
 
@@ -50,13 +54,17 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per company on both sides of the sync, and which companies are replicated exactly."""
-    totals = snapshots.reconcile_totals(*_both_sides(spark, data_dir), "company_id", ["id"], DIM_COLUMNS[2:], "monthly_rent")
+    totals = snapshots.reconcile_totals(
+        *_both_sides(spark, data_dir), "company_id", ["id"], DIM_COLUMNS[2:], "monthly_rent"
+    )
     return totals.withColumnsRenamed({"source_total": "source_rent", "dest_total": "dest_rent"})
 
 
 def parent_first_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves in which locations can be loaded so that parents come before their children."""
-    return graph.parent_first_waves(read(spark, data_dir, "source_locations"), "location_id", "parent_id", Scratch(spark, "load-order"))
+    return graph.parent_first_waves(
+        read(spark, data_dir, "source_locations"), "location_id", "parent_id", Scratch(spark, "load-order")
+    )
 
 
 def approx_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,14 @@ def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the change feed by commit date, each change exactly once."""
     folder = new_folder(spark, "archive")
-    feed, archive = Replay(read(spark, data_dir, "location_changes"), f"{folder}/feed"), changes.change_archive(spark, f"{folder}/archive")
+    feed, archive = (
+        Replay(read(spark, data_dir, "location_changes"), f"{folder}/feed"),
+        changes.change_archive(spark, f"{folder}/archive"),
+    )
     backfill(changes.archive_changes(feed.stream(), archive), [feed], f"{folder}/checkpoint")
-    return archive.read().select(*ENVELOPE, changes.COMMIT_DATE, "location_id", "location_name", "status", "monthly_rent")
+    return (
+        archive.read().select(*ENVELOPE, changes.COMMIT_DATE, "location_id", "location_name", "status", "monthly_rent")
+    )
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,10 @@ def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split arriving logs into records per stream, control messages and dead letters, and count what was stored."""
     folder = new_folder(spark, "routing")
-    lines, routed = Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines"), logs.RoutedLogs(spark, f"{folder}/routed")
+    lines, routed = (
+        Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines"),
+        logs.RoutedLogs(spark, f"{folder}/routed"),
+    )
     backfill(routed.writer(lines.stream()), [lines], f"{folder}/checkpoint")
     return routed.lines().groupBy("job_id", "route", "stream").agg(
         F.count("*").alias("line_count"),
@@ -74,7 +82,9 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with finished runs, to find those that were answered late or never."""
     folder = new_folder(spark, "open-requests")
-    asked = Replay(read(spark, data_dir, "sync_requests").select("job_id", "sync_id", "requested_at"), f"{folder}/requests")
+    asked = Replay(
+        read(spark, data_dir, "sync_requests").select("job_id", "sync_id", "requested_at"), f"{folder}/requests"
+    )
     ended = Replay(read(spark, data_dir, "sync_runs").select("job_id", "ended_at"), f"{folder}/runs")
     statuses = ParquetTable(spark, f"{folder}/statuses")
     backfill(requests.track_requests(asked.stream(), ended.stream(), statuses), [asked, ended], f"{folder}/checkpoint")

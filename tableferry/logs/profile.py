@@ -28,7 +28,9 @@ PROFILE_SKETCH_BITS = 13
 def count_records(lines: DataFrame) -> DataFrame:
     """Per job and stream: its records, deletes and schemas, and the lines between which its records lie."""
     messages = parse_lines(lines, "record").where(is_type(RECORD, SCHEMA))
-    flags = messages.select(*LINE_ID, "stream", is_type(RECORD).alias("is_record"), is_delete(F.col("record")).alias("is_delete"))
+    flags = messages.select(
+        *LINE_ID, "stream", is_type(RECORD).alias("is_record"), is_delete(F.col("record")).alias("is_delete")
+    )
     is_record = F.col("is_record")
     record_line = F.when(is_record, F.col("line_no"))
     return flags.distinct().groupBy("job_id", "stream").agg(
@@ -54,7 +56,9 @@ def observed_columns(lines: DataFrame) -> DataFrame:
     shape = F.sort_array(F.map_keys(data_members(F.col("record"))))
     shapes = records(lines).select("job_id", "stream", shape.alias("shape")).distinct()
     # Every shape also yields a null name, whose count is therefore the number of shapes.
-    names = shapes.select("job_id", "stream", F.explode(F.array_append("shape", F.lit(None).cast("string"))).alias("name"))
+    names = shapes.select(
+        "job_id", "stream", F.explode(F.array_append("shape", F.lit(None).cast("string"))).alias("name")
+    )
     counted = names.groupBy("job_id", "stream", "name").count()
     streams = counted.groupBy("job_id", "stream").agg(
         F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "count")))).alias("columns"),
@@ -62,7 +66,11 @@ def observed_columns(lines: DataFrame) -> DataFrame:
     )
     common = F.filter("columns", lambda seen: seen["count"] == F.col("shape_count"))
     return streams.select(
-        "job_id", "stream", F.col("columns.name").alias("all_columns"), common["name"].alias("common_columns"), "shape_count"
+        "job_id",
+        "stream",
+        F.col("columns.name").alias("all_columns"),
+        common["name"].alias("common_columns"),
+        "shape_count",
     )
 
 
@@ -73,7 +81,9 @@ def member_kinds(members: Column) -> Column:
 
 def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per sync, stream and field: the type that all values give, beside the one that the first alone would give."""
-    kinds = once_per_line(records(lines).select(*LINE_ID, "stream", member_kinds(data_members(F.col("record"))).alias("kinds")))
+    kinds = once_per_line(
+        records(lines).select(*LINE_ID, "stream", member_kinds(data_members(F.col("record"))).alias("kinds"))
+    )
     per_job = (
         kinds.select(*LINE_ID, "stream", F.explode("kinds").alias("field", "kind"))
         .groupBy("job_id", "stream", "field", "kind")
@@ -117,15 +127,23 @@ def schema_drift(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The SCHEMA messages that add, remove or retype columns against the one before in their sync and stream."""
     run_order = runs.select("job_id", "sync_id", "started_at")
     signatures = F.map_filter(json_schema.type_signatures(F.col("schema")), lambda name, _: is_data_name(name))
-    schemas = parse_lines(lines, "schema").where(is_type(SCHEMA)).select(*LINE_ID, "stream", signatures.alias("columns"))
+    schemas = (
+        parse_lines(lines, "schema").where(is_type(SCHEMA)).select(*LINE_ID, "stream", signatures.alias("columns"))
+    )
     timeline = Timeline(lines.join(run_order, "job_id"), ["sync_id"], ["started_at", *LINE_ID])
-    pairs = timeline.scan(once_per_line(schemas).join(run_order, "job_id"), within=["stream"], before=previous("columns"))
+    pairs = timeline.scan(
+        once_per_line(schemas).join(run_order, "job_id"), within=["stream"], before=previous("columns")
+    )
 
     old, new = F.col("before.columns"), F.col("columns")
     drift = {
         "added": F.array_except(F.map_keys(new), F.map_keys(old)),
         "removed": F.array_except(F.map_keys(old), F.map_keys(new)),
-        "retyped": F.map_keys(F.map_filter(F.map_zip_with(old, new, lambda _, was, now: was != now), lambda _, differs: differs)),
+        "retyped": F.map_keys(
+            F.map_filter(F.map_zip_with(old, new, lambda _, was, now: was != now), lambda _, differs: differs)
+        ),
     }
-    compared = pairs.select(*LINE_ID, "sync_id", "stream", *(F.sort_array(names).alias(kind) for kind, names in drift.items()))
+    compared = pairs.select(
+        *LINE_ID, "sync_id", "stream", *(F.sort_array(names).alias(kind) for kind, names in drift.items())
+    )
     return compared.where(any_of(F.size(kind) > 0 for kind in drift))

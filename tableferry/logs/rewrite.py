@@ -26,11 +26,15 @@ STRIP_ONLY = ColumnRules()
 
 
 def project_records(lines: DataFrame, rules: ColumnRules) -> DataFrame:
-    """One row per record after the column rules, as member texts (``fields``), sorted ``field_names`` and ``record_json``."""
+    """Each record after the column rules: its member texts as ``fields``, its ``field_names`` and ``record_json``."""
     found = classify(_distinct_lines(lines), "record").where(is_type(RECORD))
     projected = with_computed(found, fields=record_fields(rules))
     return projected.select(
-        *LINE_ID, "stream", "fields", F.sort_array(F.map_keys("fields")).alias("field_names"), jsons.render(F.col("fields")).alias("record_json")
+        *LINE_ID,
+        "stream",
+        "fields",
+        F.sort_array(F.map_keys("fields")).alias("field_names"),
+        jsons.render(F.col("fields")).alias("record_json"),
     )
 
 
@@ -42,7 +46,9 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
     """
     parsed = classify(once_per_line(spread(lines.select(*LINE_ID, "line_text"), *LINE_ID)), "record")
     survives = is_type(RECORD) & keep(rules.apply_to_members(jsons.members(F.col("record"))))
-    flagged = with_computed(parsed, survivor=F.when(survives, F.struct("record", "line_text"))).select(*LINE_ID, "survivor")
+    flagged = (
+        with_computed(parsed, survivor=F.when(survives, F.struct("record", "line_text"))).select(*LINE_ID, "survivor")
+    )
     # Other lines sort last and are not filtered out, so that a job without survivors keeps a row.
     place = F.row_number().over(Window.partitionBy("job_id").orderBy(F.isnull("survivor"), "line_no"))
     first = flagged.withColumn("place", place).where(F.col("place") <= max(limit, 1)).select("*", "survivor.*")
@@ -51,7 +57,9 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
         return F.struct("line_no", F.map_keys(fields).alias("names"), jsons.render(fields).alias("text"))
 
     is_shown = F.isnotnull("survivor") & (F.col("place") <= limit)
-    previews = first.groupBy("job_id").agg(F.sort_array(F.collect_list(F.when(is_shown, bind(record_fields(rules), shown)))).alias("shown"))
+    previews = first.groupBy("job_id").agg(
+        F.sort_array(F.collect_list(F.when(is_shown, bind(record_fields(rules), shown)))).alias("shown")
+    )
     return previews.select(
         "job_id",
         F.size("shown").alias("total"),
@@ -80,7 +88,9 @@ def transform_log(
     """
     parsed = classify(_distinct_lines(lines).orderBy(*LINE_ID), "record", "schema", "key_properties")
     definitions = _with_sql_types(rules.apply_to_members(_definitions()), sql_types)
-    shaped = with_computed(parsed, fields=F.when(is_type(RECORD), record_fields(rules)).when(is_type(SCHEMA), definitions))
+    shaped = with_computed(
+        parsed, fields=F.when(is_type(RECORD), record_fields(rules)).when(is_type(SCHEMA), definitions)
+    )
 
     fields, names = F.col("fields"), F.map_keys("fields")
     key = F.array_intersect(string_array(upsert_key), names) if upsert_key else rules.apply_to_names(_declared_key())
@@ -116,7 +126,10 @@ def transform_log_with_script(
     """
     run_script = F.arrow_udf(record_message_mapper(script.code, set(rules.drop), dict(rules.rename)), "string")
     is_record, text = is_type(RECORD), F.col("line_text")
-    scripted = with_computed(classify(_distinct_lines(lines)), line_out=F.when(is_record, run_script(F.when(is_record, text))).otherwise(text))
+    scripted = with_computed(
+        classify(_distinct_lines(lines)),
+        line_out=F.when(is_record, run_script(F.when(is_record, text))).otherwise(text),
+    )
     survivors = scratch.materialize(scripted.where(F.isnotnull("line_out")).drop("line_text").fillna({"stream": ""}))
 
     timeline = job_timeline(survivors)
@@ -133,7 +146,9 @@ def transform_log_with_script(
 
     reshaped = _with_reshaped_schema(numbered, script, rules, upsert_key, sql_types)
     schema_line = _output_line(F.col("schema_line_no"), F.lit(SCHEMA), F.col("key"), F.col("schema_out"))
-    own_line = _output_line(F.col("line_no"), F.col("message_type"), F.lit(None).cast("array<string>"), F.col("line_out"))
+    own_line = _output_line(
+        F.col("line_no"), F.col("message_type"), F.lit(None).cast("array<string>"), F.col("line_out")
+    )
     output = F.when(F.isnotnull("line_text"), F.array(schema_line, own_line)).otherwise(F.array(own_line))
     return (
         reshaped.select("job_id", "lines_before", F.posexplode(output))
@@ -143,11 +158,17 @@ def transform_log_with_script(
 
 
 def _with_reshaped_schema(
-    rows: DataFrame, script: RowScript, rules: ColumnRules, upsert_key: Sequence[str], sql_types: Mapping[str, str] | None
+    rows: DataFrame,
+    script: RowScript,
+    rules: ColumnRules,
+    upsert_key: Sequence[str],
+    sql_types: Mapping[str, str] | None,
 ) -> DataFrame:
     """Add ``schema_out`` and its ``key``: the SCHEMA in ``line_text``, reshaped to fit the record in ``line_out``."""
     has_schema, record_line = F.isnotnull("line_text"), F.col("line_out")
-    record = jsons.ordered_members(jsons.parse_members(record_line, "record")["record"], jsons.text_at(record_line, "record"))
+    record = jsons.ordered_members(
+        jsons.parse_members(record_line, "record")["record"], jsons.text_at(record_line, "record")
+    )
     parsed = with_computed(
         rows,
         declared=jsons.parse_members(F.col("line_text"), "schema", "key_properties"),
@@ -157,7 +178,11 @@ def _with_reshaped_schema(
     copies, outputs = string_map(script.copies), F.map_keys("kinds")
 
     def source_of(output: Column) -> Column:
-        return F.coalesce(F.try_element_at(copies, output), output) if script.inherit_by_name else F.try_element_at(copies, output)
+        return (
+            F.coalesce(F.try_element_at(copies, output), output)
+            if script.inherit_by_name
+            else F.try_element_at(copies, output)
+        )
 
     def last_copy_of(source: Column) -> Column:
         return F.try_element_at(F.filter(outputs, lambda output: source_of(output) == source), F.lit(-1))
@@ -175,15 +200,20 @@ def _with_reshaped_schema(
         "key": F.array_intersect(string_array(upsert_key), outputs) if upsert_key else inherited_key,
         "fields": bind(rules.apply_to_members(_definitions()), output_definitions),
         "required": bind(
-            required_inputs, lambda names: F.filter(outputs, lambda output: F.array_contains(names, F.try_element_at(copies, output)))
+            required_inputs,
+            lambda names: F.filter(outputs, lambda output: F.array_contains(names, F.try_element_at(copies, output))),
         ),
     }
     shaped = with_computed(parsed, **{name: F.when(has_schema, part) for name, part in parts.items()})
-    return shaped.withColumn("schema_out", F.when(has_schema, _schema_message(F.col("fields"), F.col("key"), F.col("required"))))
+    return shaped.withColumn(
+        "schema_out", F.when(has_schema, _schema_message(F.col("fields"), F.col("key"), F.col("required")))
+    )
 
 
 def _output_line(line_no: Column, message_type: Column, key: Column, text: Column) -> Column:
-    return F.struct(line_no.alias("line_no"), message_type.alias("message_type"), key.alias("key_columns"), text.alias("line_out"))
+    return F.struct(
+        line_no.alias("line_no"), message_type.alias("message_type"), key.alias("key_columns"), text.alias("line_out")
+    )
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -194,7 +224,9 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _definitions() -> Column:
-    return jsons.member_texts(jsons.member(F.col("schema"), "properties"), jsons.text_at(F.col("line_text"), "schema", "properties"))
+    return jsons.member_texts(
+        jsons.member(F.col("schema"), "properties"), jsons.text_at(F.col("line_text"), "schema", "properties")
+    )
 
 
 def _declared_key() -> Column:
@@ -207,7 +239,9 @@ def _with_sql_types(definitions: Column, sql_types: Mapping[str, str] | None) ->
 
     def annotate(name: Column, definition: Column) -> Column:
         sql_type = F.try_element_at(string_map(sql_types), name)
-        return F.when(F.isnull(sql_type), definition).otherwise(jsons.edit(definition, {SQL_TYPE: jsons.quote(sql_type)}))
+        return (
+            F.when(F.isnull(sql_type), definition).otherwise(jsons.edit(definition, {SQL_TYPE: jsons.quote(sql_type)}))
+        )
 
     return F.transform_values(definitions, annotate)
 
@@ -219,15 +253,16 @@ def _message_with(**member_texts: Column) -> Column:
 def _schema_message(definitions: Column, key: Column, required: Column | None) -> Column:
     """The line's SCHEMA with new properties and key, and new required names unless they are ``None``.
 
-    A member that the schema lacks is added only to say something.
+    Empty properties are not added where there were none, and an empty list of required names is left out.
     """
     schema = F.col("schema")
-
-    def unless_pointless(name: str, content: Column, text: Column) -> Column:
-        return F.when((F.size(content) > 0) | jsons.has_value(jsons.member(schema, name)), text)
-
-    updates = {"properties": unless_pointless("properties", definitions, jsons.render(definitions))}
+    members = jsons.member_texts(schema, jsons.text_at(F.col("line_text"), "schema"))
+    has_columns = (F.size(definitions) > 0) | (F.size(json_schema.properties(schema)) > 0)
+    updates = {"properties": F.when(has_columns, jsons.render(definitions))}
     if required is not None:
-        updates["required"] = unless_pointless("required", required, F.to_json(required))
-    members = jsons.with_members(jsons.member_texts(schema, jsons.text_at(F.col("line_text"), "schema")), updates)
-    return _message_with(schema=bind(members, lambda texts: F.when(F.size(texts) > 0, jsons.render(texts))), key_properties=F.to_json(key))
+        members = F.map_filter(members, lambda name, _: name != "required")
+        updates["required"] = F.when(F.size(required) > 0, F.to_json(required))
+    new_schema = bind(
+        jsons.with_members(members, updates), lambda texts: F.when(F.size(texts) > 0, jsons.render(texts))
+    )
+    return _message_with(schema=new_schema, key_properties=F.to_json(key))

@@ -36,7 +36,9 @@ def bookmarks(state_text: Column) -> Column:
     def describe(entry: Column) -> Column:
         position = jsons.member(entry["value"], "lsn")
         return F.struct(
-            entry["key"].alias("stream"), jsons.as_whole_number(position).alias("lsn"), jsons.has_value(position).alias("is_set")
+            entry["key"].alias("stream"),
+            jsons.as_whole_number(position).alias("lsn"),
+            jsons.has_value(position).alias("is_set"),
         )
 
     value = jsons.parse_members(state_text, "bookmarks")["bookmarks"]
@@ -80,9 +82,13 @@ def last_run_state(runs: DataFrame) -> DataFrame:
 def state_bookmarks(states: DataFrame) -> DataFrame:
     """One row per sync and saved bookmark. ``is_end`` marks the one that a run reports as its end."""
     unpacked = with_computed(states, bookmarks=bookmarks(F.col("state_json")))
-    numbered = unpacked.select("sync_id", F.array_position("bookmarks.is_set", True).alias("end_no"), F.posexplode("bookmarks"))
+    numbered = unpacked.select(
+        "sync_id", F.array_position("bookmarks.is_set", True).alias("end_no"), F.posexplode("bookmarks")
+    )
     number = F.col("pos") + 1
-    return numbered.select("sync_id", number.alias("bookmark_no"), "col.stream", "col.lsn", (number == F.col("end_no")).alias("is_end"))
+    return numbered.select(
+        "sync_id", number.alias("bookmark_no"), "col.stream", "col.lsn", (number == F.col("end_no")).alias("is_end")
+    )
 
 
 def confirmed_states(runs: DataFrame) -> DataFrame:
@@ -96,7 +102,9 @@ def commit_states(store: Destination, runs: DataFrame) -> None:
     latest = latest_per_key(confirmed_states(runs), ["sync_id"], ["ended_at", "job_id"])
     if store.exists():
         stored = store.read().select("sync_id", "saved_at")
-        latest = latest.join(stored, "sync_id", "left").where(F.isnull("saved_at") | (F.col("ended_at") > F.col("saved_at")))
+        latest = (
+            latest.join(stored, "sync_id", "left").where(F.isnull("saved_at") | (F.col("ended_at") > F.col("saved_at")))
+        )
     newer = latest.select("sync_id", "job_id", F.col("ended_at").alias("saved_at"), "state_json")
     with Scratch(runs.sparkSession, "states") as scratch:
         store.merge(scratch.materialize(newer), ["sync_id"])
@@ -113,7 +121,7 @@ def bookmark_regressions(runs: DataFrame) -> DataFrame:
 
 
 def changes_after_bookmark(lines: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
-    """Per sync and stream: the distinct logged changes above and not above its saved bookmark, and the next bookmark."""
+    """Per sync and stream: the distinct changes above and not above its saved bookmark, and the next bookmark."""
     position = jsons.as_integer(jsons.member(F.col("record"), CHANGE_POSITION))
     logged = records(lines).select("job_id", "stream", position.alias("position")).where(F.isnotnull("position"))
     changes = logged.join(runs.select("job_id", "sync_id"), "job_id").select("sync_id", "stream", "position").distinct()

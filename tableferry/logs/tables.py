@@ -87,7 +87,9 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at("fields", name), F.lit("null"))
 
     keyed = with_computed(
-        found.join(good_runs, "job_id"), key_values=F.transform(names, value_text), data=STRIP_ONLY.apply_to_members(F.col("fields"))
+        found.join(good_runs, "job_id"),
+        key_values=F.transform(names, value_text),
+        data=STRIP_ONLY.apply_to_members(F.col("fields")),
     )
     reason = first_label({NO_SCHEMA: F.isnull("declared"), NO_KEY: F.array_contains("key_values", "null")})
     # Going through a variant gives equal JSON values one spelling.

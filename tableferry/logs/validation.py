@@ -33,7 +33,9 @@ def validate_records(lines: DataFrame) -> DataFrame:
     ``wrong_type`` or ``null_not_allowed``, and a key column without a value gives ``no_key``.
     """
     any_type = string_array([*json_schema.SPARK_TYPES, "null"])
-    allowed = F.transform_values(json_schema.column_types(F.col("schema")), lambda _, types: F.coalesce(types, any_type))
+    allowed = F.transform_values(
+        json_schema.column_types(F.col("schema")), lambda _, types: F.coalesce(types, any_type)
+    )
     key = F.array_distinct(jsons.string_items(F.col("key_properties")))
     checked = records_under_schema(
         lines,
@@ -48,7 +50,9 @@ def validate_records(lines: DataFrame) -> DataFrame:
         return F.when(~fits, _fault(fault, name))
 
     member_faults = F.array_compact(F.map_values(F.map_zip_with("kinds", "declared.types", member_fault)))
-    unfilled_key = F.filter("declared.key", lambda name: F.coalesce(F.try_element_at("kinds", name), F.lit("null")) == "null")
+    unfilled_key = F.filter(
+        "declared.key", lambda name: F.coalesce(F.try_element_at("kinds", name), F.lit("null")) == "null"
+    )
     faults = F.when(F.isnull("declared"), F.array(_fault(F.lit(NO_SCHEMA), F.lit("")))).otherwise(
         F.concat(member_faults, F.transform(unfilled_key, lambda name: _fault(F.lit(NO_KEY), name)))
     )
@@ -85,5 +89,7 @@ def check_required_fields(lines: DataFrame) -> DataFrame:
     fields = checked.where(~F.col("is_delete")).withColumn("field", F.explode("declared.required"))
     is_null = F.try_element_at("is_null", F.col("field"))
     return fields.groupBy("job_id", "stream", "field").agg(
-        F.count("*").alias("checked"), F.count_if(F.isnull(is_null)).alias("missing"), F.count_if(is_null).alias("null_values")
+        F.count("*").alias("checked"),
+        F.count_if(F.isnull(is_null)).alias("missing"),
+        F.count_if(is_null).alias("null_values"),
     )

@@ -29,12 +29,18 @@ _PARTICULARS = r'''"[^"]*+"|(?<!\w)'[^']*+'|(?U)(?<![\w.-])(?=[\w.-]*?(?:\d|\w[.
 
 def cause(stderr: Column) -> Column:
     """The recognized cause in a stage's whole error output."""
-    return first_label({name: stderr.rlike("(?i)" + "|".join(phrases)) for name, phrases in CAUSE_PHRASES.items()}, OTHER_CAUSE)
+    return first_label(
+        {name: stderr.rlike("(?i)" + "|".join(phrases)) for name, phrases in CAUSE_PHRASES.items()}, OTHER_CAUSE
+    )
 
 
 def failed_runs(runs: DataFrame) -> DataFrame:
     """The failed runs with the ``stage`` to blame, its ``exit_code`` and its ``stderr``."""
-    return with_computed(runs, failure=failure()).where(F.isnotnull("failure")).select("job_id", "sync_id", "ended_at", "failure.*")
+    return (
+        with_computed(runs, failure=failure())
+        .where(F.isnotnull("failure"))
+        .select("job_id", "sync_id", "ended_at", "failure.*")
+    )
 
 
 def failure_causes(runs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -44,7 +50,11 @@ def failure_causes(runs: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         causes.join(requests.select("job_id", "source_connection_id", "dest_connection_id"), "job_id")
         .groupBy(blamed.alias("connection_id"), "stage", "cause")
-        .agg(F.count("*").alias("failed_runs"), F.count_distinct("sync_id").alias("sync_count"), F.max("ended_at").alias("last_failed_at"))
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.count_distinct("sync_id").alias("sync_count"),
+            F.max("ended_at").alias("last_failed_at"),
+        )
     )
 
 
@@ -55,10 +65,16 @@ def cluster_errors(runs: DataFrame, scratch: Scratch, min_variants: int = 3) ->
     word becomes a wildcard if at least ``min_variants`` messages differ in that word only.
     """
     lines = F.array_distinct(F.filter(F.split("stderr", r"\r?\n"), lambda line: ~line.rlike(_CHATTER)))
-    unexplained = with_computed(failed_runs(runs).where(cause(F.col("stderr")) == OTHER_CAUSE), message=F.array_join(lines, " "))
+    unexplained = with_computed(
+        failed_runs(runs).where(cause(F.col("stderr")) == OTHER_CAUSE), message=F.array_join(lines, " ")
+    )
     silent = F.array(F.format_string("(no message, exit code %d)", "exit_code"))
-    words = F.when(F.col("message") == "", silent).otherwise(F.split(F.regexp_replace("message", _PARTICULARS, WILDCARD), r"\s+"))
-    failures = scratch.materialize(with_computed(unexplained.drop("stderr"), words=words).withColumn("wording", F.md5(F.concat_ws(" ", "words"))))
+    words = F.when(F.col("message") == "", silent).otherwise(
+        F.split(F.regexp_replace("message", _PARTICULARS, WILDCARD), r"\s+")
+    )
+    failures = scratch.materialize(
+        with_computed(unexplained.drop("stderr"), words=words).withColumn("wording", F.md5(F.concat_ws(" ", "words")))
+    )
 
     templates = _templates(failures.select("wording", "words").distinct(), min_variants)
     example = F.min(F.struct("job_id", "message"))
@@ -77,11 +93,14 @@ def _templates(wordings: DataFrame, min_variants: int) -> DataFrame:
     """Each wording's template. Wordings meet on a hash of all their words but one, and are never compared in pairs."""
     hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
-    words = with_computed(wordings, whole=whole).select("wording", "whole", F.posexplode("words").alias("position", "word"))
+    words = (
+        with_computed(wordings, whole=whole).select("wording", "whole", F.posexplode("words").alias("position", "word"))
+    )
     words = words.withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("position", "word")))
     # The first word names the kind of error, and always stays.
-    varies = (F.col("position") > 0) & ((F.count("*") >= min_variants) | F.bool_or(F.col("word").startswith(WILDCARD)))
+    varies = (F.col("position") > 0) & ((F.count("*") >= min_variants) | F.bool_or(F.col("word").contains(WILDCARD)))
     slots = words.groupBy("others", "position").agg(varies.alias("varies"))
-    shown = F.struct("position", F.when(F.col("varies"), WILDCARD).otherwise(F.col("word")).alias("word"))
+    masked = F.regexp_replace("word", r"(?U)\w(?:[\w.-]*\w)?", WILDCARD)
+    shown = F.struct("position", F.when(F.col("varies"), masked).otherwise(F.col("word")).alias("word"))
     template = F.array_join(F.sort_array(F.collect_list(shown))["word"], " ")
     return words.join(as_lookup(slots), ["others", "position"]).groupBy("wording").agg(template.alias("template"))

@@ -46,9 +46,13 @@ def forecast_durations(runs: DataFrame, requests: DataFrame, cutoff: str, path:
     """How many seconds each request will take. Errors are mean absolute log ratios, beside the median's."""
     usable = runs.where(succeeded() & (duration_seconds() > 0)).withColumn("outcome", F.log(duration_seconds()))
     scored = _learn_and_score(usable, requests, cutoff, DURATION_SHRINKAGE, path)
-    predictions = save_table(scored.select("job_id", "sync_id", F.exp(PREDICTION).alias("predicted_seconds")), f"{path}/predictions")
+    predictions = save_table(
+        scored.select("job_id", "sync_id", F.exp(PREDICTION).alias("predicted_seconds")), f"{path}/predictions"
+    )
 
-    median = usable.where(_before("ended_at", cutoff)).agg(F.percentile_approx("outcome", 0.5, QUANTILE_ACCURACY)).scalar()
+    median = (
+        usable.where(_before("ended_at", cutoff)).agg(F.percentile_approx("outcome", 0.5, QUANTILE_ACCURACY)).scalar()
+    )
     quality = predictions.join(usable.select("job_id", "outcome", median.alias("median")), "job_id").agg(
         F.count("*").alias("runs"),
         F.avg(F.abs(F.log("predicted_seconds") - F.col("outcome"))).alias("error"),
@@ -70,7 +74,9 @@ def forecast_failures(runs: DataFrame, requests: DataFrame, cutoff: str, path: s
     return _reported(predictions, _ranking_quality(sorted(histogram.collect())), path)
 
 
-def _learn_and_score(runs: DataFrame, requests: DataFrame, cutoff: str, shrinkage: Mapping[str, float], path: str) -> DataFrame:
+def _learn_and_score(
+    runs: DataFrame, requests: DataFrame, cutoff: str, shrinkage: Mapping[str, float], path: str
+) -> DataFrame:
     kind = F.concat_ws("/", upper(F.col("replication_method")) == LOG_BASED, is_script_free())
     features = requests.withColumn("kind", kind).select("job_id", "requested_at", *shrinkage)
     earlier = runs.where(_before("ended_at", cutoff)).select("job_id", "sync_id", "outcome")

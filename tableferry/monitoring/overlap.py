@@ -17,7 +17,9 @@ def source_load_peaks(runs: DataFrame, requests: DataFrame, max_readers: int) ->
     """Per source database: the most runs reading it at once, when that first happened, and the time above the limit."""
     source = "source_connection_id"
     events = _starts_and_ends(runs, requests, F.col(source))
-    instants = events.groupBy(source, "at").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    instants = (
+        events.groupBy(source, "at").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    )
     swept = Timeline(events, [source], ["at"]).scan(instants, before=sum_before(F.col("step")), next=following("at"))
     readers = F.col("before") + F.col("step")
     overloaded_seconds = F.when(readers > max_readers, seconds_between(F.col("at"), F.col("next.at"))).otherwise(0)
@@ -58,5 +60,12 @@ def destination_conflicts(runs: DataFrame, requests: DataFrame) -> DataFrame:
 def _starts_and_ends(runs: DataFrame, requests: DataFrame, *facts: Column) -> DataFrame:
     """Two rows per run that took time: ``step`` 1 ``at`` its start and -1 at its end, so that ends sort first."""
     lasting = runs.where(F.col("ended_at") > F.col("started_at")).select("job_id", "started_at", "ended_at")
-    ends = (F.struct(F.col(time).alias("at"), F.lit(step).alias("step")) for time, step in (("started_at", 1), ("ended_at", -1)))
-    return lasting.join(requests.select("job_id", *facts), "job_id").select("*", F.inline(F.array(*ends))).drop("started_at", "ended_at")
+    ends = (
+        F.struct(F.col(time).alias("at"), F.lit(step).alias("step"))
+        for time, step in (("started_at", 1), ("ended_at", -1))
+    )
+    return (
+        lasting.join(requests.select("job_id", *facts), "job_id")
+        .select("*", F.inline(F.array(*ends)))
+        .drop("started_at", "ended_at")
+    )

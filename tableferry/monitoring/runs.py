@@ -45,7 +45,9 @@ def sync_health(requests: DataFrame, runs: DataFrame) -> DataFrame:
     # A streak is the bad runs that follow the same number of successes, and the success that ends them.
     numbered = Timeline(runs, ["sync_id"], RUN_ORDER).scan(flagged, streak=sum_before(is_good.cast("bigint")))
     streaks = numbered.groupBy("sync_id", "streak").agg(
-        F.count_if(~is_good).alias("bad"), F.count_if(is_good).alias("good"), F.max(F.when(is_good, F.col("ended_at"))).alias("success_at")
+        F.count_if(~is_good).alias("bad"),
+        F.count_if(is_good).alias("good"),
+        F.max(F.when(is_good, F.col("ended_at"))).alias("success_at"),
     )
     asked = requests.select("sync_id", F.lit(1).alias("asked"))
     now = runs.agg(F.max("ended_at")).scalar()
@@ -91,14 +93,25 @@ def volume_anomalies(
     return (
         compared.where(F.size("earlier") >= min_history)
         .select("job_id", "sync_id", "rows_read", bind(F.sort_array("earlier"), median).alias("baseline"))
-        .withColumn("verdict", first_label({"low": rows_read < baseline / factor, "high": rows_read > baseline * factor}, "normal"))
+        .withColumn(
+            "verdict",
+            first_label({"low": rows_read < baseline / factor, "high": rows_read > baseline * factor}, "normal"),
+        )
     )
 
 
 def duration_percentiles(runs: DataFrame, requests: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Per organization and replication method: estimated percentiles of the durations of successful runs."""
     methods = requests.select("job_id", upper(F.col("replication_method")).alias("method"))
-    estimates = F.percentile_approx(duration_seconds().cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return runs.where(succeeded()).join(methods, "job_id").groupBy("organization_id", "method").agg(
-        F.count("*").alias("run_count"), *(estimates[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents))
+    estimates = F.percentile_approx(
+        duration_seconds().cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
+    return (
+        runs.where(succeeded())
+        .join(methods, "job_id")
+        .groupBy("organization_id", "method")
+        .agg(
+            F.count("*").alias("run_count"),
+            *(estimates[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)),
+        )
     )

@@ -131,7 +131,9 @@ def history(feed: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> Data
     )
 
 
-def changed_columns(feed: DataFrame, key: Sequence[str], compared: Sequence[str], replicated: Collection[str]) -> DataFrame:
+def changed_columns(
+    feed: DataFrame, key: Sequence[str], compared: Sequence[str], replicated: Collection[str]
+) -> DataFrame:
     """For each update of a live row, the columns that differ from the change before it.
 
     ``affects_destination`` says whether any of them is among the ``replicated`` columns.

@@ -28,7 +28,8 @@ def override_types(rows: DataFrame, sql_types: Mapping[str, str]) -> DataFrame:
         return rows
     slots = {name: f"_sdc_converted_{index}" for index, name in enumerate(targets)}
     converted = with_computed(
-        rows, **{slots[name]: target.convert(column(name), rows.schema[name].dataType) for name, target in targets.items()}
+        rows,
+        **{slots[name]: target.convert(column(name), rows.schema[name].dataType) for name, target in targets.items()},
     )
     lost = {name: F.isnotnull(column(name)) & F.isnull(slot) for name, slot in slots.items()}
     failing = F.concat_ws(", ", *(F.when(is_lost, F.lit(name)) for name, is_lost in lost.items()))

@@ -39,7 +39,9 @@ class EffectsModel:
         model = cls(mean, {})
         for factor, prior_examples in shrinkage.items():
             error = F.sum((F.col(target) - F.col(PREDICTION)).cast(_EXACT)).cast("double")
-            effects = model.score(examples).groupBy(factor).agg((error / (F.count("*") + prior_examples)).alias("effect"))
+            effects = (
+                model.score(examples).groupBy(factor).agg((error / (F.count("*") + prior_examples)).alias("effect"))
+            )
             model = cls(mean, {**model.effects, factor: save_table(effects, f"{path}/{factor}")})
         summary = {"mean": mean, "factors": {factor: table.schema.toDDL() for factor, table in model.effects.items()}}
         (Location(examples.sparkSession, path) / _SUMMARY_FILE).publish_text(json.dumps(summary))
@@ -48,7 +50,10 @@ class EffectsModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EffectsModel:
         summary = json.loads((Location(spark, path) / _SUMMARY_FILE).read_text())
-        tables = {factor: spark.read.schema(schema).parquet(f"{path}/{factor}") for factor, schema in summary["factors"].items()}
+        tables = {
+            factor: spark.read.schema(schema).parquet(f"{path}/{factor}")
+            for factor, schema in summary["factors"].items()
+        }
         return cls(summary["mean"], tables)
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +38,29 @@ def longest_paths(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataF
     """
     roots = nodes.toDF("dst").join(edges, "dst", "left_anti")
     paths = union_all(
-        [edges.select("src", "dst", F.lit(1).cast("bigint").alias("length")), roots.withColumns({"length": F.lit(0), "root": F.col("dst")})]
+        [
+            edges.select("src", "dst", F.lit(1).cast("bigint").alias("length")),
+            roots.withColumns({"length": F.lit(0), "root": F.col("dst")}),
+        ]
     ).withColumn("just_finished", F.isnull("src"))
     while True:
         merged = paths.groupBy("src", "dst").agg(
             F.max(F.struct("length", "root")).alias("longest"), F.bool_or("just_finished").alias("just_finished")
         )
         paths, counts = scratch.measure(
-            merged.select("src", "dst", "longest.*", "just_finished"), finished=F.count_if("just_finished"), open=F.count("src")
+            merged.select("src", "dst", "longest.*", "just_finished"),
+            finished=F.count_if("just_finished"),
+            open=F.count("src"),
+        )
+        ways_in = (
+            paths.groupBy("dst").agg(F.count("*").alias("ways"), F.max(F.struct("src", "length", "root")).alias("way"))
         )
-        ways_in = paths.groupBy("dst").agg(F.count("*").alias("ways"), F.max(F.struct("src", "length", "root")).alias("way"))
         only_way = ways_in.where(F.col("ways") == 1).select(F.col("dst").alias("node"), "way")
         if not counts["finished"] or not counts["open"]:
             return only_way.where(F.isnull("way.src")).select("node", F.col("way.length").alias("depth"), "way.root")
-        paths = union_all([paths.where(F.isnull("src")).withColumn("just_finished", F.lit(False)), _bypass(paths, only_way)])
+        paths = union_all(
+            [paths.where(F.isnull("src")).withColumn("just_finished", F.lit(False)), _bypass(paths, only_way)]
+        )
 
 
 def _bypass(paths: DataFrame, only_way: DataFrame) -> DataFrame:
@@ -69,13 +79,18 @@ def _bypass(paths: DataFrame, only_way: DataFrame) -> DataFrame:
 def lowest_values(start: DataFrame, steps: Iterable[Step], scratch: Scratch) -> DataFrame:
     """Derive rows from rows until nothing improves, keeping the lowest ``value`` among rows equal in all else.
 
-    Each pass takes the next of the endless ``steps``. A step is given the rows so far, flagged as
-    ``improved`` if the last pass found or lowered them, and gives candidate rows.
+    Each pass takes the next of the endless ``steps``. A step is given the rows that the last pass found
+    or lowered, and gives candidate rows.
     """
     identity = [name for name in start.columns if name != "value"]
     known = start.withColumn("improved", F.lit(True))
     for step in steps:
-        candidates = union_all([known.select(*identity, "value", F.col("value").alias("before")), step(known).select(*start.columns)])
+        candidates = union_all(
+            [
+                known.select(*identity, "value", F.col("value").alias("before")),
+                step(known.where("improved")).select(*start.columns),
+            ]
+        )
         lowest = candidates.groupBy(*identity).agg(
             F.min("value").alias("value"), (~F.min("value").eqNullSafe(F.min("before"))).alias("improved")
         )
@@ -88,27 +103,29 @@ def lowest_values(start: DataFrame, steps: Iterable[Step], scratch: Scratch) ->
 def along_edges(edges: DataFrame, cost: int, scratch: Scratch) -> Iterator[Step]:
     """Steps for ``lowest_values`` that move each row's ``node`` along the edges, adding ``cost`` per edge.
 
-    In a deep graph each node also gets one shortcut from an ancestor, whose reach doubles every pass.
+    In a deep graph each pass gives every node one more shortcut from an ancestor, twice as far back as
+    the last. A shortcut is a real path at its real cost, so the results stay exact.
     """
-    links = edges.select("src", "dst", F.lit(cost).cast("bigint").alias("cost"))
 
-    def step(known: DataFrame, shortcuts: DataFrame | None = None) -> DataFrame:
-        near = _follow(known.where("improved"), links, cost)
-        return near if shortcuts is None else near.unionByName(_follow(known, shortcuts, cost))
-
-    yield from [step] * PASSES_WITHOUT_SHORTCUTS
-    continuing = links.join(links.select(F.col("dst").alias("src")), "src", "left_semi")
-    shortcuts = as_lookup(continuing.where(F.col("src") != F.col("dst")).groupBy("dst", "cost").agg(F.min("src").alias("src")))
-    while True:
-        earlier = shortcuts.select(F.col("src").alias("far"), F.col("dst").alias("src"), F.col("cost").alias("more"))
-        total = F.least(F.col("cost") + F.col("more"), F.lit(_ENDLESS))
-        shortcuts = scratch.materialize(shortcuts.join(earlier, "src").select(F.col("far").alias("src"), "dst", total.alias("cost")))
-        yield partial(step, shortcuts=shortcuts)
+    def follow(links: DataFrame, rows: DataFrame) -> DataFrame:
+        moved = rows.join(links, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
+        return moved.withColumn("value", F.col("value") + F.col("cost")) if cost else moved
 
+    links = edges.select("src", "dst", F.lit(cost).cast("bigint").alias("cost"))
+    yield from repeat(partial(follow, links), PASSES_WITHOUT_SHORTCUTS)
 
-def _follow(rows: DataFrame, links: DataFrame, cost: int) -> DataFrame:
-    moved = rows.join(links, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
-    return (moved.withColumn("value", F.col("value") + F.col("cost")) if cost else moved).select(*rows.columns)
+    continuing = (
+        links.where(F.col("src") != F.col("dst")).join(links.select(F.col("dst").alias("src")), "src", "left_semi")
+    )
+    shortcuts = scratch.materialize(continuing.groupBy("dst", "cost").agg(F.min("src").alias("src")))
+    for _ in range(shortcuts.count().bit_length()):
+        earlier = shortcuts.select(F.col("src").alias("far"), F.col("dst").alias("src"))
+        shortcuts = scratch.materialize(
+            shortcuts.join(earlier, "src").select(F.col("far").alias("src"), "dst", (2 * F.col("cost")).alias("cost"))
+        )
+        links = links.unionByName(shortcuts)
+        yield partial(follow, links)
+    yield from repeat(partial(follow, links))
 
 
 def hops_from(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -128,9 +145,13 @@ def cycle_edges(edges: DataFrame, scratch: Scratch) -> DataFrame:
     found = []
     while True:
         labels = _reach_labels(pending, scratch)
-        labelled = pending.join(as_lookup(labels).toDF("src", "from_labels"), "src").join(as_lookup(labels).toDF("dst", "to_labels"), "dst")
+        labelled = pending.join(as_lookup(labels).toDF("src", "from_labels"), "src").join(
+            as_lookup(labels).toDF("dst", "to_labels"), "dst"
+        )
         is_certain = F.col("from_labels.upstream") == F.col("from_labels.downstream")
-        inside = labelled.where(F.col("from_labels") == F.col("to_labels")).select("src", "dst", is_certain.alias("is_certain"))
+        inside = labelled.where(F.col("from_labels") == F.col("to_labels")).select(
+            "src", "dst", is_certain.alias("is_certain")
+        )
         inside, counts = scratch.measure(inside, uncertain=F.count_if(~F.col("is_certain")))
         found.append(inside.where("is_certain").drop("is_certain"))
         if not counts["uncertain"]:
@@ -143,8 +164,12 @@ def _reach_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
     node = F.col("node.id")
     start = nodes_of(two_way).withColumn("value", F.struct(F.xxhash64(node).alias("rank"), node))
     lowest = lowest_values(start, along_edges(two_way, 0, scratch), scratch)
-    upstream, downstream = (F.min(F.when(F.col("node.forward") == forward, F.col("value"))) for forward in (True, False))
-    return lowest.groupBy(node).agg(F.struct(upstream.alias("upstream"), downstream.alias("downstream")).alias("labels"))
+    upstream, downstream = (
+        F.min(F.when(F.col("node.forward") == forward, F.col("value"))) for forward in (True, False)
+    )
+    return (
+        lowest.groupBy(node).agg(F.struct(upstream.alias("upstream"), downstream.alias("downstream")).alias("labels"))
+    )
 
 
 def in_both_directions(edges: DataFrame) -> DataFrame:
@@ -171,5 +196,8 @@ def parent_first_waves(rows: DataFrame, key: str, parent: str, scratch: Scratch)
     edges = rows.select(F.col(parent).alias("src"), F.col(key).alias("dst")).join(nodes.toDF("src"), "src", "left_semi")
     depths = longest_paths(nodes, edges, scratch)
     return nodes.join(depths, F.col(key) == F.col("node"), "left").select(
-        key, F.col("depth").cast("int").alias("wave"), F.col("root").alias("root_id"), F.isnull("depth").alias("blocked")
+        key,
+        F.col("depth").cast("int").alias("wave"),
+        F.col("root").alias("root_id"),
+        F.isnull("depth").alias("blocked"),
     )

@@ -54,7 +54,9 @@ class FitsDecimal(Limit):
 
     def flag(self, rows: DataFrame, flag: str) -> DataFrame:
         value = column(self.column_name)
-        return rows.withColumn(flag, F.isnotnull(value) & F.isnull(value.try_cast(DecimalType(self.precision, self.scale))))
+        return rows.withColumn(
+            flag, F.isnotnull(value) & F.isnull(value.try_cast(DecimalType(self.precision, self.scale)))
+        )
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,10 @@ def check_limits(rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     return flagged.select(*map(column, rows.columns), reasons.alias("reasons"))
 
 
-def load_within_limits(rows: DataFrame, limits: Sequence[Limit], destination: Destination, quarantine: Destination) -> None:
-    """Append the rows that keep all limits to the destination, and the others, with their reasons, to the quarantine."""
+def load_within_limits(
+    rows: DataFrame, limits: Sequence[Limit], destination: Destination, quarantine: Destination
+) -> None:
+    """Append the rows that keep all limits to the destination, and the others with their reasons to the quarantine."""
     with Scratch(rows.sparkSession, "limits") as scratch:
         checked = scratch.materialize(check_limits(rows, limits))
         quarantine.append(checked.where(F.size("reasons") > 0))

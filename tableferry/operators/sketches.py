@@ -12,6 +12,8 @@ from tableferry.operators.frames import local_table
 
 # Quantiles are within 1/10,000 of the rows of their true rank.
 QUANTILE_ACCURACY = 10_000
+# Ranks are within 0.1% of the rows. Unlike quantiles of doubles, this sketch keeps 64-bit keys exact.
+RANK_SKETCH_SIZE = 4096
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 KEY_SKETCH_BITS = 14
 # With this many counters, a key's count is off by less than 0.2% of the rows.
@@ -24,8 +26,9 @@ def read_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
     A range runs from ``lower_id`` inclusive to ``upper_id`` exclusive, and null is unbounded. The bounds
     are estimated, but each ``row_count`` is exact. An empty table has no ranges.
     """
-    fractions = [part / count for part in range(1, count + 1)]
-    quantiles = rows.agg(F.percentile_approx(key, fractions, QUANTILE_ACCURACY)).first()[0]
+    fractions = F.lit([part / count for part in range(1, count + 1)])
+    sketch = F.kll_sketch_agg_bigint(key, RANK_SKETCH_SIZE)
+    quantiles = rows.agg(F.when(F.count(key) > 0, F.kll_sketch_get_quantile_bigint(sketch, fractions))).first()[0]
     cuts = (quantiles or [])[:-1]
     bounds = zip(range(1, count + 1), [None, *cuts], [*cuts, None]) if quantiles else []
     ranges = local_table(rows.sparkSession, bounds, "range_no int, lower_id bigint, upper_id bigint")
@@ -51,9 +54,15 @@ def distinct_keys_over_time(rows: DataFrame, key: str, day: Column) -> DataFrame
     """
     daily = rows.groupBy(day.alias("day")).agg(F.hll_sketch_agg(key, KEY_SKETCH_BITS).alias("sketch"))
     by_day = Window.orderBy(F.unix_date("day"))
-    periods = {"keys_week": by_day.rangeBetween(-6, 0), "keys_to_date": by_day.rangeBetween(Window.unboundedPreceding, 0)}
+    periods = {
+        "keys_week": by_day.rangeBetween(-6, 0),
+        "keys_to_date": by_day.rangeBetween(Window.unboundedPreceding, 0),
+    }
     return daily.select(
         "day",
         F.hll_sketch_estimate("sketch").alias("keys_day"),
-        *(F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period)).alias(name) for name, period in periods.items()),
+        *(
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period)).alias(name)
+            for name, period in periods.items()
+        ),
     )

@@ -12,7 +12,9 @@ from tableferry.operators.changes import DELETE_OP, INSERT_OP, OP, UPDATE_OP
 from tableferry.operators.keys import has_null, latest_per_key
 
 
-def diff_snapshots(rows: DataFrame, snapshot: str, key: Sequence[str], values: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+def diff_snapshots(
+    rows: DataFrame, snapshot: str, key: Sequence[str], values: Sequence[str], order_by: Sequence[str] = ()
+) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next, starting from nothing.
 
     The ``snapshot`` column tells the snapshots apart and orders them. Rows with a null in the key are
@@ -21,9 +23,14 @@ def diff_snapshots(rows: DataFrame, snapshot: str, key: Sequence[str], values: S
     """
     unique = latest_per_key(rows.select(snapshot, *key, *values).where(~has_null(key)), [snapshot, *key], order_by)
     calendar = rows.agg(F.sort_array(F.collect_set(snapshot))).scalar()
-    placed = unique.withColumns({"_number": F.array_position(calendar, F.col(snapshot)).cast("int"), "_values": F.struct(*values)})
+    placed = unique.withColumns(
+        {"_number": F.array_position(calendar, F.col(snapshot)).cast("int"), "_values": F.struct(*values)}
+    )
     number, content, by_key = F.col("_number"), F.col("_values"), Window.partitionBy(*key).orderBy(snapshot)
-    was_present, stays = F.lag(number).over(by_key).eqNullSafe(number - 1), F.lead(number).over(by_key).eqNullSafe(number + 1)
+    was_present, stays = (
+        F.lag(number).over(by_key).eqNullSafe(number - 1),
+        F.lead(number).over(by_key).eqNullSafe(number + 1),
+    )
     compared = placed.withColumns(
         {
             "_op": first_label({INSERT_OP: ~was_present, UPDATE_OP: differs(content, F.lag(content).over(by_key))}),
@@ -44,10 +51,16 @@ def reconcile_rows(source: DataFrame, destination: DataFrame, key: Sequence[str]
     """The keys on which two tables disagree: ``missing`` from the destination, ``extra`` in it, or ``different``."""
     ours, theirs = F.col("_source"), F.col("_destination")
     on_both_sides = F.isnotnull(ours) & F.isnotnull(theirs)
-    return _side_by_side(source, destination, key, compared).where(differs(ours, theirs)).select(
-        *key,
-        first_label({"missing": F.isnull(theirs), "extra": F.isnull(ours)}, "different").alias("finding"),
-        all_labels({name: on_both_sides & differs(ours[name], theirs[name]) for name in compared}).alias("differing_columns"),
+    return (
+        _side_by_side(source, destination, key, compared)
+        .where(differs(ours, theirs))
+        .select(
+            *key,
+            first_label({"missing": F.isnull(theirs), "extra": F.isnull(ours)}, "different").alias("finding"),
+            all_labels({name: on_both_sides & differs(ours[name], theirs[name]) for name in compared}).alias(
+                "differing_columns"
+            ),
+        )
     )
 
 
@@ -71,5 +84,8 @@ def reconcile_totals(
 def _side_by_side(source: DataFrame, destination: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per key of either table, with each side's values as a struct, null where it is absent."""
     identity, values = F.struct(*map(column, key)).alias("_key"), F.struct(*map(column, compared))
-    ours, theirs = source.select(identity, values.alias("_source")), destination.select(identity, values.alias("_destination"))
+    ours, theirs = (
+        source.select(identity, values.alias("_source")),
+        destination.select(identity, values.alias("_destination")),
+    )
     return ours.join(theirs, "_key", "full").select("_key.*", "_source", "_destination")

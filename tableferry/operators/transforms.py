@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tableferry.functions.expressions import column
 from tableferry.functions.json_schema import JSON_TYPE, REQUIRED, SPARK_TYPES, common_type
 from tableferry.operators.columns import METADATA_PREFIX, data_columns, select_exactly
 from tableferry.operators.frames import spread, with_computed
@@ -87,7 +86,9 @@ class RowScript:
         inputs, copies = rows.schema.toNullable(), self.copies
         fields = {}
         for output, source in self.sources(data_columns(rows)).items():
-            facts = {name: fact for name, fact in inputs[source].metadata.items() if name != REQUIRED or output in copies}
+            facts = {
+                name: fact for name, fact in inputs[source].metadata.items() if name != REQUIRED or output in copies
+            }
             fields[output] = StructField(output, inputs[source].dataType, True, facts)
         return {name: found for name, found in fields.items() if not name.startswith(METADATA_PREFIX)}
 
@@ -136,7 +137,9 @@ def _kinds_by_column(output: DataFrame) -> dict[str, list[str]] | None:
 def _inferred_field(name: str, kinds: Sequence[str]) -> StructField:
     json_type = common_type(["integer" if kind == WIDE_INTEGER else kind for kind in kinds])
     needs_digits_as_text = json_type == "integer" and WIDE_INTEGER in kinds
-    return StructField(name, StringType() if needs_digits_as_text else SPARK_TYPES[json_type], True, {JSON_TYPE: json_type})
+    return StructField(
+        name, StringType() if needs_digits_as_text else SPARK_TYPES[json_type], True, {JSON_TYPE: json_type}
+    )
 
 
 @dataclass(frozen=True)
@@ -156,15 +159,18 @@ class SqlTransform:
 
     def apply(self, rows: DataFrame, pin: Pin | None = None) -> DataFrame:
         """Tag the rows with their outcomes. ``pin`` fixes the result."""
-        changes = {name: _expression(value) for name, value in self.columns.items()}
+        output, is_kept = with_outcomes(rows), F.col(OUTCOME) == KEPT
         if self.where is not None:
-            stays = (F.col(OUTCOME) != KEPT) | _expression(self.where)
-            changes[OUTCOME] = F.when(stays, F.col(OUTCOME)).otherwise(FILTERED)
-            changes.update({name: F.when(changes[OUTCOME] == KEPT, changes[name]) for name in self.columns})
-        output = with_outcomes(rows).withColumns(changes)
+            stays = ~is_kept | _expression(self.where)
+            output = output.withColumn(OUTCOME, F.when(stays, F.col(OUTCOME)).otherwise(FILTERED))
+        output = output.withColumns({name: F.when(is_kept, _expression(value)) for name, value in self.columns.items()})
         return pin(output) if pin else output
 
 
+def _expression(given: str | Column) -> Column:
+    return F.expr(given) if isinstance(given, str) else given
+
+
 def script_lineage(scripts: DataFrame, script_column: str) -> DataFrame:
     """Replace a column of script texts by one row per ``output_column`` that copies a ``source_column``.
 

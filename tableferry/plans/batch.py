@@ -113,7 +113,9 @@ def prepare_batch(stream: Stream, request: SyncRequest, scratch: Scratch) -> Bat
     key = list(dict.fromkeys(request.upsert_key)) or inherited
     if not {*key, *request.order_by} <= set(outputs) and transform and rows.where(F.col(OUTCOME) == KEPT).isEmpty():
         # No row survived to show the columns that the script computes.
-        rows = rows.withColumns({name: F.lit(None).cast("string") for name in (*key, *request.order_by) if name not in outputs})
+        rows = rows.withColumns(
+            {name: F.lit(None).cast("string") for name in (*key, *request.order_by) if name not in outputs}
+        )
     _check_key(request, key, data_columns(rows), lineage)
     unusable = has_null(key) if request.applies_deletes else has_null(key) & (F.col(OUTCOME) == KEPT)
     rows = rows.withColumns(rejection(rows, unusable, NULL_KEY, F.lit(f"The key {key} holds a null.")))

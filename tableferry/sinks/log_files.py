@@ -27,7 +27,9 @@ def export_table(rows: DataFrame, stream: str, key: Sequence[str], path: str) ->
     message = F.struct(F.lit(RECORD).alias("type"), F.lit(stream).alias("stream"), F.struct("*").alias("record"))
     rows.select(F.to_json(message, LOSSLESS_JSON)).write.text(path)
     declaration = {"type": SCHEMA, "stream": stream, "schema": to_json_schema(rows.schema), "key_properties": list(key)}
-    (Location(rows.sparkSession, path) / SCHEMA_FILE).publish_text(json.dumps(declaration, separators=(",", ":")) + "\n")
+    (Location(rows.sparkSession, path) / SCHEMA_FILE).publish_text(
+        json.dumps(declaration, separators=(",", ":")) + "\n"
+    )
 
 
 def write_job_logs(lines: DataFrame, path: str) -> None:

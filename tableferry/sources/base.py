@@ -57,7 +57,9 @@ def open_stream(source: Source, wanted: str) -> Stream:
     rules = dict(listing.select(name, stream_match_rule(name, name, F.lit(wanted)).alias("rule")).dropna().collect())
     best = sorted(each for each, rule in rules.items() if rule == min(rules.values()))
     if len(best) != 1:
-        raise UnknownStreamError(f"{wanted!r} matches {'several streams: ' + ', '.join(best) if best else 'no stream'}.")
+        raise UnknownStreamError(
+            f"{wanted!r} matches {'several streams: ' + ', '.join(best) if best else 'no stream'}."
+        )
     return source.open(best[0])
 
 

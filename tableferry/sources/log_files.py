@@ -38,7 +38,11 @@ def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None
 
     split = ["job", "file", "offset"]
     earlier_splits = Window.partitionBy("job").orderBy(_natural(F.col("file")), "file", "offset")
-    shifts = lines.groupBy(*split).count().select(*split, (F.sum("count").over(earlier_splits) - F.col("count")).alias("shift"))
+    shifts = (
+        lines.groupBy(*split)
+        .count()
+        .select(*split, (F.sum("count").over(earlier_splits) - F.col("count")).alias("shift"))
+    )
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("scan_order"))
     numbered = lines.withColumn("scan_order", F.monotonically_increasing_id()).withColumn("in_split", in_split)
     return numbered.join(shifts, split).select(
@@ -61,7 +65,9 @@ class LogSource:
         self.spark = spark
         self._keep = keep
         self._lines = spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
         )
         self._declarations: dict[str, dict] | None = None
 
@@ -77,7 +83,9 @@ class LogSource:
         """One SCHEMA per stream. Only lines that could spell the word are parsed."""
         if self._declarations is None:
             candidates = self._lines.where(F.col("line_text").rlike(r'(?iu)"schema"|\\u00[4-7]'))
-            schemas = classify(candidates.withColumn("scan_order", F.monotonically_increasing_id())).where(is_type(SCHEMA))
+            schemas = (
+                classify(candidates.withColumn("scan_order", F.monotonically_increasing_id())).where(is_type(SCHEMA))
+            )
             order = F.struct(_natural(F.col("file")), "file", "offset", "scan_order")
             latest = schemas.groupBy("stream").agg(F.max_by("line_text", order))
             self._declarations = {stream: json.loads(line.strip()) for stream, line in latest.collect()}

@@ -25,7 +25,9 @@ COMMIT_DATE = "commit_date"
 CAPTURED_AT = "_sdc_extracted_at"
 
 
-def mirror_changes(feed: Stream, request: SyncRequest, destination: Destination, positions: Destination, journal: Journal) -> DataStreamWriter:
+def mirror_changes(
+    feed: Stream, request: SyncRequest, destination: Destination, positions: Destination, journal: Journal
+) -> DataStreamWriter:
     """Keep a destination upserted from a streaming feed, whatever the order in which changes arrive.
 
     ``positions`` remembers the last position applied to each key, deleted keys included, so that a late
@@ -70,15 +72,24 @@ def archive_changes(feed: DataFrame, archive: ParquetTable) -> DataStreamWriter:
         fresh = unseen(rows, archive, [LSN], ranges=[COMMIT_DATE, LSN])
         archive.append(fresh.hint("rebalance", COMMIT_DATE).sortWithinPartitions(COMMIT_DATE, LSN))
 
-    return strip_metadata(feed).withColumn(COMMIT_DATE, F.col(COMMITTED_AT).cast("date")).writeStream.foreachBatch(append_batch)
+    return (
+        strip_metadata(feed)
+        .withColumn(COMMIT_DATE, F.col(COMMITTED_AT).cast("date"))
+        .writeStream.foreachBatch(append_batch)
+    )
 
 
-def track_lag(feed: DataFrame, ledger: ParquetTable, totals: Destination, late_after_seconds: int = 3600) -> DataStreamWriter:
+def track_lag(
+    feed: DataFrame, ledger: ParquetTable, totals: Destination, late_after_seconds: int = 3600
+) -> DataStreamWriter:
     """Keep change counts and capture lags per hour of commit time. The ledger lists the changes counted so far."""
     committed, lag = F.col(COMMITTED_AT), F.col("lag_seconds")
     hour_start = committed.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(committed))
     facts = feed.select(
-        LSN, hour_start.alias("hour_start"), is_delete().alias("is_delete"), seconds_between(committed, F.col(CAPTURED_AT)).alias("lag_seconds")
+        LSN,
+        hour_start.alias("hour_start"),
+        is_delete().alias("is_delete"),
+        seconds_between(committed, F.col(CAPTURED_AT)).alias("lag_seconds"),
     )
 
     def measure(changes: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ class RoutedLogs:
             first_label({RECORDS: is_type(RECORD), CONTROL: F.isnotnull("message_type")}, DEAD_LETTER).alias("route"),
             F.when(is_type(RECORD), _folder_of(F.col("stream"))).otherwise("all").alias("folder"),
         )
-        self._table.append(routed.hint("rebalance", "route", "folder").sortWithinPartitions("route", "folder", *LINE_ID))
+        self._table.append(
+            routed.hint("rebalance", "route", "folder").sortWithinPartitions("route", "folder", *LINE_ID)
+        )
 
 
 def _folder_of(stream: Column) -> Column:
@@ -68,9 +70,14 @@ def track_progress(lines: DataFrame, ledger: ParquetTable, progress: Destination
 
     def count_batch(batch: DataFrame, _batch_id: int) -> None:
         parsed = with_computed(parse_lines(batch), state_json=F.when(is_type(STATE), state_of(F.col("line_text"))))
-        state = F.struct(F.col("line_no").alias("state_line"), end_bookmark(F.col("state_json"))["lsn"].alias("state_lsn"))
+        state = F.struct(
+            F.col("line_no").alias("state_line"), end_bookmark(F.col("state_json"))["lsn"].alias("state_lsn")
+        )
         facts = parsed.select(
-            *LINE_ID, "captured_at", F.col("message_type").eqNullSafe(RECORD).alias("is_record"), F.when(is_type(STATE), state).alias("state")
+            *LINE_ID,
+            "captured_at",
+            F.col("message_type").eqNullSafe(RECORD).alias("is_record"),
+            F.when(is_type(STATE), state).alias("state"),
         )
         ledger.append(unseen(facts, ledger, LINE_ID, ranges=["job_id"]))
         latest = dict.fromkeys(("last_line", "last_seen_at", "state"), F.max)

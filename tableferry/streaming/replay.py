@@ -24,7 +24,9 @@ class Replay:
         self._held = Location(rows.sparkSession, folder) / "held"
         self._inbox = Location(rows.sparkSession, folder) / "inbox"
         self._inbox.make_folder()
-        rows.withColumn(_DELIVERY, F.floor(F.rand(seed=0) * deliveries)).write.partitionBy(_DELIVERY).parquet(self._held.path)
+        rows.withColumn(_DELIVERY, F.floor(F.rand(seed=0) * deliveries)).write.partitionBy(_DELIVERY).parquet(
+            self._held.path
+        )
         if not self._held.names(f"{_DELIVERY}=*"):
             # An empty table is one empty delivery, so that the stream still creates its tables.
             rows.write.parquet(f"{self._held.path}/{_DELIVERY}=0")
@@ -34,7 +36,9 @@ class Replay:
     def stream(self) -> DataFrame:
         """The inbox as a stream with the table's schema, in batches of about one delivery."""
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.options(maxFilesPerTrigger=self._files_per_delivery, recursiveFileLookup=True).parquet(self._inbox.path)
+        return reader.options(maxFilesPerTrigger=self._files_per_delivery, recursiveFileLookup=True).parquet(
+            self._inbox.path
+        )
 
     def release(self, deliveries: int | None = None) -> None:
         """Let the next deliveries arrive, by default all that are left."""

@@ -30,7 +30,11 @@ def unseen(batch: DataFrame, table: Destination, identity: Sequence[str], ranges
 
 
 def fold_into(
-    table: Destination, rows: DataFrame, key: Sequence[str], combine: Mapping[str, Callable[[str], Column]], commit: Commit = PLAIN_COMMIT
+    table: Destination,
+    rows: DataFrame,
+    key: Sequence[str],
+    combine: Mapping[str, Callable[[str], Column]],
+    commit: Commit = PLAIN_COMMIT,
 ) -> None:
     """Aggregate the rows by key, together with the table's current rows for those keys, and upsert the result."""
 
