@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import bind, differs, first_label, first_where
+from tableferry.functions.expressions import bind, differs, first_label, first_where, struct_of
 from tableferry.functions.options import FULL_TABLE, LOG_BASED
 from tableferry.operators.frames import spread, with_computed
 from tableferry.operators.timeline import Timeline, previous
@@ -46,9 +46,7 @@ class Entry:
         """A map from column name to definition; in document order if that was asked for."""
         if self._text is None:
             return json_schema.properties(self.schema)
-        return jsons.ordered_members(
-            jsons.member(self.schema, "properties"), jsons.text_at(self._text, "schema", "properties")
-        )
+        return jsons.ordered_members(F.when(jsons.has_value(self.schema), self._text), "schema", "properties")
 
     @property
     def settings(self) -> Column:
@@ -61,40 +59,27 @@ class Entry:
         return F.coalesce(jsons.as_string(jsons.member(self._value, name)), F.lit(""))
 
 
-def _entries() -> Column:
-    return jsons.as_array(jsons.parse_members(F.col("catalog_json"), "streams")["streams"])
+Describe = Callable[[Entry], dict[str, Column]]
 
 
-def with_streams(
-    catalogs: DataFrame, describe: Callable[[Entry], dict[str, Column]], in_order: bool = False
-) -> DataFrame:
-    """The readable catalogs, each with ``streams`` in place of its text: one struct of facts per entry.
+def parse_catalogs(catalogs: DataFrame, describe: Describe, in_order: bool = False) -> DataFrame:
+    """Each catalog with ``streams`` in place of its text: one struct of facts per entry, or null if it is unreadable.
 
     ``in_order`` gives ``Entry.columns`` in document order, at the price of a second parse.
     """
-
-    def facts(entry: Entry) -> Column:
-        return F.struct(*(fact.alias(name) for name, fact in describe(entry).items()))
-
+    text = F.col("catalog_json")
+    values = jsons.as_array(jsons.parse_members(text, "streams")["streams"])
     if in_order:
-        texts = F.from_json(jsons.trim_document(F.col("catalog_json")), "streams array<string>")["streams"]
-        streams = F.zip_with(_entries(), texts, lambda value, text: facts(Entry(value, text)))
+        texts = F.from_json(jsons.trim_document(text), "streams array<string>")["streams"]
+        streams = F.zip_with(values, texts, lambda value, own_text: struct_of(**describe(Entry(value, own_text))))
     else:
-        streams = F.transform(_entries(), lambda value: facts(Entry(value)))
-    return (
-        with_computed(spread(catalogs, "catalog_id"), streams=streams)
-        .where(F.isnotnull("streams"))
-        .drop("catalog_json")
-    )
+        streams = F.transform(values, lambda value: struct_of(**describe(Entry(value))))
+    return with_computed(spread(catalogs, "catalog_id"), streams=streams).drop("catalog_json")
 
 
-def unreadable_catalogs(catalogs: DataFrame) -> DataFrame:
-    """The catalogs that aren't a JSON object with a streams array."""
-    return (
-        with_computed(spread(catalogs, "catalog_id"), _unreadable=F.isnull(_entries()))
-        .where("_unreadable")
-        .drop("_unreadable")
-    )
+def with_streams(catalogs: DataFrame, describe: Describe, in_order: bool = False) -> DataFrame:
+    """``parse_catalogs`` without the catalogs that aren't a JSON object with a streams array."""
+    return parse_catalogs(catalogs, describe, in_order).where(F.isnotnull("streams"))
 
 
 def replication_methods(settings: Column) -> Column:
@@ -113,22 +98,24 @@ def replication_methods(settings: Column) -> Column:
     )
 
 
-def discover_streams(catalogs: DataFrame, schema_filter: str | None = None) -> DataFrame:
-    """One row per catalog and table, with its key and replication methods.
+def take_inventory(catalogs: DataFrame) -> DataFrame:
+    """Each catalog with the name, key and replication methods of its tables as ``streams``, null if unreadable."""
 
-    ``schema_filter`` keeps the tables whose name or id contains it anywhere.
-    """
-    described = with_streams(
-        catalogs,
-        lambda entry: {
+    def describe(entry: Entry) -> dict[str, Column]:
+        return {
             "stream_name": entry.name,
             "tap_stream_id": entry.id,
             "primary_keys": entry.key,
             "column_count": F.size(entry.columns),
             "replication_methods": bind(entry.settings, replication_methods),
-        },
-    )
-    streams = described.select("catalog_id", "connection_id", F.posexplode("streams")).select(
+        }
+
+    return parse_catalogs(catalogs, describe)
+
+
+def discover_streams(inventory: DataFrame, schema_filter: str | None = None) -> DataFrame:
+    """One row per table of an inventory. ``schema_filter`` keeps those whose name or id contains it anywhere."""
+    streams = inventory.select("catalog_id", "connection_id", F.posexplode("streams")).select(
         "catalog_id",
         (F.col("pos") + 1).alias("stream_position"),
         "connection_id",
@@ -147,14 +134,11 @@ def discover_columns(catalogs: DataFrame) -> DataFrame:
     """
 
     def describe_column(member: Column) -> Column:
-        single = jsons.as_string(jsons.member(member["value"], "type"))
-        return bind(
-            jsons.string_items(jsons.member(member["value"], "type")),
-            lambda listed: F.struct(
-                member["key"].alias("column_name"),
-                F.coalesce(single, json_schema.main_type(listed)).alias("column_type"),
-                json_schema.allows_null(listed).alias("nullable"),
-            ),
+        listed_types = jsons.string_items(jsons.member(member["value"], "type"))
+        return struct_of(
+            column_name=member["key"],
+            column_type=json_schema.main_type(member["value"]),
+            nullable=json_schema.allows_null(listed_types),
         )
 
     described = with_streams(
@@ -207,9 +191,8 @@ def _table_drift(stream_id: Column, old: Column, new: Column) -> Column:
     """The differences between two versions of a table, each a map from column to type, or null if absent."""
 
     def difference(name: Column, kind: Column, old_type: Column, new_type: Column) -> Column:
-        names = ("tap_stream_id", "column_name", "drift_kind", "old_type", "new_type")
-        return F.struct(
-            *(value.alias(alias) for alias, value in zip(names, (stream_id, name, kind, old_type, new_type)))
+        return struct_of(
+            tap_stream_id=stream_id, column_name=name, drift_kind=kind, old_type=old_type, new_type=new_type
         )
 
     def column_drift(name: Column, old_type: Column, new_type: Column) -> Column:

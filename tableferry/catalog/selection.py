@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.discovery import Entry, with_streams
 from tableferry.catalog.requests import is_script_free, latest_requests
-from tableferry.functions import json_schema, jsons, options
-from tableferry.functions.expressions import bind, first_label, holds, lower, or_empty, upper
+from tableferry.functions import json_schema, json_text, jsons, options
+from tableferry.functions.expressions import bind, first_label, holds, lower, or_empty, struct_of, upper
 from tableferry.functions.sql_types import SQL_TYPE
 from tableferry.operators.columns import project_members
 from tableferry.operators.frames import with_computed
@@ -46,7 +46,7 @@ def select_streams(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
     rule = F.col("col.rules")
     selected = F.isnotnull(rule)
     method = F.when(selected, F.col("asked"))
-    settings = {"selected": selected.cast("string"), "replication-method": jsons.quote(method)}
+    settings = {"selected": selected.cast("string"), "replication-method": json_text.quote(method)}
     return streams.select(
         "job_id",
         (F.col("pos") + 1).alias("stream_position"),
@@ -55,7 +55,7 @@ def select_streams(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
         selected.alias("selected"),
         method.alias("method"),
         (selected & rule.eqNullSafe(F.col("sole_rule"))).alias("sole_best"),
-        jsons.render(jsons.with_members(F.col("col.streams.settings"), settings)).alias("settings_json"),
+        json_text.render(json_text.with_members(F.col("col.streams.settings"), settings)).alias("settings_json"),
     )
 
 
@@ -80,15 +80,12 @@ def derive_output_schemas(requests: DataFrame, catalogs: DataFrame) -> DataFrame
 
 
 def _column_facts(name: Column, definition: Column, required: Column) -> Column:
-    return bind(
-        json_schema.declared_types(definition),
-        lambda types: F.struct(
-            name.alias("source_column"),
-            json_schema.main_type(types).alias("json_type"),
-            jsons.as_string(jsons.member(definition, "format")).alias("json_format"),
-            (holds(required, name) & ~json_schema.allows_null(types)).alias("is_required"),
-            jsons.as_string(jsons.member(definition, SQL_TYPE)).alias("sql_type"),
-        ),
+    return struct_of(
+        source_column=name,
+        json_type=json_schema.main_type(definition),
+        json_format=jsons.as_string(jsons.member(definition, "format")),
+        is_required=holds(required, name) & ~json_schema.allows_null(json_schema.declared_types(definition)),
+        sql_type=jsons.as_string(jsons.member(definition, SQL_TYPE)),
     )
 
 

@@ -58,6 +58,13 @@ def string_map(entries: Mapping[str, str]) -> Column:
     return F.map_from_arrays(string_array(entries), string_array(entries.values()))
 
 
+def struct_of(**fields: Column | str) -> Column:
+    """A struct with the given field names. A string names a column."""
+    return F.struct(
+        *((F.col(value) if isinstance(value, str) else value).alias(name) for name, value in fields.items())
+    )
+
+
 def or_empty(items: Column) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(items, F.array())

@@ -88,9 +88,11 @@ def type_signatures(schema: Column) -> Column:
     return F.transform_values(properties(schema), signature)
 
 
-def main_type(types: Column) -> Column:
-    """The first type name other than null, by default string."""
-    return F.coalesce(first_where(types, lambda name: name != "null"), F.lit("string"))
+def main_type(definition: Column) -> Column:
+    """A property's only type name, or the first of its list other than null; by default string."""
+    declared = jsons.member(definition, "type")
+    listed = first_where(jsons.string_items(declared), lambda name: name != "null")
+    return F.coalesce(listed, jsons.as_string(declared), F.lit("string"))
 
 
 def allows_null(types: Column) -> Column:

@@ -2,14 +2,13 @@
 
 Values are read as variants and never coerced: a member of the wrong JSON type reads as null, so
 ``"12"`` is no integer and ``12`` is no string. Variants sort object members and print ``1.0`` as
-``1``, so code that rewrites a document or depends on member order works on *member texts* instead:
-a map, in document order, from each member's name to its JSON text.
+``1``, so documents are rewritten with ``json_text`` instead.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +78,11 @@ def kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(F.expr(_KINDS_SQL), name), F.lit("number"))
 
 
+def member_kinds(object_members: Column) -> Column:
+    """A map of members with their JSON types in place of their values."""
+    return F.transform_values(object_members, lambda _, value: kind(value))
+
+
 def has_value(value: Column) -> Column:
     """Whether the value is neither missing nor JSON null."""
     return F.isnotnull(value) & ~F.is_variant_null(value)
@@ -144,51 +148,7 @@ def string_members(value: Column) -> Column:
     return F.map_filter(strings, lambda _, item: F.isnotnull(item))
 
 
-def text_at(text: Column, *path: str) -> Column:
-    """The compact text of the object at a path of plain names, with its members in document order."""
-    return F.get_json_object(text, ".".join(("$", *path)))
-
-
-def ordered_members(value: Column, text: Column) -> Column:
-    """``members(value)`` in document order, given the same object's text."""
-    return _zip_members(value, text, lambda _name, _plain, item: item)
-
-
-def member_texts(value: Column, text: Column) -> Column:
-    """An object's member texts, given its variant and its text; anything else has none."""
-
-    def item_text(_name: Column, plain: Column, item: Column) -> Column:
-        # The plain reading drops the quotes of a string and takes fractions through a double.
-        variant_is_exact = F.schema_of_variant(item).rlike(r"\A(?:STRING|VOID|DECIMAL\(\d+,[1-9])")
-        return F.when(variant_is_exact, F.to_json(item)).otherwise(plain)
-
-    return _zip_members(value, text, item_text)
-
-
-def _zip_members(value: Column, text: Column, combine) -> Column:
-    in_order = F.from_json(text, "map<string,string>")
-    return F.coalesce(F.map_zip_with(in_order, as_object(value), combine), F.create_map())
-
-
-def with_members(texts: Column, updates: Mapping[str, Column]) -> Column:
-    """Member texts with some members replaced in place or added. A null update changes nothing."""
-    added = F.create_map(*(part for name, text in updates.items() for part in (F.lit(name), text)))
-    merged = F.map_zip_with(texts, added, lambda _, old, new: F.coalesce(new, old))
-    return F.map_filter(merged, lambda _, text: F.isnotnull(text))
-
-
-def quote(text: Column) -> Column:
-    """The JSON text of a string."""
-    return F.to_json(text.cast("variant"))
-
-
-def render(texts: Column) -> Column:
-    """The compact JSON object with these member texts."""
-    parts = F.transform(F.map_entries(texts), lambda entry: F.concat_ws(":", quote(entry["key"]), entry["value"]))
-    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
-
-
-def edit(text: Column, updates: Mapping[str, Column]) -> Column:
-    """Valid JSON text as a compact object, with some members replaced or added."""
-    texts = member_texts(F.try_parse_json(text), text)
-    return render(with_members(texts, updates) if updates else texts)
+def ordered_members(text: Column, *path: str) -> Column:
+    """The members of the object at a path of plain names in valid JSON text, in document order."""
+    schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "map<string,variant>")
+    return F.coalesce(reduce(lambda outer, name: outer[name], path, F.from_json(text, schema)), F.create_map())

@@ -29,9 +29,10 @@ def resolve_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_streams(spark: SparkSession, data_dir: str, schema_filter: str | None = "public") -> DataFrame:
     """The tables of every catalog with their keys and replication methods. Unreadable catalogs are listed apart."""
-    catalogs, folder = read(spark, data_dir, "catalog_docs"), new_folder(spark, "discovery")
-    save_table(discovery.unreadable_catalogs(catalogs), f"{folder}/unreadable")
-    return discovery.discover_streams(catalogs, schema_filter)
+    folder = new_folder(spark, "discovery")
+    inventory = save_table(discovery.take_inventory(read(spark, data_dir, "catalog_docs")), f"{folder}/inventory")
+    save_table(inventory.where(F.isnull("streams")).drop("streams"), f"{folder}/unreadable")
+    return discovery.discover_streams(inventory, schema_filter)
 
 
 def discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:

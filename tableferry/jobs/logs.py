@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import jsons
 from tableferry.jobs.inputs import read, read_all
-from tableferry.logs import profile, rewrite, states, validation
+from tableferry.logs import profile, records, rewrite, states, validation
 from tableferry.logs.messages import LINE_ID, classify, once_per_line
 from tableferry.logs.tables import LogTables, decode_records
 from tableferry.operators import conversion
@@ -90,17 +90,16 @@ def load_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the logs without metadata, keyed on company and id, and with exact amounts."""
-    rewritten = rewrite.transform_log(
-        read(spark, data_dir, "tap_lines"), upsert_key=["company_id", "id"], sql_types={"amount": "numeric(12,2)"}
-    )
+    options = rewrite.LogOptions(upsert_key=["company_id", "id"], sql_types={"amount": "numeric(12,2)"})
+    rewritten = rewrite.transform_log(read(spark, data_dir, "tap_lines"), options)
     return save_table(rewritten, new_folder(spark, "rewritten-logs"))
 
 
 def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIVENESS_SCRIPT) -> DataFrame:
     """Rewrite the logs through a row script, with each schema reshaped to fit the script's output."""
-    row_script = RowScript(script, inherit_by_name=False)
+    lines, row_script = read(spark, data_dir, "tap_lines"), RowScript(script, inherit_by_name=False)
     with Scratch(spark, "scripted-records") as scratch:
-        rewritten = rewrite.transform_log_with_script(read(spark, data_dir, "tap_lines"), row_script, scratch)
+        rewritten = rewrite.transform_log_with_script(lines, rewrite.LogOptions(), row_script, scratch)
         return save_table(rewritten, new_folder(spark, "rewritten-logs"))
 
 
@@ -110,7 +109,7 @@ def project_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
         drop=("email", "memo"), rename={"id": "source_id", "company_id": "id", "updated_at": "modified_at"}
     )
     modified_at = jsons.as_string(F.try_parse_json(F.try_element_at("fields", F.lit("modified_at"))))
-    projected = rewrite.project_records(read(spark, data_dir, "tap_lines"), rules)
+    projected = records.project_records(read(spark, data_dir, "tap_lines"), rules)
     return projected.select(*LINE_ID, "stream", "field_names", modified_at.alias("modified_at"), "record_json")
 
 
@@ -120,7 +119,7 @@ def preview_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     def is_no_draft(record: Column) -> Column:
         return ~jsons.as_string(F.try_element_at(record, F.lit("status"))).eqNullSafe("draft")
 
-    return rewrite.preview_records(
+    return records.preview_records(
         read(spark, data_dir, "tap_lines"), ColumnRules(drop=["email"]), is_no_draft, DEFAULT_PREVIEW_ROWS
     )
 

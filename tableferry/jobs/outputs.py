@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tableferry.operators.frames import local_table
 from tableferry.plans.journal import Journal
 from tableferry.plans.request import SyncRequest
 from tableferry.plans.sync import Replicator
@@ -18,9 +19,14 @@ def new_replicator(source: Source) -> Replicator:
     return Replicator(source, Warehouse(source.spark, f"{folder}/tables"), Journal(source.spark, f"{folder}/journal"))
 
 
-def sync_into_new_table(source: Source, *requests: SyncRequest) -> DataFrame:
-    """Run the requests in turn against a new warehouse, and give the last one's destination as written."""
+def sync_into_new_table(source: Source, *requests: SyncRequest, if_absent: str = "") -> DataFrame:
+    """Run the requests in turn against a new warehouse, and give the last one's destination as written.
+
+    A script without declared columns creates no table unless a row survives. The result is then empty,
+    with the schema ``if_absent``.
+    """
     replicator = new_replicator(source)
     for request in requests:
         replicator.run(request).raise_unless_completed()
-    return replicator.destination(requests[-1]).read()
+    destination = replicator.destination(requests[-1])
+    return destination.read() if destination.exists() else local_table(source.spark, [], if_absent)

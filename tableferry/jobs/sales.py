@@ -58,7 +58,9 @@ def row_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same revenue from the bare script: copied columns inherit their types, and the new one's is inferred."""
-    return _sync_order_lines(spark, data_dir, transform=REVENUE_SCRIPT)
+    request = replace(ORDER_LINES, transform=REVENUE_SCRIPT)
+    no_revenue = "order_id bigint, line_no int, booked_at timestamp_ntz, revenue double"
+    return sync_into_new_table(inputs.source(spark, data_dir, "lineitem"), request, if_absent=no_revenue)
 
 
 def row_filter(spark: SparkSession, data_dir: str) -> DataFrame:

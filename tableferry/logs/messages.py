@@ -35,9 +35,11 @@ def classify(lines: DataFrame, *members: str) -> DataFrame:
     parsed = with_computed(lines, _message=jsons.parse_members(F.col("line_text"), "type", "stream", *members))
     message = F.col("_message")
     is_message, stream = F.isnotnull(message), jsons.as_string(message["stream"])
+    # Nearly every type is already one of the usual ones, which is much cheaper to see.
+    spelled, unusual = message["type"].cast("string"), F.coalesce(upper(jsons.as_string(message["type"])), F.lit(""))
     return with_computed(
         parsed,
-        message_type=F.when(is_message, F.coalesce(upper(jsons.as_string(message["type"])), F.lit(""))),
+        message_type=F.when(spelled.isin(RECORD, SCHEMA, STATE), spelled).when(is_message, unusual),
         stream=F.when(stream != "", stream).when(is_message, DEFAULT_STREAM),
     ).select(*lines.columns, "message_type", "stream", *(f"_message.{name}" for name in members))
 
@@ -55,6 +57,11 @@ def once_per_line(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(LINE_ID)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, for work that needs its whole text anyway."""
+    return once_per_line(spread(lines.select(*LINE_ID, "line_text"), *LINE_ID))
+
+
 def is_type(*message_types: str) -> Column:
     """Whether a classified line is a message of one of these types; null if it is no message."""
     return F.col("message_type").isin(*message_types)

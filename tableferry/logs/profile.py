@@ -74,15 +74,10 @@ def observed_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def member_kinds(members: Column) -> Column:
-    """A map of members with their JSON types in place of their values."""
-    return F.transform_values(members, lambda _, value: jsons.kind(value))
-
-
 def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per sync, stream and field: the type that all values give, beside the one that the first alone would give."""
     kinds = once_per_line(
-        records(lines).select(*LINE_ID, "stream", member_kinds(data_members(F.col("record"))).alias("kinds"))
+        records(lines).select(*LINE_ID, "stream", jsons.member_kinds(data_members(F.col("record"))).alias("kinds"))
     )
     per_job = (
         kinds.select(*LINE_ID, "stream", F.explode("kinds").alias("field", "kind"))

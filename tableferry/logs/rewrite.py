@@ -5,264 +5,196 @@ Records are reshaped, and schemas follow them. Every other line passes through,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import bind, is_blank, string_array, string_map
+from tableferry.functions import json_schema, json_text, jsons
+from tableferry.functions.expressions import bind, is_blank, string_array, string_map, struct_of, trim
 from tableferry.functions.sql_types import SQL_TYPE
-from tableferry.logs.messages import LINE_ID, RECORD, SCHEMA, classify, is_type, job_timeline, once_per_line
-from tableferry.logs.profile import member_kinds
+from tableferry.logs.messages import LINE_ID, RECORD, SCHEMA, classify, distinct_lines, is_type, job_timeline
+from tableferry.logs.records import message_texts
 from tableferry.operators.columns import ColumnRules
-from tableferry.operators.frames import spread, with_computed
-from tableferry.operators.timeline import last_before, sum_before
+from tableferry.operators.frames import with_computed
+from tableferry.operators.timeline import Timeline, last_before, sum_before
 from tableferry.operators.transforms import RowScript
 from tableferry.scripting.runner import record_message_mapper
 from tableferry.storage import Scratch
 
-STRIP_ONLY = ColumnRules()
 
+@dataclass(frozen=True)
+class LogOptions:
+    """Column rules, and the key and SQL types to declare, which name output columns."""
 
-def project_records(lines: DataFrame, rules: ColumnRules) -> DataFrame:
-    """Each record after the column rules: its member texts as ``fields``, its ``field_names`` and ``record_json``."""
-    found = classify(_distinct_lines(lines), "record").where(is_type(RECORD))
-    projected = with_computed(found, fields=record_fields(rules))
-    return projected.select(
-        *LINE_ID,
-        "stream",
-        "fields",
-        F.sort_array(F.map_keys("fields")).alias("field_names"),
-        jsons.render(F.col("fields")).alias("record_json"),
-    )
-
-
-def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column], Column], limit: int) -> DataFrame:
-    """Per job: its first ``limit`` records that survive the rules and ``keep``, their lines and their columns.
-
-    ``keep`` is a condition on a map of the record's members. Each task passes on only its own first
-    records of a job, and only the final ones are rendered.
-    """
-    parsed = classify(once_per_line(spread(lines.select(*LINE_ID, "line_text"), *LINE_ID)), "record")
-    survives = is_type(RECORD) & keep(rules.apply_to_members(jsons.members(F.col("record"))))
-    flagged = (
-        with_computed(parsed, survivor=F.when(survives, F.struct("record", "line_text"))).select(*LINE_ID, "survivor")
-    )
-    # Other lines sort last and are not filtered out, so that a job without survivors keeps a row.
-    place = F.row_number().over(Window.partitionBy("job_id").orderBy(F.isnull("survivor"), "line_no"))
-    first = flagged.withColumn("place", place).where(F.col("place") <= max(limit, 1)).select("*", "survivor.*")
+    rules: ColumnRules = field(default_factory=ColumnRules)
+    upsert_key: Sequence[str] = ()
+    sql_types: Mapping[str, str] = field(default_factory=dict)
 
-    def shown(fields: Column) -> Column:
-        return F.struct("line_no", F.map_keys(fields).alias("names"), jsons.render(fields).alias("text"))
+    def key(self, outputs: Column, inherited: Column) -> Column:
+        """Those columns of the upsert key that are outputs, or without one the inherited key."""
+        return F.array_intersect(string_array(self.upsert_key), outputs) if self.upsert_key else inherited
 
-    is_shown = F.isnotnull("survivor") & (F.col("place") <= limit)
-    previews = first.groupBy("job_id").agg(
-        F.sort_array(F.collect_list(F.when(is_shown, bind(record_fields(rules), shown)))).alias("shown")
-    )
-    return previews.select(
-        "job_id",
-        F.size("shown").alias("total"),
-        F.col("shown.line_no").alias("line_nos"),
-        F.sort_array(F.array_distinct(F.flatten("shown.names"))).alias("column_names"),
-        F.col("shown.text").alias("records"),
-    )
+    def with_sql_types(self, definitions: Column) -> Column:
+        """The member texts of a schema's properties, with the SQL types written into them."""
 
+        def annotate(name: Column, definition: Column) -> Column:
+            sql_type = F.try_element_at(string_map(self.sql_types), name)
+            annotated = json_text.with_members(
+                json_text.member_texts(definition), {SQL_TYPE: json_text.quote(sql_type)}
+            )
+            return F.nvl2(sql_type, json_text.render(annotated), definition)
 
-def record_fields(rules: ColumnRules | None) -> Column:
-    """The member texts of a classified line's ``record``, after the column rules if there are any."""
-    fields = jsons.member_texts(F.col("record"), jsons.text_at(jsons.trim_document(F.col("line_text")), "record"))
-    return rules.apply_to_members(fields) if rules else fields
+        return F.transform_values(definitions, annotate) if self.sql_types else definitions
 
 
-def transform_log(
-    lines: DataFrame,
-    rules: ColumnRules = STRIP_ONLY,
-    upsert_key: Sequence[str] = (),
-    sql_types: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Apply column rules to records and schemas, and set each schema's key and SQL types.
+def transform_log(lines: DataFrame, options: LogOptions) -> DataFrame:
+    """Apply the options to records and schemas.
 
     Gives ``line_out`` per line, in order, with the ``field_names`` of a record or schema and the
-    ``key_columns`` of a schema. ``upsert_key`` and ``sql_types`` name output columns.
+    ``key_columns`` of a schema. Messages come out compact and other lines trimmed.
     """
-    parsed = classify(_distinct_lines(lines).orderBy(*LINE_ID), "record", "schema", "key_properties")
-    definitions = _with_sql_types(rules.apply_to_members(_definitions()), sql_types)
-    shaped = with_computed(
-        parsed, fields=F.when(is_type(RECORD), record_fields(rules)).when(is_type(SCHEMA), definitions)
-    )
-
-    fields, names = F.col("fields"), F.map_keys("fields")
-    key = F.array_intersect(string_array(upsert_key), names) if upsert_key else rules.apply_to_names(_declared_key())
-    required = rules.apply_to_names(json_schema.required_names(F.col("schema"))) if rules != STRIP_ONLY else None
-    line_out = (
-        F.when(is_type(RECORD), _message_with(record=jsons.render(fields)))
-        .when(is_type(SCHEMA), _schema_message(fields, key, required))
-        .when(F.isnotnull("message_type"), _message_with())
-        .otherwise(F.col("line_text"))
-    )
+    rules, is_message = options.rules, F.isnotnull("message_type")
+    parsed = classify(_filled_lines(lines).orderBy(*LINE_ID), "schema", "key_properties")
+    parsed = with_computed(parsed, message=F.when(is_message, message_texts()))
+    record = json_text.nested_texts(F.col("message"), "record")
+    fields = rules.apply_to_members(F.when(is_type(RECORD), record).when(is_type(SCHEMA), _definitions()))
+    shaped = with_computed(parsed, fields=fields)
+
+    key = options.key(F.map_keys("fields"), rules.apply_to_names(_declared_key()))
+    required = rules.apply_to_names(json_schema.required_names(F.col("schema"))) if rules.drop or rules.rename else None
+    updates = {
+        "record": F.when(is_type(RECORD), json_text.render(F.col("fields"))),
+        "schema": F.when(is_type(SCHEMA), _schema_text(options.with_sql_types(F.col("fields")), required)),
+        "key_properties": F.when(is_type(SCHEMA), F.to_json(key)),
+    }
+    rewritten = json_text.compact(json_text.render(json_text.with_members(F.col("message"), updates)))
     return shaped.select(
         *LINE_ID,
         "message_type",
-        F.sort_array(names).alias("field_names"),
+        F.sort_array(F.map_keys("fields")).alias("field_names"),
         F.when(is_type(SCHEMA), key).alias("key_columns"),
-        line_out.alias("line_out"),
+        F.when(is_message, rewritten).otherwise(trim(F.col("line_text"))).alias("line_out"),
     )
 
 
-def transform_log_with_script(
-    lines: DataFrame,
-    script: RowScript,
-    scratch: Scratch,
-    rules: ColumnRules = STRIP_ONLY,
-    upsert_key: Sequence[str] = (),
-    sql_types: Mapping[str, str] | None = None,
-) -> DataFrame:
+def transform_log_with_script(lines: DataFrame, options: LogOptions, script: RowScript, scratch: Scratch) -> DataFrame:
     """Run a row script on every record, once, and number the output lines of each job as ``out_no``.
 
     A record that the script filters out or fails on is dropped. Only a surviving record shows what
     its schema must look like, so a SCHEMA is held back until just before the next survivor of its
     stream. A newer SCHEMA replaces a waiting one, and one without a survivor vanishes.
     """
-    run_script = F.arrow_udf(record_message_mapper(script.code, set(rules.drop), dict(rules.rename)), "string")
-    is_record, text = is_type(RECORD), F.col("line_text")
-    scripted = with_computed(
-        classify(_distinct_lines(lines)),
-        line_out=F.when(is_record, run_script(F.when(is_record, text))).otherwise(text),
-    )
-    survivors = scratch.materialize(scripted.where(F.isnotnull("line_out")).drop("line_text").fillna({"stream": ""}))
-
+    survivors = scratch.materialize(_run_script(lines, options.rules, script))
     timeline = job_timeline(survivors)
-    waiting = F.struct("line_no", F.when(is_type(SCHEMA), F.col("line_out")).alias("line_text"))
-    held = timeline.scan(survivors, within=["stream"], before=last_before(F.when(is_type(RECORD, SCHEMA), waiting)))
-    released = held.where(~F.col("message_type").eqNullSafe(SCHEMA)).select(
-        *LINE_ID,
-        "message_type",
-        "line_out",
-        F.col("before.line_no").alias("schema_line_no"),
-        F.when(is_record, F.col("before.line_text")).alias("line_text"),
-    )
-    numbered = timeline.scan(released, lines_before=sum_before(F.nvl2("line_text", F.lit(2), F.lit(1))))
+    has_schema = F.isnotnull("line_text")
+    numbered = timeline.scan(_hold_schemas(survivors, timeline), lines_before=sum_before(1 + has_schema.cast("int")))
 
-    reshaped = _with_reshaped_schema(numbered, script, rules, upsert_key, sql_types)
-    schema_line = _output_line(F.col("schema_line_no"), F.lit(SCHEMA), F.col("key"), F.col("schema_out"))
-    own_line = _output_line(
-        F.col("line_no"), F.col("message_type"), F.lit(None).cast("array<string>"), F.col("line_out")
+    schema_line = struct_of(
+        line_no="schema_line_no", message_type=F.lit(SCHEMA), key_columns="key", line_out="schema_out"
     )
-    output = F.when(F.isnotnull("line_text"), F.array(schema_line, own_line)).otherwise(F.array(own_line))
+    own_line = struct_of(line_no="line_no", message_type="message_type", key_columns=F.lit(None), line_out="line_out")
+    output = F.when(has_schema, F.array(schema_line, own_line)).otherwise(F.array(own_line))
     return (
-        reshaped.select("job_id", "lines_before", F.posexplode(output))
+        _reshape_schemas(numbered, options, script)
+        .select("job_id", "lines_before", F.posexplode(output))
         .select("job_id", (F.col("lines_before") + F.col("pos") + 1).alias("out_no"), "col.*")
         .sortWithinPartitions("job_id", "out_no")
     )
 
 
-def _with_reshaped_schema(
-    rows: DataFrame,
-    script: RowScript,
-    rules: ColumnRules,
-    upsert_key: Sequence[str],
-    sql_types: Mapping[str, str] | None,
-) -> DataFrame:
-    """Add ``schema_out`` and its ``key``: the SCHEMA in ``line_text``, reshaped to fit the record in ``line_out``."""
-    has_schema, record_line = F.isnotnull("line_text"), F.col("line_out")
-    record = jsons.ordered_members(
-        jsons.parse_members(record_line, "record")["record"], jsons.text_at(record_line, "record")
+def _run_script(lines: DataFrame, rules: ColumnRules, script: RowScript) -> DataFrame:
+    """The lines as ``line_out``, with the records rewritten or gone. Only records are sent to Python."""
+    rewrite = F.arrow_udf(record_message_mapper(script.code, set(rules.drop), dict(rules.rename)), "string")
+    is_record, text = is_type(RECORD), F.col("line_text")
+    message = F.when(F.isnotnull("message_type"), jsons.trim_document(text))
+    line_out = F.when(is_record, rewrite(F.when(is_record, message))).otherwise(F.coalesce(message, text))
+    rewritten = with_computed(classify(_filled_lines(lines)), line_out=line_out)
+    return rewritten.where(F.isnotnull("line_out")).drop("line_text").fillna({"stream": ""})
+
+
+def _hold_schemas(survivors: DataFrame, timeline: Timeline) -> DataFrame:
+    """The lines other than schemas. A record that releases one has it as ``line_text`` and ``schema_line_no``."""
+    waiting = struct_of(line_no="line_no", text=F.when(is_type(SCHEMA), F.col("line_out")))
+    held = timeline.scan(survivors, within=["stream"], before=last_before(F.when(is_type(RECORD, SCHEMA), waiting)))
+    return held.where(~F.col("message_type").eqNullSafe(SCHEMA)).select(
+        *LINE_ID,
+        "message_type",
+        "line_out",
+        F.col("before.line_no").alias("schema_line_no"),
+        F.when(is_type(RECORD), F.col("before.text")).alias("line_text"),
     )
-    parsed = with_computed(
-        rows,
-        declared=jsons.parse_members(F.col("line_text"), "schema", "key_properties"),
-        kinds=F.when(has_schema, member_kinds(record)),
-    ).select("*", "declared.*")
 
-    copies, outputs = string_map(script.copies), F.map_keys("kinds")
+
+def _reshape_schemas(rows: DataFrame, options: LogOptions, script: RowScript) -> DataFrame:
+    """Add ``schema_out`` and its ``key``: the SCHEMA in ``line_text``, reshaped to fit the record in ``line_out``."""
+    rules, copies, outputs = options.rules, string_map(script.copies), F.map_keys("kinds")
 
     def source_of(output: Column) -> Column:
-        return (
-            F.coalesce(F.try_element_at(copies, output), output)
-            if script.inherit_by_name
-            else F.try_element_at(copies, output)
-        )
+        copied = F.try_element_at(copies, output)
+        return F.coalesce(copied, output) if script.inherit_by_name else copied
 
     def last_copy_of(source: Column) -> Column:
         return F.try_element_at(F.filter(outputs, lambda output: source_of(output) == source), F.lit(-1))
 
-    def output_definitions(inputs: Column) -> Column:
-        def define(output: Column, kind: Column) -> Column:
-            inferred = F.format_string('{"type":["%s","null"]}', F.when(kind == "null", "string").otherwise(kind))
-            return F.coalesce(F.try_element_at(inputs, source_of(output)), inferred)
-
-        return _with_sql_types(F.transform_values("kinds", define), sql_types)
-
-    inherited_key = F.array_distinct(F.array_compact(F.transform(rules.apply_to_names(_declared_key()), last_copy_of)))
-    required_inputs = rules.apply_to_names(json_schema.required_columns(F.col("schema")))
-    parts = {
-        "key": F.array_intersect(string_array(upsert_key), outputs) if upsert_key else inherited_key,
-        "fields": bind(rules.apply_to_members(_definitions()), output_definitions),
-        "required": bind(
-            required_inputs,
-            lambda names: F.filter(outputs, lambda output: F.array_contains(names, F.try_element_at(copies, output))),
-        ),
-    }
-    shaped = with_computed(parsed, **{name: F.when(has_schema, part) for name, part in parts.items()})
-    return shaped.withColumn(
-        "schema_out", F.when(has_schema, _schema_message(F.col("fields"), F.col("key"), F.col("required")))
-    )
-
+    def definition(output: Column, kind: Column) -> Column:
+        inferred = F.format_string('{"type":["%s","null"]}', F.when(kind == "null", "string").otherwise(kind))
+        return F.coalesce(F.try_element_at("inputs", source_of(output)), inferred)
 
-def _output_line(line_no: Column, message_type: Column, key: Column, text: Column) -> Column:
-    return F.struct(
-        line_no.alias("line_no"), message_type.alias("message_type"), key.alias("key_columns"), text.alias("line_out")
-    )
+    def on_schemas(frame: DataFrame, **columns: Column) -> DataFrame:
+        return with_computed(
+            frame, **{name: F.when(F.isnotnull("line_text"), value) for name, value in columns.items()}
+        )
 
+    parsed = on_schemas(
+        rows,
+        message=message_texts(),
+        declared=jsons.parse_members(F.col("line_text"), "schema", "key_properties"),
+        kinds=jsons.member_kinds(jsons.ordered_members(F.col("line_out"), "record")),
+    )
+    inherited_key = F.array_compact(F.transform(rules.apply_to_names(_declared_key()), last_copy_of))
+    described = on_schemas(
+        parsed.select("*", "declared.*"),
+        key=options.key(outputs, inherited_key),
+        inputs=rules.apply_to_members(_definitions()),
+        required_inputs=rules.apply_to_names(json_schema.required_columns(F.col("schema"))),
+    )
+    required = F.filter(outputs, lambda output: F.array_contains("required_inputs", F.try_element_at(copies, output)))
+    updates = {
+        "schema": _schema_text(options.with_sql_types(F.transform_values("kinds", definition)), required),
+        "key_properties": F.to_json("key"),
+    }
+    return on_schemas(described, schema_out=json_text.render(json_text.with_members(F.col("message"), updates)))
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line that isn't blank, once and trimmed."""
-    text = F.col("line_text")
-    filled = spread(lines.select(*LINE_ID, "line_text"), *LINE_ID).where(~is_blank(text))
-    return once_per_line(filled.withColumn("line_text", jsons.trim_document(text)))
 
-
-def _definitions() -> Column:
-    return jsons.member_texts(
-        jsons.member(F.col("schema"), "properties"), jsons.text_at(F.col("line_text"), "schema", "properties")
-    )
+def _filled_lines(lines: DataFrame) -> DataFrame:
+    return distinct_lines(lines.where(~is_blank(F.col("line_text"))))
 
 
 def _declared_key() -> Column:
     return jsons.string_items(F.col("key_properties"))
 
 
-def _with_sql_types(definitions: Column, sql_types: Mapping[str, str] | None) -> Column:
-    if not sql_types:
-        return definitions
-
-    def annotate(name: Column, definition: Column) -> Column:
-        sql_type = F.try_element_at(string_map(sql_types), name)
-        return (
-            F.when(F.isnull(sql_type), definition).otherwise(jsons.edit(definition, {SQL_TYPE: jsons.quote(sql_type)}))
-        )
-
-    return F.transform_values(definitions, annotate)
+def _schema_members() -> Column:
+    return json_text.nested_texts(F.col("message"), "schema")
 
 
-def _message_with(**member_texts: Column) -> Column:
-    return jsons.edit(F.col("line_text"), member_texts)
+def _definitions() -> Column:
+    return json_text.nested_texts(_schema_members(), "properties")
 
 
-def _schema_message(definitions: Column, key: Column, required: Column | None) -> Column:
-    """The line's SCHEMA with new properties and key, and new required names unless they are ``None``.
+def _schema_text(definitions: Column, required: Column | None) -> Column:
+    """The message's schema with new properties, and new required names unless they are ``None``; null if it is empty.
 
     Empty properties are not added where there were none, and an empty list of required names is left out.
     """
-    schema = F.col("schema")
-    members = jsons.member_texts(schema, jsons.text_at(F.col("line_text"), "schema"))
-    has_columns = (F.size(definitions) > 0) | (F.size(json_schema.properties(schema)) > 0)
-    updates = {"properties": F.when(has_columns, jsons.render(definitions))}
+    members = _schema_members()
+    has_columns = (F.size(definitions) > 0) | (F.size(json_schema.properties(F.col("schema"))) > 0)
+    updates = {"properties": F.when(has_columns, json_text.render(definitions))}
     if required is not None:
         members = F.map_filter(members, lambda name, _: name != "required")
         updates["required"] = F.when(F.size(required) > 0, F.to_json(required))
-    new_schema = bind(
-        jsons.with_members(members, updates), lambda texts: F.when(F.size(texts) > 0, jsons.render(texts))
+    return bind(
+        json_text.with_members(members, updates), lambda texts: F.when(F.size(texts) > 0, json_text.render(texts))
     )
-    return _message_with(schema=new_schema, key_properties=F.to_json(key))

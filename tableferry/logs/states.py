@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import jsons
-from tableferry.functions.expressions import first_where, or_empty, upper
+from tableferry.functions import json_text, jsons
+from tableferry.functions.expressions import bind, first_where, or_empty, upper
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import CHANGE_POSITION, STATE, records
 from tableferry.operators.frames import with_computed
@@ -22,8 +22,8 @@ from tableferry.storage import Scratch
 
 def state_of(message_text: Column) -> Column:
     """The text of a STATE message's value if that is a non-empty object, else null."""
-    value = jsons.parse_members(message_text, "value")["value"]
-    return F.when(F.size(jsons.members(value)) > 0, jsons.text_at(jsons.trim_document(message_text), "value"))
+    value = json_text.member_text(json_text.member_texts(jsons.trim_document(message_text)), "value")
+    return bind(json_text.compact(value), lambda text: F.when(text.startswith('{"'), text))
 
 
 def bookmarks(state_text: Column) -> Column:
@@ -41,8 +41,8 @@ def bookmarks(state_text: Column) -> Column:
             jsons.has_value(position).alias("is_set"),
         )
 
-    value = jsons.parse_members(state_text, "bookmarks")["bookmarks"]
-    in_order = jsons.ordered_members(value, jsons.text_at(jsons.trim_document(state_text), "bookmarks"))
+    is_readable = F.isnotnull(jsons.parse_object(state_text))
+    in_order = jsons.ordered_members(F.when(is_readable, jsons.trim_document(state_text)), "bookmarks")
     return F.transform(F.map_entries(in_order), describe)
 
 

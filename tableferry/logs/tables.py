@@ -8,13 +8,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions import jsons
+from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import first_label
 from tableferry.functions.json_schema import decode_fields, from_json_schema
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import LINE_ID, RECORD, classify, is_delete, is_type, records_under_schema
-from tableferry.logs.rewrite import STRIP_ONLY, record_fields
+from tableferry.logs.records import record_texts
 from tableferry.logs.validation import NO_KEY, NO_SCHEMA
+from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import spread, with_computed
 from tableferry.operators.keys import latest_per_key
 from tableferry.sinks.parquet import ParquetTable
@@ -77,7 +78,7 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
     found = records_under_schema(
         lines,
         F.struct(jsons.string_items(F.col("key_properties")).alias("key")),
-        fields=record_fields(rules=None),
+        fields=record_texts(),
         is_delete=is_delete(F.col("record")),
     )
     good_runs = runs.where(succeeded()).select("job_id", "sync_id", "started_at")
@@ -89,7 +90,7 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
     keyed = with_computed(
         found.join(good_runs, "job_id"),
         key_values=F.transform(names, value_text),
-        data=STRIP_ONLY.apply_to_members(F.col("fields")),
+        data=ColumnRules().apply_to_members(F.col("fields")),
     )
     reason = first_label({NO_SCHEMA: F.isnull("declared"), NO_KEY: F.array_contains("key_values", "null")})
     # Going through a variant gives equal JSON values one spelling.
@@ -101,7 +102,7 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
         "started_at",
         *LINE_ID,
         F.sort_array(F.map_keys("data")).alias("field_names"),
-        jsons.render(F.col("data")).alias("record_json"),
+        json_text.render(F.col("data")).alias("record_json"),
         reason.alias("reason"),
         first_label({QUARANTINED: F.isnotnull(reason), REMOVED: F.col("is_delete")}, LOADED).alias("status"),
     )

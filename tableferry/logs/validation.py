@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tableferry.functions import json_schema, jsons
 from tableferry.functions.expressions import first_label, holds, string_array
 from tableferry.logs.messages import LINE_ID, is_delete, records_under_schema
-from tableferry.logs.profile import member_kinds
 from tableferry.storage import save_table
 
 NO_SCHEMA = "no_schema"
@@ -40,7 +39,7 @@ def validate_records(lines: DataFrame) -> DataFrame:
     checked = records_under_schema(
         lines,
         F.struct(allowed.alias("types"), key.alias("key")),
-        kinds=member_kinds(jsons.members(F.col("record"))),
+        kinds=jsons.member_kinds(jsons.members(F.col("record"))),
         line_text=F.col("line_text"),
     )
 

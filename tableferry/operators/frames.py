@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.storage import Location
+
+FEW_FILES = 4
+SMALL_SCAN_BYTES = 32 * 2**20
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, whatever is done with them later.
@@ -23,14 +29,16 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan of a few file splits among all cores, ahead of costly per-row work.
+    """Share a scan of a few small files among all cores, ahead of costly per-row work.
 
-    A scan that already occupies half of the cores, as any large one does, is not shuffled.
+    Spark splits anything larger by itself, so large inputs are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores:
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) <= min(FEW_FILES, cores // 2):
         return rows
-    return rows.repartition(cores, *keys)
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, *keys) if size < SMALL_SCAN_BYTES else rows
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:

@@ -52,6 +52,10 @@ class RowScript:
     def __post_init__(self) -> None:
         load_script(self.code)
 
+    @property
+    def declares_columns(self) -> bool:
+        return self.columns is not None
+
     @property
     def copies(self) -> dict[str, str]:
         """The outputs known to be copies, with their inputs."""
@@ -153,6 +157,8 @@ class SqlTransform:
     where: str | Column | None = None
     columns: Mapping[str, str | Column] = field(default_factory=dict)
 
+    declares_columns = True
+
     def sources(self, inputs: Sequence[str]) -> dict[str, str]:
         """The inputs that pass through unchanged."""
         return {name: name for name in inputs if name not in self.columns}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.options import UPSERT
@@ -52,20 +53,28 @@ class Tally:
 class Batch:
     """Tagged rows, and the key to upsert them on. ``key_is_unique`` saves looking for repeats."""
 
+    request: SyncRequest
     rows: DataFrame
-    key: Sequence[str]
-    key_is_unique: bool
+    key: Sequence[str] = ()
+    key_is_unique: bool = False
+
+    @cached_property
+    def tally(self) -> Tally:
+        """The outcomes, counted on first use. Only the columns that decide them are read."""
+        outcomes = self.rows.select(POSITION, OUTCOME).distinct() if self.request.reads_changes else self.rows
+        counts = (F.count_if(F.col(OUTCOME).isin(*wanted)) for wanted in ([KEPT], [DELETE], REJECTED))
+        return Tally(*outcomes.agg(F.count("*"), *counts, F.max(self._position)).first())
 
     @property
-    def is_changes(self) -> bool:
-        return POSITION in self.rows.columns
+    def has_deletes(self) -> bool:
+        """Whether there are deletes to apply."""
+        return self.request.applies_deletes and self.tally.deletes > 0
 
-    def tally(self) -> Tally:
-        """Count the outcomes. Only the columns that decide them are read."""
-        outcomes = self.rows.select(POSITION, OUTCOME).distinct() if self.is_changes else self.rows
-        outcome = F.col(OUTCOME)
-        counts = (F.count_if(condition) for condition in (outcome == KEPT, outcome == DELETE, outcome.isin(*REJECTED)))
-        return Tally(*outcomes.agg(F.count("*"), *counts, F.max(self._position())).first())
+    @property
+    def knows_columns(self) -> bool:
+        """False if a script declares no columns and no row survived to show them."""
+        transform = self.request.transform
+        return transform is None or transform.declares_columns or self.tally.kept > 0
 
     def kept(self) -> DataFrame:
         """The rows to append or to replace a table with."""
@@ -73,20 +82,25 @@ class Batch:
 
     def rejects(self) -> DataFrame:
         """The rows to quarantine."""
-        rejects = rejected_rows(self.rows, self._position().alias("lsn"))
-        return rejects.distinct() if self.is_changes else rejects
+        rejects = rejected_rows(self.rows, self._position.alias("lsn"))
+        return rejects.distinct() if self.request.reads_changes else rejects
 
-    def net_changes(self, order_by: Sequence[str] = (), with_deletes: bool = False) -> DataFrame:
+    def net_changes(self) -> DataFrame:
         """The one row per key that a merge has to apply."""
-        if not self.is_changes:
-            return self.kept() if self.key_is_unique else latest_per_key(self.kept(), self.key, order_by)
-        live = self.rows.where(F.col(OUTCOME).isin(*(LIVE if with_deletes else [KEPT])))
-        if with_deletes:
-            live = live.withColumn(DELETED, F.col(OUTCOME) == DELETE)
-        return changes.latest_changes(live.drop(OUTCOME, DETAIL, REJECTED_INPUT), self.key, POSITION)
+        if not self.request.reads_changes:
+            return self.kept() if self.key_is_unique else latest_per_key(self.kept(), self.key, self.request.order_by)
+        outcome, names = F.col(OUTCOME), data_columns(self.rows) if self.knows_columns else self.key
+        if self.has_deletes:
+            live = self.rows.where(outcome.isin(*LIVE)).select(
+                *map(column, names), POSITION, (outcome == DELETE).alias(DELETED)
+            )
+        else:
+            live = self.rows.where(outcome == KEPT).select(*map(column, names), POSITION)
+        return changes.latest_changes(live, self.key, POSITION)
 
-    def _position(self):
-        return (F.col(POSITION) if self.is_changes else F.lit(None)).cast("bigint")
+    @property
+    def _position(self) -> Column:
+        return (F.col(POSITION) if self.request.reads_changes else F.lit(None)).cast("bigint")
 
 
 def prepare_batch(stream: Stream, request: SyncRequest, scratch: Scratch) -> Batch:
@@ -95,50 +109,53 @@ def prepare_batch(stream: Stream, request: SyncRequest, scratch: Scratch) -> Bat
     A batch is evaluated several times. So the output of a transform, which may be costly or random,
     and the rows of a source that can change are first written to ``scratch``.
     """
-    rows = _project_changes(stream, request) if request.reads_changes else request.column_rules.apply(stream.rows)
-    lineage = request.column_rules.resolve(stream.rows.columns)
+    rows, lineage = _project(stream, request)
     if transform := request.transform:
         lineage = {output: lineage[name] for output, name in transform.sources(data_columns(rows)).items()}
-        is_python_on_a_scan = isinstance(transform, RowScript) and not request.reads_changes
-        rows = transform.apply(spread(rows) if is_python_on_a_scan else rows, scratch.materialize)
+        rows = transform.apply(spread(rows) if isinstance(transform, RowScript) else rows, scratch.materialize)
     elif not stream.repeatable:
         rows = scratch.materialize(rows)
-    rows = override_types(rows, request.sql_types)
-    if request.load_method != UPSERT:
-        return Batch(rows, [], key_is_unique=False)
+    batch = Batch(request, override_types(rows, request.sql_types))
+    return _with_key(batch, stream, lineage) if request.load_method == UPSERT else batch
 
-    outputs = data_columns(rows)
-    lineage = {output: source for output, source in lineage.items() if output in outputs}
-    inherited = inherit_key(stream.key, lineage)
-    key = list(dict.fromkeys(request.upsert_key)) or inherited
-    if not {*key, *request.order_by} <= set(outputs) and transform and rows.where(F.col(OUTCOME) == KEPT).isEmpty():
-        # No row survived to show the columns that the script computes.
-        rows = rows.withColumns(
-            {name: F.lit(None).cast("string") for name in (*key, *request.order_by) if name not in outputs}
-        )
-    _check_key(request, key, data_columns(rows), lineage)
-    unusable = has_null(key) if request.applies_deletes else has_null(key) & (F.col(OUTCOME) == KEPT)
-    rows = rows.withColumns(rejection(rows, unusable, NULL_KEY, F.lit(f"The key {key} holds a null.")))
-    is_untouched = stream.key_is_unique and not transform and not request.sql_types.keys() & set(key)
-    return Batch(rows, key, key_is_unique=bool(inherited) and set(inherited) <= set(key) and is_untouched)
 
+def _project(stream: Stream, request: SyncRequest) -> tuple[DataFrame, dict[str, str]]:
+    """The rows after the column rules, and each column's source.
 
-def _project_changes(stream: Stream, request: SyncRequest) -> DataFrame:
-    """Column rules for a feed. Position and operation move to metadata, so deletes bypass the transform."""
-    feed = stream.rows
-    if not changes.is_change_feed(feed):
+    A change's position and operation move to metadata columns, so that deletes bypass the transform.
+    """
+    if not request.reads_changes:
+        sources = request.column_rules.resolve(stream.rows.columns)
+        return select_exactly(stream.rows, sources), sources
+    if not changes.is_change_feed(stream.rows):
         raise InvalidRequestError(f"{stream.name} is no change feed: it needs {changes.LSN} and {changes.OP} columns.")
-    sources = request.column_rules.resolve(name for name in feed.columns if name not in changes.ENVELOPE)
-    rows = select_exactly(feed, {**sources, POSITION: changes.LSN, OUTCOME: changes.OP})
+
+    sources = request.column_rules.resolve(name for name in stream.rows.columns if name not in changes.ENVELOPE)
+    rows = select_exactly(stream.rows, {**sources, POSITION: changes.LSN, OUTCOME: changes.OP})
     rows = rows.withColumn(OUTCOME, F.when(changes.is_delete(OUTCOME), DELETE).otherwise(KEPT))
     # A plain upsert keeps one change per key anyway, so redeliveries need no shuffle of their own.
-    return rows if request.load_method == UPSERT and not request.transform else rows.dropDuplicates([POSITION])
+    is_plain_upsert = request.load_method == UPSERT and not request.transform
+    return rows if is_plain_upsert else rows.dropDuplicates([POSITION]), sources
 
 
-def _check_key(request: SyncRequest, key: Sequence[str], outputs: Sequence[str], lineage: Mapping[str, str]) -> None:
+def _with_key(batch: Batch, stream: Stream, lineage: Mapping[str, str]) -> Batch:
+    """Choose or inherit the key, check it, and reject the rows in which it holds a null."""
+    request, rows = batch.request, batch.rows
+    lineage = {output: source for output, source in lineage.items() if output in rows.columns}
+    inherited = inherit_key(stream.key, lineage)
+    key = list(dict.fromkeys(request.upsert_key)) or inherited
     if not key:
         raise InvalidRequestError("An upsert needs a key, but the source's key is absent or lost. Give an upsert_key.")
-    if unknown := [name for name in (*key, *request.order_by) if name not in outputs]:
+    unknown = [name for name in (*key, *request.order_by) if name not in data_columns(rows)]
+    if unknown and batch.knows_columns:
         raise InvalidRequestError(f"The upsert key and order must name output columns, unlike {unknown}.")
     if request.applies_deletes and (computed := [name for name in key if name not in lineage]):
         raise InvalidRequestError(f"Deletes bypass the transform, so they can't be matched on the computed {computed}.")
+    if unknown:
+        return batch
+
+    unusable = has_null(key) if request.applies_deletes else has_null(key) & (F.col(OUTCOME) == KEPT)
+    rows = rows.withColumns(rejection(rows, unusable, NULL_KEY, F.lit(f"The key {key} holds a null.")))
+    is_as_in_source = not request.transform and request.sql_types.keys().isdisjoint(key)
+    covers_source_key = stream.key_is_unique and bool(inherited) and set(inherited) <= set(key)
+    return Batch(request, rows, key, key_is_unique=is_as_in_source and covers_source_key)

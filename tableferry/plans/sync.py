@@ -14,11 +14,10 @@ from dataclasses import replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tableferry.functions.expressions import column
-from tableferry.functions.options import OVERWRITE, UPSERT
+from tableferry.functions.options import APPEND, OVERWRITE
 from tableferry.functions.runs import FAILED, INTERRUPTED, MAX_ERROR_CHARS
 from tableferry.operators.changes import changes_after
-from tableferry.plans.batch import Batch, Tally, prepare_batch
+from tableferry.plans.batch import Batch, prepare_batch
 from tableferry.plans.bookmarks import read_bookmark, with_bookmark
 from tableferry.plans.journal import Journal, RunReport
 from tableferry.plans.request import SyncRequest
@@ -146,7 +145,7 @@ class Replicator:
             stream = replace(stream, rows=changes_after(stream.rows, report.lsn_end))
 
         batch = prepare_batch(stream, request, scratch)
-        tally = batch.tally()
+        tally = batch.tally
         report.rows_read, report.rows_rejected = tally.read, tally.rejected
         report.rows_dropped = tally.read - tally.kept - tally.deletes
         if tally.rejected:
@@ -156,39 +155,38 @@ class Replicator:
         commit = Commit(guard=guard)
         if bookmark is not None:
             commit = Commit(with_bookmark(state, bookmark_name, bookmark), state, guard)
-        report.rows_deleted = _load(batch, tally, request, destination, commit, scratch)
+        report.rows_deleted = _load(batch, destination, commit, scratch)
         report.rows_upserted = tally.kept
         if bookmark is not None:
             report.lsn_end = bookmark
 
 
-def _load(
-    batch: Batch, tally: Tally, request: SyncRequest, destination: Destination, commit: Commit, scratch: Scratch
-) -> int:
-    """Write a batch in the request's mode, and give the number of rows deleted."""
-    with_deletes = request.applies_deletes and tally.deletes > 0
-    if not tally.kept and _stays_untouched(request, tally, destination, with_deletes):
+def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scratch) -> int:
+    """Write a batch in its request's mode, and give the number of rows deleted."""
+    request = batch.request
+    if not batch.tally.kept and not _needs_write_without_rows(batch, destination):
         destination.save_state(commit)
-        return 0
-    if request.load_method != UPSERT:
-        write = destination.overwrite if request.load_method == OVERWRITE else destination.append
-        write(batch.kept(), commit)
-        return 0
-    changes = batch.net_changes(request.order_by, with_deletes)
-    if with_deletes and not tally.kept and request.transform:
-        changes = changes.select(*map(column, batch.key), DELETED)
-    if batch.is_changes or not batch.key_is_unique:
-        changes = scratch.materialize(changes)
-    return destination.merge(changes, batch.key, commit)
-
-
-def _stays_untouched(request: SyncRequest, tally: Tally, destination: Destination, with_deletes: bool) -> bool:
-    """Whether a run without a row to write leaves the destination alone.
-
-    Only a snapshot that really is empty may empty a table. A missing table is still created, unless
-    a transform has left its columns unknown.
+    elif request.load_method == APPEND:
+        destination.append(batch.kept(), commit)
+    elif request.load_method == OVERWRITE:
+        destination.overwrite(batch.kept(), commit)
+    else:
+        is_plain_scan = batch.key_is_unique and not request.reads_changes
+        changes = batch.net_changes() if is_plain_scan else scratch.materialize(batch.net_changes())
+        return destination.merge(changes, batch.key, commit)
+    return 0
+
+
+def _needs_write_without_rows(batch: Batch, destination: Destination) -> bool:
+    """Whether a run that keeps no row still has to create the table, add columns, delete rows or empty it.
+
+    Only a snapshot that really is empty may empty a table.
     """
+    request = batch.request
     if not destination.exists():
-        return request.transform is not None
-    is_empty_snapshot = not (tally.read or request.reads_changes or request.transform)
-    return not (with_deletes or is_empty_snapshot)
+        return batch.knows_columns
+    if request.load_method == OVERWRITE:
+        return not (batch.tally.read or request.reads_changes or request.transform)
+    return (
+        batch.has_deletes or (batch.knows_columns and not set(batch.kept().columns) <= set(destination.read().columns))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -93,12 +94,21 @@ class TableMapper:
 
         columns = {name: batch[name] for name in self.input_names if name.startswith(METADATA_PREFIX)}
         faults: dict[int, str] = {}
-        typed = [field for field in self.output if not field.name.startswith(METADATA_PREFIX)]
-        for field in typed:
-            name = field.name
-            columns[name], misfits = to_array([result.get(name) for result in results], field.type)
-            faults.update(dict.fromkeys(misfits, f"The value of {name} doesn't fit {field.type}."))
-        columns.update(self._other_members(results, {field.name for field in typed}, faults))
+        typed = {field.name: field.type for field in self.output if not field.name.startswith(METADATA_PREFIX)}
+        returned = set().union(*results)
+        for name, arrow_type in typed.items():
+            if name not in returned:
+                columns[name] = pa.nulls(len(results), arrow_type)
+                continue
+            columns[name], misfits = to_array([result.get(name) for result in results], arrow_type)
+            faults.update(dict.fromkeys(misfits, f"The value of {name} doesn't fit {arrow_type}."))
+        untyped = set(_data_names(returned)) - typed.keys()
+        if SHAPE in self.output.names:
+            columns[UNTYPED_VALUES], columns[SHAPE] = _encode_untyped(results, untyped, faults)
+        else:
+            for name in sorted(untyped, key=str):
+                having = (position for position, result in enumerate(results) if name in result)
+                faults.update(dict.fromkeys(having, f"The script returned the undeclared column {name!a}."))
         for position, fault in faults.items():
             outcomes[position], details[position] = BAD_RETURN, fault
 
@@ -115,34 +125,6 @@ class TableMapper:
     def _copies(self, record: dict[str, Any]) -> dict[str, Any]:
         return {output: record[source] for output, source in self.sources.items()}
 
-    def _other_members(self, results: list[dict], typed: set[str], faults: dict[int, str]) -> dict[str, list]:
-        """Encode the members that have no typed column, or fault their rows if columns were declared."""
-        is_open = SHAPE in self.output.names
-        encode = json_encoder().encode
-        others_of: dict[tuple, list] = {}
-        shape_of: dict[tuple, str] = {}
-        untyped, shapes = [None] * len(results), [None] * len(results)
-        for position, result in enumerate(results):
-            names = tuple(result)
-            others = others_of.get(names)
-            if others is None:
-                others = others_of[names] = [name for name in _data_names(names) if name not in typed]
-            if not is_open:
-                if others:
-                    faults[position] = f"The script returned the undeclared column {others[0]!a}."
-                continue
-            values = {str(name): result[name] for name in others}
-            try:
-                untyped[position] = encode(values) if values else None
-            except MISFIT_ERRORS as error:
-                faults[position] = _describe(error)
-            signature = (names, *map(json_kind, values.values()))
-            if signature not in shape_of:
-                kinds = dict(zip(others, signature[1:]))
-                shape_of[signature] = encode({str(name): kinds.get(name) for name in _data_names(names)})
-            shapes[position] = shape_of[signature]
-        return {UNTYPED_VALUES: untyped, SHAPE: shapes} if is_open else {}
-
     def _rejected_inputs(self, batch: pa.RecordBatch, details: list[str | None]) -> list[str | None]:
         """The input of newly rejected rows, read afresh since the script may have changed its copy."""
         inputs = native_values(batch[REJECTED_INPUT])
@@ -153,6 +135,31 @@ class TableMapper:
         return inputs
 
 
+def _encode_untyped(results: list[dict], untyped: set, faults: dict[int, str]) -> tuple[list, list]:
+    """Each row's untyped values and its shape, as JSON. A row with a value that JSON can't hold gets a fault."""
+    encode = json_encoder().encode
+
+    @cache
+    def untyped_among(names: tuple) -> list:
+        return [name for name in names if name in untyped]
+
+    @cache
+    def shape_of(names: tuple, *kinds: str | None) -> str:
+        kind_of = dict(zip(untyped_among(names), kinds))
+        return encode({str(name): kind_of.get(name) for name in _data_names(names)})
+
+    texts, shapes = [None] * len(results), []
+    for position, result in enumerate(results):
+        names = tuple(result)
+        values = {str(name): result[name] for name in untyped_among(names)}
+        shapes.append(shape_of(names, *map(json_kind, values.values())))
+        try:
+            texts[position] = encode(values) if values else None
+        except MISFIT_ERRORS as error:
+            faults[position] = _describe(error)
+    return texts, shapes
+
+
 def _data_names(names: Collection) -> list:
     return [name for name in names if not str(name).startswith(METADATA_PREFIX)]
 

@@ -27,6 +27,9 @@ from tableferry.storage import Location
 # Up to this many files, rewriting all of them is quicker than first finding out which ones change.
 FEW_FILES = 8
 
+# Named like a partition, so that Spark can read the partitioned folders of several writes together.
+_FOLDER_PREFIX = "_sdc_write=v"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -88,6 +91,8 @@ class ParquetTable:
         if self.partition_by:
             raise ValueError("A partitioned table can only be appended to or overwritten.")
         base = self.manifest()
+        if base.schema and (absent := [name for name in key if name not in base.schema.names]):
+            raise ValueError(f"The table lacks the key columns {absent}, so no change could match its rows.")
         schema = evolve(base.schema, changes)
         changes = conform(changes, schema)
         rows = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
@@ -107,6 +112,15 @@ class ParquetTable:
         base = self.manifest()
         self._write(base, self.read(base.version).hint("rebalance", *self.partition_by), base.schema, [], PLAIN_COMMIT)
 
+    def unreferenced_folders(self) -> list[str]:
+        """The data folders that only old versions or abandoned writes use, for a retention job to remove."""
+        latest = self.manifest()
+        in_use = {path.partition("/")[0] for path in latest.paths}
+        names = Location(self.spark, self._data).names(f"{_FOLDER_PREFIX}*")
+        # A folder for a later version belongs to a write that may still be going on.
+        settled = (name for name in names if int(name.removeprefix(_FOLDER_PREFIX).partition("-")[0]) <= latest.version)
+        return [f"{self._data}/{name}" for name in settled if name not in in_use]
+
     def _split_files(
         self, paths: Sequence[str], schema: StructType, changes: DataFrame, key: Sequence[str]
     ) -> tuple[Sequence[str], Sequence[str], int]:
@@ -134,7 +148,7 @@ class ParquetTable:
         return reader.option("basePath", self._data).parquet(*locations).select(*map(column, schema.names))
 
     def _write(self, base: Manifest, rows: DataFrame, schema: StructType, keep: Sequence[str], commit: Commit) -> None:
-        folder = f"_sdc_write=v{base.version + 1}-{uuid.uuid4().hex}"
+        folder = f"{_FOLDER_PREFIX}{base.version + 1}-{uuid.uuid4().hex}"
         conform(rows, schema).write.partitionBy(*self.partition_by).parquet(f"{self._data}/{folder}")
         self._publish(base, schema, [*keep, folder], commit)
 

@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

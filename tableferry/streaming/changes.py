@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,26 +41,26 @@ def mirror_changes(
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         with Scratch(rows.sparkSession, "mirror") as scratch:
             batch = prepare_batch(replace(feed, rows=rows), request, scratch)
-            tally, key = batch.tally(), list(batch.key)
-            if tally.rejected:
+            if batch.tally.rejected:
                 journal.quarantine(f"{feed.name}-batch-{batch_id}", batch.rejects())
-            if not tally.kept and not (tally.deletes and request.hard_delete):
+            if not (batch.tally.kept or batch.has_deletes):
                 return
-            changes = batch.net_changes(with_deletes=request.hard_delete)
-            if positions.exists():
-                applied = positions.read().withColumnRenamed(LSN, "_sdc_applied")
-                is_newer = F.isnull("_sdc_applied") | (F.col(POSITION) > F.col("_sdc_applied"))
-                changes = changes.join(applied, key, "left").where(is_newer).select(*map(column, changes.columns))
-            changes = scratch.materialize(changes)
-            if tally.kept or not request.transform:
-                destination.merge(changes, key)
-            elif destination.exists():
-                destination.merge(changes.select(*map(column, key), DELETED), key)
-            positions.merge(changes.select(*map(column, key), F.col(POSITION).alias(LSN)), key)
+            changes = scratch.materialize(_not_yet_applied(batch.net_changes(), batch.key, positions))
+            if batch.knows_columns or destination.exists():
+                destination.merge(changes, batch.key)
+            positions.merge(changes.select(*map(column, batch.key), F.col(POSITION).alias(LSN)), batch.key)
 
     return feed.rows.writeStream.foreachBatch(apply_batch)
 
 
+def _not_yet_applied(changes: DataFrame, key: Sequence[str], positions: Destination) -> DataFrame:
+    if not positions.exists():
+        return changes
+    applied = positions.read().withColumnRenamed(LSN, "_sdc_applied")
+    is_newer = F.isnull("_sdc_applied") | (F.col(POSITION) > F.col("_sdc_applied"))
+    return changes.join(applied, list(key), "left").where(is_newer).select(*map(column, changes.columns))
+
+
 def change_archive(spark: SparkSession, path: str) -> ParquetTable:
     """The table that ``archive_changes`` fills: one folder per commit date."""
     return ParquetTable(spark, path, partition_by=[COMMIT_DATE])

@@ -40,8 +40,12 @@ def source_entry(request, entries):
     return [entry for entry in entries if loose(request.source_stream) in map(loose, id_and_name(entry))][:1]
 
 
-def first_type(types):
-    return [*(name for name in types or [] if name != "null"), "string"][0]
+def main_type(definition):
+    single = text_or_none(definition, "type")
+    return [
+        *(name for name in strings(definition, "type") if name != "null"),
+        "string" if single is None else single,
+    ][0]
 
 
 def outputs(request, source_names):
@@ -91,12 +95,8 @@ def discover_columns(tables):
     for catalog, entries in readable_catalogs(tables):
         for position, entry in enumerate(entries, start=1):
             for number, (name, definition) in enumerate(properties(entry).items(), start=1):
-                single, listed = text_or_none(definition, "type"), strings(definition, "type")
-                facts = (
-                    first_type(listed) if single is None else single,
-                    "null" in listed,
-                    name in strings(entry, "key_properties"),
-                )
+                nullable = "null" in strings(definition, "type")
+                facts = main_type(definition), nullable, name in strings(entry, "key_properties")
                 yield catalog.catalog_id, position, number, id_and_name(entry)[0], name, *facts
 
 
@@ -169,7 +169,7 @@ def derive_output_schemas(tables):
                 string_map(request.output_column_sql_types).get(output, text_or_none(definition, "x-sql-datatype"))
             )
             facts = (
-                first_type(type_names(definition)),
+                main_type(definition),
                 text_or_none(definition, "format"),
                 source in required_columns(entry),
             )

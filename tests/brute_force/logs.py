@@ -242,7 +242,7 @@ def transform_log_scripted(tables):
                         line.line_no,
                         line.type,
                         None,
-                        line.text.strip(SPACE) if line.type is None else output_line(line.message),
+                        line.text if line.type is None else output_line(line.message),
                     )
                 )
             elif "id" in line.record and line.record.get("status") != "draft":

@@ -14,6 +14,7 @@ from tests.test_transforms import EVERY_TYPE, EVERY_VALUE
 
 LINES = "job_id bigint, line_no bigint, line_text string"
 RUNS = "job_id bigint, sync_id bigint, started_at timestamp_ntz, tap_exit int, transformer_exit int, target_exit int"
+RULES = ColumnRules(["secret"], {"id": "key"})
 SCHEMA = {
     "type": "SCHEMA",
     "stream": "s",
@@ -65,7 +66,7 @@ def test_plain_log_files_are_read_in_the_natural_order_of_their_names(spark, tmp
 
 def test_schemas_and_keys_follow_drops_and_renames(spark):
     lines = log(spark, SCHEMA, record(id=10**45, secret="x", n=1.0))
-    rewritten = rewrite.transform_log(lines, ColumnRules(["secret"], {"id": "key"}), sql_types={"key": "numeric"})
+    rewritten = rewrite.transform_log(lines, rewrite.LogOptions(RULES, sql_types={"key": "numeric"}))
     schema, row = (text for (text,) in rows_of(rewritten.select("line_out")))
     assert json.loads(schema) == {
         **SCHEMA,
@@ -78,11 +79,26 @@ def test_schemas_and_keys_follow_drops_and_renames(spark):
     assert row == json.dumps(record(key=10**45, n=1.0), separators=(",", ":"))
 
 
+def test_values_pass_through_as_written_at_any_depth(spark):
+    values = [
+        "1e400",
+        "-0.10",
+        '[0.1234567890123456789012345678901234567890,{"b":"] \\"}","a":2}]',
+        "[" * 40 + "]" * 40,
+    ]
+    texts = [f'{{"type":"RECORD","record":{{"a\\\\":{value},"z":"{"x" * 100_000}"}}}}' for value in values]
+    padded = (text.replace('"record":{', ' "record" :\t{ "_sdc_x" : [ 1 ] , ') for text in texts)
+    rewritten = rewrite.transform_log(
+        frame(spark, LINES, *((1, *line) for line in enumerate(padded))), rewrite.LogOptions()
+    )
+    assert [text for (text,) in rows_of(rewritten.select("line_out"))] == texts
+
+
 def test_a_script_sees_renamed_columns_and_the_key_carries_over_by_name(spark):
     lines = log(spark, SCHEMA, record(id=1, secret="x", n=0), record(id=2, secret="x", n=4))
     script = RowScript("def transform(record):\n    return {**record, 'share': 1 / record['n']}")
     with Scratch(spark, "log") as scratch:
-        rewritten = rewrite.transform_log_with_script(lines, script, scratch, ColumnRules(["secret"], {"id": "key"}))
+        rewritten = rewrite.transform_log_with_script(lines, rewrite.LogOptions(RULES), script, scratch)
         messages = [json.loads(text) for _, text in sorted(rows_of(rewritten.select("out_no", "line_out")))]
     properties = {"key": {"type": "integer"}, "n": {}, "share": {"type": ["number", "null"]}}
     assert messages == [

@@ -2,7 +2,7 @@
 
 import json
 
-from tableferry.jobs import catalogs, drills, inputs, logs, transforms
+from tableferry.jobs import catalogs, drills, inputs, logs, sales, transforms
 from tableferry.operators.columns import strip_metadata
 from tableferry.scripting.lineage import copied_columns
 from tests.brute_force.documents import KINDS, parse_object, without_metadata
@@ -71,3 +71,7 @@ def test_lineage_of_all_requests(spark, tables):
         (row.job_id, *copy) for row in tables["sync_requests"] for copy in copied_columns(row.transform_script).items()
     ]
     assert_rows(catalogs.script_lineage(spark, tables.folder), copies)
+
+
+def test_orders_survive_the_trip_through_a_log(spark, tables):
+    assert_rows(sales.read_messages(spark, tables.folder), [tuple(vars(row).values()) for row in tables["orders"]])
