@@ -11,11 +11,12 @@ from tableferry.session import build_session
 from tableferry.sinks.jdbc import DatabaseTarget
 from tableferry.sinks.parquet import ParquetTable, Warehouse
 from tableferry.sources.base import Stream, discover
-from tableferry.sources.files import FolderSource, FrameSource
+from tableferry.sources.files import CatalogSource, FolderSource, FrameSource
 from tableferry.sources.jdbc import DatabaseSource
 from tableferry.sources.log_files import LogSource
 
 __all__ = [
+    "CatalogSource",
     "ColumnRules",
     "Database",
     "DatabaseSource",

@@ -26,7 +26,7 @@ from tableferry.sinks.base import Target
 from tableferry.sinks.jdbc import DatabaseTarget
 from tableferry.sinks.parquet import Warehouse
 from tableferry.sources.base import Source, discover
-from tableferry.sources.files import FolderSource
+from tableferry.sources.files import CatalogSource, FolderSource
 from tableferry.sources.jdbc import DatabaseSource
 from tableferry.sources.log_files import LogSource
 
@@ -119,11 +119,13 @@ def _source(spark: SparkSession, description: Mapping[str, Any]) -> Source:
     match description:
         case {"folder": folder, **options}:
             return FolderSource(spark, folder, **options)
+        case {"catalog": database, **options}:
+            return CatalogSource(spark, database, **options)
         case {"log": path}:
             return LogSource(spark, path)
         case {"database": settings, **options}:
             return DatabaseSource(_database(spark, settings), **options)
-    raise ValueError("A source needs a folder, a log or a database.")
+    raise ValueError("A source needs a folder, a catalog, a log or a database.")
 
 
 def _target(spark: SparkSession, description: Mapping[str, Any]) -> Target:

@@ -87,5 +87,5 @@ def read_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
 
 
 def source(spark: SparkSession, data_dir: str, *tables: str) -> FolderSource:
-    """The named tables as the streams of one source database."""
-    return FolderSource(spark, data_dir, keys=PRIMARY_KEYS, tables=tables)
+    """The named tables as the streams of one source database, under their declared schemas."""
+    return FolderSource(spark, data_dir, keys=PRIMARY_KEYS, schemas=SCHEMAS, tables=tables)

@@ -21,7 +21,7 @@ from tableferry.plans.batch import Batch, prepare_batch
 from tableferry.plans.bookmarks import read_bookmark, with_bookmark
 from tableferry.plans.journal import Journal, RunReport
 from tableferry.plans.request import SyncRequest
-from tableferry.sinks.base import DELETED, Commit, Destination, Target
+from tableferry.sinks.base import Commit, Destination, Target
 from tableferry.sources.base import Source, open_stream
 from tableferry.storage import Scratch
 

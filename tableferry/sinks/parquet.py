@@ -33,12 +33,17 @@ _FOLDER_PREFIX = "_sdc_write=v"
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``paths`` are folders or files below the table's data folder."""
+    """One version of a table.
+
+    ``paths`` are folders or files below the table's data folder. If the version is an append,
+    ``appended`` is the folder that it added.
+    """
 
     version: int = 0
     schema: StructType | None = None
     paths: Sequence[str] = ()
     state: Mapping[str, Any] = field(default_factory=dict)
+    appended: str | None = None
 
 
 class ParquetTable:
@@ -59,7 +64,7 @@ class ParquetTable:
             return Manifest()
         stored = json.loads(self._manifest_file(version).read_text())
         schema = stored["schema"] and StructType.fromJson(stored["schema"])
-        return Manifest(version, schema, stored["paths"], stored["state"])
+        return Manifest(version, schema, stored["paths"], stored["state"], stored["appended"])
 
     def exists(self) -> bool:
         return self.manifest().schema is not None
@@ -75,16 +80,19 @@ class ParquetTable:
         return self._scan(manifest.paths, manifest.schema)
 
     def read_appended(self, after_version: int, up_to: Manifest) -> DataFrame:
-        """The rows that an append-only table gained between two versions."""
-        earlier = set(self.manifest(after_version).paths)
-        return self._scan([path for path in up_to.paths if path not in earlier], up_to.schema)
+        """The rows that appends added between two versions. Rows that a compaction moved are not among them."""
+        folders = (self.manifest(version).appended for version in range(after_version + 1, up_to.version + 1))
+        return self._scan([folder for folder in folders if folder], up_to.schema)
 
     def append(self, rows: DataFrame, commit: Commit = PLAIN_COMMIT) -> None:
         base = self.manifest()
-        self._write(base, rows, evolve(base.schema, rows), base.paths, commit)
+        schema = evolve(base.schema, rows)
+        folder = self._write(base, rows, schema)
+        self._publish(base, commit, schema, [*base.paths, folder], appended=folder)
 
     def overwrite(self, rows: DataFrame, commit: Commit = PLAIN_COMMIT) -> None:
-        self._write(self.manifest(), rows, evolve(None, rows), [], commit)
+        base, schema = self.manifest(), evolve(None, rows)
+        self._publish(base, commit, schema, [self._write(base, rows, schema)])
 
     def merge(self, changes: DataFrame, key: Sequence[str], commit: Commit = PLAIN_COMMIT) -> int:
         """Rewrite only the files that hold a changed key."""
@@ -100,19 +108,20 @@ class ParquetTable:
         if touched:
             staying = self._scan(touched, schema).join(changes.select(*map(column, key)), list(key), "left_anti")
             rows = staying.unionByName(rows)
-        self._write(base, rows, schema, untouched, commit)
+        self._publish(base, commit, schema, [*untouched, self._write(base, rows, schema)])
         return deleted
 
     def save_state(self, commit: Commit) -> None:
         base = self.manifest()
-        self._publish(base, base.schema, base.paths, commit)
+        self._publish(base, commit, base.schema, base.paths)
 
     def compact(self) -> None:
         """Rewrite the table into evenly sized files, after many small writes."""
         base = self.manifest()
-        self._write(base, self.read(base.version).hint("rebalance", *self.partition_by), base.schema, [], PLAIN_COMMIT)
+        rows = self.read(base.version).hint("rebalance", *self.partition_by)
+        self._publish(base, PLAIN_COMMIT, base.schema, [self._write(base, rows, base.schema)])
 
-    def unreferenced_folders(self) -> list[str]:
+    def unused_folders(self) -> list[str]:
         """The data folders that only old versions or abandoned writes use, for a retention job to remove."""
         latest = self.manifest()
         in_use = {path.partition("/")[0] for path in latest.paths}
@@ -147,13 +156,26 @@ class ParquetTable:
             return reader.parquet(*locations)
         return reader.option("basePath", self._data).parquet(*locations).select(*map(column, schema.names))
 
-    def _write(self, base: Manifest, rows: DataFrame, schema: StructType, keep: Sequence[str], commit: Commit) -> None:
+    def _write(self, base: Manifest, rows: DataFrame, schema: StructType) -> str:
+        """Write the rows to a new folder that no manifest lists yet, and give its name."""
         folder = f"{_FOLDER_PREFIX}{base.version + 1}-{uuid.uuid4().hex}"
         conform(rows, schema).write.partitionBy(*self.partition_by).parquet(f"{self._data}/{folder}")
-        self._publish(base, schema, [*keep, folder], commit)
-
-    def _publish(self, base: Manifest, schema: StructType | None, paths: Sequence[str], commit: Commit) -> None:
-        stored = {"schema": schema and schema.jsonValue(), "paths": list(paths), "state": commit.next_state(base.state)}
+        return folder
+
+    def _publish(
+        self,
+        base: Manifest,
+        commit: Commit,
+        schema: StructType | None,
+        paths: Sequence[str],
+        appended: str | None = None,
+    ) -> None:
+        stored = {
+            "schema": schema and schema.jsonValue(),
+            "paths": list(paths),
+            "state": commit.next_state(base.state),
+            "appended": appended,
+        }
         commit.guard()
         try:
             self._manifest_file(base.version + 1).publish_text(json.dumps(stored))

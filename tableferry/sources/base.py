@@ -25,7 +25,7 @@ class Stream:
     """One source table: a snapshot or a change feed.
 
     ``key_is_unique`` promises that a snapshot has one row per key. ``repeatable`` says that evaluating
-    ``rows`` again is cheap and gives the same rows, which holds for files and not for a live database.
+    ``rows`` again is cheap and gives the same rows, unlike decoding a log or querying a live database.
     """
 
     name: str

@@ -1,10 +1,11 @@
-"""Sources whose tables are files or DataFrames."""
+"""Sources whose tables are files, tables of Spark's catalog, or DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.functions.options import DEFAULT_SCHEMA
 from tableferry.sources.base import Stream
@@ -14,7 +15,8 @@ from tableferry.storage import Location
 class FolderSource:
     """A folder in which each ``TABLE.FORMAT`` file or subfolder is a stream.
 
-    Files declare no keys, so ``keys`` gives them by table name. ``tables`` limits the tables offered.
+    Files declare no keys, so ``keys`` gives them by table name. So does ``schemas``, for tables whose
+    schema is known and needn't be discovered. ``tables`` limits the tables offered.
     """
 
     def __init__(
@@ -23,16 +25,18 @@ class FolderSource:
         folder: str,
         *,
         keys: Mapping[str, Sequence[str]] | None = None,
+        schemas: Mapping[str, StructType | str] | None = None,
         tables: Collection[str] | None = None,
-        schema: str = DEFAULT_SCHEMA,
+        schema_name: str = DEFAULT_SCHEMA,
         file_format: str = "parquet",
         read_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self._folder = Location(spark, folder)
         self._keys = keys or {}
+        self._schemas = schemas or {}
         self._tables = tables
-        self._prefix = f"{schema}-"
+        self._prefix = f"{schema_name}-"
         self._format = file_format
         self._read_options = read_options or {}
 
@@ -42,10 +46,28 @@ class FolderSource:
 
     def open(self, name: str) -> Stream:
         table = name.removeprefix(self._prefix)
-        rows = self.spark.read.load(f"{self._folder.path}/{table}.{self._format}", self._format, **self._read_options)
+        path = f"{self._folder.path}/{table}.{self._format}"
+        rows = self.spark.read.load(path, self._format, self._schemas.get(table), **self._read_options)
         return Stream(name, rows, self._keys.get(table, ()))
 
 
+class CatalogSource:
+    """The tables of one database in Spark's catalog, with ``keys`` by table name."""
+
+    def __init__(self, spark: SparkSession, database: str, keys: Mapping[str, Sequence[str]] | None = None) -> None:
+        self.spark = spark
+        self._database = database
+        self._keys = keys or {}
+
+    def stream_names(self) -> list[str]:
+        tables = self.spark.catalog.listTables(self._database)
+        return [f"{self._database}-{table.name}" for table in tables if not table.isTemporary]
+
+    def open(self, name: str) -> Stream:
+        table = name.removeprefix(f"{self._database}-")
+        return Stream(name, self.spark.table(f"{self._database}.`{table}`"), self._keys.get(table, ()))
+
+
 class FrameSource:
     """Streams given as DataFrames, for anything else that Spark can read."""
 

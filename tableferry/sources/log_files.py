@@ -77,7 +77,7 @@ class LogSource:
     def open(self, name: str) -> Stream:
         declaration = self._declared()[name]
         rows = decode_records(self._lines.select("line_text"), name, declaration.get("schema") or {}, self._keep)
-        return Stream(name, rows, declaration.get("key_properties") or (), key_is_unique=False)
+        return Stream(name, rows, declaration.get("key_properties") or (), key_is_unique=False, repeatable=False)
 
     def _declared(self) -> dict[str, dict]:
         """One SCHEMA per stream. Only lines that could spell the word are parsed."""

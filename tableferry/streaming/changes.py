@@ -16,7 +16,7 @@ from tableferry.operators.columns import strip_metadata
 from tableferry.plans.batch import POSITION, prepare_batch
 from tableferry.plans.journal import Journal
 from tableferry.plans.request import InvalidRequestError, SyncRequest
-from tableferry.sinks.base import DELETED, Destination
+from tableferry.sinks.base import Destination
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.base import Stream
 from tableferry.storage import Scratch
@@ -56,7 +56,7 @@ def mirror_changes(
 def _not_yet_applied(changes: DataFrame, key: Sequence[str], positions: Destination) -> DataFrame:
     if not positions.exists():
         return changes
-    applied = positions.read().withColumnRenamed(LSN, "_sdc_applied")
+    applied = positions.read().join(changes, list(key), "left_semi").withColumnRenamed(LSN, "_sdc_applied")
     is_newer = F.isnull("_sdc_applied") | (F.col(POSITION) > F.col("_sdc_applied"))
     return changes.join(applied, list(key), "left").where(is_newer).select(*map(column, changes.columns))
 

@@ -70,10 +70,10 @@ def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, tmp_path):
     before = set(table.read().inputFiles())
     table.merge(frame(spark, ROWS, (5, "new"), (500, "new")), ["id"])
     assert len(before & set(table.read().inputFiles())) == 19
-    assert table.unreferenced_folders() == []
+    assert table.unused_folders() == []
 
     table.compact()
-    assert len(table.unreferenced_folders()) == 2
+    assert len(table.unused_folders()) == 2
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [(key, "new" if key in (5, 500) else "old") for key in (*range(200), 500)])
     assert table.read(version=1).count() == 200

@@ -67,11 +67,13 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     assert_rows(journal.rejects().select("lsn", "reason").distinct(), [(7, "error")])
 
 
-def test_totals_survive_a_crash_after_the_ledger_and_a_lost_checkpoint(spark, tmp_path):
+def test_totals_survive_a_crash_a_compaction_and_a_lost_checkpoint(spark, tmp_path):
     inbox, totals = Inbox(spark, tmp_path / "inbox", FEED), CrashingTable(spark, tmp_path / "totals")
-    writer = changes.track_lag(inbox.stream, ParquetTable(spark, tmp_path / "ledger"), totals)
+    ledger = ParquetTable(spark, tmp_path / "ledger")
+    writer = changes.track_lag(inbox.stream, ledger, totals)
     inbox.deliver(change(1, "insert", 1), change(2, "delete", 1), change(2, "delete", 1))
     crash_then_resume(totals, writer, str(tmp_path / "checkpoint"))
+    ledger.compact()
     drain(writer, str(tmp_path / "new checkpoint"))
     assert_rows(changes.hourly_lag(totals.read()), [(NOON, 2, 1, 0.0, 0.0, 0)])
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tableferry import (
+    CatalogSource,
     FrameSource,
     InvalidRequestError,
     Journal,
@@ -117,6 +118,15 @@ def test_the_closest_stream_wins_and_a_tie_is_an_error(spark):
             open_stream(source, wanted)
 
 
+def test_tables_of_the_spark_catalog_are_streams(spark, bench):
+    frame(spark, ROWS, (1, "new")).write.saveAsTable("things")
+    replicator = Replicator(CatalogSource(spark, "default", {"things": ["id"]}), bench.seed().warehouse, bench.journal)
+    assert (
+        replicator.run(SyncRequest(stream="things", dest_table="copy", write_mode="upsert")).stream == "default-things"
+    )
+    assert_rows(bench.table.read(), [(1, "new"), *OLD_ROWS[1:]])
+
+
 def test_an_upsert_adds_columns_and_can_be_repeated(bench):
     bench.seed()
     for _ in range(2):
@@ -254,11 +264,14 @@ def test_of_two_overlapping_runs_only_one_commits(bench):
     assert bench.table.read().count() == 4
 
 
-@pytest.mark.parametrize("transform", [DROP_ALL, SqlTransform(where="false", columns={"extra": "1 / 0"})])
-def test_deletes_bypass_a_transform_that_drops_everything(bench, transform):
+@pytest.mark.parametrize(
+    ("transform", "declared_columns"),
+    [(DROP_ALL, []), (SqlTransform(where="false", columns={"extra": "1 / 0"}), ["unseen", "extra"])],
+)
+def test_deletes_bypass_a_transform_that_drops_everything(bench, transform, declared_columns):
     report = bench.seed().changes(CHANGES, hard_delete=True, column_map={"name": "unseen"}, transform=transform)
     assert (counts(report), report.lsn_end) == (("completed", 7, 0, 4, 2), 6)
-    assert_rows(bench.table.read(), [(4, "old")])
+    assert bench.table.read().toArrow().to_pylist() == [{"id": 4, "name": "old", **dict.fromkeys(declared_columns)}]
 
 
 def test_deletes_cannot_be_matched_on_a_computed_key(bench):
