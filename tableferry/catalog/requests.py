@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import options
-from tableferry.functions.expressions import first_label, upper
+from tableferry.functions.expressions import bind, first_label, struct_of, upper
+from tableferry.operators.columns import project_members
 from tableferry.operators.frames import with_computed
 
 ACCEPTED = "accepted"
@@ -50,6 +51,12 @@ def is_script_free() -> Column:
     return F.coalesce("transform_script", F.lit("")) == ""
 
 
+def apply_column_rules(columns: Column) -> Column:
+    """A map keyed by source column, in source order, after the request's own drops and renames."""
+    renames = options.option_map(F.col("column_map"))
+    return bind(renames, lambda parsed: project_members(columns, F.col("drop_columns"), parsed))
+
+
 def source_table() -> Column:
     """The table a request reads, as a struct of ``connection_id``, ``table_schema`` and ``table_name``."""
     return _table(F.col("source_connection_id"), *options.split_stream(F.col("source_stream")))
@@ -61,4 +68,4 @@ def destination_table() -> Column:
 
 
 def _table(connection_id: Column, schema: Column, name: Column) -> Column:
-    return F.struct(connection_id.alias("connection_id"), schema.alias("table_schema"), name.alias("table_name"))
+    return struct_of(connection_id=connection_id, table_schema=schema, table_name=name)

@@ -1,4 +1,4 @@
-"""Requests matched with catalogs: the streams they select, and the columns and keys they will deliver."""
+"""Which streams of its catalog a request's loosely spelled stream name selects."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.discovery import Entry, with_streams
-from tableferry.catalog.requests import is_script_free, latest_requests
-from tableferry.functions import json_schema, json_text, jsons, options
-from tableferry.functions.expressions import bind, first_label, holds, lower, or_empty, struct_of, upper
-from tableferry.functions.sql_types import SQL_TYPE
-from tableferry.operators.columns import project_members
+from tableferry.functions import json_text, jsons
+from tableferry.functions.expressions import bind, differs, upper
+from tableferry.functions.options import METHODS, stream_match_rule
 from tableferry.operators.frames import with_computed
 
 
@@ -21,153 +19,33 @@ def select_streams(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
     stream is its ``sole_best`` match. ``settings_json`` holds the table's settings as its reader needs
     them, with the selection and the method set.
     """
-    described = with_streams(
-        catalogs,
-        lambda entry: {
-            "id": entry.id,
-            "name": entry.name,
-            "settings": F.transform_values(jsons.members(entry.settings), lambda _, value: F.to_json(value)),
-        },
-    )
-    asked = requests.select("job_id", "catalog_id", "source_stream", upper(F.col("replication_method")).alias("asked"))
-    rules = F.transform(
-        "streams", lambda stream: options.stream_match_rule(stream["id"], stream["name"], F.col("source_stream"))
-    )
-    matched = with_computed(
-        asked.where(F.col("asked").isin(*options.METHODS)).join(described, "catalog_id"), rules=rules
-    )
-    sole_rule = bind(
-        F.array_min("rules"), lambda best: F.when(F.size(F.filter("rules", lambda rule: rule == best)) == 1, best)
-    )
-    streams = with_computed(matched, sole_rule=sole_rule).select(
-        "job_id", "asked", "sole_rule", F.posexplode(F.arrays_zip("streams", "rules"))
-    )
+    valid = requests.withColumn("method", upper(F.col("replication_method"))).where(F.col("method").isin(*METHODS))
+    rules = F.transform("streams", lambda each: stream_match_rule(each["id"], each["name"], F.col("source_stream")))
+    matched = with_computed(valid.join(with_streams(catalogs, _describe), "catalog_id"), rules=rules)
+    judged = with_computed(matched, sole_rule=bind(F.array_sort("rules"), _first_unless_tied))
+    streams = judged.select("job_id", "method", "sole_rule", F.posexplode(F.arrays_zip("streams", "rules")))
 
-    rule = F.col("col.rules")
+    stream, rule = F.col("col.streams"), F.col("col.rules")
     selected = F.isnotnull(rule)
-    method = F.when(selected, F.col("asked"))
-    settings = {"selected": selected.cast("string"), "replication-method": json_text.quote(method)}
+    method = F.when(selected, F.col("method"))
+    selection = {"selected": selected.cast("string"), "replication-method": json_text.quote(method)}
     return streams.select(
         "job_id",
         (F.col("pos") + 1).alias("stream_position"),
-        F.col("col.streams.id").alias("tap_stream_id"),
+        stream["id"].alias("tap_stream_id"),
         rule.alias("match_rule"),
         selected.alias("selected"),
         method.alias("method"),
         (selected & rule.eqNullSafe(F.col("sole_rule"))).alias("sole_best"),
-        json_text.render(json_text.with_members(F.col("col.streams.settings"), settings)).alias("settings_json"),
-    )
-
-
-def derive_output_schemas(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """One row per script-free request and column it will deliver, with the source column and its type."""
-
-    def describe(entry: Entry) -> dict[str, Column]:
-        def columns(required: Column) -> Column:
-            return F.transform_values(entry.columns, lambda name, definition: _column_facts(name, definition, required))
-
-        return {**_loose_names(entry), "columns": bind(json_schema.required_names(entry.schema), columns)}
-
-    planned = _with_outputs(requests, with_streams(catalogs, describe, in_order=True))
-    typed = with_computed(planned, overrides=options.option_map(F.col("output_column_sql_types")))
-    outputs = typed.select("job_id", "overrides", F.explode("outputs").alias("output_column", "facts"))
-    sql_type = F.coalesce(F.try_element_at("overrides", F.col("output_column")), "sql_type")
-    return (
-        outputs.select("job_id", "overrides", "output_column", "facts.*")
-        .withColumn("sql_type", sql_type)
-        .drop("overrides")
-    )
-
-
-def _column_facts(name: Column, definition: Column, required: Column) -> Column:
-    return struct_of(
-        source_column=name,
-        json_type=json_schema.main_type(definition),
-        json_format=jsons.as_string(jsons.member(definition, "format")),
-        is_required=holds(required, name) & ~json_schema.allows_null(json_schema.declared_types(definition)),
-        sql_type=jsons.as_string(jsons.member(definition, SQL_TYPE)),
-    )
-
-
-def derive_output_keys(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """The key each script-free request will write with, and whether drops and renames left it complete."""
-
-    def describe(entry: Entry) -> dict[str, Column]:
-        return {
-            **_loose_names(entry),
-            "key": entry.key,
-            "columns": F.transform_values(entry.columns, lambda name, _: name),
-        }
-
-    planned = _with_outputs(requests, with_streams(catalogs, describe, in_order=True))
-    is_chosen, output_names = F.size(or_empty(F.col("upsert_key"))) > 0, F.map_keys("outputs")
-    output_of = F.map_from_arrays(F.map_values("outputs"), output_names)
-    chosen = F.filter("upsert_key", lambda name: holds(output_names, name))
-    inherited = F.array_compact(F.transform("source.key", lambda name: F.try_element_at(output_of, name)))
-    keyed = with_computed(planned, output_key=F.when(is_chosen, chosen).otherwise(inherited))
-
-    found, wanted = F.size("output_key"), F.size(F.when(is_chosen, F.col("upsert_key")).otherwise(F.col("source.key")))
-    return keyed.select(
-        "job_id",
-        first_label({"chosen": is_chosen}, "inherited").alias("key_origin"),
-        "output_key",
-        first_label({"none": found == 0, "partial": found < wanted}, "complete").alias("key_status"),
+        json_text.render(json_text.with_members(stream["settings"], selection)).alias("settings_json"),
     )
 
 
-def stale_options(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """The drops and renames of each sync's latest request that name no column in the source's latest catalog.
+def _describe(entry: Entry) -> dict[str, Column]:
+    settings = F.transform_values(jsons.members(entry.settings), lambda _, value: F.to_json(value))
+    return {"id": entry.id, "name": entry.name, "settings": settings}
 
-    A sync ignores these silently, so a misspelled drop leaks a column. ``suggestion`` is a source
-    column that differs only in case.
-    """
-    described = with_streams(catalogs, lambda entry: {**_loose_names(entry), "columns": F.map_keys(entry.columns)})
-    newest = F.max_by(F.struct("catalog_id", "streams"), F.struct("discovered_at", "catalog_id"))
-    current = described.groupBy(F.col("connection_id").alias("source_connection_id")).agg(newest.alias("newest"))
-    syncs = _with_source(
-        latest_requests(requests).drop("catalog_id"),
-        current.select("source_connection_id", "newest.*"),
-        "source_connection_id",
-    )
 
-    named = {
-        "drop_columns": F.array_compact("drop_columns"),
-        "column_map": F.map_keys(options.option_map(F.col("column_map"))),
-    }
-    stale = F.create_map(
-        *(part for option, names in named.items() for part in (F.lit(option), F.array_except(names, "source.columns")))
-    )
-    findings = (
-        syncs.select("*", F.explode(stale).alias("option_name", "names")).withColumn("column_name", F.explode("names"))
-    )
-    suggestion = bind(
-        lower(F.col("column_name")),
-        lambda wanted: F.array_min(F.filter("source.columns", lambda name: lower(name) == wanted)),
-    )
-    return findings.select(
-        "sync_id", "option_name", "column_name", "job_id", "catalog_id", suggestion.alias("suggestion")
-    )
-
-
-def _loose_names(entry: Entry) -> dict[str, Column]:
-    return {"names": F.transform(F.array(entry.id, entry.name), options.normalize_stream)}
-
-
-def _with_source(requests: DataFrame, described: DataFrame, on: str) -> DataFrame:
-    """Join each request with its ``source``: the first stream whose id or name, normalized, is the requested one."""
-    names = with_computed(described, _names=F.flatten("streams.names"))
-    # Every stream contributes two names, so a name's first position also gives its first stream.
-    first = F.get("streams", F.floor((F.array_position("_names", F.col("_name")) - 1) / 2).cast("int"))
-    sources = names.withColumn("_name", F.explode(F.array_distinct("_names"))).withColumn("source", first)
-    wanted = requests.withColumn("_name", options.normalize_stream(F.col("source_stream")))
-    return wanted.join(sources.drop("streams", "_names"), [on, "_name"]).drop("_name")
-
-
-def _with_outputs(requests: DataFrame, described: DataFrame) -> DataFrame:
-    """The script-free requests with ``outputs``: their source's map of columns after their column rules."""
-    sourced = _with_source(requests.where(is_script_free()), described.select("catalog_id", "streams"), "catalog_id")
-    outputs = bind(
-        options.option_map(F.col("column_map")),
-        lambda renames: project_members(F.col("source.columns"), F.col("drop_columns"), renames),
-    )
-    return with_computed(sourced, outputs=outputs)
+def _first_unless_tied(ascending: Column) -> Column:
+    first, second = F.get(ascending, 0), F.get(ascending, 1)
+    return F.when(differs(first, second), first)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.introspection import with_native_columns
 from tableferry.catalog.requests import latest_requests
-from tableferry.functions.expressions import first_label, holds
+from tableferry.functions.expressions import first_label, holds, struct_of
 from tableferry.functions.options import option_map
 from tableferry.operators.columns import is_data_name
 from tableferry.operators.frames import as_lookup
@@ -37,63 +37,67 @@ def suggest_column_maps(
     latest = latest_requests(requests.drop("transform_script")).withColumn("renames", renames)
     syncs = scratch.materialize(latest.withColumn("habits", _habits(F.col("renames"))))
 
+    candidates = _candidates(_unplaced_columns(syncs, listing), _common_habits(syncs, min_confidence))
+    plausible = candidates.where(F.col("confidence") >= min_confidence).repartition("sync_id")
+    return _best_for(_best_for(plausible, "source_column"), "dest_column")
+
+
+def _common_habits(syncs: DataFrame, min_confidence: float) -> DataFrame:
+    """The habits that could reach the confidence, with their ``support`` and the ``total`` of their subject."""
     support = syncs.select(F.inline("habits")).groupBy(*_HABIT).agg(F.count("*").alias("support"))
     totals = support.groupBy("subject").agg(F.sum("support").alias("total"))
-    habits = support.join(as_lookup(totals), "subject").where(F.col("support") >= min_confidence * (F.col("total") - 1))
+    return support.join(as_lookup(totals), "subject").where(F.col("support") >= min_confidence * (F.col("total") - 1))
+
 
-    is_own = holds(F.col("habits"), F.struct(*_HABIT)).cast("int")
-    own_total = F.size(F.filter("habits", lambda habit: habit["subject"] == F.col("subject")))
+def _candidates(columns: DataFrame, habits: DataFrame) -> DataFrame:
+    """Each column under each habit that turns it into an unfilled one, with the evidence of the other syncs."""
     name, is_affix = F.col("source_column"), F.col("subject") == _ANY_NAME
     target = F.concat("prefix", F.when(is_affix, name).otherwise(""), "suffix")
-    candidates = (
-        _unplaced_columns(syncs, listing)
-        .withColumn("subject", F.explode(F.array(name, F.lit(_ANY_NAME))))
+    support = F.col("support") - holds(F.col("habits"), F.struct(*_HABIT)).cast("int")
+    total = F.col("total") - F.size(F.filter("habits", lambda habit: habit["subject"] == F.col("subject")))
+    return (
+        columns.withColumn("subject", F.explode(F.array(name, F.lit(_ANY_NAME))))
         .join(as_lookup(habits), "subject")
+        .where(F.map_contains_key("unfilled", target))
         .select(
             "sync_id",
             name,
             target.alias("dest_column"),
             first_label({"same_affix": is_affix}, "same_rename").alias("basis"),
-            (F.col("support") - is_own).alias("supporting_syncs"),
-            F.try_divide(F.col("support") - is_own, F.col("total") - own_total).alias("confidence"),
+            support.alias("supporting_syncs"),
+            F.try_divide(support, total).alias("confidence"),
             (F.try_element_at("unfilled", target) == F.col("udt_name")).alias("same_type"),
             F.try_element_at("renames", name).eqNullSafe(target).alias("already_mapped"),
         )
-        .where(F.isnotnull("same_type") & (F.col("confidence") >= min_confidence))
     )
-    return _best_for(_best_for(candidates.repartition("sync_id"), "source_column"), "dest_column")
 
 
 def _habits(renames: Column) -> Column:
-    def habit(*parts: Column) -> Column:
-        return F.struct(*(part.alias(name) for name, part in zip(_HABIT, parts)))
+    """The distinct habits in a map of renames. One about a single name has its whole target as the prefix."""
 
     def taught_by(rename: Column) -> Column:
         old, new = rename["key"], rename["value"]
         at = F.position(old, new)
-        affixes = habit(F.lit(_ANY_NAME), F.left(new, at - 1), F.substr(new, at + F.length(old)))
-        return F.array(habit(old, new, F.lit("")), F.when(at > 0, affixes))
+        for_this_name = struct_of(subject=old, prefix=new, suffix=F.lit(""))
+        for_any_name = struct_of(
+            subject=F.lit(_ANY_NAME), prefix=F.left(new, at - 1), suffix=F.substr(new, at + F.length(old))
+        )
+        return F.array(for_this_name, F.when(at > 0, for_any_name))
 
     return F.array_distinct(F.array_compact(F.flatten(F.transform(F.map_entries(renames), taught_by))))
 
 
 def _unplaced_columns(syncs: DataFrame, listing: DataFrame) -> DataFrame:
     """The source columns that are neither dropped nor in the destination, with the latter's ``unfilled`` columns."""
-    unplaced = F.map_filter(
-        "source_columns",
-        lambda name, _: is_data_name(name)
-        & ~F.map_contains_key("dest_columns", name)
-        & ~holds(F.col("drop_columns"), name),
-    )
-    unfilled = F.map_filter("dest_columns", lambda name, _: ~F.map_contains_key("source_columns", name))
-    columns = with_native_columns(syncs, listing, "udt_name").select(
-        "sync_id",
-        "renames",
-        "habits",
-        F.transform_values(unfilled, lambda _, facts: facts["udt_name"]).alias("unfilled"),
-        F.map_values(unplaced).alias("unplaced"),
+    name = F.col("column_name")
+    unfilled = F.map_filter("dest_columns", lambda each, _: ~F.map_contains_key("source_columns", each))
+    return (
+        with_native_columns(syncs, listing, "udt_name")
+        .withColumn("unfilled", F.transform_values(unfilled, lambda _, facts: facts["udt_name"]))
+        .select("*", F.inline(F.map_values("source_columns")))
+        .where(is_data_name(name) & ~F.map_contains_key("dest_columns", name) & ~holds(F.col("drop_columns"), name))
+        .select("sync_id", "renames", "habits", "unfilled", name.alias("source_column"), "udt_name")
     )
-    return columns.select("*", F.inline("unplaced")).drop("unplaced").withColumnRenamed("column_name", "source_column")
 
 
 def _best_for(candidates: DataFrame, side: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.introspection import TABLE_ID
 from tableferry.catalog.requests import destination_table, is_script_free, latest_requests, source_table
-from tableferry.functions.expressions import holds, lower
+from tableferry.functions.expressions import holds, lower, struct_of
 from tableferry.functions.options import option_map
 from tableferry.functions.runs import succeeded
 from tableferry.operators import graph
@@ -26,13 +26,12 @@ def sync_edges(requests: DataFrame) -> DataFrame:
     """Each sync as an edge between the tables of its latest request. Case doesn't matter in their names."""
 
     def node(table: Column) -> Column:
-        return F.struct(
-            table["connection_id"].alias("connection_id"), *(lower(table[name]).alias(name) for name in TABLE_ID[1:])
+        return struct_of(
+            connection=table["connection_id"], schema=lower(table["table_schema"]), name=lower(table["table_name"])
         )
 
-    return latest_requests(requests).select(
-        "sync_id", node(source_table()).alias("src"), node(destination_table()).alias("dst")
-    )
+    ends = node(source_table()).alias("src"), node(destination_table()).alias("dst")
+    return latest_requests(requests).select("sync_id", *ends)
 
 
 def run_order(requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -43,6 +42,7 @@ def run_order(requests: DataFrame, scratch: Scratch) -> DataFrame:
     syncs = scratch.materialize(sync_edges(requests))
     two_way = graph.in_both_directions(syncs)
     depths = graph.longest_paths(graph.nodes_of(two_way), two_way, scratch)
+
     # A loop can only run through tables that have no longest path in either direction.
     acyclic = depths.select("node.id")
     suspects = syncs.join(acyclic.toDF("src"), "src", "left_anti").join(acyclic.toDF("dst"), "dst", "left_anti")
@@ -50,27 +50,28 @@ def run_order(requests: DataFrame, scratch: Scratch) -> DataFrame:
 
     waves = depths.where("node.forward").select(F.col("node.id").alias("src"), F.col("depth").cast("int").alias("wave"))
     feeders = syncs.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("feeder_count"))
+    fed_tables = as_lookup(feeders.join(waves, "src", "left"))
     return (
-        syncs.join(as_lookup(feeders), "src", "left")
-        .join(as_lookup(waves), "src", "left")
+        syncs.join(fed_tables, "src", "left")
         .join(loops, ["src", "dst"], "left")
-        .select("sync_id", "feeder_count", "in_loop", "wave")
         .fillna({"feeder_count": 0, "in_loop": False})
+        .withColumn("wave", F.when(F.col("feeder_count") == 0, 0).otherwise(F.col("wave")))
+        .select("sync_id", "feeder_count", "in_loop", "wave")
     )
 
 
 def downstream_impact(requests: DataFrame, runs: DataFrame, scratch: Scratch) -> DataFrame:
     """For each sync whose latest run went wrong, every other sync further down its chains, with the fewest hops."""
-    syncs = scratch.materialize(sync_edges(requests))
-    last_runs = runs.groupBy("sync_id").agg(F.max_by(succeeded(), F.struct("started_at", "job_id")).alias("is_healthy"))
-    broken = syncs.join(last_runs.where(~F.col("is_healthy")), "sync_id", "left_semi")
-    stale_tables = broken.select(F.col("sync_id").alias("broken_sync_id"), F.col("dst").alias("origin"))
-    reached = graph.hops_from(
-        stale_tables.select("origin").distinct(), scratch.materialize(syncs.select("src", "dst").distinct()), scratch
-    )
+    last_run_is_bad = F.max_by(~succeeded(), F.struct("started_at", "job_id"))
+    health = runs.groupBy("sync_id").agg(last_run_is_bad.alias("is_broken"))
+    syncs = scratch.materialize(sync_edges(requests).join(health, "sync_id", "left"))
+
+    broken = syncs.where("is_broken").select(F.col("sync_id").alias("broken_sync_id"), F.col("dst").alias("origin"))
     readers = syncs.select(F.col("sync_id").alias("affected_sync_id"), F.col("src").alias("node"))
+    links = scratch.materialize(syncs.select("src", "dst").distinct())
+    stale_tables = graph.hops_from(broken.select("origin").distinct(), links, scratch)
     return (
-        stale_tables.join(reached.join(readers, "node"), "origin")
+        broken.join(stale_tables.join(readers, "node"), "origin")
         .where(F.col("broken_sync_id") != F.col("affected_sync_id"))
         .select("broken_sync_id", "affected_sync_id", (F.col("hops") + 1).cast("int").alias("hops"))
     )
@@ -78,15 +79,13 @@ def downstream_impact(requests: DataFrame, runs: DataFrame, scratch: Scratch) ->
 
 def column_copies(requests: DataFrame, listing: DataFrame, scratch: Scratch) -> DataFrame:
     """Every column that holds a copy of a listed column, through any chain of script-free syncs."""
-    syncs = latest_requests(requests).where(is_script_free())
-    copy_rules = syncs.select(
-        *_place(source_table(), "copy"), *_place(destination_table(), "next"), "drop_columns", "column_map"
-    ).distinct()
-    copy_rules = scratch.materialize(copy_rules.withColumn("column_map", option_map(F.col("column_map"))))
+    ends = [*_place(source_table(), "copy"), *_place(destination_table(), "next")]
+    setups = latest_requests(requests).where(is_script_free()).select(*ends, "drop_columns", "column_map").distinct()
+    setups = scratch.materialize(setups.withColumn("column_map", option_map(F.col("column_map"))))
     table, name = ["copy_connection_id", "copy_table"], F.col("copy_column")
 
     def copy_once(reached: DataFrame) -> DataFrame:
-        sent = reached.join(copy_rules, table).where(is_data_name(name) & ~holds(F.col("drop_columns"), name))
+        sent = reached.join(setups, table).where(is_data_name(name) & ~holds(F.col("drop_columns"), name))
         return sent.withColumns(
             {
                 "copy_connection_id": F.col("next_connection_id"),
@@ -96,19 +95,16 @@ def column_copies(requests: DataFrame, listing: DataFrame, scratch: Scratch) ->
             }
         )
 
-    listed = F.struct(*TABLE_ID)
-    origins = listing.select(
-        *_place(listed, "origin"),
-        F.col("column_name").alias("origin_column"),
-        *_place(listed, "copy"),
-        F.col("column_name").alias("copy_column"),
-        F.lit(0).alias("value"),
-    )
-    read_by_a_sync = origins.join(copy_rules, table, "left_semi").select(*origins.columns)
+    def listed_as(role: str) -> list[Column]:
+        return [*_place(F.struct(*TABLE_ID), role), F.col("column_name").alias(f"{role}_column")]
+
+    origins = listing.select(*listed_as("origin"), *listed_as("copy"), F.lit(0).alias("value"))
+    read_by_a_sync = origins.join(setups.select(*table).distinct(), table, "left_semi").select(*origins.columns)
     copies = graph.lowest_values(read_by_a_sync, repeat(copy_once), scratch)
     return copies.where(F.col("value") > 0).withColumnRenamed("value", "hops")
 
 
 def _place(table: Column, role: str) -> list[Column]:
+    """A table as the two columns ``ROLE_connection_id`` and ``ROLE_table``, a lower-cased ``schema.table``."""
     name = lower(F.concat_ws(".", table["table_schema"], table["table_name"]))
     return [table["connection_id"].alias(f"{role}_connection_id"), name.alias(f"{role}_table")]

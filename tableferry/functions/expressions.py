@@ -58,6 +58,16 @@ def string_map(entries: Mapping[str, str]) -> Column:
     return F.map_from_arrays(string_array(entries), string_array(entries.values()))
 
 
+def last_wins_map(keys: Column, values: Column) -> Column:
+    """``map_from_arrays`` in which a repeated key takes its last value instead of being an error."""
+    distinct = F.array_distinct(keys)
+    last_values = F.transform(
+        distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+    )
+    has_repeats = F.size(distinct) < F.size(keys)
+    return F.when(has_repeats, F.map_from_arrays(distinct, last_values)).otherwise(F.map_from_arrays(keys, values))
+
+
 def struct_of(**fields: Column | str) -> Column:
     """A struct with the given field names. A string names a column."""
     return F.struct(

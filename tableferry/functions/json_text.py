@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import bind
+from tableferry.functions.expressions import bind, last_wins_map
 
 # Values are cut out of the text up to this depth of nesting. Deeper ones are parsed and printed again.
 _CUT_DEPTH = 12
@@ -30,7 +30,7 @@ def member_texts(text: Column) -> Column:
         def paired(parts: Column) -> Column:
             names, values = parts[0], parts[1]
             printed = F.transform_values(F.from_json(source, "map<string,variant>"), lambda _, value: F.to_json(value))
-            return F.when(F.size(names) == F.size(values), F.map_from_arrays(names, values)).otherwise(printed)
+            return F.when(F.size(values) == F.size(names), last_wins_map(names, values)).otherwise(printed)
 
         parts = F.array(F.json_object_keys(source), F.regexp_extract_all(source, F.lit(_NEXT_MEMBER)))
         return F.when(source.startswith("{"), bind(parts, paired)).otherwise(F.create_map())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.catalog import connections, discovery, introspection, selection, suggestions, topology
+from tableferry.catalog import connections, discovery, introspection, outputs, selection, suggestions, topology
 from tableferry.catalog.requests import ACCEPTED, validate_requests
 from tableferry.functions.expressions import first_label
 from tableferry.jobs.inputs import read, read_all
@@ -53,17 +53,17 @@ def select_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_output_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each script-free request will deliver."""
-    return selection.derive_output_schemas(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
+    return outputs.derive_output_schemas(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
 
 
 def derive_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key that each script-free request will write with."""
-    return selection.derive_output_keys(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
+    return outputs.derive_output_keys(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
 
 
 def stale_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drops and renames that name columns their source doesn't have."""
-    return selection.stale_options(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
+    return outputs.stale_options(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
 
 
 def script_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_column_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place that a column's data is copied to, for erasure requests and access reviews."""
+    """Every place that a column's data is copied to, for erasure requests and access audits."""
     return topology.column_copies(
         *read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "column-copies")
     )

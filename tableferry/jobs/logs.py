@@ -65,7 +65,7 @@ def export_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the locations as a message log, and decode the written files under their own schema."""
     folder, stream = new_folder(spark, "exported-log"), "public-locations"
     export_table(spread(read(spark, data_dir, "source_locations")), stream, ["location_id"], folder)
-    decoded = LogSource(spark, folder, keep=["line_text"]).open(stream).rows
+    decoded = LogSource(spark, folder).records(stream, keep=["line_text"])
     return decoded.select(*decoded.columns[1:], "line_text")
 
 

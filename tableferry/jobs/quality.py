@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
 from tableferry.jobs.locations import DIM_COLUMNS, NOT_REPLICATED, RENAMES
@@ -54,9 +55,9 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per company on both sides of the sync, and which companies are replicated exactly."""
-    totals = snapshots.reconcile_totals(
-        *_both_sides(spark, data_dir), "company_id", ["id"], DIM_COLUMNS[2:], "monthly_rent"
-    )
+    rent = F.col("monthly_rent").cast("decimal(38,2)")
+    sides = (side.withColumn("monthly_rent", rent) for side in _both_sides(spark, data_dir))
+    totals = snapshots.reconcile_totals(*sides, "company_id", ["id"], DIM_COLUMNS[2:], "monthly_rent")
     return totals.withColumnsRenamed({"source_total": "source_rent", "dest_total": "dest_rent"})
 
 

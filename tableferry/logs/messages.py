@@ -7,6 +7,8 @@ with the same job and line number are copies of one line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,13 @@ def records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, "record").where(is_type(RECORD))
 
 
+def record_fields(lines: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
+    """One row per distinct record and ``field`` other than metadata, with what ``describe`` makes of its ``value``."""
+    described = F.transform_values(data_members(F.col("record")), lambda _, value: describe(value))
+    distinct = once_per_line(records(lines).select(*LINE_ID, "stream", described.alias("fields")))
+    return distinct.select(*LINE_ID, "stream", F.explode("fields").alias("field", "value"))
+
+
 def is_delete(record: Column) -> Column:
     """Whether a record stands for a deleted row."""
     return jsons.has_value(jsons.member(record, DELETED_AT))

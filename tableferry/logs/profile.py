@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import any_of
+from tableferry.functions.expressions import bind
 from tableferry.logs.messages import (
     LINE_ID,
     RECORD,
@@ -16,6 +16,7 @@ from tableferry.logs.messages import (
     is_type,
     once_per_line,
     parse_lines,
+    record_fields,
     records,
 )
 from tableferry.operators.columns import is_data_name
@@ -28,12 +29,12 @@ PROFILE_SKETCH_BITS = 13
 def count_records(lines: DataFrame) -> DataFrame:
     """Per job and stream: its records, deletes and schemas, and the lines between which its records lie."""
     messages = parse_lines(lines, "record").where(is_type(RECORD, SCHEMA))
-    flags = messages.select(
-        *LINE_ID, "stream", is_type(RECORD).alias("is_record"), is_delete(F.col("record")).alias("is_delete")
-    )
-    is_record = F.col("is_record")
+    facts = messages.select(
+        *LINE_ID, "stream", "message_type", is_delete(F.col("record")).alias("is_delete")
+    ).distinct()
+    is_record = is_type(RECORD)
     record_line = F.when(is_record, F.col("line_no"))
-    return flags.distinct().groupBy("job_id", "stream").agg(
+    return facts.groupBy("job_id", "stream").agg(
         F.count_if(is_record).alias("record_count"),
         F.count_if(is_record & F.col("is_delete")).alias("delete_count"),
         F.count_if(~is_record).alias("schema_count"),
@@ -56,9 +57,7 @@ def observed_columns(lines: DataFrame) -> DataFrame:
     shape = F.sort_array(F.map_keys(data_members(F.col("record"))))
     shapes = records(lines).select("job_id", "stream", shape.alias("shape")).distinct()
     # Every shape also yields a null name, whose count is therefore the number of shapes.
-    names = shapes.select(
-        "job_id", "stream", F.explode(F.array_append("shape", F.lit(None).cast("string"))).alias("name")
-    )
+    names = shapes.withColumn("name", F.explode(F.array_append("shape", F.lit(None).cast("string"))))
     counted = names.groupBy("job_id", "stream", "name").count()
     streams = counted.groupBy("job_id", "stream").agg(
         F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "count")))).alias("columns"),
@@ -76,12 +75,9 @@ def observed_columns(lines: DataFrame) -> DataFrame:
 
 def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per sync, stream and field: the type that all values give, beside the one that the first alone would give."""
-    kinds = once_per_line(
-        records(lines).select(*LINE_ID, "stream", jsons.member_kinds(data_members(F.col("record"))).alias("kinds"))
-    )
     per_job = (
-        kinds.select(*LINE_ID, "stream", F.explode("kinds").alias("field", "kind"))
-        .groupBy("job_id", "stream", "field", "kind")
+        record_fields(lines, jsons.kind)
+        .groupBy("job_id", "stream", "field", F.col("value").alias("kind"))
         .agg(F.count("*").alias("values"), F.min("line_no").alias("line_no"))
     )
     value_kind = F.nullif("kind", F.lit("null"))
@@ -102,17 +98,14 @@ def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per job, stream and field: how many text or integer values it has, and about how many of them differ."""
 
-    def fingerprint(_name: Column, value: Column) -> Column:
-        kind = jsons.kind(value)
-        return F.when(kind.isin("string", "integer"), F.xxhash64(kind, value.cast("string")))
+    def fingerprint(value: Column) -> Column:
+        text = value.cast("string")
+        return bind(jsons.kind(value), lambda kind: F.when(kind.isin("string", "integer"), F.xxhash64(kind, text)))
 
-    fingerprints = F.transform_values(data_members(F.col("record")), fingerprint)
-    values = once_per_line(records(lines).select(*LINE_ID, "stream", fingerprints.alias("fingerprints"))).select(
-        "job_id", "stream", F.explode("fingerprints").alias("field", "fingerprint")
-    )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", PROFILE_SKETCH_BITS))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", PROFILE_SKETCH_BITS))
     return (
-        values.where(F.isnotnull("fingerprint"))
+        record_fields(lines, fingerprint)
+        .where(F.isnotnull("value"))
         .groupBy("job_id", "stream", "field")
         .agg(F.count("*").alias("value_count"), F.least(estimate, F.count("*")).alias("distinct_estimate"))
     )
@@ -122,23 +115,18 @@ def schema_drift(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The SCHEMA messages that add, remove or retype columns against the one before in their sync and stream."""
     run_order = runs.select("job_id", "sync_id", "started_at")
     signatures = F.map_filter(json_schema.type_signatures(F.col("schema")), lambda name, _: is_data_name(name))
-    schemas = (
-        parse_lines(lines, "schema").where(is_type(SCHEMA)).select(*LINE_ID, "stream", signatures.alias("columns"))
-    )
+    schemas = parse_lines(lines, "schema").where(is_type(SCHEMA))
+    announced = once_per_line(schemas.select(*LINE_ID, "stream", signatures.alias("columns"))).join(run_order, "job_id")
     timeline = Timeline(lines.join(run_order, "job_id"), ["sync_id"], ["started_at", *LINE_ID])
-    pairs = timeline.scan(
-        once_per_line(schemas).join(run_order, "job_id"), within=["stream"], before=previous("columns")
-    )
 
     old, new = F.col("before.columns"), F.col("columns")
-    drift = {
-        "added": F.array_except(F.map_keys(new), F.map_keys(old)),
-        "removed": F.array_except(F.map_keys(old), F.map_keys(new)),
-        "retyped": F.map_keys(
-            F.map_filter(F.map_zip_with(old, new, lambda _, was, now: was != now), lambda _, differs: differs)
-        ),
-    }
-    compared = pairs.select(
-        *LINE_ID, "sync_id", "stream", *(F.sort_array(names).alias(kind) for kind, names in drift.items())
+    is_retyped = F.map_zip_with(old, new, lambda _, was, now: was != now)
+    compared = timeline.scan(announced, within=["stream"], before=previous("columns")).select(
+        *LINE_ID,
+        "sync_id",
+        "stream",
+        F.sort_array(F.array_except(F.map_keys(new), F.map_keys(old))).alias("added"),
+        F.sort_array(F.array_except(F.map_keys(old), F.map_keys(new))).alias("removed"),
+        F.sort_array(F.map_keys(F.map_filter(is_retyped, lambda _, flag: flag))).alias("retyped"),
     )
-    return compared.where(any_of(F.size(kind) > 0 for kind in drift))
+    return compared.where(F.size(F.concat("added", "removed", "retyped")) > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_text, jsons
-from tableferry.functions.expressions import bind, first_where, or_empty, upper
+from tableferry.functions.expressions import bind, first_where, or_empty, struct_of, upper
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import CHANGE_POSITION, STATE, records
 from tableferry.operators.frames import with_computed
@@ -35,11 +35,7 @@ def bookmarks(state_text: Column) -> Column:
 
     def describe(entry: Column) -> Column:
         position = jsons.member(entry["value"], "lsn")
-        return F.struct(
-            entry["key"].alias("stream"),
-            jsons.as_whole_number(position).alias("lsn"),
-            jsons.has_value(position).alias("is_set"),
-        )
+        return struct_of(stream=entry["key"], lsn=jsons.as_whole_number(position), is_set=jsons.has_value(position))
 
     is_readable = F.isnotnull(jsons.parse_object(state_text))
     in_order = jsons.ordered_members(F.when(is_readable, jsons.trim_document(state_text)), "bookmarks")
@@ -54,14 +50,10 @@ def end_bookmark(state_text: Column) -> Column:
 def with_final_state(runs: DataFrame) -> DataFrame:
     """Add the number of ``state_messages`` in the writer's output, and the last one's state as ``state_json``."""
 
-    def type_of(line: Column) -> Column:
-        return jsons.parse_members(line, "type")["type"]
+    def is_state(line: Column) -> Column:
+        return bind(jsons.parse_members(line, "type"), lambda message: upper(jsons.as_string(message["type"])) == STATE)
 
-    lines = or_empty(F.split("target_stdout", "\n"))
-    states = F.zip_with(
-        lines, F.transform(lines, type_of), lambda line, kind: F.when(upper(jsons.as_string(kind)) == STATE, line)
-    )
-    found = with_computed(runs, _states=F.array_compact(states))
+    found = with_computed(runs, _states=F.filter(or_empty(F.split("target_stdout", "\n")), is_state))
     last = F.try_element_at("_states", F.lit(-1))
     return with_computed(found, state_messages=F.size("_states"), state_json=state_of(last)).drop("_states")
 
@@ -81,13 +73,12 @@ def last_run_state(runs: DataFrame) -> DataFrame:
 
 def state_bookmarks(states: DataFrame) -> DataFrame:
     """One row per sync and saved bookmark. ``is_end`` marks the one that a run reports as its end."""
-    unpacked = with_computed(states, bookmarks=bookmarks(F.col("state_json")))
-    numbered = unpacked.select(
-        "sync_id", F.array_position("bookmarks.is_set", True).alias("end_no"), F.posexplode("bookmarks")
-    )
-    number = F.col("pos") + 1
-    return numbered.select(
-        "sync_id", number.alias("bookmark_no"), "col.stream", "col.lsn", (number == F.col("end_no")).alias("is_end")
+    return (
+        with_computed(states, bookmarks=bookmarks(F.col("state_json")))
+        .select("sync_id", F.array_position("bookmarks.is_set", True).alias("end_no"), F.posexplode("bookmarks"))
+        .withColumn("bookmark_no", F.col("pos") + 1)
+        .withColumn("is_end", F.col("bookmark_no") == F.col("end_no"))
+        .select("sync_id", "bookmark_no", "col.stream", "col.lsn", "is_end")
     )
 
 
@@ -101,10 +92,8 @@ def commit_states(store: Destination, runs: DataFrame) -> None:
     """Merge each sync's latest confirmed state into the store, unless the stored one is as recent."""
     latest = latest_per_key(confirmed_states(runs), ["sync_id"], ["ended_at", "job_id"])
     if store.exists():
-        stored = store.read().select("sync_id", "saved_at")
-        latest = (
-            latest.join(stored, "sync_id", "left").where(F.isnull("saved_at") | (F.col("ended_at") > F.col("saved_at")))
-        )
+        is_newer = F.isnull("saved_at") | (F.col("ended_at") > F.col("saved_at"))
+        latest = latest.join(store.read().select("sync_id", "saved_at"), "sync_id", "left").where(is_newer)
     newer = latest.select("sync_id", "job_id", F.col("ended_at").alias("saved_at"), "state_json")
     with Scratch(runs.sparkSession, "states") as scratch:
         store.merge(scratch.materialize(newer), ["sync_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_text, jsons
-from tableferry.functions.expressions import first_label
+from tableferry.functions.expressions import first_label, struct_of
 from tableferry.functions.json_schema import decode_fields, from_json_schema
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import LINE_ID, RECORD, classify, is_delete, is_type, records_under_schema
@@ -25,7 +25,9 @@ REMOVED = "removed"
 QUARANTINED = "quarantined"
 
 
-def decode_records(lines: DataFrame, stream: str, schema: Mapping[str, Any], keep: Sequence[str] = ()) -> DataFrame:
+def decode_records(
+    lines: DataFrame, stream: str, schema: Mapping[str, Any], keep: Sequence[Column | str] = ()
+) -> DataFrame:
     """One typed row per RECORD of the stream, after the ``keep`` columns of its line.
 
     ``schema`` is the stream's JSON Schema. A value that doesn't fit it becomes null, and the row stays.
@@ -39,7 +41,7 @@ class LogTables:
 
     All of them share one Parquet table, since a folder for each would mean millions of tiny files. It
     is sorted by sync and stream, so that reading one skips the others' files and row groups. Deletes
-    are remembered, so logs can be loaded in any order and any number of times.
+    are remembered, so logs can be loaded in any order and any number of times. Each load rewrites the table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -77,7 +79,7 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The records of successful runs. One that has no usable key gets its own line as ``row_key``."""
     found = records_under_schema(
         lines,
-        F.struct(jsons.string_items(F.col("key_properties")).alias("key")),
+        struct_of(key=jsons.string_items(F.col("key_properties"))),
         fields=record_texts(),
         is_delete=is_delete(F.col("record")),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import first_label, holds, string_array
+from tableferry.functions.expressions import first_label, holds, string_array, struct_of
 from tableferry.logs.messages import LINE_ID, is_delete, records_under_schema
 from tableferry.storage import save_table
 
@@ -32,34 +32,29 @@ def validate_records(lines: DataFrame) -> DataFrame:
     ``wrong_type`` or ``null_not_allowed``, and a key column without a value gives ``no_key``.
     """
     any_type = string_array([*json_schema.SPARK_TYPES, "null"])
-    allowed = F.transform_values(
-        json_schema.column_types(F.col("schema")), lambda _, types: F.coalesce(types, any_type)
-    )
-    key = F.array_distinct(jsons.string_items(F.col("key_properties")))
-    checked = records_under_schema(
-        lines,
-        F.struct(allowed.alias("types"), key.alias("key")),
-        kinds=jsons.member_kinds(jsons.members(F.col("record"))),
-        line_text=F.col("line_text"),
+    declared_types = json_schema.column_types(F.col("schema"))
+    declaration = struct_of(
+        types=F.transform_values(declared_types, lambda _, types: F.coalesce(types, any_type)),
+        key=F.array_distinct(jsons.string_items(F.col("key_properties"))),
     )
+    kinds = jsons.member_kinds(jsons.members(F.col("record")))
+    checked = records_under_schema(lines, declaration, kinds=kinds, line_text=F.col("line_text"))
 
-    def member_fault(name: Column, kind: Column, types: Column) -> Column:
-        fits = F.isnull(kind) | holds(types, kind) | ((kind == "integer") & holds(types, "number"))
-        fault = first_label({"undeclared": F.isnull(types), "null_not_allowed": kind == "null"}, "wrong_type")
-        return F.when(~fits, _fault(fault, name))
+    member_faults = F.map_values(F.map_zip_with("kinds", "declared.types", _member_fault))
+    all_faults = F.array_compact(F.concat(member_faults, F.transform("declared.key", _key_fault)))
+    no_schema = F.array(struct_of(fault=F.lit(NO_SCHEMA), field=F.lit("")))
+    return checked.select(*LINE_ID, "stream", "line_text", F.nvl2("declared", all_faults, no_schema).alias("faults"))
 
-    member_faults = F.array_compact(F.map_values(F.map_zip_with("kinds", "declared.types", member_fault)))
-    unfilled_key = F.filter(
-        "declared.key", lambda name: F.coalesce(F.try_element_at("kinds", name), F.lit("null")) == "null"
-    )
-    faults = F.when(F.isnull("declared"), F.array(_fault(F.lit(NO_SCHEMA), F.lit("")))).otherwise(
-        F.concat(member_faults, F.transform(unfilled_key, lambda name: _fault(F.lit(NO_KEY), name)))
-    )
-    return checked.select(*LINE_ID, "stream", "line_text", faults.alias("faults"))
+
+def _member_fault(name: Column, kind: Column, types: Column) -> Column:
+    fits = F.isnull(kind) | holds(types, kind) | ((kind == "integer") & holds(types, "number"))
+    fault = first_label({"undeclared": F.isnull(types), "null_not_allowed": kind == "null"}, "wrong_type")
+    return F.when(~fits, struct_of(fault=fault, field=name))
 
 
-def _fault(fault: Column, field: Column) -> Column:
-    return F.struct(fault.alias("fault"), field.alias("field"))
+def _key_fault(name: Column) -> Column:
+    kind = F.coalesce(F.try_element_at("kinds", name), F.lit("null"))
+    return F.when(kind == "null", struct_of(fault=F.lit(NO_KEY), field=name))
 
 
 def quarantine_invalid_records(lines: DataFrame, path: str) -> Screening:
@@ -81,7 +76,7 @@ def check_required_fields(lines: DataFrame) -> DataFrame:
     record = F.col("record")
     checked = records_under_schema(
         lines,
-        F.struct(json_schema.required_columns(F.col("schema")).alias("required")),
+        struct_of(required=json_schema.required_columns(F.col("schema"))),
         is_null=F.transform_values(jsons.members(record), lambda _, value: ~jsons.has_value(value)),
         is_delete=is_delete(record),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import first_label
+from tableferry.functions.expressions import first_label, struct_of
 from tableferry.functions.runs import failure
 from tableferry.operators.frames import as_lookup, with_computed
 from tableferry.storage import Scratch
@@ -25,13 +25,13 @@ WILDCARD = "<*>"
 _CHATTER = r"\A(?:\s|\z|(?:DEBUG|INFO|WARNING|WARN|Traceback)\b)"
 # Parts of a message that plainly vary: quoted text, and words with a digit or an inner dot or underscore.
 _PARTICULARS = r'''"[^"]*+"|(?<!\w)'[^']*+'|(?U)(?<![\w.-])(?=[\w.-]*?(?:\d|\w[._]\w))[\w.-]*\w'''
+_WORD = r"(?U)\w(?:[\w.-]*\w)?"
 
 
 def cause(stderr: Column) -> Column:
     """The recognized cause in a stage's whole error output."""
-    return first_label(
-        {name: stderr.rlike("(?i)" + "|".join(phrases)) for name, phrases in CAUSE_PHRASES.items()}, OTHER_CAUSE
-    )
+    mentions = {name: stderr.rlike("(?i)" + "|".join(phrases)) for name, phrases in CAUSE_PHRASES.items()}
+    return first_label(mentions, OTHER_CAUSE)
 
 
 def failed_runs(runs: DataFrame) -> DataFrame:
@@ -64,43 +64,53 @@ def cluster_errors(runs: DataFrame, scratch: Scratch, min_variants: int = 3) ->
     A message is the error output without its chatter. Its plainly variable parts are masked. A further
     word becomes a wildcard if at least ``min_variants`` messages differ in that word only.
     """
-    lines = F.array_distinct(F.filter(F.split("stderr", r"\r?\n"), lambda line: ~line.rlike(_CHATTER)))
-    unexplained = with_computed(
-        failed_runs(runs).where(cause(F.col("stderr")) == OTHER_CAUSE), message=F.array_join(lines, " ")
-    )
-    silent = F.array(F.format_string("(no message, exit code %d)", "exit_code"))
-    words = F.when(F.col("message") == "", silent).otherwise(
-        F.split(F.regexp_replace("message", _PARTICULARS, WILDCARD), r"\s+")
-    )
-    failures = scratch.materialize(
-        with_computed(unexplained.drop("stderr"), words=words).withColumn("wording", F.md5(F.concat_ws(" ", "words")))
-    )
-
+    unexplained = failed_runs(runs).where(cause(F.col("stderr")) == OTHER_CAUSE)
+    failures = scratch.materialize(_with_wording(unexplained))
     templates = _templates(failures.select("wording", "words").distinct(), min_variants)
-    example = F.min(F.struct("job_id", "message"))
-    problems = failures.join(as_lookup(templates), "wording").groupBy("stage", "template").agg(
-        F.count("*").alias("failed_runs"),
-        F.count_distinct("sync_id").alias("sync_count"),
-        F.min("ended_at").alias("first_failed_at"),
-        F.max("ended_at").alias("last_failed_at"),
-        example["job_id"].alias("example_job_id"),
-        example["message"].alias("example_message"),
+    problems = (
+        failures.join(as_lookup(templates), "wording")
+        .groupBy("stage", "template")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.count_distinct("sync_id").alias("sync_count"),
+            F.min("ended_at").alias("first_failed_at"),
+            F.max("ended_at").alias("last_failed_at"),
+            F.min("job_id").alias("example_job_id"),
+            F.min_by("message", "job_id").alias("example_message"),
+        )
     )
     return problems.select(F.xxhash64("stage", "template").alias("problem_id"), "*")
 
 
+def _with_wording(failures: DataFrame) -> DataFrame:
+    """Replace the error output by its ``message``, that message's masked ``words``, and their hash as ``wording``."""
+    lines = F.filter(F.split("stderr", r"\r?\n"), lambda line: ~line.rlike(_CHATTER))
+    masked_words = F.split(F.regexp_replace("message", _PARTICULARS, WILDCARD), r"\s+")
+    silence = F.array(F.format_string("(no message, exit code %d)", "exit_code"))
+    return (
+        failures.withColumn("message", F.array_join(F.array_distinct(lines), " "))
+        .withColumn("words", F.when(F.col("message") == "", silence).otherwise(masked_words))
+        .withColumn("wording", F.md5(F.concat_ws(" ", "words")))
+        .drop("stderr")
+    )
+
+
 def _templates(wordings: DataFrame, min_variants: int) -> DataFrame:
     """Each wording's template. Wordings meet on a hash of all their words but one, and are never compared in pairs."""
     hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
+    hash_of_all = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
     words = (
-        with_computed(wordings, whole=whole).select("wording", "whole", F.posexplode("words").alias("position", "word"))
+        with_computed(wordings, hash_of_all=hash_of_all)
+        .select("wording", "hash_of_all", F.posexplode("words").alias("position", "word"))
+        .withColumn("hash_of_others", F.col("hash_of_all").bitwiseXOR(F.xxhash64("position", "word")))
     )
-    words = words.withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("position", "word")))
+    slot = ["hash_of_others", "position"]
+    varies = (F.count("*") >= min_variants) | F.bool_or(F.col("word").contains(WILDCARD))
     # The first word names the kind of error, and always stays.
-    varies = (F.col("position") > 0) & ((F.count("*") >= min_variants) | F.bool_or(F.col("word").contains(WILDCARD)))
-    slots = words.groupBy("others", "position").agg(varies.alias("varies"))
-    masked = F.regexp_replace("word", r"(?U)\w(?:[\w.-]*\w)?", WILDCARD)
-    shown = F.struct("position", F.when(F.col("varies"), masked).otherwise(F.col("word")).alias("word"))
-    template = F.array_join(F.sort_array(F.collect_list(shown))["word"], " ")
-    return words.join(as_lookup(slots), ["others", "position"]).groupBy("wording").agg(template.alias("template"))
+    slots = words.groupBy(*slot).agg((varies & (F.col("position") > 0)).alias("varies"))
+
+    word = F.when(F.col("varies"), F.regexp_replace("word", _WORD, WILDCARD)).otherwise(F.col("word"))
+    in_order = F.sort_array(F.collect_list(struct_of(position="position", word=word)))
+    return (
+        words.join(as_lookup(slots), slot).groupBy("wording").agg(F.array_join(in_order["word"], " ").alias("template"))
+    )

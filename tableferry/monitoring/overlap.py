@@ -5,10 +5,10 @@ Overlaps are counted by sweeping over starts and ends. Pairs of runs are never f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import seconds_between
+from tableferry.functions.expressions import seconds_between, struct_of
 from tableferry.functions.options import OVERWRITE, load_method, schema_or_default
 from tableferry.operators.timeline import Timeline, following, sum_before
 
@@ -16,10 +16,9 @@ from tableferry.operators.timeline import Timeline, following, sum_before
 def source_load_peaks(runs: DataFrame, requests: DataFrame, max_readers: int) -> DataFrame:
     """Per source database: the most runs reading it at once, when that first happened, and the time above the limit."""
     source = "source_connection_id"
-    events = _starts_and_ends(runs, requests, F.col(source))
-    instants = (
-        events.groupBy(source, "at").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
-    )
+    events = _starts_and_ends(runs, requests, source)
+    starts = F.count_if(F.col("step") > 0)
+    instants = events.groupBy(source, "at").agg(F.sum("step").alias("step"), starts.alias("starts"))
     swept = Timeline(events, [source], ["at"]).scan(instants, before=sum_before(F.col("step")), next=following("at"))
     readers = F.col("before") + F.col("step")
     overloaded_seconds = F.when(readers > max_readers, seconds_between(F.col("at"), F.col("next.at"))).otherwise(0)
@@ -37,35 +36,34 @@ def destination_conflicts(runs: DataFrame, requests: DataFrame) -> DataFrame:
     The runs that overlap one are those started before it ends, less those ended by the time it starts.
     """
     table = ["dest_connection_id", "dest_schema", "dest_table"]
-    events = _starts_and_ends(
-        runs,
-        requests.withColumn("dest_schema", schema_or_default(F.col("dest_schema"))),
-        *map(F.col, table),
-        (load_method(F.col("emit_method")) == OVERWRITE).cast("int").alias("overwrites"),
+    writes = requests.withColumns(
+        {
+            "dest_schema": schema_or_default(F.col("dest_schema")),
+            "overwrite": (load_method(F.col("emit_method")) == OVERWRITE).cast("int"),
+        }
     )
-    is_start = F.col("step") > 0
-    weights = {"overlapping_runs": F.lit(1), "overlapping_overwrites": F.col("overwrites")}
+    events = _starts_and_ends(runs, writes, *table, "overwrite")
+    is_start, overwrite = F.col("step") > 0, F.col("overwrite")
     swept = Timeline(events, table, ["at", "step", "job_id"]).scan(
         events,
-        **{f"{name}_started": sum_before(F.when(is_start, weight)) for name, weight in weights.items()},
-        **{f"{name}_ended": sum_before(F.when(~is_start, weight)) for name, weight in weights.items()},
+        runs_started=sum_before(F.when(is_start, 1)),
+        runs_ended=sum_before(F.when(~is_start, 1)),
+        overwrites_started=sum_before(F.when(is_start, overwrite)),
+        overwrites_ended=sum_before(F.when(~is_start, overwrite)),
     )
-    counts = (
-        F.sum(F.when(is_start, -F.col(f"{name}_ended")).otherwise(F.col(f"{name}_started") - weight)).alias(name)
-        for name, weight in weights.items()
+    # The counts only grow, so of a run's two events the end has the greater and the start the smaller ones.
+    overlaps = swept.groupBy("job_id", *table).agg(
+        (F.max("runs_started") - F.min("runs_ended") - 1).alias("overlapping_runs"),
+        (F.max("overwrites_started") - F.min("overwrites_ended") - F.max(overwrite)).alias("overlapping_overwrites"),
     )
-    return swept.groupBy("job_id", *table).agg(*counts).where(F.col("overlapping_runs") > 0)
+    return overlaps.where(F.col("overlapping_runs") > 0)
 
 
-def _starts_and_ends(runs: DataFrame, requests: DataFrame, *facts: Column) -> DataFrame:
+def _starts_and_ends(runs: DataFrame, requests: DataFrame, *facts: str) -> DataFrame:
     """Two rows per run that took time: ``step`` 1 ``at`` its start and -1 at its end, so that ends sort first."""
-    lasting = runs.where(F.col("ended_at") > F.col("started_at")).select("job_id", "started_at", "ended_at")
-    ends = (
-        F.struct(F.col(time).alias("at"), F.lit(step).alias("step"))
-        for time, step in (("started_at", 1), ("ended_at", -1))
-    )
+    events = F.array(struct_of(at="started_at", step=F.lit(1)), struct_of(at="ended_at", step=F.lit(-1)))
     return (
-        lasting.join(requests.select("job_id", *facts), "job_id")
-        .select("*", F.inline(F.array(*ends)))
-        .drop("started_at", "ended_at")
+        runs.where(F.col("ended_at") > F.col("started_at"))
+        .join(requests.select("job_id", *facts), "job_id")
+        .select("job_id", *facts, F.inline(events))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.expressions import bind, first_label, seconds_between, upper
@@ -50,8 +50,9 @@ def sync_health(requests: DataFrame, runs: DataFrame) -> DataFrame:
         F.max(F.when(is_good, F.col("ended_at"))).alias("success_at"),
     )
     asked = requests.select("sync_id", F.lit(1).alias("asked"))
+    counts = union_all([streaks, asked]).fillna(0, ["asked", "bad", "good"])
     now = runs.agg(F.max("ended_at")).scalar()
-    health = union_all([streaks, asked]).fillna(0, ["asked", "bad", "good"]).groupBy("sync_id").agg(
+    health = counts.groupBy("sync_id").agg(
         F.sum("asked").alias("request_count"),
         F.sum(F.col("bad") + F.col("good")).alias("run_count"),
         F.sum("good").alias("success_count"),
@@ -64,7 +65,8 @@ def sync_health(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
 def daily_usage(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per organization and day on which runs started: the runs, records, bytes and run time to meter."""
-    return with_volumes(runs, lines).groupBy("organization_id", F.col("started_at").cast("date").alias("run_date")).agg(
+    metered = with_volumes(runs, lines).withColumn("run_date", F.col("started_at").cast("date"))
+    return metered.groupBy("organization_id", "run_date").agg(
         F.count("*").alias("run_count"),
         F.count_if(succeeded()).alias("success_count"),
         F.count_distinct("sync_id").alias("sync_count"),
@@ -84,28 +86,26 @@ def volume_anomalies(
     snapshot_jobs = requests.where(upper(F.col("replication_method")) == FULL_TABLE)
     snapshots = with_volumes(runs.where(succeeded()).join(snapshot_jobs, "job_id", "left_semi"), lines)
     rows_read, baseline = F.col("rows_read"), F.col("baseline")
-    compared = Timeline(runs, ["sync_id"], RUN_ORDER).scan(snapshots, earlier=recent(rows_read, history))
-
-    def median(ascending):
-        size = F.size(ascending)
-        return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
-
+    verdict = first_label({"low": rows_read < baseline / factor, "high": rows_read > baseline * factor}, "normal")
     return (
-        compared.where(F.size("earlier") >= min_history)
-        .select("job_id", "sync_id", "rows_read", bind(F.sort_array("earlier"), median).alias("baseline"))
-        .withColumn(
-            "verdict",
-            first_label({"low": rows_read < baseline / factor, "high": rows_read > baseline * factor}, "normal"),
-        )
+        Timeline(runs, ["sync_id"], RUN_ORDER)
+        .scan(snapshots, earlier=recent(rows_read, history))
+        .where(F.size("earlier") >= min_history)
+        .select("job_id", "sync_id", "rows_read", bind(F.sort_array("earlier"), _median).alias("baseline"))
+        .withColumn("verdict", verdict)
     )
 
 
+def _median(ascending: Column) -> Column:
+    middle = F.ceil(F.size(ascending) / 2).cast("int")
+    return (F.element_at(ascending, middle) + F.element_at(ascending, -middle)) / 2
+
+
 def duration_percentiles(runs: DataFrame, requests: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Per organization and replication method: estimated percentiles of the durations of successful runs."""
     methods = requests.select("job_id", upper(F.col("replication_method")).alias("method"))
-    estimates = F.percentile_approx(
-        duration_seconds().cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY
-    )
+    fractions = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(duration_seconds().cast("double"), fractions, QUANTILE_ACCURACY)
     return (
         runs.where(succeeded())
         .join(methods, "job_id")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import bind, holds, string_array, string_map
+from tableferry.functions.expressions import bind, holds, last_wins_map, string_array, string_map
 
 METADATA_PREFIX = "_sdc_"
 
@@ -88,20 +88,11 @@ def project_members(record: Column, drop: Column, rename: Column) -> Column:
     ``drop`` is an array of names and ``rename`` a map from old to new name.
     """
 
-    def renamed(entry: Column) -> Column:
-        name = F.coalesce(F.try_element_at(rename, entry["key"]), entry["key"])
-        return F.struct(name.alias("key"), entry["value"].alias("value"))
+    def renamed(kept: Column) -> Column:
+        new_names = F.transform(F.map_keys(kept), lambda name: F.coalesce(F.try_element_at(rename, name), name))
+        return bind(new_names, lambda names: last_wins_map(names, F.map_values(kept)))
 
-    def later_wins(entries: Column) -> Column:
-        names = entries["key"]
-        last_of_each = F.transform(
-            F.array_distinct(names),
-            lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int")),
-        )
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each)
-
-    entries = F.transform(F.map_entries(_surviving_members(record, drop)), renamed)
-    return F.map_from_entries(bind(entries, later_wins))
+    return bind(_surviving_members(record, drop), renamed)
 
 
 def _surviving_members(record: Column, drop: Column) -> Column:

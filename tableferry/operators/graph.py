@@ -14,6 +14,7 @@ from itertools import repeat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.expressions import differs, struct_of
 from tableferry.operators.frames import as_lookup, union_all
 from tableferry.storage import Scratch
 
@@ -36,31 +37,31 @@ def longest_paths(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataF
     parallel edges. An edge without ``src`` stands for a finished path from a root. The number of edges
     never grows.
     """
-    roots = nodes.toDF("dst").join(edges, "dst", "left_anti")
-    paths = union_all(
-        [
-            edges.select("src", "dst", F.lit(1).cast("bigint").alias("length")),
-            roots.withColumns({"length": F.lit(0), "root": F.col("dst")}),
-        ]
-    ).withColumn("just_finished", F.isnull("src"))
+    roots = nodes.toDF("dst").join(edges.select("dst").distinct(), "dst", "left_anti")
+    empty_paths = roots.withColumns({"length": F.lit(0), "root": F.col("dst"), "just_finished": F.lit(True)})
+    paths = union_all([edges.select("src", "dst", F.lit(1).cast("bigint").alias("length")), empty_paths])
     while True:
-        merged = paths.groupBy("src", "dst").agg(
-            F.max(F.struct("length", "root")).alias("longest"), F.bool_or("just_finished").alias("just_finished")
-        )
         paths, counts = scratch.measure(
-            merged.select("src", "dst", "longest.*", "just_finished"),
-            finished=F.count_if("just_finished"),
-            open=F.count("src"),
-        )
-        ways_in = (
-            paths.groupBy("dst").agg(F.count("*").alias("ways"), F.max(F.struct("src", "length", "root")).alias("way"))
+            _longest_of_parallel(paths), finished=F.count_if("just_finished"), open=F.count("src")
         )
-        only_way = ways_in.where(F.col("ways") == 1).select(F.col("dst").alias("node"), "way")
+        only_way = _only_way_in(paths)
         if not counts["finished"] or not counts["open"]:
             return only_way.where(F.isnull("way.src")).select("node", F.col("way.length").alias("depth"), "way.root")
-        paths = union_all(
-            [paths.where(F.isnull("src")).withColumn("just_finished", F.lit(False)), _bypass(paths, only_way)]
-        )
+        finished = paths.where(F.isnull("src")).drop("just_finished")
+        paths = union_all([finished, _bypass(paths, only_way)])
+
+
+def _longest_of_parallel(paths: DataFrame) -> DataFrame:
+    longest = F.max(F.struct("length", "root")).alias("longest")
+    merged = paths.groupBy("src", "dst").agg(longest, F.bool_or("just_finished").alias("just_finished"))
+    return merged.select("src", "dst", "longest.*", "just_finished")
+
+
+def _only_way_in(paths: DataFrame) -> DataFrame:
+    """Each ``node`` at which exactly one path ends, with that path as ``way``."""
+    way = F.max(F.struct("src", "length", "root")).alias("way")
+    ways_in = paths.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("ways"), way)
+    return ways_in.where(F.col("ways") == 1).drop("ways")
 
 
 def _bypass(paths: DataFrame, only_way: DataFrame) -> DataFrame:
@@ -83,18 +84,13 @@ def lowest_values(start: DataFrame, steps: Iterable[Step], scratch: Scratch) ->
     or lowered, and gives candidate rows.
     """
     identity = [name for name in start.columns if name != "value"]
-    known = start.withColumn("improved", F.lit(True))
+    known = scratch.materialize(start).withColumn("improved", F.lit(True))
+    lowest, improved = F.min("value"), differs(F.min("value"), F.min("before"))
     for step in steps:
-        candidates = union_all(
-            [
-                known.select(*identity, "value", F.col("value").alias("before")),
-                step(known.where("improved")).select(*start.columns),
-            ]
-        )
-        lowest = candidates.groupBy(*identity).agg(
-            F.min("value").alias("value"), (~F.min("value").eqNullSafe(F.min("before"))).alias("improved")
-        )
-        known, counts = scratch.measure(lowest, improved=F.count_if("improved"))
+        old = known.select(*start.columns, F.col("value").alias("before"))
+        new = step(known.where("improved")).select(*start.columns)
+        merged = union_all([old, new]).groupBy(*identity).agg(lowest.alias("value"), improved.alias("improved"))
+        known, counts = scratch.measure(merged, improved=F.count_if("improved"))
         if not counts["improved"]:
             break
     return known.drop("improved")
@@ -113,21 +109,24 @@ def along_edges(edges: DataFrame, cost: int, scratch: Scratch) -> Iterator[Step]
 
     links = edges.select("src", "dst", F.lit(cost).cast("bigint").alias("cost"))
     yield from repeat(partial(follow, links), PASSES_WITHOUT_SHORTCUTS)
-
-    continuing = (
-        links.where(F.col("src") != F.col("dst")).join(links.select(F.col("dst").alias("src")), "src", "left_semi")
-    )
-    shortcuts = scratch.materialize(continuing.groupBy("dst", "cost").agg(F.min("src").alias("src")))
-    for _ in range(shortcuts.count().bit_length()):
-        earlier = shortcuts.select(F.col("src").alias("far"), F.col("dst").alias("src"))
-        shortcuts = scratch.materialize(
-            shortcuts.join(earlier, "src").select(F.col("far").alias("src"), "dst", (2 * F.col("cost")).alias("cost"))
-        )
+    for shortcuts in _doubling_shortcuts(links, scratch):
         links = links.unionByName(shortcuts)
         yield partial(follow, links)
     yield from repeat(partial(follow, links))
 
 
+def _doubling_shortcuts(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables of at most one link into each node, from an ancestor 2, 4, 8 and more links away."""
+    reachable = as_lookup(links.select(F.col("dst").alias("src")).distinct())
+    continuing = links.where(F.col("src") != F.col("dst")).join(reachable, "src", "left_semi")
+    shortcuts = scratch.materialize(continuing.groupBy("dst", "cost").agg(F.min("src").alias("src")))
+    for _ in range(shortcuts.count().bit_length()):
+        first_half = shortcuts.select("src", F.col("dst").alias("middle"))
+        second_half = shortcuts.select(F.col("src").alias("middle"), "dst", (2 * F.col("cost")).alias("cost"))
+        shortcuts = scratch.materialize(first_half.join(second_half, "middle").drop("middle"))
+        yield shortcuts
+
+
 def hops_from(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every ``node`` it reaches, itself included."""
     start = origins.toDF("origin").withColumns({"node": F.col("origin"), "value": F.lit(0).cast("bigint")})
@@ -141,45 +140,40 @@ def cycle_edges(edges: DataFrame, scratch: Scratch) -> DataFrame:
     scrambled order. All nodes of a cycle get the same labels, so an edge whose ends differ is on none.
     Where both labels are one node, the edge is on a cycle through it. The rest is labelled again.
     """
-    pending = edges.select("src", "dst").distinct()
-    found = []
+    pending, found = edges.select("src", "dst").distinct(), []
     while True:
-        labels = _reach_labels(pending, scratch)
-        labelled = pending.join(as_lookup(labels).toDF("src", "from_labels"), "src").join(
-            as_lookup(labels).toDF("dst", "to_labels"), "dst"
-        )
-        is_certain = F.col("from_labels.upstream") == F.col("from_labels.downstream")
-        inside = labelled.where(F.col("from_labels") == F.col("to_labels")).select(
-            "src", "dst", is_certain.alias("is_certain")
+        labels = as_lookup(_reach_labels(pending, scratch))
+        equally_labelled = (
+            pending.join(labels.toDF("src", "at_src"), "src")
+            .join(labels.toDF("dst", "at_dst"), "dst")
+            .where(F.col("at_src") == F.col("at_dst"))
+            .select("src", "dst", differs(F.col("at_src.upstream"), F.col("at_src.downstream")).alias("undecided"))
         )
-        inside, counts = scratch.measure(inside, uncertain=F.count_if(~F.col("is_certain")))
-        found.append(inside.where("is_certain").drop("is_certain"))
-        if not counts["uncertain"]:
+        candidates, counts = scratch.measure(equally_labelled, undecided=F.count_if("undecided"))
+        found.append(candidates.where(~F.col("undecided")).drop("undecided"))
+        if not counts["undecided"]:
             return union_all(found)
-        pending = inside.where(~F.col("is_certain")).drop("is_certain")
+        pending = candidates.where("undecided").drop("undecided")
 
 
 def _reach_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    two_way = in_both_directions(edges)
-    node = F.col("node.id")
-    start = nodes_of(two_way).withColumn("value", F.struct(F.xxhash64(node).alias("rank"), node))
+    """Each node with a struct of the first node ``upstream`` and the first ``downstream``, itself included."""
+    two_way, node = in_both_directions(edges), F.col("node.id")
+    start = nodes_of(two_way).withColumn("value", struct_of(rank=F.xxhash64(node), id=node))
     lowest = lowest_values(start, along_edges(two_way, 0, scratch), scratch)
-    upstream, downstream = (
-        F.min(F.when(F.col("node.forward") == forward, F.col("value"))) for forward in (True, False)
-    )
-    return (
-        lowest.groupBy(node).agg(F.struct(upstream.alias("upstream"), downstream.alias("downstream")).alias("labels"))
-    )
+    labels = struct_of(upstream=F.max_by("value", "node.forward"), downstream=F.min_by("value", "node.forward"))
+    return lowest.groupBy(node).agg(labels.alias("labels"))
 
 
 def in_both_directions(edges: DataFrame) -> DataFrame:
     """The graph beside its reverse, to treat both in the same passes. A node is a struct of ``forward`` and ``id``."""
 
-    def edge(forward: bool, src: str, dst: str) -> Column:
-        ends = (F.struct(F.lit(forward).alias("forward"), F.col(end).alias("id")) for end in (src, dst))
-        return F.struct(*(end.alias(name) for end, name in zip(ends, ("src", "dst"))))
+    def node(end: str, forward: bool) -> Column:
+        return struct_of(forward=F.lit(forward), id=end)
 
-    return edges.select(F.inline(F.array(edge(True, "src", "dst"), edge(False, "dst", "src"))))
+    along = struct_of(src=node("src", forward=True), dst=node("dst", forward=True))
+    against = struct_of(src=node("dst", forward=False), dst=node("src", forward=False))
+    return edges.select(F.inline(F.array(along, against)))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import all_labels, column, differs, first_label
+from tableferry.functions.expressions import all_labels, column, differs, first_label, or_empty, struct_of
 from tableferry.operators.changes import DELETE_OP, INSERT_OP, OP, UPDATE_OP
 from tableferry.operators.keys import has_null, latest_per_key
 
@@ -21,45 +21,41 @@ def diff_snapshots(
     ignored, and of a repeated key the greatest in ``order_by`` counts. After that a key has at most one
     row per snapshot, so no key is large.
     """
-    unique = latest_per_key(rows.select(snapshot, *key, *values).where(~has_null(key)), [snapshot, *key], order_by)
+    usable = rows.select(snapshot, *key, *values).where(~has_null(key))
     calendar = rows.agg(F.sort_array(F.collect_set(snapshot))).scalar()
-    placed = unique.withColumns(
-        {"_number": F.array_position(calendar, F.col(snapshot)).cast("int"), "_values": F.struct(*values)}
-    )
-    number, content, by_key = F.col("_number"), F.col("_values"), Window.partitionBy(*key).orderBy(snapshot)
-    was_present, stays = (
-        F.lag(number).over(by_key).eqNullSafe(number - 1),
-        F.lead(number).over(by_key).eqNullSafe(number + 1),
-    )
-    compared = placed.withColumns(
-        {
-            "_op": first_label({INSERT_OP: ~was_present, UPDATE_OP: differs(content, F.lag(content).over(by_key))}),
-            "_gone_in": F.when(~stays, F.get(calendar, number)),
-        }
+    number, content = F.col("number"), F.col("content")
+    versions = latest_per_key(usable, [snapshot, *key], order_by).select(
+        F.struct(*key).alias("key"),
+        F.array_position(calendar, F.col(snapshot)).cast("int").alias("number"),
+        F.struct(*values).alias("content"),
     )
 
-    def change(when: Column, op: Column, new_values: Column) -> Column:
-        return F.struct(when.alias(snapshot), op.alias(OP), new_values.alias("_values"))
-
-    arrival = change(F.col(snapshot), F.col("_op"), content)
-    departure = change(F.col("_gone_in"), F.when(F.isnotnull("_gone_in"), DELETE_OP), F.lit(None))
-    changes = compared.select(*key, F.inline(F.array(arrival, departure))).where(F.isnotnull(OP))
-    return changes.select(snapshot, *key, OP, "_values.*")
+    by_key = Window.partitionBy("key").orderBy(number)
+    was_absent = differs(F.lag(number).over(by_key), number - 1)
+    has_changed = differs(F.lag(content).over(by_key), content)
+    vanishes = differs(F.lead(number).over(by_key), number + 1)
+    arrival = struct_of(number=number, op=first_label({INSERT_OP: was_absent, UPDATE_OP: has_changed}), content=content)
+    departure = struct_of(number=number + 1, op=F.when(vanishes, DELETE_OP), content=F.lit(None))
+    return (
+        versions.select("key", F.array(arrival, departure).alias("changes"))
+        .select("key", F.inline("changes"))
+        .select(F.try_element_at(calendar, number).alias(snapshot), "key.*", OP, "content.*")
+        .dropna(subset=[snapshot, OP])
+    )
 
 
 def reconcile_rows(source: DataFrame, destination: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The keys on which two tables disagree: ``missing`` from the destination, ``extra`` in it, or ``different``."""
     ours, theirs = F.col("_source"), F.col("_destination")
-    on_both_sides = F.isnotnull(ours) & F.isnotnull(theirs)
+    finding = first_label({"missing": F.isnull(theirs), "extra": F.isnull(ours)}, "different")
+    differing = all_labels({name: differs(ours[name], theirs[name]) for name in compared})
     return (
         _side_by_side(source, destination, key, compared)
         .where(differs(ours, theirs))
         .select(
             *key,
-            first_label({"missing": F.isnull(theirs), "extra": F.isnull(ours)}, "different").alias("finding"),
-            all_labels({name: on_both_sides & differs(ours[name], theirs[name]) for name in compared}).alias(
-                "differing_columns"
-            ),
+            finding.alias("finding"),
+            or_empty(F.when(finding == "different", differing)).alias("differing_columns"),
         )
     )
 
@@ -67,25 +63,25 @@ def reconcile_rows(source: DataFrame, destination: DataFrame, key: Sequence[str]
 def reconcile_totals(
     source: DataFrame, destination: DataFrame, group: str, key: Sequence[str], compared: Sequence[str], amount: str
 ) -> DataFrame:
-    """Per group: both sides' row counts and exact sums of ``amount``, and whether they hold the very same rows.
+    """Per group: both sides' row counts and sums of ``amount``, and whether they hold the very same rows.
 
     Rows are paired by key before they are grouped, so ``in_sync`` is exact and no checksum is trusted.
+    ``amount`` must be one of the compared columns.
     """
-    pairs = _side_by_side(source, destination, [group, *key], [*dict.fromkeys([*compared, amount])])
-    sides = {"source": F.col("_source"), "dest": F.col("_destination")}
-    wide = f"decimal(38,{getattr(source.schema[amount].dataType, 'scale', 6)})"
+    ours, theirs = F.col("_source"), F.col("_destination")
+    pairs = _side_by_side(source, destination, [group, *key], compared)
     return pairs.groupBy(group).agg(
-        *(F.count(side).alias(f"{name}_rows") for name, side in sides.items()),
-        *(F.sum(F.coalesce(side[amount], F.lit(0)).cast(wide)).alias(f"{name}_total") for name, side in sides.items()),
-        F.bool_and(F.equal_null(*sides.values())).alias("in_sync"),
+        F.count(ours).alias("source_rows"),
+        F.count(theirs).alias("dest_rows"),
+        F.zeroifnull(F.sum(ours[amount])).alias("source_total"),
+        F.zeroifnull(F.sum(theirs[amount])).alias("dest_total"),
+        F.bool_and(F.equal_null(ours, theirs)).alias("in_sync"),
     )
 
 
 def _side_by_side(source: DataFrame, destination: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per key of either table, with each side's values as a struct, null where it is absent."""
     identity, values = F.struct(*map(column, key)).alias("_key"), F.struct(*map(column, compared))
-    ours, theirs = (
-        source.select(identity, values.alias("_source")),
-        destination.select(identity, values.alias("_destination")),
-    )
+    ours = source.select(identity, values.alias("_source"))
+    theirs = destination.select(identity, values.alias("_destination"))
     return ours.join(theirs, "_key", "full").select("_key.*", "_source", "_destination")

@@ -1,92 +1,101 @@
-"""Reading message logs from text files, in parallel and without losing the order of their lines."""
+"""Reading message logs from text files, in parallel and without losing the order of their lines.
+
+Files are in the natural order of their paths, in which ``log-9`` comes before ``log-10``.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import is_blank
-from tableferry.logs.messages import SCHEMA, classify, is_type
+from tableferry.functions.expressions import is_blank, struct_of
+from tableferry.logs.messages import SCHEMA, classify, is_delete, is_type
 from tableferry.logs.tables import decode_records
+from tableferry.operators.changes import latest_changes
+from tableferry.operators.columns import strip_metadata
+from tableferry.operators.keys import has_null
 from tableferry.sinks.log_files import JOB_SEPARATOR
 from tableferry.sources.base import Stream
 
+# Only a line that holds this word, or an escaped letter, can be a SCHEMA message.
+_MAY_BE_SCHEMA = r'(?iu)"schema"|\\u00[4-7]'
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` below a path, with the ``split`` of a file that holds it and its ``scan_order`` there."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        struct_of(file="_metadata.file_path", offset="_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_order"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _split_order() -> Column:
+    padded = F.regexp_replace("split.file", r"\d+", "0" * 20 + "$0")
+    return struct_of(natural_path=F.regexp_replace(padded, r"0+(\d{20})", "$1"), split="split")
+
 
 def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None) -> DataFrame:
     """The lines that aren't blank, as ``job_id``, ``line_no`` and ``line_text``, numbered from 1 per job.
 
     Each line starts with its job's id and a tab. For plain logs, ``job_in_path`` is instead a pattern
-    whose first group finds the id in a file's path. A job's files are in the natural order of their
-    paths. Lines are numbered within each file split, and then shifted by the sizes of the job's
-    earlier splits, so that no task handles a whole job.
+    whose first group finds the id in a file's path. Lines without an id are kept, under a null job.
+
+    Lines are numbered within each file split, and then shifted by the sizes of the job's earlier
+    splits, so that no task handles a whole job.
     """
-    file, line = F.col("_metadata.file_path"), F.col("value")
+    line = F.col("line_text")
     if job_in_path:
-        job, text = F.regexp_extract(file, job_in_path, 1), line
+        label, text = F.regexp_extract("split.file", job_in_path, 1), line
     else:
-        job = F.substring_index(line, JOB_SEPARATOR, 1)
-        text = F.when(F.isnull(job.try_cast("bigint")), line).otherwise(F.substr(line, F.length(job) + 2))
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.struct(job.try_cast("bigint").alias("id")).alias("job"),
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        text.alias("line_text"),
-    ).where(~is_blank(F.col("line_text")))
-
-    split = ["job", "file", "offset"]
-    earlier_splits = Window.partitionBy("job").orderBy(_natural(F.col("file")), "file", "offset")
-    shifts = (
-        lines.groupBy(*split)
-        .count()
-        .select(*split, (F.sum("count").over(earlier_splits) - F.col("count")).alias("shift"))
-    )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("scan_order"))
-    numbered = lines.withColumn("scan_order", F.monotonically_increasing_id()).withColumn("in_split", in_split)
-    return numbered.join(shifts, split).select(
-        F.col("job.id").alias("job_id"), (F.col("shift") + F.col("in_split")).alias("line_no"), "line_text"
+        label = F.regexp_extract(line, rf"\A-?\d+{JOB_SEPARATOR}", 0)
+        text = F.substr(line, F.length(label) + 1)
+    # As a struct, a null job still joins with itself.
+    job = struct_of(id=label.try_cast("bigint"))
+    lines = read_text_lines(spark, path).withColumns({"job": job, "line_text": text}).where(~is_blank(line))
+
+    lines_so_far = F.sum("count").over(Window.partitionBy("job").orderBy(_split_order()))
+    shifts = lines.groupBy("job", "split").count().withColumn("shift", lines_so_far - F.col("count"))
+    in_split = F.row_number().over(Window.partitionBy("job", "split").orderBy("scan_order"))
+    return (
+        lines.withColumn("in_split", in_split)
+        .join(shifts, ["job", "split"])
+        .select(F.col("job.id").alias("job_id"), (F.col("shift") + F.col("in_split")).alias("line_no"), "line_text")
     )
 
 
-def _natural(path: Column) -> Column:
-    """A sort key under which ``log-9`` comes before ``log-10``."""
-    return F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 20 + "$0"), r"0+(\d{20})", "$1")
-
-
 class LogSource:
-    """A plain message log as a source: each stream is its records under the last SCHEMA declared for it.
+    """A plain message log as a source. Each stream has the types and the key of its last SCHEMA."""
 
-    ``keep`` can name ``line_text``, to have each record's line beside its values.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._keep = keep
-        self._lines = spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("offset"),
-        )
-        self._declarations: dict[str, dict] | None = None
+        self._lines = read_text_lines(spark, path)
 
     def stream_names(self) -> list[str]:
-        return list(self._declared())
+        return list(self._declarations)
+
+    def records(self, name: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+        """Every record of the stream as a typed row, after the ``keep`` columns of its line."""
+        return decode_records(self._lines, name, self._declarations[name].get("schema") or {}, keep)
 
     def open(self, name: str) -> Stream:
-        declaration = self._declared()[name]
-        rows = decode_records(self._lines.select("line_text"), name, declaration.get("schema") or {}, self._keep)
-        return Stream(name, rows, declaration.get("key_properties") or (), key_is_unique=False, repeatable=False)
-
-    def _declared(self) -> dict[str, dict]:
-        """One SCHEMA per stream. Only lines that could spell the word are parsed."""
-        if self._declarations is None:
-            candidates = self._lines.where(F.col("line_text").rlike(r'(?iu)"schema"|\\u00[4-7]'))
-            schemas = (
-                classify(candidates.withColumn("scan_order", F.monotonically_increasing_id())).where(is_type(SCHEMA))
-            )
-            order = F.struct(_natural(F.col("file")), "file", "offset", "scan_order")
-            latest = schemas.groupBy("stream").agg(F.max_by("line_text", order))
-            self._declarations = {stream: json.loads(line.strip()) for stream, line in latest.collect()}
-        return self._declarations
+        """The table that the log leaves behind: the last record of each key, unless that is a delete."""
+        key = self._declarations[name].get("key_properties") or ()
+        place, deleted = F.struct(_split_order(), "scan_order"), is_delete(F.col("record"))
+        rows = self.records(name, [place.alias("_sdc_place"), deleted.alias("_sdc_is_delete")])
+        if key:
+            # Records with a null in the key are unrelated to each other, so each is a group of its own.
+            rows = rows.withColumn("_sdc_alone", F.when(has_null(key), F.col("_sdc_place")))
+            rows = latest_changes(rows, [*key, "_sdc_alone"], "_sdc_place")
+        return Stream(name, strip_metadata(rows.where(~F.col("_sdc_is_delete"))), key, repeatable=False)
+
+    @cached_property
+    def _declarations(self) -> Mapping[str, Mapping[str, Any]]:
+        schemas = classify(self._lines.where(F.col("line_text").rlike(_MAY_BE_SCHEMA))).where(is_type(SCHEMA))
+        latest = schemas.groupBy("stream").agg(F.max_by("line_text", F.struct(_split_order(), "scan_order")))
+        return {stream: json.loads(line.strip()) for stream, line in latest.collect()}

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.functions.expressions import first_label, is_blank
-from tableferry.logs.messages import LINE_ID, RECORD, STATE, classify, is_type, parse_lines
+from tableferry.functions.expressions import first_label, is_blank, struct_of
+from tableferry.logs.messages import LINE_ID, RECORD, STATE, classify, is_type
 from tableferry.logs.states import end_bookmark, state_of
 from tableferry.operators.frames import with_computed
 from tableferry.sinks.base import Destination
@@ -59,33 +59,34 @@ def _folder_of(stream: Column) -> Column:
 def track_progress(lines: DataFrame, ledger: ParquetTable, progress: Destination) -> DataStreamWriter:
     """Keep each job's last line, records read and latest state. The ledger lists the lines counted so far."""
 
-    def measure(seen: DataFrame) -> DataFrame:
-        return seen.select(
-            "job_id",
-            F.col("line_no").alias("last_line"),
-            F.col("captured_at").alias("last_seen_at"),
-            F.col("is_record").cast("int").alias("rows_read"),
-            "state",
-        )
-
     def count_batch(batch: DataFrame, _batch_id: int) -> None:
-        parsed = with_computed(parse_lines(batch), state_json=F.when(is_type(STATE), state_of(F.col("line_text"))))
-        state = F.struct(
-            F.col("line_no").alias("state_line"), end_bookmark(F.col("state_json"))["lsn"].alias("state_lsn")
-        )
-        facts = parsed.select(
-            *LINE_ID,
-            "captured_at",
-            F.col("message_type").eqNullSafe(RECORD).alias("is_record"),
-            F.when(is_type(STATE), state).alias("state"),
-        )
-        ledger.append(unseen(facts, ledger, LINE_ID, ranges=["job_id"]))
-        latest = dict.fromkeys(("last_line", "last_seen_at", "state"), F.max)
-        fold_appended(ledger, progress, measure, ["job_id"], {**latest, "rows_read": F.sum})
+        ledger.append(unseen(_line_facts(batch), ledger, LINE_ID, ranges=["job_id"]))
+        combine = {"last_line": F.max, "last_seen_at": F.max, "rows_read": F.sum, "state": F.max}
+        fold_appended(ledger, progress, _as_progress, ["job_id"], combine)
 
     return lines.writeStream.foreachBatch(count_batch)
 
 
+def _line_facts(lines: DataFrame) -> DataFrame:
+    parsed = with_computed(classify(lines), state_json=F.when(is_type(STATE), state_of(F.col("line_text"))))
+    state = struct_of(state_line="line_no", state_lsn=end_bookmark(F.col("state_json"))["lsn"])
+    is_record = F.col("message_type").eqNullSafe(RECORD)
+    return parsed.select(
+        *LINE_ID, "captured_at", is_record.alias("is_record"), F.when(is_type(STATE), state).alias("state")
+    )
+
+
+def _as_progress(facts: DataFrame) -> DataFrame:
+    """Each line as the progress of a job that has only this line."""
+    return facts.select(
+        "job_id",
+        F.col("line_no").alias("last_line"),
+        F.col("captured_at").alias("last_seen_at"),
+        F.col("is_record").cast("int").alias("rows_read"),
+        "state",
+    )
+
+
 def job_progress(progress: DataFrame) -> DataFrame:
     """The table that ``track_progress`` keeps, with the line and end position of the latest state as columns."""
     return progress.select("job_id", "last_line", "last_seen_at", "rows_read", "state.*")

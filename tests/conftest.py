@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,awkward",
-        help="The inputs to check the jobs on, separated by commas: folders under TEST_DATA_DIR, 'awkward' or 'empty'.",
+        help="The inputs for the jobs, separated by commas: folders under TEST_DATA_DIR, awkward[-SEED] or empty.",
     )
 
 
@@ -43,10 +43,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def table_set(request, spark, tmp_path_factory):
-    if request.param not in ("awkward", "empty"):
+    kind, _, seed = request.param.partition("-")
+    if kind not in ("awkward", "empty"):
         return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    awkward_tables.write(folder, empty=request.param == "empty")
+    folder = tmp_path_factory.mktemp(kind)
+    awkward_tables.write(folder, empty=kind == "empty", seed=int(seed or 0))
     return Tables(folder, is_made_up=True)
 
 

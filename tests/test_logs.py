@@ -48,6 +48,22 @@ def test_a_table_of_every_type_survives_a_log(spark, tmp_path):
     assert all(list(json.loads(line)["record"]) == rows.columns for line in written[1:])
 
 
+def test_a_log_as_a_source_is_the_table_it_leaves_behind(spark, tmp_path):
+    early = [SCHEMA, record(id=1, n="z"), record(id=2), record(id=None), record(id=None)]
+    late = [record(id=1, n="y"), record(id=1, n="a"), record(id=2, _sdc_deleted_at="now")]
+    for name, messages in {"log-9": early, "log-10": late}.items():
+        (tmp_path / name).write_text("\n".join(map(json.dumps, messages)))
+    assert_rows(
+        LogSource(spark, str(tmp_path)).open("s").rows.select("id", "n"), [(1, "a"), (None, None), (None, None)]
+    )
+
+
+def test_a_repeated_member_name_does_not_fail_a_rewrite(spark):
+    lines = frame(spark, LINES, (1, 1, '{"type":"RECORD","x":1,"x":2,"record":{"id":1,"id":2}}'))
+    ((text,),) = rows_of(rewrite.transform_log(lines, rewrite.LogOptions(RULES)).select("line_out"))
+    assert json.loads(text)["record"] == {"key": 2}
+
+
 def test_line_order_does_not_depend_on_how_files_are_split(spark, tmp_path):
     lines = [(job_id, number, f"\t{job_id} é {number}") for job_id in (-1, 2, 10) for number in range(1, 301)]
     with session_settings(
