@@ -6,14 +6,12 @@ therefore costs their sum, where a graph of syncs would cost their product.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.introspection import TABLE_ID
 from tableferry.catalog.requests import destination_table, is_script_free, latest_requests, source_table
-from tableferry.functions.expressions import holds, lower, struct_of
+from tableferry.functions.expressions import lower, or_empty, struct_of
 from tableferry.functions.options import option_map
 from tableferry.functions.runs import succeeded
 from tableferry.operators import graph
@@ -79,32 +77,58 @@ def downstream_impact(requests: DataFrame, runs: DataFrame, scratch: Scratch) ->
 
 def column_copies(requests: DataFrame, listing: DataFrame, scratch: Scratch) -> DataFrame:
     """Every column that holds a copy of a listed column, through any chain of script-free syncs."""
-    ends = [*_place(source_table(), "copy"), *_place(destination_table(), "next")]
+    ends = _place(source_table()).alias("src"), _place(destination_table()).alias("dst")
     setups = latest_requests(requests).where(is_script_free()).select(*ends, "drop_columns", "column_map").distinct()
-    setups = scratch.materialize(setups.withColumn("column_map", option_map(F.col("column_map"))))
-    table, name = ["copy_connection_id", "copy_table"], F.col("copy_column")
-
-    def copy_once(reached: DataFrame) -> DataFrame:
-        sent = reached.join(setups, table).where(is_data_name(name) & ~holds(F.col("drop_columns"), name))
-        return sent.withColumns(
-            {
-                "copy_connection_id": F.col("next_connection_id"),
-                "copy_table": F.col("next_table"),
-                "copy_column": F.coalesce(F.try_element_at("column_map", name), name),
-                "value": F.col("value") + 1,
-            }
-        )
-
-    def listed_as(role: str) -> list[Column]:
-        return [*_place(F.struct(*TABLE_ID), role), F.col("column_name").alias(f"{role}_column")]
+    links = scratch.materialize(
+        setups.select("src", "dst", struct_of(hops=F.lit(1).cast("bigint"), fates=_fates()).alias("via"))
+    )
 
-    origins = listing.select(*listed_as("origin"), *listed_as("copy"), F.lit(0).alias("value"))
-    read_by_a_sync = origins.join(setups.select(*table).distinct(), table, "left_semi").select(*origins.columns)
-    copies = graph.lowest_values(read_by_a_sync, repeat(copy_once), scratch)
-    return copies.where(F.col("value") > 0).withColumnRenamed("value", "hops")
+    table, name = _place(F.struct(*TABLE_ID)), F.col("column_name")
+    origins = listing.select(
+        table.alias("origin"), name.alias("origin_column"), table.alias("node"), name.alias("copy_column")
+    )
+    read_tables = links.select(F.col("src").alias("node")).distinct()
+    start = origins.join(read_tables, "node", "left_semi").withColumn("value", F.lit(0).cast("bigint"))
+    copies = graph.lowest_values(start, links, _copy_across, _chain_syncs, scratch)
+    return copies.where(F.col("value") > 0).select(
+        F.col("origin.connection_id").alias("origin_connection_id"),
+        F.col("origin.table").alias("origin_table"),
+        "origin_column",
+        F.col("node.connection_id").alias("copy_connection_id"),
+        F.col("node.table").alias("copy_table"),
+        "copy_column",
+        F.col("value").cast("int").alias("hops"),
+    )
 
 
-def _place(table: Column, role: str) -> list[Column]:
-    """A table as the two columns ``ROLE_connection_id`` and ``ROLE_table``, a lower-cased ``schema.table``."""
+def _place(table: Column) -> Column:
     name = lower(F.concat_ws(".", table["table_schema"], table["table_name"]))
-    return [table["connection_id"].alias(f"{role}_connection_id"), name.alias(f"{role}_table")]
+    return struct_of(connection_id=table["connection_id"], table=name)
+
+
+def _fates() -> Column:
+    """A map from each column that a request renames or drops to its new name, or to null."""
+    dropped = F.array_distinct(F.array_compact(or_empty(F.col("drop_columns"))))
+    drops, renames = F.map_from_arrays(dropped, dropped), option_map(F.col("column_map"))
+    return F.map_zip_with(drops, renames, lambda _, drop, new_name: F.when(F.isnull(drop), new_name))
+
+
+def _name_after(name: Column, via: Column) -> Column:
+    """What a column is called at the other end of a link; null if it doesn't get there."""
+    new_name = F.when(F.map_contains_key(via["fates"], name), via["fates"][name]).otherwise(name)
+    return F.when(is_data_name(name), new_name)
+
+
+def _copy_across(arrived: DataFrame) -> DataFrame:
+    via = F.col("via")
+    moved = arrived.withColumns(
+        {"copy_column": _name_after(F.col("copy_column"), via), "value": F.col("value") + via["hops"]}
+    )
+    return moved.where(F.isnotnull("copy_column"))
+
+
+def _chain_syncs(first: Column, second: Column) -> Column:
+    fates = F.map_zip_with(
+        first["fates"], second["fates"], lambda name, _a, _b: _name_after(_name_after(name, first), second)
+    )
+    return struct_of(hops=first["hops"] + second["hops"], fates=fates)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tableferry.catalog import connections, discovery, introspection, outputs, s
 from tableferry.catalog.requests import ACCEPTED, validate_requests
 from tableferry.functions.expressions import first_label
 from tableferry.jobs.inputs import read, read_all
+from tableferry.jobs.outputs import save_result
 from tableferry.operators import transforms
 from tableferry.sinks.parquet import ParquetTable
-from tableferry.storage import Scratch, new_folder, save_table
+from tableferry.storage import new_folder, save_table
 
 
 def validate_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,25 +88,22 @@ def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames that would fit each sync's source to its destination, learned from the other syncs."""
-    return suggestions.suggest_column_maps(
-        *read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "suggestions")
-    )
+    requests, listing = read_all(spark, data_dir, "sync_requests", "db_columns")
+    return save_result(spark, "suggested-renames", partial(suggestions.suggest_column_maps, requests, listing))
 
 
 def sync_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves in which chained syncs can run, and the syncs that form loops."""
-    return topology.run_order(read(spark, data_dir, "sync_requests"), Scratch(spark, "run-order"))
+    return save_result(spark, "run-order", partial(topology.run_order, read(spark, data_dir, "sync_requests")))
 
 
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The syncs whose data goes stale because a sync further up their chain is broken."""
-    return topology.downstream_impact(
-        *read_all(spark, data_dir, "sync_requests", "sync_runs"), Scratch(spark, "impact")
-    )
+    requests, runs = read_all(spark, data_dir, "sync_requests", "sync_runs")
+    return save_result(spark, "downstream-impact", partial(topology.downstream_impact, requests, runs))
 
 
 def trace_column_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place that a column's data is copied to, for erasure requests and access audits."""
-    return topology.column_copies(
-        *read_all(spark, data_dir, "sync_requests", "db_columns"), Scratch(spark, "column-copies")
-    )
+    requests, listing = read_all(spark, data_dir, "sync_requests", "db_columns")
+    return save_result(spark, "column-copies", partial(topology.column_copies, requests, listing))

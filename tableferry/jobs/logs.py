@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import jsons
 from tableferry.jobs.inputs import read, read_all
+from tableferry.jobs.outputs import save_result
 from tableferry.logs import profile, records, rewrite, states, validation
 from tableferry.logs.messages import LINE_ID, classify, once_per_line
 from tableferry.logs.tables import LogTables, decode_records
@@ -20,7 +22,7 @@ from tableferry.plans.preview import DEFAULT_PREVIEW_ROWS
 from tableferry.sinks.log_files import export_table, write_job_logs
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.log_files import LogSource, read_job_logs
-from tableferry.storage import Scratch, new_folder, save_table
+from tableferry.storage import new_folder, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -98,9 +100,8 @@ def transform_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIVENESS_SCRIPT) -> DataFrame:
     """Rewrite the logs through a row script, with each schema reshaped to fit the script's output."""
     lines, row_script = read(spark, data_dir, "tap_lines"), RowScript(script, inherit_by_name=False)
-    with Scratch(spark, "scripted-records") as scratch:
-        rewritten = rewrite.transform_log_with_script(lines, rewrite.LogOptions(), row_script, scratch)
-        return save_table(rewritten, new_folder(spark, "rewritten-logs"))
+    rewriting = partial(rewrite.transform_log_with_script, lines, rewrite.LogOptions(), row_script)
+    return save_result(spark, "rewritten-logs", rewriting)
 
 
 def project_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

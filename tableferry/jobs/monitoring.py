@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.inputs import read, read_all
+from tableferry.jobs.outputs import save_result
 from tableferry.monitoring import failures, forecasts, overlap, runs
 from tableferry.sources.jdbc import MAX_READERS
-from tableferry.storage import Scratch, new_folder, save_table
+from tableferry.storage import new_folder, save_table
 
 FORECAST_FROM = "2025-03-22"
 
@@ -46,7 +49,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring problems among failures whose cause isn't recognized."""
-    return failures.cluster_errors(read(spark, data_dir, "sync_runs"), Scratch(spark, "error-clusters"))
+    return save_result(spark, "error-clusters", partial(failures.cluster_errors, read(spark, data_dir, "sync_runs")))
 
 
 def source_load_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

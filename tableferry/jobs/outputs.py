@@ -1,8 +1,10 @@
-"""Where the jobs' syncs write: a new warehouse in the shared folder."""
+"""Where the jobs write: new folders in the shared one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.frames import local_table
 from tableferry.plans.journal import Journal
@@ -10,7 +12,7 @@ from tableferry.plans.request import SyncRequest
 from tableferry.plans.sync import Replicator
 from tableferry.sinks.parquet import Warehouse
 from tableferry.sources.base import Source
-from tableferry.storage import new_folder
+from tableferry.storage import Scratch, new_folder, save_table
 
 
 def new_replicator(source: Source) -> Replicator:
@@ -30,3 +32,9 @@ def sync_into_new_table(source: Source, *requests: SyncRequest, if_absent: str =
         replicator.run(request).raise_unless_completed()
     destination = replicator.destination(requests[-1])
     return destination.read() if destination.exists() else local_table(source.spark, [], if_absent)
+
+
+def save_result(spark: SparkSession, label: str, compute: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Save the result of work that needs intermediate tables, and remove those."""
+    with Scratch(spark, f"{label}-work") as scratch:
+        return save_table(compute(scratch), new_folder(spark, label))

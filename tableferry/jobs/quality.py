@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
 from tableferry.jobs.locations import DIM_COLUMNS, NOT_REPLICATED, RENAMES
+from tableferry.jobs.outputs import save_result
 from tableferry.operators import graph, limits, sketches, snapshots
 from tableferry.operators.columns import ColumnRules, strip_metadata
 from tableferry.operators.keys import audit_key
 from tableferry.sinks.parquet import Warehouse
-from tableferry.storage import Scratch, new_folder, save_table
+from tableferry.storage import new_folder, save_table
 
 STOCK_KEY = ["location_id", "sku"]
 STOCK_VALUES = ["quantity", "unit_cost", "counted_at"]
@@ -63,9 +66,8 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_first_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves in which locations can be loaded so that parents come before their children."""
-    return graph.parent_first_waves(
-        read(spark, data_dir, "source_locations"), "location_id", "parent_id", Scratch(spark, "load-order")
-    )
+    locations = read(spark, data_dir, "source_locations")
+    return save_result(spark, "load-order", partial(graph.parent_first_waves, locations, "location_id", "parent_id"))
 
 
 def approx_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

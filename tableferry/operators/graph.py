@@ -7,8 +7,8 @@ No operator here pairs up the neighbours of a node or builds the transitive clos
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+import operator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,8 @@ from tableferry.functions.expressions import differs, struct_of
 from tableferry.operators.frames import as_lookup, union_all
 from tableferry.storage import Scratch
 
-Step = Callable[[DataFrame], DataFrame]
+Cross = Callable[[DataFrame], DataFrame]
+Chain = Callable[[Column, Column], Column]
 
 # Shortcuts cost a job per pass, which only pays in graphs deeper than this.
 PASSES_WITHOUT_SHORTCUTS = 6
@@ -77,18 +78,20 @@ def _bypass(paths: DataFrame, only_way: DataFrame) -> DataFrame:
     )
 
 
-def lowest_values(start: DataFrame, steps: Iterable[Step], scratch: Scratch) -> DataFrame:
-    """Derive rows from rows until nothing improves, keeping the lowest ``value`` among rows equal in all else.
+def lowest_values(start: DataFrame, links: DataFrame, cross: Cross, chain: Chain, scratch: Scratch) -> DataFrame:
+    """Carry rows from their ``node`` along the links, keeping the lowest ``value`` among rows equal in all else.
 
-    Each pass takes the next of the endless ``steps``. A step is given the rows that the last pass found
-    or lowered, and gives candidate rows.
+    Each link has a ``via`` column that says what crossing it does. ``cross`` applies that to rows that
+    have just crossed one, and ``chain`` gives the ``via`` of two links in a row. In a deep graph each pass
+    adds longer shortcuts. They stand for real paths, so the result stays exact.
     """
     identity = [name for name in start.columns if name != "value"]
     known = scratch.materialize(start).withColumn("improved", F.lit(True))
     lowest, improved = F.min("value"), differs(F.min("value"), F.min("before"))
-    for step in steps:
+    for usable in _links_per_pass(links, chain, scratch):
         old = known.select(*start.columns, F.col("value").alias("before"))
-        new = step(known.where("improved")).select(*start.columns)
+        arrived = known.where("improved").join(usable, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
+        new = cross(arrived).select(*start.columns)
         merged = union_all([old, new]).groupBy(*identity).agg(lowest.alias("value"), improved.alias("improved"))
         known, counts = scratch.measure(merged, improved=F.count_if("improved"))
         if not counts["improved"]:
@@ -96,41 +99,31 @@ def lowest_values(start: DataFrame, steps: Iterable[Step], scratch: Scratch) ->
     return known.drop("improved")
 
 
-def along_edges(edges: DataFrame, cost: int, scratch: Scratch) -> Iterator[Step]:
-    """Steps for ``lowest_values`` that move each row's ``node`` along the edges, adding ``cost`` per edge.
-
-    In a deep graph each pass gives every node one more shortcut from an ancestor, twice as far back as
-    the last. A shortcut is a real path at its real cost, so the results stay exact.
-    """
-
-    def follow(links: DataFrame, rows: DataFrame) -> DataFrame:
-        moved = rows.join(links, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
-        return moved.withColumn("value", F.col("value") + F.col("cost")) if cost else moved
-
-    links = edges.select("src", "dst", F.lit(cost).cast("bigint").alias("cost"))
-    yield from repeat(partial(follow, links), PASSES_WITHOUT_SHORTCUTS)
-    for shortcuts in _doubling_shortcuts(links, scratch):
-        links = links.unionByName(shortcuts)
-        yield partial(follow, links)
-    yield from repeat(partial(follow, links))
-
-
-def _doubling_shortcuts(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """Tables of at most one link into each node, from an ancestor 2, 4, 8 and more links away."""
+def _links_per_pass(links: DataFrame, chain: Chain, scratch: Scratch) -> Iterator[DataFrame]:
+    """The links, endlessly; later also one shortcut into each node from 2, 4, 8 and more links away."""
+    yield from repeat(links, PASSES_WITHOUT_SHORTCUTS)
     reachable = as_lookup(links.select(F.col("dst").alias("src")).distinct())
     continuing = links.where(F.col("src") != F.col("dst")).join(reachable, "src", "left_semi")
-    shortcuts = scratch.materialize(continuing.groupBy("dst", "cost").agg(F.min("src").alias("src")))
+    shortcuts = scratch.materialize(continuing.dropDuplicates(["dst"]))
     for _ in range(shortcuts.count().bit_length()):
-        first_half = shortcuts.select("src", F.col("dst").alias("middle"))
-        second_half = shortcuts.select(F.col("src").alias("middle"), "dst", (2 * F.col("cost")).alias("cost"))
-        shortcuts = scratch.materialize(first_half.join(second_half, "middle").drop("middle"))
-        yield shortcuts
+        first = shortcuts.select("src", F.col("dst").alias("middle"), F.col("via").alias("first"))
+        second = shortcuts.select(F.col("src").alias("middle"), "dst", F.col("via").alias("second"))
+        doubled = first.join(second, "middle").select("src", "dst", chain(F.col("first"), F.col("second")).alias("via"))
+        shortcuts = scratch.materialize(doubled)
+        links = links.unionByName(shortcuts)
+        yield links
+    yield from repeat(links)
 
 
 def hops_from(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every ``node`` it reaches, itself included."""
+
+    def add_length(arrived: DataFrame) -> DataFrame:
+        return arrived.withColumn("value", F.col("value") + F.col("via"))
+
     start = origins.toDF("origin").withColumns({"node": F.col("origin"), "value": F.lit(0).cast("bigint")})
-    return lowest_values(start, along_edges(edges, 1, scratch), scratch).withColumnRenamed("value", "hops")
+    links = edges.select("src", "dst", F.lit(1).cast("bigint").alias("via"))
+    return lowest_values(start, links, add_length, operator.add, scratch).withColumnRenamed("value", "hops")
 
 
 def cycle_edges(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -160,7 +153,9 @@ def _reach_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node with a struct of the first node ``upstream`` and the first ``downstream``, itself included."""
     two_way, node = in_both_directions(edges), F.col("node.id")
     start = nodes_of(two_way).withColumn("value", struct_of(rank=F.xxhash64(node), id=node))
-    lowest = lowest_values(start, along_edges(two_way, 0, scratch), scratch)
+    lowest = lowest_values(
+        start, two_way.withColumn("via", F.lit(0)), lambda unchanged: unchanged, operator.add, scratch
+    )
     labels = struct_of(upstream=F.max_by("value", "node.forward"), downstream=F.min_by("value", "node.forward"))
     return lowest.groupBy(node).agg(labels.alias("labels"))
 

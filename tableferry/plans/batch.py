@@ -50,12 +50,12 @@ class Tally:
 
 @dataclass(frozen=True)
 class Batch:
-    """Tagged rows, and the key to upsert them on. ``key_is_unique`` saves looking for repeats."""
+    """Tagged rows, and the key to upsert them on. ``key_was_unique`` says that it holds a snapshot's unique key."""
 
     request: SyncRequest
     rows: DataFrame
     key: Sequence[str] = ()
-    key_is_unique: bool = False
+    key_was_unique: bool = False
 
     @cached_property
     def tally(self) -> Tally:
@@ -75,6 +75,19 @@ class Batch:
         transform = self.request.transform
         return transform is None or transform.declares_columns or self.tally.kept > 0
 
+    @cached_property
+    def has_unique_key(self) -> bool:
+        """Whether the kept rows are known to have one row per key, which saves shuffling them.
+
+        A key that a transform or a conversion may have changed is checked, on the key columns alone.
+        """
+        if not self.key_was_unique:
+            return False
+        if not self.request.transform and self.request.sql_types.keys().isdisjoint(self.key):
+            return True
+        copies = self.kept().groupBy(*map(column, self.key)).agg(F.count("*").alias("_sdc_copies"))
+        return copies.where(F.col("_sdc_copies") > 1).isEmpty()
+
     def kept(self) -> DataFrame:
         """The rows to append or to replace a table with."""
         return kept_rows(self.rows)
@@ -87,7 +100,7 @@ class Batch:
     def net_changes(self) -> DataFrame:
         """The one row per key that a merge has to apply."""
         if not self.request.reads_changes:
-            return self.kept() if self.key_is_unique else latest_per_key(self.kept(), self.key, self.request.order_by)
+            return self.kept() if self.has_unique_key else latest_per_key(self.kept(), self.key, self.request.order_by)
         outcome, names = F.col(OUTCOME), data_columns(self.rows) if self.knows_columns else self.key
         if self.has_deletes:
             live = self.rows.where(outcome.isin(*LIVE)).select(
@@ -155,6 +168,5 @@ def _with_key(batch: Batch, stream: Stream, lineage: Mapping[str, str]) -> Batch
 
     unusable = has_null(key) if request.applies_deletes else has_null(key) & (F.col(OUTCOME) == KEPT)
     rows = rows.withColumns(rejection(rows, unusable, NULL_KEY, F.lit(f"The key {key} holds a null.")))
-    is_as_in_source = not request.transform and request.sql_types.keys().isdisjoint(key)
-    covers_source_key = stream.key_is_unique and bool(inherited) and set(inherited) <= set(key)
-    return Batch(request, rows, key, key_is_unique=is_as_in_source and covers_source_key)
+    holds_source_key = bool(inherited) and set(inherited) <= set(key)
+    return Batch(request, rows, key, holds_source_key and stream.key_is_unique and not request.reads_changes)

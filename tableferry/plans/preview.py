@@ -16,6 +16,7 @@ from tableferry.scripting.runner import Transform
 from tableferry.sources.base import Source, open_stream
 
 DEFAULT_PREVIEW_ROWS = 50
+LEADING_ROWS_PER_RESULT = 20
 
 
 @dataclass(frozen=True)
@@ -39,20 +40,25 @@ def preview(
 ) -> Preview:
     """The first ``limit`` rows that survive the column rules and the transform. Nothing is written.
 
-    In key order the result is repeatable, at the price of a pass over the table in which each task
-    keeps only its first rows. Otherwise, or without a key, reading stops once enough rows survive.
+    In key order the result is repeatable, at the price of a scan in which each task keeps only its
+    first rows. Otherwise, or without a key, reading stops once there are enough rows. The transform
+    is tried on the leading rows, and on the whole table only if too few of those survive.
     """
-    transform = as_transform(transform) or SqlTransform()
+    transform, limit = as_transform(transform) or SqlTransform(), max(limit, 0)
     opened = open_stream(source, stream)
     order = {f"_sdc_order_{index}": name for index, name in enumerate(opened.key if in_key_order else ())}
     sources = ColumnRules(drop_columns, column_map or {}).resolve(opened.rows.columns)
-    fetched = []
+    rows = select_exactly(opened.rows, {**sources, **order})
+
+    def leading(frame: DataFrame, count: int) -> DataFrame:
+        return (frame.orderBy(*order) if order else frame).limit(count)
 
     def first_survivors(tagged: DataFrame) -> DataFrame:
-        survivors = tagged.where(F.col(OUTCOME) == KEPT)
-        fetched.append((survivors.orderBy(*order) if order else survivors).limit(max(limit, 0)).toArrow())
-        return source.spark.createDataFrame(fetched[0], tagged.schema)
+        survivors = leading(tagged.where(F.col(OUTCOME) == KEPT), limit)
+        return source.spark.createDataFrame(survivors.toArrow(), tagged.schema)
 
-    rows = strip_metadata(transform.apply(select_exactly(opened.rows, {**sources, **order}), first_survivors))
-    total = fetched[0].num_rows
-    return Preview(rows, sorted(rows.columns) if total else [], total)
+    for candidates in (leading(rows, LEADING_ROWS_PER_RESULT * limit), rows):
+        shown = strip_metadata(transform.apply(candidates, first_survivors))
+        if (total := shown.count()) == limit:
+            break
+    return Preview(shown, sorted(shown.columns) if total else [], total)

@@ -171,8 +171,7 @@ def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scrat
     elif request.load_method == OVERWRITE:
         destination.overwrite(batch.kept(), commit)
     else:
-        is_plain_scan = batch.key_is_unique and not request.reads_changes
-        changes = batch.net_changes() if is_plain_scan else scratch.materialize(batch.net_changes())
+        changes = batch.net_changes() if batch.has_unique_key else scratch.materialize(batch.net_changes())
         return destination.merge(changes, batch.key, commit)
     return 0
 

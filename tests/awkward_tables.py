@@ -158,11 +158,16 @@ SCRIPTS = [None, None, None, "", "def transform(:", 'def transform(record):\n
 def write(folder, empty=False, seed=0):
     """Write every input table to the folder."""
     maker = _Maker(random.Random(seed))
-    for name, ddl in SCHEMAS.items():
+    for name in SCHEMAS:
         rows = [] if empty else list(getattr(maker, name)())
         maker.random.shuffle(rows)
-        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
-        pq.write_table(table, folder / f"{name}.parquet")
+        write_table(folder, name, rows)
+
+
+def write_table(folder, name, rows):
+    """Write dictionaries as an input table, with null in the columns they lack."""
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 class _Maker:

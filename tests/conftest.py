@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

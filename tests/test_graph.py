@@ -1,15 +1,18 @@
 """Graph operators against brute force, on tangled graphs and on very long chains."""
 
 import random
+from datetime import datetime
 from functools import cache
 from itertools import pairwise
 
 import pytest
 
+from tableferry.jobs.registry import all_jobs
 from tableferry.operators import graph
 from tableferry.storage import Scratch
-from tests.brute_force.catalogs import distances
-from tests.support import assert_rows, frame, grouped
+from tests import awkward_tables
+from tests.brute_force import catalogs as brute_force
+from tests.support import Tables, assert_rows, frame, grouped
 
 EDGES = "src bigint, dst bigint"
 
@@ -38,7 +41,11 @@ def tangle():
 
 def reach(edges):
     successors = grouped(edges, lambda edge: edge[0])
-    return {node: distances(node, lambda at: [dst for _, dst in successors[at]]) for edge in edges for node in edge}
+    return {
+        node: brute_force.distances(node, lambda at: [dst for _, dst in successors[at]])
+        for edge in edges
+        for node in edge
+    }
 
 
 def test_longest_paths_in_a_tangle(spark, scratch):
@@ -85,3 +92,45 @@ def test_a_long_cycle_takes_few_passes_to_find(spark, scratch):
     ring = [*pairwise(range(300)), (299, 0)]
     assert_rows(graph.cycle_edges(frame(spark, EDGES, *ring), scratch), ring)
     assert scratch.passes <= 20
+
+
+@pytest.fixture(scope="module")
+def long_chain(spark, tmp_path_factory):
+    """Eighty syncs in a row that swap, rename and drop columns, and of which the last twenty form a loop."""
+    options = {
+        7: {"column_map": '{"a": "b", "b": "a"}'},
+        20: {"column_map": '{"a": "c", "c": "_sdc_c"}'},
+        41: {"drop_columns": ["b"], "column_map": '{"b": "z"}'},
+        70: {"column_map": '{"c": "d", "d": "e"}'},
+        79: {"dest_table": "t60"},
+    }
+    moment = datetime(2025, 3, 1)
+    shared = {"requested_at": moment, "source_connection_id": 1, "dest_connection_id": 1}
+    contents = {
+        "sync_requests": [
+            {
+                **shared,
+                "job_id": n,
+                "sync_id": n,
+                "source_stream": f"t{n}",
+                "dest_table": f"t{n + 1}",
+                **options.get(n, {}),
+            }
+            for n in range(80)
+        ],
+        "sync_runs": [{"job_id": n, "sync_id": n, "started_at": moment} for n in (0, 65)],
+        "db_columns": [
+            {"connection_id": 1, "table_schema": "public", "table_name": table, "column_name": name}
+            for table in ("t0", "t62")
+            for name in "abcd"
+        ],
+    }
+    folder = tmp_path_factory.mktemp("chain")
+    for name, rows in contents.items():
+        awkward_tables.write_table(folder, name, rows)
+    return Tables(folder)
+
+
+@pytest.mark.parametrize("job", ["sync_run_order", "downstream_impact", "trace_column_copies"])
+def test_jobs_on_a_long_chain_of_syncs(spark, long_chain, job):
+    assert_rows(all_jobs()[job](spark, long_chain.folder), getattr(brute_force, job)(long_chain))

@@ -1,5 +1,6 @@
 """Running syncs: write modes, keys, bookmarks, failures and stops."""
 
+import os
 import threading
 import time
 from dataclasses import replace
@@ -7,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from tableferry import (
     CatalogSource,
@@ -161,6 +163,23 @@ def test_an_upsert_without_its_whole_key_fails(bench, options):
     assert not bench.table.exists()
 
 
+def test_keys_that_a_script_or_a_conversion_makes_equal_become_one_row(bench):
+    bench.snapshot(ROWS, [(2, "a"), (3, "b")], write_mode="upsert", transform=lambda row: {**row, "id": row["id"] // 2})
+    bench.snapshot("id string, name string", [("7", "a"), ("07", "b")], write_mode="upsert", sql_types={"id": "bigint"})
+    assert_rows(bench.table.read(), [(1, "b"), (7, "b")])
+
+
+def test_rows_and_counts_are_right_when_every_task_dies_once(bench):
+    def die_once(record):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return {**record, "share": 6 // record["id"]}
+
+    report = bench.snapshot(ROWS, [(0, "a"), (2, "b"), (3, "c")], transform=die_once)
+    assert counts(report) == ("completed", 3, 2, 1, 0) and bench.journal.rejects().count() == 1
+    assert_rows(bench.table.read(), [(2, "b", 3), (3, "c", 2)])
+
+
 def test_null_keys_are_quarantined_and_repeated_keys_resolved(bench):
     rows = [(1, "a"), (3, "a"), (2, "a"), (4, None)]
     report = bench.snapshot(ROWS, rows, write_mode="upsert", upsert_key=["name"], order_by=["id"], run={"job_id": "j"})
@@ -305,3 +324,9 @@ def test_a_preview_counts_survivors_and_writes_nothing(spark, declared):
     assert (rows_of(shown.rows), shown.columns, shown.total) == ([(2, True), (3, True), (4, False)], ["even", "key"], 3)
     assert Location(spark, shared_folder(spark)).names() == before
     assert preview(source, "s", limit=-1).total == preview(source, "s", limit=0, transform=code).rows.count() == 0
+
+
+def test_a_preview_finds_survivors_however_far_back_they_are(spark):
+    source = FrameSource(spark, [Stream("s", spark.range(5000), ["id"])])
+    shown = preview(source, "s", limit=2, transform=lambda record: record if record["id"] % 2000 == 3 else None)
+    assert rows_of(shown.rows) == [(3,), (2003,)]
