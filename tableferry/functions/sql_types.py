@@ -76,9 +76,7 @@ class SqlType:
         if isinstance(value_type, T.StringType):
             return self.parse(value)
         if not isinstance(self.spark_type, T.StringType):
-            converted = value.try_cast(self.spark_type)
-            loses_fraction = isinstance(value_type, T.FractionalType) and isinstance(self.spark_type, T.IntegralType)
-            return F.when(converted == value, converted) if loses_fraction else converted
+            return cast_or_null(value, value_type, self.spark_type)
         is_nested = isinstance(value_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
         return self.parse(F.to_json(value) if is_nested else value.cast("string"))
 
@@ -108,6 +106,13 @@ class SqlType:
         return text.cast(target)
 
 
+def cast_or_null(value: Column, value_type: T.DataType, target: T.DataType) -> Column:
+    """``try_cast`` that also refuses to cut the fraction off a number."""
+    converted = value.try_cast(target)
+    may_lose_fraction = isinstance(value_type, T.FractionalType) and isinstance(target, T.IntegralType)
+    return F.when(converted == value, converted) if may_lose_fraction else converted
+
+
 def sql_type_name(data_type: T.DataType) -> str | None:
     """The SQL name of a Spark type, or ``None`` for text and nested types."""
     if isinstance(data_type, T.DecimalType):

@@ -16,6 +16,7 @@ from tableferry.operators.columns import data_columns, strip_metadata
 OUTCOME = "_sdc_outcome"
 DETAIL = "_sdc_detail"
 REJECTED_INPUT = "_sdc_input"
+_PASSES_FILTER = "_sdc_passes"
 
 KEPT = "kept"
 DELETE = "delete"
@@ -44,9 +45,19 @@ def rejection(rows: DataFrame, condition: Column, outcome: str, detail: Column)
     return {name: F.when(applies, tag).otherwise(F.col(name)) for name, tag in tags.items()}
 
 
+def with_filter(tagged: DataFrame, condition: Column) -> DataFrame:
+    """Tag as filtered the kept rows for which the condition isn't true.
+
+    The bare condition stays beside the tag, since Spark can push only that form down to a scan.
+    """
+    checked = tagged.withColumn(_PASSES_FILTER, (F.col(OUTCOME) != KEPT) | condition)
+    return checked.withColumn(OUTCOME, F.when(F.col(_PASSES_FILTER), F.col(OUTCOME)).otherwise(FILTERED))
+
+
 def kept_rows(tagged: DataFrame) -> DataFrame:
     """The rows to write, without metadata."""
-    return strip_metadata(tagged.where(F.col(OUTCOME) == KEPT))
+    passing = tagged.where(_PASSES_FILTER) if _PASSES_FILTER in tagged.columns else tagged
+    return strip_metadata(passing.where(F.col(OUTCOME) == KEPT))
 
 
 def rejected_rows(tagged: DataFrame, *also: Column | str) -> DataFrame:

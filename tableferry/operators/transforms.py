@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from tableferry.functions.json_schema import JSON_TYPE, REQUIRED, SPARK_TYPES, common_type
 from tableferry.operators.columns import METADATA_PREFIX, data_columns, select_exactly
 from tableferry.operators.frames import spread, with_computed
-from tableferry.operators.outcomes import FILTERED, KEPT, OUTCOME, with_outcomes
+from tableferry.operators.outcomes import KEPT, OUTCOME, with_filter, with_outcomes
 from tableferry.scripting.lineage import copied_columns
 from tableferry.scripting.runner import SHAPE, UNTYPED_VALUES, TableMapper, Transform, load_script
 from tableferry.scripting.values import WIDE_INTEGER
@@ -49,6 +49,8 @@ class RowScript:
     lineage: Mapping[str, str] = field(default_factory=dict)
     inherit_by_name: bool = True
 
+    repeatable = False
+
     def __post_init__(self) -> None:
         load_script(self.code)
 
@@ -105,7 +107,8 @@ class RowScript:
     def _map(self, rows: DataFrame, fields: list[StructField]) -> DataFrame:
         carried = [found for found in rows.schema.toNullable() if found.name.startswith(METADATA_PREFIX)]
         output = StructType([*fields, *carried])
-        mapper = TableMapper(self.code, rows.columns, to_arrow_schema(output), self.sources(data_columns(rows)))
+        sources = {name: source for name, source in self.sources(data_columns(rows)).items() if name in output.names}
+        mapper = TableMapper(self.code, rows.columns, to_arrow_schema(output), sources)
         by_position = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
         return by_position.mapInArrow(mapper, output)
 
@@ -140,10 +143,9 @@ def _kinds_by_column(output: DataFrame) -> dict[str, list[str]] | None:
 
 def _inferred_field(name: str, kinds: Sequence[str]) -> StructField:
     json_type = common_type(["integer" if kind == WIDE_INTEGER else kind for kind in kinds])
-    needs_digits_as_text = json_type == "integer" and WIDE_INTEGER in kinds
-    return StructField(
-        name, StringType() if needs_digits_as_text else SPARK_TYPES[json_type], True, {JSON_TYPE: json_type}
-    )
+    # Integers beyond 64 bits keep all their digits as text.
+    spark_type = StringType() if json_type == "integer" and WIDE_INTEGER in kinds else SPARK_TYPES[json_type]
+    return StructField(name, spark_type, True, {JSON_TYPE: json_type})
 
 
 @dataclass(frozen=True)
@@ -151,11 +153,13 @@ class SqlTransform:
     """A filter and computed columns, as SQL text or Columns. No row leaves the JVM.
 
     Rows for which ``where`` isn't true are filtered out. ``columns`` are added, or replace the input
-    of the same name. Both see the input row.
+    of the same name. Both see the input row. Unless ``repeatable`` is off, as it must be for expressions
+    that are random or read the clock, a sync evaluates them where needed and pushes the filter to the scan.
     """
 
     where: str | Column | None = None
     columns: Mapping[str, str | Column] = field(default_factory=dict)
+    repeatable: bool = True
 
     declares_columns = True
 
@@ -167,8 +171,7 @@ class SqlTransform:
         """Tag the rows with their outcomes. ``pin`` fixes the result."""
         output, is_kept = with_outcomes(rows), F.col(OUTCOME) == KEPT
         if self.where is not None:
-            stays = ~is_kept | _expression(self.where)
-            output = output.withColumn(OUTCOME, F.when(stays, F.col(OUTCOME)).otherwise(FILTERED))
+            output = with_filter(output, _expression(self.where))
         output = output.withColumns({name: F.when(is_kept, _expression(value)) for name, value in self.columns.items()})
         return pin(output) if pin else output
 
@@ -194,6 +197,5 @@ def script_lineage(scripts: DataFrame, script_column: str) -> DataFrame:
 
     present = spread(scripts.where(F.col(script_column) != ""))
     analyzed = with_computed(present, _copies=copies(script_column))
-    return analyzed.select("*", F.explode("_copies").alias("output_column", "source_column")).drop(
-        script_column, "_copies"
-    )
+    pairs = F.explode("_copies").alias("output_column", "source_column")
+    return analyzed.select("*", pairs).drop(script_column, "_copies")

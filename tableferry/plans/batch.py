@@ -27,7 +27,7 @@ from tableferry.operators.outcomes import (
     rejected_rows,
     rejection,
 )
-from tableferry.operators.transforms import RowScript
+from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.plans.request import InvalidRequestError, SyncRequest
 from tableferry.sinks.base import DELETED
 from tableferry.sources.base import Stream
@@ -118,15 +118,14 @@ class Batch:
 def prepare_batch(stream: Stream, request: SyncRequest, scratch: Scratch) -> Batch:
     """Apply a request's column rules, transform, types and key to a stream's rows.
 
-    A batch is evaluated several times. So the output of a transform, which may be costly or random,
+    A batch is evaluated several times. So the output of a script, which is costly and may be random,
     and the rows of a source that can change are first written to ``scratch``.
     """
     rows, lineage = _project(stream, request)
-    if transform := request.transform:
-        lineage = {output: lineage[name] for output, name in transform.sources(data_columns(rows)).items()}
-        rows = transform.apply(spread(rows) if isinstance(transform, RowScript) else rows, scratch.materialize)
-    elif not stream.repeatable:
-        rows = scratch.materialize(rows)
+    transform = request.transform or SqlTransform()
+    lineage = {output: lineage[name] for output, name in transform.sources(data_columns(rows)).items()}
+    pin = None if stream.repeatable and transform.repeatable else scratch.materialize
+    rows = transform.apply(spread(rows) if isinstance(transform, RowScript) else rows, pin)
     batch = Batch(request, override_types(rows, request.sql_types))
     return _with_key(batch, stream, lineage) if request.load_method == UPSERT else batch
 

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tableferry.functions.expressions import column
+from tableferry.functions.sql_types import cast_or_null
 from tableferry.operators.columns import METADATA_PREFIX
 
 # An optional boolean column of the rows given to ``merge``: true removes the key.
@@ -88,13 +89,17 @@ def evolve(existing: StructType | None, rows: DataFrame) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the schema's columns and types, with null in those they lack, and their delete flag."""
-    given = {field.name: field.dataType.simpleString() for field in rows.schema}
-
-    def conformed(field):
-        value = column(field.name) if field.name in given else F.lit(None)
-        if given.get(field.name) != field.dataType.simpleString():
-            misfit = F.raise_error(f"A value of {field.name} doesn't fit the type {field.dataType.simpleString()}.")
-            value = F.coalesce(value.try_cast(field.dataType), F.when(value.isNotNull(), misfit))
-        return value.alias(field.name, metadata=field.metadata)
-
-    return rows.select(*map(conformed, schema), *([DELETED] if DELETED in given else []))
+    given = {field.name: field.dataType for field in rows.schema}
+    values = (_fitted(field, given.get(field.name)).alias(field.name, metadata=field.metadata) for field in schema)
+    return rows.select(*values, *([DELETED] if DELETED in given else []))
+
+
+def _fitted(field: StructField, given_type: DataType | None) -> Column:
+    """A column in the field's type. A value that would be lost, or lose its fraction, fails the write."""
+    value, wanted = column(field.name), field.dataType
+    if given_type is None:
+        return F.lit(None).cast(wanted)
+    if given_type.simpleString() == wanted.simpleString():
+        return value
+    misfit = F.raise_error(f"A value of {field.name} doesn't fit the type {wanted.simpleString()}.")
+    return F.coalesce(cast_or_null(value, given_type, wanted), F.when(value.isNotNull(), misfit))

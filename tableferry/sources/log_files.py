@@ -6,6 +6,7 @@ Files are in the natural order of their paths, in which ``log-9`` comes before `
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Any
@@ -18,6 +19,7 @@ from tableferry.logs.messages import SCHEMA, classify, is_delete, is_type
 from tableferry.logs.tables import decode_records
 from tableferry.operators.changes import latest_changes
 from tableferry.operators.columns import strip_metadata
+from tableferry.operators.frames import local_table
 from tableferry.operators.keys import has_null
 from tableferry.sinks.log_files import JOB_SEPARATOR
 from tableferry.sources.base import Stream
@@ -27,17 +29,26 @@ _MAY_BE_SCHEMA = r'(?iu)"schema"|\\u00[4-7]'
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line_text`` below a path, with the ``split`` of a file that holds it and its ``scan_order`` there."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        struct_of(file="_metadata.file_path", offset="_metadata.file_block_start").alias("split"),
+    """Every ``line_text`` below a path, with its ``file``. ``split`` and then ``scan_order`` give the order."""
+    file = F.col("_metadata.file_path").alias("file")
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file).collect()
+    files = local_table(
+        spark, enumerate(sorted((row.file for row in listing), key=_natural_key)), "file_no int, file string"
+    )
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        file,
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line_text"),
     )
+    return lines.join(files, "file", "left").select(
+        "file", F.struct("file_no", "offset").alias("split"), "scan_order", "line_text"
+    )
 
 
-def _split_order() -> Column:
-    padded = F.regexp_replace("split.file", r"\d+", "0" * 20 + "$0")
-    return struct_of(natural_path=F.regexp_replace(padded, r"0+(\d{20})", "$1"), split="split")
+def _natural_key(path: str) -> tuple:
+    parts = re.split(r"([0-9]+)", path)
+    return [int(part) if index % 2 else part for index, part in enumerate(parts)], path
 
 
 def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None) -> DataFrame:
@@ -51,7 +62,7 @@ def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None
     """
     line = F.col("line_text")
     if job_in_path:
-        label, text = F.regexp_extract("split.file", job_in_path, 1), line
+        label, text = F.regexp_extract("file", job_in_path, 1), line
     else:
         label = F.regexp_extract(line, rf"\A-?\d+{JOB_SEPARATOR}", 0)
         text = F.substr(line, F.length(label) + 1)
@@ -59,7 +70,7 @@ def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None
     job = struct_of(id=label.try_cast("bigint"))
     lines = read_text_lines(spark, path).withColumns({"job": job, "line_text": text}).where(~is_blank(line))
 
-    lines_so_far = F.sum("count").over(Window.partitionBy("job").orderBy(_split_order()))
+    lines_so_far = F.sum("count").over(Window.partitionBy("job").orderBy("split"))
     shifts = lines.groupBy("job", "split").count().withColumn("shift", lines_so_far - F.col("count"))
     in_split = F.row_number().over(Window.partitionBy("job", "split").orderBy("scan_order"))
     return (
@@ -86,7 +97,7 @@ class LogSource:
     def open(self, name: str) -> Stream:
         """The table that the log leaves behind: the last record of each key, unless that is a delete."""
         key = self._declarations[name].get("key_properties") or ()
-        place, deleted = F.struct(_split_order(), "scan_order"), is_delete(F.col("record"))
+        place, deleted = F.struct("split", "scan_order"), is_delete(F.col("record"))
         rows = self.records(name, [place.alias("_sdc_place"), deleted.alias("_sdc_is_delete")])
         if key:
             # Records with a null in the key are unrelated to each other, so each is a group of its own.
@@ -97,5 +108,5 @@ class LogSource:
     @cached_property
     def _declarations(self) -> Mapping[str, Mapping[str, Any]]:
         schemas = classify(self._lines.where(F.col("line_text").rlike(_MAY_BE_SCHEMA))).where(is_type(SCHEMA))
-        latest = schemas.groupBy("stream").agg(F.max_by("line_text", F.struct(_split_order(), "scan_order")))
+        latest = schemas.groupBy("stream").agg(F.max_by("line_text", F.struct("split", "scan_order")))
         return {stream: json.loads(line.strip()) for stream, line in latest.collect()}

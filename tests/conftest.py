@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }

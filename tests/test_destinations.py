@@ -12,7 +12,8 @@ from tableferry.database import embedded_database
 from tableferry.jobs.database_syncs import introspect_table
 from tableferry.sinks import jdbc
 from tableferry.sinks.base import DELETED, Commit, ConcurrentWriteError
-from tableferry.sinks.jdbc import POSTGRESQL, DatabaseTable
+from tableferry.sinks.dialects import POSTGRESQL
+from tableferry.sinks.jdbc import DatabaseTable
 from tableferry.sources.jdbc import list_columns
 from tests.support import assert_rows, frame, plan_of
 
@@ -187,9 +188,15 @@ def test_unusable_settings_are_refused(spark):
 
 
 def test_postgresql_columns_take_only_real_type_names(spark):
-    rows = frame(spark, "id string, text string, tags array<int>, at timestamp").withMetadata(
+    rows = frame(spark, "id string, text string, tags array<int>, spot struct<x: int>, at timestamp").withMetadata(
         "id", {"x-sql-datatype": "uuid"}
     )
-    assert list(map(POSTGRESQL.column_type, rows.schema)) == ["uuid", "text", "jsonb", "timestamp with time zone"]
+    assert list(map(POSTGRESQL.column_type, rows.schema)) == [
+        "uuid",
+        "text",
+        "integer[]",
+        "jsonb",
+        "timestamp with time zone",
+    ]
     with pytest.raises(ValueError):
         POSTGRESQL.column_type(rows.withMetadata("id", {"x-sql-datatype": "text); DROP TABLE t; --"}).schema["id"])

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tableferry import SyncRequest
+from tableferry import SqlTransform, SyncRequest
 from tableferry.jobs import inputs
 from tableferry.jobs.registry import all_jobs
 from tableferry.plans.batch import prepare_batch
@@ -35,6 +35,14 @@ def test_a_sync_without_a_transform_is_one_pruned_scan(spark, data_dir):
     assert "Exchange" not in text
 
 
+def test_a_sql_filter_reaches_the_scan(spark, data_dir):
+    stream = inputs.source(spark, data_dir, "orders").open("public-orders")
+    large = SqlTransform(where="total > 5")
+    request = SyncRequest(stream=stream.name, dest_table="t", column_map={"o_totalprice": "total"}, transform=large)
+    text = plan_of(prepare_batch(stream, request, Scratch(spark, "plan")).kept())
+    assert re.search(r"PushedFilters: \[.*GreaterThan\(o_totalprice,5", text)
+
+
 def test_the_bookmark_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(lsn,", plan("scan_changes"))
 

@@ -220,8 +220,9 @@ def test_a_failed_commit_is_reported_and_changes_nothing(bench, write_mode):
     assert_rows(bench.journal.runs().select("job_id", "status"), [(report.job_id, "failed")])
 
 
-def test_a_value_that_does_not_fit_the_destination_fails_the_run(bench):
-    report = bench.seed().snapshot("id string, name string", [("7", "fits"), ("seven", "does not")])
+@pytest.mark.parametrize(("id_type", "ids"), [("string", ("7", "seven")), ("double", (7.0, 7.5))])
+def test_a_value_that_does_not_fit_the_destination_fails_the_run(bench, id_type, ids):
+    report = bench.seed().snapshot(f"id {id_type}, name string", zip(ids, ("fits", "does not")))
     assert report.status == "failed" and "id" in report.error
     assert_rows(bench.table.read(), OLD_ROWS)
 
@@ -293,6 +294,12 @@ def test_deletes_bypass_a_transform_that_drops_everything(bench, transform, decl
     assert bench.table.read().toArrow().to_pylist() == [{"id": 4, "name": "old", **dict.fromkeys(declared_columns)}]
 
 
+def test_deletes_reach_the_destination_past_a_script_that_declares_other_columns(bench):
+    script = RowScript("def transform(record):\n    return {'key': record['id']}", {"key": None})
+    assert bench.changes(CHANGES, hard_delete=True, transform=script).rows_rejected == 0
+    assert_rows(bench.table.read(), [(2,), (3,)])
+
+
 def test_deletes_cannot_be_matched_on_a_computed_key(bench):
     report = bench.changes(
         CHANGES, hard_delete=True, upsert_key=["code"], transform=lambda record: {"code": str(record["id"])}
