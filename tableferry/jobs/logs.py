@@ -41,6 +41,10 @@ INVOICE_SCHEMA = {
     "required": ["id", "company_id", "status", "amount"],
 }
 
+DESTINATION_NAMES = ColumnRules(
+    drop=("email", "memo"), rename={"id": "source_id", "company_id": "id", "updated_at": "modified_at"}
+)
+
 LIVENESS_SCRIPT = '''
 def transform(record):
     if "id" not in record or record.get("status") == "draft":
@@ -97,6 +101,12 @@ def transform_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(rewritten, new_folder(spark, "rewritten-logs"))
 
 
+def transform_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the logs under drops and renames, which each schema's columns, required names and key follow."""
+    rewritten = rewrite.transform_log(read(spark, data_dir, "tap_lines"), rewrite.LogOptions(DESTINATION_NAMES))
+    return save_table(rewritten, new_folder(spark, "rewritten-logs"))
+
+
 def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIVENESS_SCRIPT) -> DataFrame:
     """Rewrite the logs through a row script, with each schema reshaped to fit the script's output."""
     lines, row_script = read(spark, data_dir, "tap_lines"), RowScript(script, inherit_by_name=False)
@@ -106,11 +116,8 @@ def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIV
 
 def project_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, whatever its shape, without personal fields and with the destination's names."""
-    rules = ColumnRules(
-        drop=("email", "memo"), rename={"id": "source_id", "company_id": "id", "updated_at": "modified_at"}
-    )
     modified_at = jsons.as_string(F.try_parse_json(F.try_element_at("fields", F.lit("modified_at"))))
-    projected = records.project_records(read(spark, data_dir, "tap_lines"), rules)
+    projected = records.project_records(read(spark, data_dir, "tap_lines"), DESTINATION_NAMES)
     return projected.select(*LINE_ID, "stream", "field_names", modified_at.alias("modified_at"), "record_json")
 
 

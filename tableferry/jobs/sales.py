@@ -76,6 +76,14 @@ def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the unfinished orders, then upsert those that are no longer pending, with a column more."""
+    request = SyncRequest(stream="public-orders", dest_table="orders", write_mode="upsert")
+    unfinished = replace(request, transform=SqlTransform(where="o_orderstatus <> 'F'"))
+    settled = replace(request, transform=SqlTransform("o_orderstatus <> 'P'", {"is_open": "o_orderstatus = 'O'"}))
+    return sync_into_new_table(inputs.source(spark, data_dir, "orders"), unfinished, settled)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the orders as a message log, and upsert that log into a table on the key and types that it declares."""
     log = new_folder(spark, "orders-log")

@@ -34,16 +34,30 @@ def classify(lines: DataFrame, *members: str) -> DataFrame:
 
     Each line is parsed once. The type is upper-cased, and empty if the message has none.
     """
-    parsed = with_computed(lines, _message=jsons.parse_members(F.col("line_text"), "type", "stream", *members))
     message = F.col("_message")
-    is_message, stream = F.isnotnull(message), jsons.as_string(message["stream"])
+    is_message, spelled_type = F.isnotnull(message), message["type"].cast("string")
+    any_type = F.coalesce(upper(jsons.as_string(message["type"])), F.lit(""))
     # Nearly every type is already one of the usual ones, which is much cheaper to see.
-    spelled, unusual = message["type"].cast("string"), F.coalesce(upper(jsons.as_string(message["type"])), F.lit(""))
-    return with_computed(
-        parsed,
-        message_type=F.when(spelled.isin(RECORD, SCHEMA, STATE), spelled).when(is_message, unusual),
-        stream=F.when(stream != "", stream).when(is_message, DEFAULT_STREAM),
-    ).select(*lines.columns, "message_type", "stream", *(f"_message.{name}" for name in members))
+    message_type = F.when(spelled_type.isin(RECORD, SCHEMA, STATE), spelled_type).when(is_message, any_type)
+    named_stream = F.nullif(jsons.as_string(message["stream"]), F.lit(""))
+
+    parsed = with_computed(lines, _message=jsons.parse_members(F.col("line_text"), "type", "stream", *members))
+    return with_computed(parsed, message_type=message_type).select(
+        *lines.columns,
+        "message_type",
+        F.coalesce(named_stream, F.when(is_message, DEFAULT_STREAM)).alias("stream"),
+        *(f"_message.{name}" for name in members),
+    )
+
+
+def mentioning(lines: DataFrame, word: str) -> DataFrame:
+    """The lines in which a string could hold the word, plainly or through escapes. Far cheaper than parsing all."""
+    return lines.where(F.col("line_text").contains(word) | F.col("line_text").contains("\\"))
+
+
+def possible_schemas(lines: DataFrame) -> DataFrame:
+    """The lines that could be SCHEMA messages: they hold the end of that word in any case, or an escaped letter."""
+    return lines.where(F.col("line_text").rlike(r'(?i)hema"|\\u00[4-7]'))
 
 
 def parse_lines(lines: DataFrame, *members: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tableferry.logs.messages import (
     is_type,
     once_per_line,
     parse_lines,
+    possible_schemas,
     record_fields,
     records,
 )
@@ -115,7 +116,7 @@ def schema_drift(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The SCHEMA messages that add, remove or retype columns against the one before in their sync and stream."""
     run_order = runs.select("job_id", "sync_id", "started_at")
     signatures = F.map_filter(json_schema.type_signatures(F.col("schema")), lambda name, _: is_data_name(name))
-    schemas = parse_lines(lines, "schema").where(is_type(SCHEMA))
+    schemas = parse_lines(possible_schemas(lines), "schema").where(is_type(SCHEMA))
     announced = once_per_line(schemas.select(*LINE_ID, "stream", signatures.alias("columns"))).join(run_order, "job_id")
     timeline = Timeline(lines.join(run_order, "job_id"), ["sync_id"], ["started_at", *LINE_ID])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import bind, first_where, or_empty, struct_of, upper
 from tableferry.functions.runs import succeeded
-from tableferry.logs.messages import CHANGE_POSITION, STATE, records
+from tableferry.logs.messages import CHANGE_POSITION, STATE, mentioning, records
 from tableferry.operators.frames import with_computed
 from tableferry.operators.keys import latest_per_key
 from tableferry.operators.timeline import Timeline, max_before
@@ -112,7 +112,7 @@ def bookmark_regressions(runs: DataFrame) -> DataFrame:
 def changes_after_bookmark(lines: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
     """Per sync and stream: the distinct changes above and not above its saved bookmark, and the next bookmark."""
     position = jsons.as_integer(jsons.member(F.col("record"), CHANGE_POSITION))
-    logged = records(lines).select("job_id", "stream", position.alias("position")).where(F.isnotnull("position"))
+    logged = records(mentioning(lines, CHANGE_POSITION)).select("job_id", "stream", position.alias("position")).dropna()
     changes = logged.join(runs.select("job_id", "sync_id"), "job_id").select("sync_id", "stream", "position").distinct()
     saved = states.select("sync_id", F.inline(bookmarks(F.col("state_json")))).withColumnRenamed("lsn", "bookmark")
     replayed = F.count_if(F.col("position") <= F.col("bookmark"))

@@ -12,7 +12,16 @@ from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import first_label, struct_of
 from tableferry.functions.json_schema import decode_fields, from_json_schema
 from tableferry.functions.runs import succeeded
-from tableferry.logs.messages import LINE_ID, RECORD, classify, is_delete, is_type, records_under_schema
+from tableferry.logs.messages import (
+    DEFAULT_STREAM,
+    LINE_ID,
+    RECORD,
+    classify,
+    is_delete,
+    is_type,
+    mentioning,
+    records_under_schema,
+)
 from tableferry.logs.records import record_texts
 from tableferry.logs.validation import NO_KEY, NO_SCHEMA
 from tableferry.operators.columns import ColumnRules
@@ -32,7 +41,8 @@ def decode_records(
 
     ``schema`` is the stream's JSON Schema. A value that doesn't fit it becomes null, and the row stays.
     """
-    found = classify(spread(lines), "record").where(is_type(RECORD) & (F.col("stream") == stream))
+    candidates = lines if stream == DEFAULT_STREAM else mentioning(lines, stream)
+    found = classify(spread(candidates), "record").where(is_type(RECORD) & (F.col("stream") == stream))
     return found.select(*keep, *decode_fields(F.col("record"), from_json_schema(schema)))
 
 

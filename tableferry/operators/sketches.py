@@ -50,7 +50,8 @@ def hot_keys(rows: DataFrame, key: str, day: Column, min_share: float) -> DataFr
 def distinct_keys_over_time(rows: DataFrame, key: str, day: Column) -> DataFrame:
     """Per ``day`` with a row: about how many different keys it, the week ending with it, and all days so far have.
 
-    The rows are read once, into one sketch per day. The longer periods are unions of those sketches.
+    The rows are read once, into one sketch per day. The longer periods are unions of those sketches,
+    in a window whose size is that of the calendar and not of the data.
     """
     daily = rows.groupBy(day.alias("day")).agg(F.hll_sketch_agg(key, KEY_SKETCH_BITS).alias("sketch"))
     by_day = Window.orderBy(F.unix_date("day"))

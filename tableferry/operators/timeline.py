@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import column, or_empty, rank_among
+from tableferry.functions.expressions import column, or_empty, rank_among, struct_of
 
 SEGMENT_ROWS_SETTING = "spark.tableferry.minSegmentRows"
 DEFAULT_SEGMENT_ROWS = 20_000
@@ -25,6 +24,7 @@ SAMPLES_PER_SEGMENT = 20
 _SEGMENT = "_segment"
 _CUTS = "_cuts"
 _ROWS = "_rows"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -121,71 +121,82 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = self._cut_large_keys(rows)
+        self._cuts = _cut_large_keys(rows, self.keys, self.order)
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per scan. The non-null ``within`` columns divide each key further."""
         groups = [*self.keys, *within]
-        if not self._cuts:
+        if self._cuts is None:
             return self._scan_locally(rows, groups, scans)
 
-        segment = [*groups, _SEGMENT]
-        local = self._scan_locally(self._with_segment(rows), segment, scans)
-        order = F.struct(*self.order)
-        summaries = (
-            local.where(self._among(self._cuts) & F.isnotnull(_SEGMENT))
-            .groupBy(*segment)
-            .agg(*(scan.summarize(scan.value, F.col(name), order).alias(name) for name, scan in scans.items()))
-        )
-        across = Window.partitionBy(*groups).orderBy(_SEGMENT)
-        carried = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
-        return (
-            local.join(summaries.select(*segment, carried.alias("_carried")), segment, "left")
-            .withColumns({name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
-            .select(*map(column, rows.columns), *scans)
-        )
+        local = self._scan_locally(self._with_segment(rows), [*groups, _SEGMENT], scans)
+        merged = (scan.merge(F.col(name), F.col(_CARRIED)[name]).alias(name) for name, scan in scans.items())
+        completed = local.join(self._carries(local, groups, scans), [*groups, _SEGMENT], "left")
+        return completed.select(*map(column, rows.columns), *merged)
 
     def _scan_locally(self, rows: DataFrame, groups: list[str], scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*self.order)
         return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
-        cuts = rows.sparkSession.createDataFrame(self._cuts, self._cuts_schema)
-        rank = rank_among(F.struct(*self.order), F.col(_CUTS), max(map(len, self._cuts[_CUTS])))
-        return (
-            rows.join(F.broadcast(cuts), self.keys, "left")
-            .withColumn(_SEGMENT, F.when(F.isnotnull(_CUTS), rank))
-            .drop(_CUTS)
+        """Number the segments of each large key. The rows of other keys get null."""
+        most_cuts = max(map(len, self._cuts.values[_CUTS]))
+        segment = F.when(F.isnotnull(_CUTS), rank_among(F.struct(*self.order), F.col(_CUTS), most_cuts))
+        return rows.join(self._cuts.broadcast(), self.keys, "left").withColumn(_SEGMENT, segment).drop(_CUTS)
+
+    def _carries(self, local: DataFrame, groups: list[str], scans: dict[str, Scan]) -> DataFrame:
+        """One row per segment, with what each scan sees in the key's other segments."""
+        order, across = F.struct(*self.order), Window.partitionBy(*groups).orderBy(_SEGMENT)
+        summaries = (
+            local.where(self._cuts.may_hold(self.keys[0]) & F.isnotnull(_SEGMENT))
+            .groupBy(*groups, _SEGMENT)
+            .agg(*(scan.summarize(scan.value, F.col(name), order).alias(name) for name, scan in scans.items()))
         )
+        carried = struct_of(**{name: scan.over(F.col(name), across) for name, scan in scans.items()})
+        return summaries.select(*groups, _SEGMENT, carried.alias(_CARRIED))
 
-    def _cut_large_keys(self, rows: DataFrame) -> pa.Table | None:
-        """The large keys with their cut points. The segment budget, not the data, bounds both numbers.
-
-        A key outside the ``budget`` largest ones holds less than one segment's share of all rows. A
-        sample only places the cuts; wherever they fall, the scans give the same result.
-        """
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-        budget = SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias(_ROWS)).where(F.col(_ROWS) > min_rows)
-        large = sizes.orderBy(F.desc(_ROWS)).limit(budget).toArrow()
-        if not large:
-            return None
-
-        segment_rows = max(min_rows, sum(large[_ROWS].to_pylist()) // budget)
-        stride = min(SAMPLES_PER_SEGMENT, segment_rows)
-        sampled = F.sort_array(F.collect_set(F.struct(*self.order)))
-        cuts = (
-            rows.where(self._among(large))
-            .join(F.broadcast(spark.createDataFrame(large, sizes.schema)), self.keys, "left_semi")
-            .select(*self.keys, *self.order)
-            .sample(stride / segment_rows, seed=0)
-            .groupBy(*self.keys)
-            .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias(_CUTS))
-        )
-        self._cuts_schema = cuts.schema.toNullable()
-        return cuts.toArrow()
 
-    def _among(self, large: pa.Table) -> Column:
-        """A coarse test for the large keys that Spark can push down to the scan."""
-        return F.col(self.keys[0]).isin(large[self.keys[0]].unique().to_pylist())
+class _LargeKeys:
+    """A table with one row per large key, fetched so that every use sees the same rows.
+
+    Its size is bounded by the number of shuffle partitions, not by the data.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.values = rows.toArrow()
+        self._rows = rows
+
+    def broadcast(self) -> DataFrame:
+        return F.broadcast(self._rows.sparkSession.createDataFrame(self.values, self._rows.schema.toNullable()))
+
+    def may_hold(self, key: str) -> Column:
+        """A coarse test on one key column, which Spark can push down to the scan."""
+        return F.col(key).isin(self.values[key].unique().to_pylist())
+
+
+def _cut_large_keys(rows: DataFrame, keys: list[str], order: list[str]) -> _LargeKeys | None:
+    """The large keys with their cut points, or ``None`` if there are none.
+
+    A key outside the ``budget`` largest ones holds less than one segment's share of all rows. A
+    sample only places the cuts; wherever they fall, the scans give the same result.
+    """
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    budget = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS))
+    large = _LargeKeys(sizes.where(F.col(_ROWS) > min_rows).orderBy(F.desc(_ROWS)).limit(budget))
+    if not large.values:
+        return None
+
+    segment_rows = max(min_rows, sum(large.values[_ROWS].to_pylist()) // budget)
+    stride = min(SAMPLES_PER_SEGMENT, segment_rows)
+    sampled = F.sort_array(F.collect_set(F.struct(*order)))
+    cuts = _LargeKeys(
+        rows.where(large.may_hold(keys[0]))
+        .join(large.broadcast(), keys, "left_semi")
+        .select(*keys, *order)
+        .sample(stride / segment_rows, seed=0)
+        .groupBy(*keys)
+        .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias(_CUTS))
+    )
+    return cuts if cuts.values else None

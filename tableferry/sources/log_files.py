@@ -15,18 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.expressions import is_blank, struct_of
-from tableferry.logs.messages import SCHEMA, classify, is_delete, is_type
+from tableferry.logs.messages import SCHEMA, classify, is_delete, is_type, possible_schemas
 from tableferry.logs.tables import decode_records
-from tableferry.operators.changes import latest_changes
 from tableferry.operators.columns import strip_metadata
 from tableferry.operators.frames import local_table
-from tableferry.operators.keys import has_null
+from tableferry.operators.keys import has_null, latest_per_key
 from tableferry.sinks.log_files import JOB_SEPARATOR
 from tableferry.sources.base import Stream
 
-# Only a line that holds this word, or an escaped letter, can be a SCHEMA message.
-_MAY_BE_SCHEMA = r'(?iu)"schema"|\\u00[4-7]'
-
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line_text`` below a path, with its ``file``. ``split`` and then ``scan_order`` give the order."""
@@ -102,11 +98,11 @@ class LogSource:
         if key:
             # Records with a null in the key are unrelated to each other, so each is a group of its own.
             rows = rows.withColumn("_sdc_alone", F.when(has_null(key), F.col("_sdc_place")))
-            rows = latest_changes(rows, [*key, "_sdc_alone"], "_sdc_place")
+            rows = latest_per_key(rows, [*key, "_sdc_alone"], ["_sdc_place"])
         return Stream(name, strip_metadata(rows.where(~F.col("_sdc_is_delete"))), key, repeatable=False)
 
     @cached_property
     def _declarations(self) -> Mapping[str, Mapping[str, Any]]:
-        schemas = classify(self._lines.where(F.col("line_text").rlike(_MAY_BE_SCHEMA))).where(is_type(SCHEMA))
+        schemas = classify(possible_schemas(self._lines)).where(is_type(SCHEMA))
         latest = schemas.groupBy("stream").agg(F.max_by("line_text", F.struct("split", "scan_order")))
         return {stream: json.loads(line.strip()) for stream, line in latest.collect()}

@@ -179,10 +179,16 @@ def decode_log_records(tables):
             )
 
 
-def project_log_records(tables):
+def with_destination_names(members):
     new_names = {"id": "source_id", "company_id": "id", "updated_at": "modified_at"}
+    return {
+        new_names.get(name, name): members[name] for name in without_metadata(members) if name not in ("email", "memo")
+    }
+
+
+def project_log_records(tables):
     for line in of_type(tables, "RECORD"):
-        record = {new_names.get(name, name): line.data[name] for name in line.data if name not in ("email", "memo")}
+        record = with_destination_names(line.record)
         yield *line.id, line.stream, sorted(record), text_or_none(record, "modified_at"), Json(record)
 
 
@@ -379,3 +385,22 @@ def check_required(tables):
     invoices = list(decode_log_records(tables))
     for index, name in enumerate(("invoice_id", "company_id", "status", "amount"), start=2):
         yield name, sum(invoice[index] is None for invoice in invoices), len(invoices)
+
+
+def transform_messages(tables):
+    for line in (line for line in all_lines(tables) if not line.is_blank):
+        message, names, key = copy.deepcopy(line.message), None, None
+        if line.type == "RECORD":
+            message["record"] = with_destination_names(line.record)
+            names = sorted(message["record"])
+        if line.type == "SCHEMA":
+            schema = get(message, "schema", dict)
+            required = list(with_destination_names(dict.fromkeys(strings(schema, "required"))))
+            schema.pop("required", None)
+            schema.update({"required": required} if required else {})
+            schema.update({"properties": with_destination_names(properties(message))} if properties(message) else {})
+            names = sorted(properties(message))
+            message["key_properties"] = key = list(
+                with_destination_names(dict.fromkeys(strings(message, "key_properties")))
+            )
+        yield *line.id, line.type, names, key, line.text.strip(SPACE) if message is None else output_line(message)
