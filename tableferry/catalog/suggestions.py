@@ -38,7 +38,9 @@ def suggest_column_maps(
     syncs = scratch.materialize(latest.withColumn("habits", _habits(F.col("renames"))))
 
     candidates = _candidates(_unplaced_columns(syncs, listing), _common_habits(syncs, min_confidence))
-    plausible = candidates.where(F.col("confidence") >= min_confidence).repartition("sync_id")
+    # A new name that doesn't contain the old one is believed only if the types agree too.
+    is_related = F.col("same_type") | F.col("dest_column").contains(F.col("source_column"))
+    plausible = candidates.where(is_related & (F.col("confidence") >= min_confidence)).repartition("sync_id")
     return _best_for(_best_for(plausible, "source_column"), "dest_column")
 
 

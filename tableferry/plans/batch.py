@@ -101,13 +101,11 @@ class Batch:
         """The one row per key that a merge has to apply."""
         if not self.request.reads_changes:
             return self.kept() if self.has_unique_key else latest_per_key(self.kept(), self.key, self.request.order_by)
-        outcome, names = F.col(OUTCOME), data_columns(self.rows) if self.knows_columns else self.key
-        if self.has_deletes:
-            live = self.rows.where(outcome.isin(*LIVE)).select(
-                *map(column, names), POSITION, (outcome == DELETE).alias(DELETED)
-            )
-        else:
-            live = self.rows.where(outcome == KEPT).select(*map(column, names), POSITION)
+        names = data_columns(self.rows) if self.knows_columns else self.key
+        live = self.rows.where(F.col(OUTCOME).isin(*LIVE))
+        live = live.select(*map(column, names), POSITION, (F.col(OUTCOME) == DELETE).alias(DELETED))
+        if not self.has_deletes:
+            live = live.where(~F.col(DELETED)).drop(DELETED)
         return changes.latest_changes(live, self.key, POSITION)
 
     @property

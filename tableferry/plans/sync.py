@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ from tableferry.plans.batch import Batch, prepare_batch
 from tableferry.plans.bookmarks import read_bookmark, with_bookmark
 from tableferry.plans.journal import Journal, RunReport
 from tableferry.plans.request import SyncRequest
-from tableferry.sinks.base import Commit, Destination, Target
+from tableferry.sinks.base import PLAIN_COMMIT, Commit, Destination, Target
 from tableferry.sources.base import Source, open_stream
 from tableferry.storage import Scratch
 
@@ -91,15 +92,15 @@ class Replicator:
         started = time.monotonic()
         stop = stop or StopSignal(self.source.spark)
         report = RunReport(job_id or uuid.uuid4().hex, request.method, f"{request.dest_schema}.{request.dest_table}")
-
-        def guard() -> None:
-            if before_commit:
-                before_commit()
-            stop.check()
-
         try:
             with stop.watching(), Scratch(self.source.spark, "sync") as scratch:
-                self._sync(request, report, scratch, guard, snapshot_bookmark)
+                batch, commit = self._prepare(request, report, scratch, snapshot_bookmark)
+                stop.check()
+                guarded = replace(commit, guard=partial(_last_checks, before_commit, stop))
+                report.rows_deleted = _load(batch, self.destination(request), guarded, scratch)
+                report.rows_upserted = batch.tally.kept
+                if commit.state is not None:
+                    report.lsn_end = read_bookmark(commit.state, request.bookmark_name or report.stream)
         except Exception as error:
             if stop.is_set:
                 report = replace(report, status=INTERRUPTED, rows_read=0, rows_dropped=0, rows_rejected=0)
@@ -132,14 +133,13 @@ class Replicator:
         reports = {index: report for queue in pending for index, report in queue.result().items()}
         return [reports[index] for index in range(len(requests))]
 
-    def _sync(
-        self, request: SyncRequest, report: RunReport, scratch: Scratch, guard: Callable[[], None], bookmark: int | None
-    ) -> None:
-        """Do the work, filling in the report as facts become known."""
+    def _prepare(
+        self, request: SyncRequest, report: RunReport, scratch: Scratch, snapshot_bookmark: int | None
+    ) -> tuple[Batch, Commit]:
+        """Read, reshape and quarantine, filling in the report. Gives the batch and the state to commit with it."""
         stream = open_stream(self.source, request.stream)
         report.stream = stream.name
-        destination, bookmark_name = self.destination(request), request.bookmark_name or stream.name
-        state = destination.state()
+        state, bookmark_name = self.destination(request).state(), request.bookmark_name or stream.name
         if request.reads_changes:
             report.lsn_end = read_bookmark(state, bookmark_name)
             stream = replace(stream, rows=changes_after(stream.rows, report.lsn_end))
@@ -151,14 +151,16 @@ class Replicator:
         if tally.rejected:
             self.journal.quarantine(report.job_id, batch.rejects())
 
-        bookmark = tally.last_position if request.reads_changes else bookmark
-        commit = Commit(guard=guard)
-        if bookmark is not None:
-            commit = Commit(with_bookmark(state, bookmark_name, bookmark), state, guard)
-        report.rows_deleted = _load(batch, destination, commit, scratch)
-        report.rows_upserted = tally.kept
-        if bookmark is not None:
-            report.lsn_end = bookmark
+        bookmark = tally.last_position if request.reads_changes else snapshot_bookmark
+        if bookmark is None:
+            return batch, PLAIN_COMMIT
+        return batch, Commit(with_bookmark(state, bookmark_name, bookmark), expected_state=state)
+
+
+def _last_checks(before_commit: Callable[[], None] | None, stop: StopSignal) -> None:
+    if before_commit:
+        before_commit()
+    stop.check()
 
 
 def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scratch) -> int:
@@ -186,6 +188,5 @@ def _needs_write_without_rows(batch: Batch, destination: Destination) -> bool:
         return batch.knows_columns
     if request.load_method == OVERWRITE:
         return not (batch.tally.read or request.reads_changes or request.transform)
-    return (
-        batch.has_deletes or (batch.knows_columns and not set(batch.kept().columns) <= set(destination.read().columns))
-    )
+    adds_columns = batch.knows_columns and not set(batch.kept().columns) <= set(destination.read().columns)
+    return batch.has_deletes or adds_columns

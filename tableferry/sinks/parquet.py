@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.functions.expressions import column
 from tableferry.operators.frames import local_table
+from tableferry.operators.keys import latest_per_key
 from tableferry.sinks.base import DELETED, PLAIN_COMMIT, Commit, ConcurrentWriteError, conform, evolve
 from tableferry.storage import Location
 
@@ -102,7 +103,11 @@ class ParquetTable:
         if base.schema and (absent := [name for name in key if name not in base.schema.names]):
             raise ValueError(f"The table lacks the key columns {absent}, so no change could match its rows.")
         schema = evolve(base.schema, changes)
+        recasts_key = any(changes.schema[name].dataType != schema[name].dataType for name in key)
         changes = conform(changes, schema)
+        if recasts_key:
+            # Keys that differed as they were given, such as "7" and "07", can be equal in the table's type.
+            changes = latest_per_key(changes, key)
         rows = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
         touched, untouched, deleted = self._split_files(base.paths, schema, changes, key)
         if touched:
@@ -141,10 +146,9 @@ class ParquetTable:
             return paths, [], 0
         keys = list(map(column, key))
         file = F.substring_index(current.metadataColumn("_metadata")["file_path"], "/", -2)
-        hits = current.select(*keys, file.alias("_sdc_file")).join(
-            changes.select(*keys, (F.col(DELETED) if has_deletes else F.lit(False)).alias(DELETED)), list(key)
-        )
-        deleted_per_file = dict(hits.groupBy("_sdc_file").agg(F.count_if(DELETED)).collect())
+        stored = current.select(*keys, file.alias("_sdc_file"))
+        changed = changes.select(*keys, DELETED if has_deletes else F.lit(False).alias(DELETED))
+        deleted_per_file = dict(stored.join(changed, list(key)).groupBy("_sdc_file").agg(F.count_if(DELETED)).collect())
         untouched = [name for name in files if name not in deleted_per_file]
         return list(deleted_per_file) if untouched else paths, untouched, sum(deleted_per_file.values())
 

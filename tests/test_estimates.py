@@ -196,6 +196,6 @@ def test_renames_are_learned_from_other_syncs_only(spark):
 
 def test_most_suggested_renames_are_ones_that_the_sync_really_uses(spark, history):
     found = catalogs.suggest_column_maps(spark, history.folder).collect()
-    assert len(found) > 300 and statistics.fmean(row.already_mapped for row in found) > 0.6
+    assert len(found) > 300 and statistics.fmean(row.already_mapped for row in found) > 0.75
     for side in ("source_column", "dest_column"):
         assert len({(row.sync_id, row[side]) for row in found}) == len(found)

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tableferry import Journal, ParquetTable, Stream, SyncRequest
 from tableferry.streaming import changes, logs
-from tableferry.streaming.replay import drain
-from tests.support import assert_rows, frame
+from tableferry.streaming.replay import Replay, backfill, drain
+from tests.support import assert_rows, frame, rows_of
 
 NOON = datetime(2025, 3, 1, 12)
 FEED = "lsn bigint, op string, id bigint, name string, committed_at timestamp_ntz, _sdc_extracted_at timestamp_ntz"
@@ -97,3 +97,15 @@ def test_each_stream_can_be_read_alone_whatever_its_name(spark, tmp_path):
     drain(routed.writer(inbox.stream), str(tmp_path / "checkpoint"))
     for number, name in enumerate(names):
         assert_rows(routed.records(name).select("line_no", "stream"), [(number, name)])
+
+
+def test_a_backfill_delivers_every_row_once_over_several_batches_and_a_restart(spark, tmp_path):
+    replay, batches = Replay(spark.range(300, numPartitions=2), str(tmp_path / "replay")), {}
+
+    def note(rows, batch_id):
+        (running,) = spark.streams.active
+        batches[batch_id] = running.runId, rows_of(rows)
+
+    backfill(replay.stream().writeStream.foreachBatch(note), [replay], str(tmp_path / "checkpoint"))
+    assert list(batches) == [0, 1, 2] and batches[0][0] != batches[1][0] == batches[2][0]
+    assert_rows([row for _, rows in batches.values() for row in rows], zip(range(300)))

@@ -166,7 +166,8 @@ def test_an_upsert_without_its_whole_key_fails(bench, options):
 def test_keys_that_a_script_or_a_conversion_makes_equal_become_one_row(bench):
     bench.snapshot(ROWS, [(2, "a"), (3, "b")], write_mode="upsert", transform=lambda row: {**row, "id": row["id"] // 2})
     bench.snapshot("id string, name string", [("7", "a"), ("07", "b")], write_mode="upsert", sql_types={"id": "bigint"})
-    assert_rows(bench.table.read(), [(1, "b"), (7, "b")])
+    bench.snapshot("id string, name string", [("8", "a"), ("08", "b")], write_mode="upsert")
+    assert_rows(bench.table.read(), [(1, "b"), (7, "b"), (8, "b")])
 
 
 def test_rows_and_counts_are_right_when_every_task_dies_once(bench):
