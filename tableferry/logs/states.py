@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_text, jsons
-from tableferry.functions.expressions import bind, first_where, or_empty, struct_of, upper
+from tableferry.functions.expressions import bind, first_where, last_wins_map, or_empty, struct_of, upper
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import CHANGE_POSITION, STATE, mentioning, records
 from tableferry.operators.frames import with_computed
@@ -111,13 +111,19 @@ def bookmark_regressions(runs: DataFrame) -> DataFrame:
 
 def changes_after_bookmark(lines: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
     """Per sync and stream: the distinct changes above and not above its saved bookmark, and the next bookmark."""
+    saved = bind(bookmarks(F.col("state_json")), lambda found: last_wins_map(found["stream"], found["lsn"]))
+    # Bookmarks are attached to the runs, so that the changes are never partitioned by their stream alone.
+    jobs = runs.select("job_id", "sync_id").join(states.select("sync_id", saved.alias("saved")), "sync_id", "left")
+
     position = jsons.as_integer(jsons.member(F.col("record"), CHANGE_POSITION))
-    logged = records(mentioning(lines, CHANGE_POSITION)).select("job_id", "stream", position.alias("position")).dropna()
-    changes = logged.join(runs.select("job_id", "sync_id"), "job_id").select("sync_id", "stream", "position").distinct()
-    saved = states.select("sync_id", F.inline(bookmarks(F.col("state_json")))).withColumnRenamed("lsn", "bookmark")
     replayed = F.count_if(F.col("position") <= F.col("bookmark"))
     return (
-        changes.join(saved, ["sync_id", "stream"], "left")
+        records(mentioning(lines, CHANGE_POSITION))
+        .select("job_id", "stream", position.alias("position"))
+        .where(F.isnotnull("position"))
+        .join(jobs, "job_id")
+        .select("sync_id", "stream", F.try_element_at("saved", F.col("stream")).alias("bookmark"), "position")
+        .distinct()
         .groupBy("sync_id", "stream", "bookmark")
         .agg(
             (F.count("*") - replayed).alias("new_changes"),
