@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +33,21 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def exact_column_names(spark: SparkSession) -> Iterator[None]:
-    """Let tables hold columns whose names differ only in case, for the duration of the block."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tables hold columns whose names differ only in case, for the duration of the block."""
+    return session_settings(spark, {"spark.sql.caseSensitive": "true"})

@@ -45,8 +45,7 @@ class Location:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def _glob(self, pattern: str):
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.path)
-        return self._files.globStatus(Location(self.spark, f"{literal}/{pattern}")._path) or []
+        return self._files.globStatus(Location(self.spark, f"{glob_literal(self.path)}/{pattern}")._path) or []
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -73,6 +72,17 @@ class Location:
             raise FileExistsError(target.path)
 
 
+def glob_literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}," else char for char in path)
+
+
+def stream_path(path: str) -> str:
+    """The path of a table for a file stream, which takes a single file only if it is given as a pattern."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{glob_literal(parent)}/{{{glob_literal(name)}}}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate tables that every executor can reach and that outlives them.
 
@@ -112,10 +122,16 @@ class Scratch:
         self._folder = new_folder(spark, label)
         self._tables = 0
 
+    def new_path(self) -> str:
+        """An unused path that is removed with the tables."""
+        self._tables += 1
+        return f"{self._folder}/{self._tables}"
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and cut their lineage."""
-        self._tables += 1
-        return save_table(rows, f"{self._folder}/{self._tables}")
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """``materialize``, with aggregates of the rows taken in the same pass."""
