@@ -89,7 +89,7 @@ def _preview(options: argparse.Namespace) -> None:
     """Show the first rows that each sync of the setup would write."""
     source = _source(build_session(), options.setup["source"])
     for request in options.setup["syncs"]:
-        shaping = {name: getattr(request, name) for name in ("drop_columns", "column_map", "transform")}
+        shaping = {name: getattr(request, name) for name in ("drop_columns", "column_map", "transform", "sql_types")}
         shown = preview(source, request.stream, limit=options.limit, **shaping)
         print(f"{request.stream}: {shown.total} rows with the columns {shown.columns}")
         shown.rows.show(shown.total)

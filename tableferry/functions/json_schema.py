@@ -216,7 +216,7 @@ def decode(value: Column, data_type: T.DataType, non_finite: bool = True) -> Col
         case T.IntegralType():
             return jsons.as_integer(value).try_cast(data_type)
         case T.FractionalType():
-            fits = jsons.kind(value).isin("integer", "number")
+            fits = jsons.is_number(value)
             if non_finite and not isinstance(data_type, T.DecimalType):
                 fits = fits | jsons.as_string(value).isin(*_NON_FINITE)
             return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))

@@ -7,19 +7,17 @@ exact text of its value. Numbers of any size and the order of nested members the
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import bind, last_wins_map
-
-# Values are cut out of the text up to this depth of nesting. Deeper ones are parsed and printed again.
-_CUT_DEPTH = 12
+from tableferry.functions.expressions import bind, first_label, last_wins_map, struct_of, trim
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_CONTAINER = reduce(lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]', range(_CUT_DEPTH), "(?!)")
-_NEXT_MEMBER = rf'\G[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|{_CONTAINER}|[\w.+-]++)\s*+'
+_FLAT_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
+# A bracket, comma or colon, and all that follows it without changing the depth of nesting.
+_STEP = rf'[\[\]{{}},:](?:{_STRING}|[^"\[\]{{}},:]++|{_FLAT_CONTAINER})*+'
+_SCALAR_OR_OTHER = rf'{_STRING}|[-\d][-+.\deE]*+|[^-"\d]++'
 _NEXT_SPACE = rf'\G((?:{_STRING}|[^"\s]++)*+)\s++'
 
 
@@ -27,17 +25,89 @@ def member_texts(text: Column) -> Column:
     """The member texts of an object that isn't padded. Any other value, or null, has none."""
 
     def split(source: Column) -> Column:
-        def paired(parts: Column) -> Column:
-            names, values = parts[0], parts[1]
-            printed = F.transform_values(F.from_json(source, "map<string,variant>"), lambda _, value: F.to_json(value))
-            return F.when(F.size(values) == F.size(names), last_wins_map(names, values)).otherwise(printed)
+        def paired(found: Column) -> Column:
+            def value(_name: Column, number: Column) -> Column:
+                colon, end = found["edges"][2 * number], found["edges"][2 * number + 1]
+                return trim(F.substr(found["bytes"], colon + 1, end - colon - 1).cast("string"))
+
+            return bind(F.transform(found["names"], value), lambda values: last_wins_map(found["names"], values))
 
-        parts = F.array(F.json_object_keys(source), F.regexp_extract_all(source, F.lit(_NEXT_MEMBER)))
-        return F.when(source.startswith("{"), bind(parts, paired)).otherwise(F.create_map())
+        found = struct_of(names=F.json_object_keys(source), edges=_value_edges(source), bytes=source.cast("binary"))
+        return F.when(source.startswith("{"), bind(found, paired)).otherwise(F.create_map())
 
     return bind(text, split)
 
 
+def _value_edges(source: Column) -> Column:
+    """The byte positions of the colon before each of an object's own values, and of the mark after it."""
+
+    def advance(seen: Column, step: Column) -> Column:
+        opens, closes = step.startswith("{") | step.startswith("["), step.startswith("}") | step.startswith("]")
+        is_edge = (seen["depth"] == 1) & ~opens
+        return struct_of(
+            depth=seen["depth"] + first_label({1: opens, -1: closes}, 0),
+            at=seen["at"] + F.octet_length(step),
+            edges=F.when(is_edge, F.concat(seen["edges"], F.array(seen["at"]))).otherwise(seen["edges"]),
+        )
+
+    start = struct_of(depth=F.lit(0), at=F.lit(1), edges=F.array().cast("array<int>"))
+    return F.aggregate(F.regexp_extract_all(source, F.lit(_STEP), 0), start, advance)["edges"]
+
+
+def kind(text: Column) -> Column:
+    """A value's JSON type; a missing one is null. An integer of any size is written without fraction or exponent."""
+    kinds = {
+        "string": text.startswith('"'),
+        "null": F.isnull(text) | (text == "null"),
+        "boolean": text.isin("true", "false"),
+        "object": text.startswith("{"),
+        "array": text.startswith("["),
+        "number": text.contains(".") | text.contains("e") | text.contains("E"),
+    }
+    return first_label(kinds, "integer")
+
+
+def member_kinds(texts: Column) -> Column:
+    """The members with their JSON types in place of their texts."""
+    return F.transform_values(texts, lambda _, text: kind(text))
+
+
+def unquoted(text: Column) -> Column:
+    """The content of a string, and the text of any other value."""
+    return F.when(text.startswith('"'), F.parse_json(text).cast("string")).otherwise(text)
+
+
+def identity(text: Column) -> Column:
+    """A text that is the same for equal values, whatever their escapes, order of members and spelling of numbers."""
+
+    def as_marked_string(token: Column) -> Column:
+        return (
+            F.when(token.startswith('"'), F.concat(F.lit('"s'), F.substr(token, F.lit(2))))
+            .when(token.rlike(r"\A[-\d]"), F.concat(F.lit('"n'), _number_identity(token), F.lit('"')))
+            .otherwise(token)
+        )
+
+    # A variant sorts members and resolves escapes. It would also round numbers, so they pass through it as strings.
+    marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_SCALAR_OR_OTHER), 0), as_marked_string), "")
+    return bind(marked, lambda value: F.coalesce(F.to_json(F.try_parse_json(value)), value))
+
+
+def _number_identity(number: Column) -> Column:
+    """The sign, the significant digits, and the power of ten that the first of them stands for."""
+
+    def scientific(parts: Column) -> Column:
+        unsigned = F.ltrim(parts[0], F.lit("-"))
+        digits = F.replace(unsigned, F.lit("."))
+        leading_zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+        exponent = F.coalesce(F.get(parts, 1), F.lit("0")).try_cast("decimal(37)")
+        power = exponent + (F.length(F.substring_index(unsigned, ".", 1)) - leading_zeros)
+        sign = F.when(number.startswith("-"), "-").otherwise("")
+        spelled = F.concat(sign, F.btrim(digits, F.lit("0")), F.lit("e"), power.cast("string"))
+        return F.when(leading_zeros == F.length(digits), "0").otherwise(F.coalesce(spelled, number))
+
+    return bind(F.split(number, "[eE]"), scientific)
+
+
 def member_text(texts: Column, name: str) -> Column:
     """The text of one member, or null."""
     return F.try_element_at(texts, F.lit(name))

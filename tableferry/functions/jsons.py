@@ -21,19 +21,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Variant type names and the JSON types they stand for. Integers beyond 64 bits are whole decimals;
-# every name that is not listed is a number with a fraction or an exponent.
-_KINDS = {
-    "STRING": "string",
-    "BIGINT": "integer",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    **{f"DECIMAL({digits},0)": "integer" for digits in range(19, 39)},
-}
-_KINDS_SQL = "map({})".format(", ".join(f"'{name}', '{kind}'" for name, kind in _KINDS.items()))
-
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one JSON object, else null."""
@@ -69,18 +56,9 @@ def trim_document(text: Column) -> Column:
     return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(trim(text))
 
 
-def kind(value: Column) -> Column:
-    """The JSON type: null (also if missing), boolean, integer, number, string, array or object.
-
-    An integer is written without fraction or exponent, in up to 38 digits.
-    """
-    name = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(F.expr(_KINDS_SQL), name), F.lit("number"))
-
-
-def member_kinds(object_members: Column) -> Column:
-    """A map of members with their JSON types in place of their values."""
-    return F.transform_values(object_members, lambda _, value: kind(value))
+def is_number(value: Column) -> Column:
+    """Whether the value is a number. Only its text tells a long integer from a fraction: see ``json_text.kind``."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def has_value(value: Column) -> Column:

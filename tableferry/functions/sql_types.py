@@ -77,8 +77,9 @@ class SqlType:
             return self.parse(value)
         if not isinstance(self.spark_type, T.StringType):
             return cast_or_null(value, value_type, self.spark_type)
-        is_nested = isinstance(value_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
-        return self.parse(F.to_json(value) if is_nested else value.cast("string"))
+        if self.base in _DECIMAL_NAMES and isinstance(value_type, T.NumericType):
+            return _number_text(value, value_type)
+        return self.parse(F.to_json(value) if is_nested(value_type) else value.cast("string"))
 
     def parse(self, text: Column) -> Column:
         """Text as this type, or null. White space around anything but plain text is ignored."""
@@ -106,6 +107,20 @@ class SqlType:
         return text.cast(target)
 
 
+def is_nested(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+
+
+def _number_text(value: Column, value_type: T.DataType) -> Column:
+    """A finite number's exact text, with an exponent only beyond 18 whole or 20 fraction digits."""
+    if not isinstance(value_type, (T.FloatType, T.DoubleType)):
+        return value.cast("string")
+    text = F.when(F.abs(value) < float("inf"), value.cast("string"))
+    plain = text.try_cast(T.DecimalType(MAX_DECIMAL_DIGITS, 20))
+    spelled_out = F.regexp_replace(plain.cast("string"), r"\A(-?\d+(?:\.\d*[1-9])?)\.?0*\z", "$1")
+    return F.when(text.contains("E") & (plain.cast(value_type) == value), spelled_out).otherwise(text)
+
+
 def cast_or_null(value: Column, value_type: T.DataType, target: T.DataType) -> Column:
     """``try_cast`` that also refuses to cut the fraction off a number."""
     converted = value.try_cast(target)

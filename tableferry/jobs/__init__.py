@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder that holds its input tables, and gives a DataFrame.
 
-Jobs never change their inputs. What they write goes to a new folder under ``spark.checkpoint.dir``.
+Jobs never change their inputs. What they write goes to a new folder: see ``outputs.output_folder``.
 """
 
 from importlib import resources

@@ -11,16 +11,16 @@ from tableferry.catalog import connections, discovery, introspection, outputs, s
 from tableferry.catalog.requests import ACCEPTED, validate_requests
 from tableferry.functions.expressions import first_label
 from tableferry.jobs.inputs import read, read_all
-from tableferry.jobs.outputs import save_result
+from tableferry.jobs.outputs import output_folder, save_result
 from tableferry.operators import transforms
 from tableferry.sinks.parquet import ParquetTable
-from tableferry.storage import new_folder, save_table
+from tableferry.storage import save_table
 
 
 def validate_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve and check every request. Refused ones are written apart from accepted ones."""
     checked = validate_requests(read(spark, data_dir, "sync_requests"))
-    table = ParquetTable(spark, new_folder(spark, "checked-requests"), partition_by=["decision"])
+    table = ParquetTable(spark, output_folder(spark, "checked-requests"), partition_by=["decision"])
     table.overwrite(checked.withColumn("decision", first_label({ACCEPTED: F.col("verdict") == ACCEPTED}, "refused")))
     return table.read().drop("decision")
 
@@ -32,7 +32,7 @@ def resolve_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_streams(spark: SparkSession, data_dir: str, schema_filter: str | None = "public") -> DataFrame:
     """The tables of every catalog with their keys and replication methods. Unreadable catalogs are listed apart."""
-    folder = new_folder(spark, "discovery")
+    folder = output_folder(spark, "discovery")
     inventory = save_table(discovery.take_inventory(read(spark, data_dir, "catalog_docs")), f"{folder}/inventory")
     save_table(inventory.where(F.isnull("streams")).drop("streams"), f"{folder}/unreadable")
     return discovery.discover_streams(inventory, schema_filter)
@@ -51,7 +51,7 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streams that each request's loosely spelled name selects. Their settings are written for the readers."""
     selections = selection.select_streams(*read_all(spark, data_dir, "sync_requests", "catalog_docs"))
-    return save_table(selections, new_folder(spark, "selected-streams")).drop("settings_json")
+    return save_table(selections, output_folder(spark, "selected-streams")).drop("settings_json")
 
 
 def derive_output_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

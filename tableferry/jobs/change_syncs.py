@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.jobs import inputs
 from tableferry.jobs.locations import (
+    CHANGES,
     NOT_REPLICATED,
     SCREENING,
+    all_but,
     changes_request,
     dim_bookmark,
     snapshot_request,
     sync_into_dim_copy,
 )
 from tableferry.jobs.outputs import new_replicator
-from tableferry.operators.changes import snapshot_bookmark
+from tableferry.operators.changes import LSN, positions_before, snapshot_bookmark
+from tableferry.operators.frames import local_table
+from tableferry.plans.sync import Replicator
+from tableferry.sources.base import Stream
+from tableferry.sources.files import FrameSource
 
 
 def sync_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +63,48 @@ def sync_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replica = replicator.destination(catch_up).read()
     return replica.select(*(name for name in replica.columns if name not in extra_columns), *extra_columns)
+
+
+def sync_shared_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of two syncs that take turns filling one table from two feeds, each from its own bookmark."""
+    feed, stores = inputs.read(spark, data_dir, "location_changes"), new_replicator(FrameSource(spark, []))
+    is_even = F.col("location_id") % 2 == 0
+    even, odd = feed.where(is_even), feed.where(~is_even)
+    request = changes_request(write_mode="upsert", hard_delete=True, organization_id=10)
+    destination, totals = stores.destination(request), []
+    destination.overwrite(inputs.read(spark, data_dir, "dim_locations"))
+    for job_id, (sync_id, landed) in enumerate([(1, even), (2, _until_halfway(odd)), (1, even), (2, odd)], start=1):
+        _reading(landed, stores).run(replace(request, sync_id=sync_id), job_id=str(job_id)).raise_unless_completed()
+        totals.append((job_id, *destination.read().select(F.count("*"), F.zeroifnull(F.sum("monthly_rent"))).first()))
+    ids = (F.col(name).cast("bigint") for name in ("job_id", "sync_id", "organization_id"))
+    bookmark = F.col("lsn_end").alias("bookmark")
+    reports = stores.journal.runs().select(*ids, "status", "rows_read", "rows_deleted", bookmark)
+    return reports.join(local_table(spark, totals, "job_id long, dest_rows long, dest_rent decimal(38,2)"), "job_id")
+
+
+def sync_changes_moving_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the feed in two runs on company and site code, which updates can change and deletes don't carry."""
+    feed, stores = inputs.read(spark, data_dir, "location_changes"), new_replicator(FrameSource(spark, []))
+    columns = ["company_id", "site_code", "location_id", "location_name", "status", "monthly_rent", "updated_at"]
+    request = changes_request(
+        dest_table="sites",
+        write_mode="upsert",
+        hard_delete=True,
+        upsert_key=["company_id", "site_code"],
+        drop_columns=all_but(*columns),
+        column_map={},
+    )
+    for landed in (_until_halfway(feed), feed):
+        _reading(landed, stores).run(request).raise_unless_completed()
+    return stores.destination(request).read().select(columns)
+
+
+def _until_halfway(feed: DataFrame) -> DataFrame:
+    """The feed as it had landed in the middle of the period."""
+    (position,) = positions_before(feed, [inputs.HALFWAY])
+    return feed.where(F.col(LSN) <= F.lit(position))
+
+
+def _reading(feed: DataFrame, stores: Replicator) -> Replicator:
+    source = FrameSource(feed.sparkSession, [Stream(CHANGES, feed, ["location_id"])])
+    return Replicator(source, stores.target, stores.journal)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
 from tableferry.jobs.locations import DIM_LOADED_ON
+from tableferry.jobs.outputs import output_folder
 from tableferry.operators import changes, sketches
 from tableferry.operators.columns import strip_metadata
-from tableferry.storage import new_folder, save_table
+from tableferry.storage import save_table
 
 KEY = ["location_id"]
 AUDIT_DAYS = ("2025-03-05", "2025-03-12", "2025-03-19", "2025-03-26")
@@ -27,7 +28,7 @@ def scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed shrunk to each location's last change, so that replays are cheap."""
-    compacted = save_table(changes.compact(_feed(spark, data_dir), KEY), new_folder(spark, "compacted-changes"))
+    compacted = save_table(changes.compact(_feed(spark, data_dir), KEY), output_folder(spark, "compacted-changes"))
     return compacted.select(
         *KEY, *changes.ENVELOPE, "location_name", "status", "monthly_rent", "change_count", "first_lsn"
     )
@@ -36,7 +37,7 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a versioned history of each location's company, status and rent."""
     versions = changes.history(_feed(spark, data_dir), KEY, ["company_id", "status", "monthly_rent"])
-    return save_table(versions, new_folder(spark, "location-history"))
+    return save_table(versions, output_folder(spark, "location-history"))
 
 
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

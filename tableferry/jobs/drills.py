@@ -53,7 +53,7 @@ def sync_changes_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = inputs.read(spark, data_dir, "location_changes")
     landed = [feed.where(F.col(LSN) <= F.lit(position)) for position in positions_before(feed, SCHEDULED_DAYS)]
     request = SyncRequest(
-        stream=CHANGES, dest_table="locations", method="LOG_BASED", write_mode="upsert", hard_delete=True
+        stream=CHANGES, dest_table="locations", method="LOG_BASED", write_mode="upsert", hard_delete=True, sync_id=1
     )
     stores = new_replicator(FrameSource(spark, []))
     sizes = []

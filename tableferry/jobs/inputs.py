@@ -68,6 +68,9 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# The day on which the jobs that load in two runs make their first.
+HALFWAY = "2025-03-15"
+
 PRIMARY_KEYS = {
     "source_locations": ["location_id"],
     "location_changes": ["location_id"],

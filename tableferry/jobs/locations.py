@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.jobs import inputs
 from tableferry.jobs.outputs import new_replicator
@@ -14,7 +15,7 @@ from tableferry.sinks.base import PLAIN_COMMIT, Commit
 
 SNAPSHOT = "public-source_locations"
 CHANGES = "public-location_changes"
-BOOKMARK = "locations"
+SYNC_ID = "locations"
 
 RENAMES = {"location_id": "id", "location_name": "site_name"}
 NOT_REPLICATED = (
@@ -44,13 +45,18 @@ def transform(record):
 SCREENING = RowScript(SCREENING_SCRIPT, columns={**dict.fromkeys(DIM_COLUMNS), "is_active": "boolean"})
 
 
+def all_but(*wanted: str) -> list[str]:
+    """The locations' other columns, to drop."""
+    return [name for name in StructType.fromDDL(inputs.SCHEMAS["source_locations"]).names if name not in wanted]
+
+
 def snapshot_request(**options) -> SyncRequest:
     """A request to copy the snapshot into the columns of ``dim_locations``."""
     shared = {
         "dest_table": "dim_locations",
         "drop_columns": NOT_REPLICATED,
         "column_map": RENAMES,
-        "bookmark_name": BOOKMARK,
+        "sync_id": SYNC_ID,
     }
     return SyncRequest(**{"stream": SNAPSHOT, **shared, **options})
 
@@ -63,7 +69,7 @@ def changes_request(**options) -> SyncRequest:
 def dim_bookmark(spark: SparkSession, data_dir: str) -> Commit:
     """The state that belongs to ``dim_locations``: the last position that was committed when it was loaded."""
     (position,) = positions_before(inputs.read(spark, data_dir, "location_changes"), [DIM_LOADED_ON])
-    return Commit(with_bookmark({}, BOOKMARK, position))
+    return Commit(with_bookmark({}, SYNC_ID, position))
 
 
 def sync_into_dim_copy(

@@ -9,20 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import jsons
-from tableferry.jobs.inputs import read, read_all
-from tableferry.jobs.outputs import save_result
+from tableferry.functions.expressions import column
+from tableferry.jobs.inputs import HALFWAY, read, read_all
+from tableferry.jobs.outputs import output_folder, save_result
 from tableferry.logs import profile, records, rewrite, states, validation
+from tableferry.logs.changes import ORIGIN, StreamMirror, stream_bookmark
 from tableferry.logs.messages import LINE_ID, classify, once_per_line
 from tableferry.logs.tables import LogTables, decode_records
 from tableferry.operators import conversion
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import spread
+from tableferry.operators.outcomes import kept_rows
 from tableferry.operators.transforms import RowScript
 from tableferry.plans.preview import DEFAULT_PREVIEW_ROWS
+from tableferry.session import exact_column_names
 from tableferry.sinks.log_files import export_table, write_job_logs
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.log_files import LogSource, read_job_logs
-from tableferry.storage import new_folder, save_table
+from tableferry.storage import save_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +59,7 @@ def transform(record):
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the logs as text files, read them back in line order, and classify every line."""
-    folder = new_folder(spark, "log-files")
+    folder = output_folder(spark, "log-files")
     write_job_logs(read(spark, data_dir, "tap_lines"), folder)
     return classify(read_job_logs(spark, folder)).select(
         "job_id",
@@ -69,16 +73,16 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the locations as a message log, and decode the written files under their own schema."""
-    folder, stream = new_folder(spark, "exported-log"), "public-locations"
+    folder, stream = output_folder(spark, "exported-log"), "public-locations"
     export_table(spread(read(spark, data_dir, "source_locations")), stream, ["location_id"], folder)
-    decoded = LogSource(spark, folder).records(stream, keep=["line_text"])
+    decoded = kept_rows(LogSource(spark, folder).records(stream, keep=["line_text"]))
     return decoded.select(*decoded.columns[1:], "line_text")
 
 
 def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invoice records of all jobs as a typed table."""
     invoices = decode_records(read(spark, data_dir, "tap_lines"), INVOICES, INVOICE_SCHEMA, keep=LINE_ID)
-    return save_table(once_per_line(invoices), new_folder(spark, "invoices"))
+    return save_table(once_per_line(invoices), output_folder(spark, "invoices"))
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,28 +93,49 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs of successful runs into one table per sync and stream, on the keys that the logs declare."""
-    tables = LogTables(spark, new_folder(spark, "log-tables"))
+    tables = LogTables(spark, output_folder(spark, "log-tables"))
     tables.load(*read_all(spark, data_dir, "tap_lines", "sync_runs"))
     return tables.rows()
 
 
+def sync_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror every sync's invoices into one typed table in two loads, across schema changes, from saved bookmarks."""
+    folder = output_folder(spark, "invoices")
+    lines, runs, saved = read_all(spark, data_dir, "tap_lines", "sync_runs", "saved_states")
+    table, positions, rejects = (ParquetTable(spark, f"{folder}/{name}") for name in ("rows", "positions", "rejects"))
+    positions.overwrite(saved.select("sync_id", stream_bookmark(F.col("state_json"), INVOICES).alias("bookmark")))
+    mirror = StreamMirror(INVOICES, ["id"], table, positions, rejects)
+    is_early = F.col("started_at") < F.lit(HALFWAY).cast("timestamp_ntz")
+    for finished in (runs.where(is_early), runs.where(~is_early)):
+        mirror.load(lines, finished)
+
+    with exact_column_names(spark):
+        rows = table.read()
+        fields = (column(name) for name in sorted(set(rows.columns) - ORIGIN.keys()))
+        record = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("record_json")
+        described = rows.select(*(F.col(own).alias(name) for own, name in ORIGIN.items()), "id", record)
+        described = save_table(described.join(positions.read(), "sync_id", "left"), f"{folder}/described")
+    names = F.json_object_keys("record_json").alias("field_names")
+    return described.select("sync_id", "id", *LINE_ID, "bookmark", names, "record_json")
+
+
 def transform_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the logs without metadata, keyed on company and id, and with exact amounts."""
     options = rewrite.LogOptions(upsert_key=["company_id", "id"], sql_types={"amount": "numeric(12,2)"})
     rewritten = rewrite.transform_log(read(spark, data_dir, "tap_lines"), options)
-    return save_table(rewritten, new_folder(spark, "rewritten-logs"))
+    return save_table(rewritten, output_folder(spark, "rewritten-logs"))
 
 
 def transform_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the logs under drops and renames, which each schema's columns, required names and key follow."""
     rewritten = rewrite.transform_log(read(spark, data_dir, "tap_lines"), rewrite.LogOptions(DESTINATION_NAMES))
-    return save_table(rewritten, new_folder(spark, "rewritten-logs"))
+    return save_table(rewritten, output_folder(spark, "rewritten-logs"))
 
 
 def transform_log_scripted(spark: SparkSession, data_dir: str, script: str = LIVENESS_SCRIPT) -> DataFrame:
     """Rewrite the logs through a row script, with each schema reshaped to fit the script's output."""
     lines, row_script = read(spark, data_dir, "tap_lines"), RowScript(script, inherit_by_name=False)
-    rewriting = partial(rewrite.transform_log_with_script, lines, rewrite.LogOptions(), row_script)
+    rewriting = partial(rewrite.transform_log_with_script, lines, rewrite.LogOptions(shorten_keys=True), row_script)
     return save_result(spark, "rewritten-logs", rewriting)
 
 
@@ -135,7 +160,7 @@ def preview_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that break the schema in force, and list their faults."""
     screening = validation.quarantine_invalid_records(
-        read(spark, data_dir, "tap_lines"), new_folder(spark, "invalid-records")
+        read(spark, data_dir, "tap_lines"), output_folder(spark, "invalid-records")
     )
     logger.info("%d records are valid and %d quarantined.", screening.valid_records, screening.quarantined_records)
     return screening.quarantine.select(*LINE_ID, F.inline("faults"), "stream")
@@ -183,7 +208,7 @@ def state_bookmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each sync's latest confirmed state into a copy of the state store."""
-    store = ParquetTable(spark, new_folder(spark, "state-store"))
+    store = ParquetTable(spark, output_folder(spark, "state-store"))
     store.overwrite(read(spark, data_dir, "saved_states"))
     states.commit_states(store, read(spark, data_dir, "sync_runs"))
     return store.read().select("sync_id", "job_id", "saved_at", "state_json")

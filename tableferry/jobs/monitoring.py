@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.inputs import read, read_all
-from tableferry.jobs.outputs import save_result
+from tableferry.jobs.outputs import output_folder, save_result
 from tableferry.monitoring import failures, forecasts, overlap, runs
 from tableferry.sources.jdbc import MAX_READERS
-from tableferry.storage import new_folder, save_table
+from tableferry.storage import save_table
 
 FORECAST_FROM = "2025-03-22"
 
@@ -18,7 +18,7 @@ FORECAST_FROM = "2025-03-22"
 def report_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's result to a run table: status, stage to blame, error, rows read and duration."""
     return save_table(
-        runs.run_outcomes(*read_all(spark, data_dir, "sync_runs", "tap_lines")), new_folder(spark, "run-outcomes")
+        runs.run_outcomes(*read_all(spark, data_dir, "sync_runs", "tap_lines")), output_folder(spark, "run-outcomes")
     )
 
 
@@ -65,10 +65,10 @@ def destination_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each recent request will take, for scheduling and timeouts."""
     history = read_all(spark, data_dir, "sync_runs", "sync_requests")
-    return forecasts.forecast_durations(*history, FORECAST_FROM, new_folder(spark, "duration-forecast")).predictions
+    return forecasts.forecast_durations(*history, FORECAST_FROM, output_folder(spark, "duration-forecast")).predictions
 
 
 def predict_run_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent request is to go wrong, so that its owner can be warned first."""
     history = read_all(spark, data_dir, "sync_runs", "sync_requests")
-    return forecasts.forecast_failures(*history, FORECAST_FROM, new_folder(spark, "failure-forecast")).predictions
+    return forecasts.forecast_failures(*history, FORECAST_FROM, output_folder(spark, "failure-forecast")).predictions

@@ -1,4 +1,4 @@
-"""Where the jobs write: new folders in the shared one."""
+"""Where the jobs write."""
 
 from __future__ import annotations
 
@@ -14,10 +14,17 @@ from tableferry.sinks.parquet import Warehouse
 from tableferry.sources.base import Source
 from tableferry.storage import Scratch, new_folder, save_table
 
+OUTPUT_FOLDER_SETTING = "spark.tableferry.outputDir"
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the folder that ``OUTPUT_FOLDER_SETTING`` names, by default the shared one."""
+    return new_folder(spark, label, spark.conf.get(OUTPUT_FOLDER_SETTING, None))
+
 
 def new_replicator(source: Source) -> Replicator:
     """A replicator from the source into a new, empty warehouse."""
-    folder = new_folder(source.spark, "warehouse")
+    folder = output_folder(source.spark, "warehouse")
     return Replicator(source, Warehouse(source.spark, f"{folder}/tables"), Journal(source.spark, f"{folder}/journal"))
 
 
@@ -37,4 +44,4 @@ def sync_into_new_table(source: Source, *requests: SyncRequest, if_absent: str =
 def save_result(spark: SparkSession, label: str, compute: Callable[[Scratch], DataFrame]) -> DataFrame:
     """Save the result of work that needs intermediate tables, and remove those."""
     with Scratch(spark, f"{label}-work") as scratch:
-        return save_table(compute(scratch), new_folder(spark, label))
+        return save_table(compute(scratch), output_folder(spark, label))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
 from tableferry.jobs.locations import DIM_COLUMNS, NOT_REPLICATED, RENAMES
-from tableferry.jobs.outputs import save_result
+from tableferry.jobs.outputs import output_folder, save_result
 from tableferry.operators import graph, limits, sketches, snapshots
 from tableferry.operators.columns import ColumnRules, strip_metadata
 from tableferry.operators.keys import audit_key
 from tableferry.sinks.parquet import Warehouse
-from tableferry.storage import new_folder, save_table
+from tableferry.storage import save_table
 
 STOCK_KEY = ["location_id", "sku"]
 STOCK_VALUES = ["quantity", "unit_cost", "counted_at"]
@@ -38,12 +38,12 @@ def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = snapshots.diff_snapshots(
         extracts, "extract_date", STOCK_KEY, STOCK_VALUES, ["counted_at", "quantity", "unit_cost"]
     )
-    return save_table(feed, new_folder(spark, "stock-changes"))
+    return save_table(feed, output_folder(spark, "stock-changes"))
 
 
 def quarantine_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the locations that fit a stricter destination, and give the others with every reason."""
-    warehouse = Warehouse(spark, new_folder(spark, "strict-warehouse"))
+    warehouse = Warehouse(spark, output_folder(spark, "strict-warehouse"))
     destination, quarantine = warehouse.table("public", "locations"), warehouse.table("quarantine", "locations")
     limits.load_within_limits(
         strip_metadata(read(spark, data_dir, "source_locations")), STRICT_LOCATION_LIMITS, destination, quarantine

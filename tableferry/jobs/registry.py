@@ -16,6 +16,7 @@ from tableferry.jobs import (
     logs,
     monitoring,
     quality,
+    repairs,
     sales,
     snapshot_syncs,
     streams,
@@ -29,6 +30,7 @@ JOB_MODULES = (
     change_syncs,
     database_syncs,
     drills,
+    repairs,
     transforms,
     sales,
     catalogs,

@@ -7,13 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs import inputs
-from tableferry.jobs.outputs import sync_into_new_table
+from tableferry.jobs.outputs import output_folder, sync_into_new_table
 from tableferry.operators.frames import spread
 from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.plans.request import SyncRequest
 from tableferry.sinks.log_files import export_table
 from tableferry.sources.log_files import LogSource
-from tableferry.storage import new_folder
 
 ORDER_LINES = SyncRequest(
     stream="public-lineitem",
@@ -86,7 +85,7 @@ def write_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the orders as a message log, and upsert that log into a table on the key and types that it declares."""
-    log = new_folder(spark, "orders-log")
+    log = output_folder(spark, "orders-log")
     export_table(spread(inputs.read(spark, data_dir, "orders")), "public-orders", ["o_orderkey"], log)
     request = SyncRequest(
         stream="public-orders", dest_table="orders", write_mode="upsert", column_map={"o_orderkey": "order_id"}

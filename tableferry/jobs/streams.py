@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs.inputs import read
 from tableferry.jobs.locations import CHANGES, NOT_REPLICATED, changes_request
+from tableferry.jobs.outputs import output_folder
 from tableferry.operators.changes import ENVELOPE
 from tableferry.plans.journal import Journal
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.base import Stream
-from tableferry.storage import new_folder
 from tableferry.streaming import changes, logs, requests
 from tableferry.streaming.replay import Replay, backfill
+from tableferry.streaming.tables import new_ledger
 
 
 def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the change feed into a copy of ``dim_locations``, with hard deletes and late changes."""
-    folder = new_folder(spark, "mirror")
+    folder = output_folder(spark, "mirror")
     feed = Replay(read(spark, data_dir, "location_changes").drop(*NOT_REPLICATED), f"{folder}/feed")
     destination, positions = ParquetTable(spark, f"{folder}/dim_locations"), ParquetTable(spark, f"{folder}/positions")
     destination.overwrite(read(spark, data_dir, "dim_locations"))
@@ -34,7 +35,7 @@ def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the change feed by commit date, each change exactly once."""
-    folder = new_folder(spark, "archive")
+    folder = output_folder(spark, "archive")
     feed, archive = (
         Replay(read(spark, data_dir, "location_changes"), f"{folder}/feed"),
         changes.change_archive(spark, f"{folder}/archive"),
@@ -47,16 +48,16 @@ def stream_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume and capture lag of the change feed per hour of commit time."""
-    folder = new_folder(spark, "lag")
+    folder = output_folder(spark, "lag")
     feed = Replay(read(spark, data_dir, "location_changes").select(*ENVELOPE, changes.CAPTURED_AT), f"{folder}/feed")
-    ledger, totals = ParquetTable(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/hourly")
+    ledger, totals = new_ledger(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/hourly")
     backfill(changes.track_lag(feed.stream(), ledger, totals), [feed], f"{folder}/checkpoint")
     return changes.hourly_lag(totals.read())
 
 
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split arriving logs into records per stream, control messages and dead letters, and count what was stored."""
-    folder = new_folder(spark, "routing")
+    folder = output_folder(spark, "routing")
     lines, routed = (
         Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines"),
         logs.RoutedLogs(spark, f"{folder}/routed"),
@@ -72,16 +73,16 @@ def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each job's records read and latest announced log position."""
-    folder = new_folder(spark, "progress")
+    folder = output_folder(spark, "progress")
     lines = Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines")
-    ledger, progress = ParquetTable(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/progress")
+    ledger, progress = new_ledger(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/progress")
     backfill(logs.track_progress(lines.stream(), ledger, progress), [lines], f"{folder}/checkpoint")
     return logs.job_progress(progress.read())
 
 
 def stream_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with finished runs, to find those that were answered late or never."""
-    folder = new_folder(spark, "open-requests")
+    folder = output_folder(spark, "open-requests")
     asked = Replay(
         read(spark, data_dir, "sync_requests").select("job_id", "sync_id", "requested_at"), f"{folder}/requests"
     )

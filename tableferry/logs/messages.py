@@ -12,10 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import jsons
+from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import upper
-from tableferry.operators.columns import is_data_name
-from tableferry.operators.frames import spread, with_computed
+from tableferry.operators.columns import ColumnRules, is_data_name
+from tableferry.operators.frames import lookup, spread, with_computed
 from tableferry.operators.timeline import Timeline, last_before
 
 LINE_ID = ["job_id", "line_no"]
@@ -74,8 +74,19 @@ def once_per_line(rows: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, for work that needs its whole text anyway."""
-    return once_per_line(spread(lines.select(*LINE_ID, "line_text"), *LINE_ID))
+    """Each line once and in order, for work that needs its whole text anyway. One shuffle does both."""
+    in_ranges = lines.select(*LINE_ID, "line_text").repartitionByRange(*LINE_ID)
+    return once_per_line(in_ranges).sortWithinPartitions(*LINE_ID)
+
+
+def message_texts() -> Column:
+    """The member texts of a line that is a message."""
+    return json_text.member_texts(jsons.trim_document(F.col("line_text")))
+
+
+def record_texts() -> Column:
+    """The member texts of a RECORD line's record. A missing record is empty."""
+    return json_text.nested_texts(message_texts(), "record")
 
 
 def is_type(*message_types: str) -> Column:
@@ -89,9 +100,10 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def record_fields(lines: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
-    """One row per distinct record and ``field`` other than metadata, with what ``describe`` makes of its ``value``."""
-    described = F.transform_values(data_members(F.col("record")), lambda _, value: describe(value))
-    distinct = once_per_line(records(lines).select(*LINE_ID, "stream", described.alias("fields")))
+    """One row per distinct record and ``field`` other than metadata, with a ``value`` that describes its text."""
+    described = F.transform_values(ColumnRules().apply_to_members(record_texts()), lambda _, text: describe(text))
+    found = parse_lines(lines).where(is_type(RECORD))
+    distinct = once_per_line(found.select(*LINE_ID, "stream", described.alias("fields")))
     return distinct.select(*LINE_ID, "stream", F.explode("fields").alias("field", "value"))
 
 
@@ -100,6 +112,19 @@ def is_delete(record: Column) -> Column:
     return jsons.has_value(jsons.member(record, DELETED_AT))
 
 
+def marks_delete(texts: Column) -> Column:
+    """``is_delete`` for a record's member texts."""
+    return json_text.kind(json_text.member_text(texts, DELETED_AT)) != "null"
+
+
+def key_identity(texts: Column, names: Column) -> Column:
+    """A text that is the same where these members have equal values; null without names, or if one has no value."""
+    values = F.transform(names, lambda name: F.coalesce(F.try_element_at(texts, name), F.lit("null")))
+    listed = F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+    is_usable = (F.size(names) > 0) & ~F.array_contains(values, "null")
+    return F.when(is_usable, F.concat(F.to_json(names), json_text.identity(listed)))
+
+
 def data_members(record: Column) -> Column:
     """A record's members other than metadata. A missing record is empty."""
     return F.map_filter(jsons.members(record), lambda name, _: is_data_name(name))
@@ -110,19 +135,28 @@ def job_timeline(lines: DataFrame) -> Timeline:
     return Timeline(lines, ["job_id"], ["line_no"])
 
 
-def records_under_schema(lines: DataFrame, declaration: Column, **facts: Column) -> DataFrame:
+def records_under_schema(
+    lines: DataFrame, declaration: Column, *, with_copies: bool = False, **facts: Column
+) -> DataFrame:
     """One row per RECORD, with its ``facts`` and the last earlier SCHEMA of its job and stream.
 
-    ``facts`` are computed from the ``record`` member and the line's columns. The SCHEMA is given as
-    ``declared``, null if there is none: the struct that ``declaration`` computes from its ``schema``
-    and ``key_properties`` members.
+    ``facts`` are computed from the line's columns. The SCHEMA is given as ``declared``, null if there is
+    none: the struct that ``declaration`` computes from its ``schema`` and ``key_properties`` members.
+    ``with_copies`` saves a shuffle for callers to whom a repeated line makes no difference.
     """
-    messages = parse_lines(lines, "record", "schema", "key_properties").where(is_type(RECORD, SCHEMA))
+    messages = parse_lines(lines, "schema", "key_properties").where(is_type(RECORD, SCHEMA))
     slim = messages.select(
         *LINE_ID,
         "stream",
         F.when(is_type(SCHEMA), declaration).alias("_declares"),
         *(F.when(is_type(RECORD), fact).alias(name) for name, fact in facts.items()),
     )
-    scanned = job_timeline(lines).scan(once_per_line(slim), within=["stream"], declared=last_before(F.col("_declares")))
+    rows = slim if with_copies else once_per_line(slim)
+    scanned = job_timeline(lines).scan(rows, within=["stream"], declared=last_before(F.col("_declares")))
     return scanned.where(F.isnull("_declares")).drop("_declares")
+
+
+def with_line_text(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the raw line to a written table of a few lines' ids. The text of the others is dropped at the scan."""
+    wanted = lines.join(lookup(found.select(*LINE_ID)), LINE_ID, "left_semi").select(*LINE_ID, "line_text")
+    return found.join(once_per_line(wanted), LINE_ID)

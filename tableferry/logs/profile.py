@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import bind
+from tableferry.functions import json_schema, json_text
 from tableferry.logs.messages import (
     LINE_ID,
     RECORD,
@@ -77,7 +76,7 @@ def observed_columns(lines: DataFrame) -> DataFrame:
 def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per sync, stream and field: the type that all values give, beside the one that the first alone would give."""
     per_job = (
-        record_fields(lines, jsons.kind)
+        record_fields(lines, json_text.kind)
         .groupBy("job_id", "stream", "field", F.col("value").alias("kind"))
         .agg(F.count("*").alias("values"), F.min("line_no").alias("line_no"))
     )
@@ -99,9 +98,9 @@ def infer_field_types(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per job, stream and field: how many text or integer values it has, and about how many of them differ."""
 
-    def fingerprint(value: Column) -> Column:
-        text = value.cast("string")
-        return bind(jsons.kind(value), lambda kind: F.when(kind.isin("string", "integer"), F.xxhash64(kind, text)))
+    def fingerprint(text: Column) -> Column:
+        kind, value = json_text.kind(text), F.when(text == "-0", "0").otherwise(json_text.unquoted(text))
+        return F.when(kind.isin("string", "integer"), F.xxhash64(kind, value))
 
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", PROFILE_SKETCH_BITS))
     return (

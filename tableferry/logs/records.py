@@ -9,24 +9,14 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import bind
-from tableferry.logs.messages import LINE_ID, RECORD, classify, distinct_lines, is_type
+from tableferry.logs.messages import LINE_ID, RECORD, classify, is_type, once_per_line, parse_lines, record_texts
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import with_computed
 
 
-def message_texts() -> Column:
-    """The member texts of a line that is a message."""
-    return json_text.member_texts(jsons.trim_document(F.col("line_text")))
-
-
-def record_texts() -> Column:
-    """The member texts of a RECORD line's record. A missing record is empty."""
-    return json_text.nested_texts(message_texts(), "record")
-
-
 def project_records(lines: DataFrame, rules: ColumnRules) -> DataFrame:
     """Each record after the column rules: its member texts as ``fields``, its ``field_names`` and ``record_json``."""
-    found = classify(distinct_lines(lines)).where(is_type(RECORD))
+    found = classify(once_per_line(lines.select(*LINE_ID, "line_text"))).where(is_type(RECORD))
     return with_computed(found, fields=rules.apply_to_members(record_texts())).select(
         *LINE_ID,
         "stream",
@@ -40,14 +30,12 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
     """Per job: its first ``limit`` records that survive the rules and ``keep``, their lines and their columns.
 
     ``keep`` is a condition on a map of the record's members. Each task passes on only its own first
-    records of a job, and only the final ones are rendered.
+    records of a job, so no other text is shuffled, and only the final ones are rendered.
     """
     survives = is_type(RECORD) & keep(rules.apply_to_members(jsons.members(F.col("record"))))
-    flagged = classify(distinct_lines(lines), "record").select(
-        *LINE_ID, F.when(survives, F.col("line_text")).alias("line_text")
-    )
+    flagged = parse_lines(lines, "record").select(*LINE_ID, F.when(survives, F.col("line_text")).alias("line_text"))
     # Other lines sort last and are not filtered out, so that a job without survivors keeps a row.
-    place = F.row_number().over(Window.partitionBy("job_id").orderBy(F.isnull("line_text"), "line_no"))
+    place = F.dense_rank().over(Window.partitionBy("job_id").orderBy(F.isnull("line_text"), "line_no"))
     first = flagged.withColumn("place", place).where(F.col("place") <= max(limit, 1))
 
     def describe(fields: Column) -> Column:
@@ -55,7 +43,7 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
 
     is_shown = F.isnotnull("line_text") & (F.col("place") <= limit)
     shown = F.when(is_shown, bind(rules.apply_to_members(record_texts()), describe))
-    previews = first.groupBy("job_id").agg(F.sort_array(F.collect_list(shown)).alias("shown"))
+    previews = first.groupBy("job_id").agg(F.sort_array(F.collect_set(shown)).alias("shown"))
     return previews.select(
         "job_id",
         F.size("shown").alias("total"),

@@ -12,10 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import json_schema, json_text, jsons
-from tableferry.functions.expressions import bind, is_blank, string_array, string_map, struct_of, trim
+from tableferry.functions.expressions import bind, first_where, is_blank, string_array, string_map, struct_of, trim
 from tableferry.functions.sql_types import SQL_TYPE
-from tableferry.logs.messages import LINE_ID, RECORD, SCHEMA, classify, distinct_lines, is_type, job_timeline
-from tableferry.logs.records import message_texts
+from tableferry.logs.messages import (
+    LINE_ID,
+    RECORD,
+    SCHEMA,
+    classify,
+    distinct_lines,
+    is_type,
+    job_timeline,
+    message_texts,
+)
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import with_computed
 from tableferry.operators.timeline import Timeline, last_before, sum_before
@@ -26,15 +34,27 @@ from tableferry.storage import Scratch
 
 @dataclass(frozen=True)
 class LogOptions:
-    """Column rules, and the key and SQL types to declare, which name output columns."""
+    """Column rules, and the key and SQL types to declare, which name output columns.
+
+    A key that loses a column is no longer declared, since a writer would merge different rows on the
+    rest. ``shorten_keys`` declares that rest all the same, for callers who know it to be unique.
+    """
 
     rules: ColumnRules = field(default_factory=ColumnRules)
     upsert_key: Sequence[str] = ()
     sql_types: Mapping[str, str] = field(default_factory=dict)
+    shorten_keys: bool = False
 
     def key(self, outputs: Column, inherited: Column) -> Column:
-        """Those columns of the upsert key that are outputs, or without one the inherited key."""
-        return F.array_intersect(string_array(self.upsert_key), outputs) if self.upsert_key else inherited
+        """Those columns of the upsert key that are outputs, or else the inherited key, which has null for lost ones."""
+        if self.upsert_key:
+            return F.array_intersect(string_array(self.upsert_key), outputs)
+
+        def usable(names: Column) -> Column:
+            is_declared = F.lit(self.shorten_keys) | F.forall(names, F.isnotnull)
+            return F.array_distinct(F.filter(names, lambda name: is_declared & F.isnotnull(name)))
+
+        return bind(inherited, usable)
 
     def with_sql_types(self, definitions: Column) -> Column:
         """The member texts of a schema's properties, with the SQL types written into them."""
@@ -58,11 +78,12 @@ def transform_log(lines: DataFrame, options: LogOptions) -> DataFrame:
     rules, is_message = options.rules, F.isnotnull("message_type")
     parsed = classify(_filled_lines(lines).orderBy(*LINE_ID), "schema", "key_properties")
     parsed = with_computed(parsed, message=F.when(is_message, message_texts()))
-    record = json_text.nested_texts(F.col("message"), "record")
-    fields = rules.apply_to_members(F.when(is_type(RECORD), record).when(is_type(SCHEMA), _definitions()))
-    shaped = with_computed(parsed, fields=fields)
+    body_name = F.when(is_type(RECORD), "record").when(is_type(SCHEMA), "schema")
+    parsed = with_computed(parsed, body=json_text.member_texts(F.try_element_at("message", body_name)))
+    parsed = with_computed(parsed, given=F.when(is_type(RECORD), F.col("body")).when(is_type(SCHEMA), _definitions()))
+    shaped = with_computed(parsed, fields=rules.apply_to_members(F.col("given")))
 
-    key = options.key(F.map_keys("fields"), rules.apply_to_names(_declared_key()))
+    key = options.key(F.map_keys("fields"), _renamed_key(rules))
     required = rules.apply_to_names(json_schema.required_names(F.col("schema"))) if rules.drop or rules.rename else None
     updates = {
         "record": F.when(is_type(RECORD), json_text.render(F.col("fields"))),
@@ -100,16 +121,15 @@ def transform_log_with_script(lines: DataFrame, options: LogOptions, script: Row
         _reshape_schemas(numbered, options, script)
         .select("job_id", "lines_before", F.posexplode(output))
         .select("job_id", (F.col("lines_before") + F.col("pos") + 1).alias("out_no"), "col.*")
-        .sortWithinPartitions("job_id", "out_no")
+        .orderBy("job_id", "out_no")
     )
 
 
 def _run_script(lines: DataFrame, rules: ColumnRules, script: RowScript) -> DataFrame:
     """The lines as ``line_out``, with the records rewritten or gone. Only records are sent to Python."""
     rewrite = F.arrow_udf(record_message_mapper(script.code, set(rules.drop), dict(rules.rename)), "string")
-    is_record, text = is_type(RECORD), F.col("line_text")
-    message = F.when(F.isnotnull("message_type"), jsons.trim_document(text))
-    line_out = F.when(is_record, rewrite(F.when(is_record, message))).otherwise(F.coalesce(message, text))
+    is_record, text = is_type(RECORD), jsons.trim_document(F.col("line_text"))
+    line_out = F.when(is_record, rewrite(F.when(is_record, text))).otherwise(text)
     rewritten = with_computed(classify(_filled_lines(lines)), line_out=line_out)
     return rewritten.where(F.isnotnull("line_out")).drop("line_text").fillna({"stream": ""})
 
@@ -151,13 +171,13 @@ def _reshape_schemas(rows: DataFrame, options: LogOptions, script: RowScript) ->
         rows,
         message=message_texts(),
         declared=jsons.parse_members(F.col("line_text"), "schema", "key_properties"),
-        kinds=jsons.member_kinds(jsons.ordered_members(F.col("line_out"), "record")),
+        kinds=json_text.member_kinds(json_text.nested_texts(json_text.member_texts(F.col("line_out")), "record")),
     )
-    inherited_key = F.array_compact(F.transform(rules.apply_to_names(_declared_key()), last_copy_of))
+    parsed = on_schemas(parsed.select("*", "declared.*"), body=json_text.nested_texts(F.col("message"), "schema"))
     described = on_schemas(
-        parsed.select("*", "declared.*"),
-        key=options.key(outputs, inherited_key),
-        inputs=rules.apply_to_members(_definitions()),
+        on_schemas(parsed, given=_definitions()),
+        key=options.key(outputs, F.transform(_renamed_key(rules), last_copy_of)),
+        inputs=rules.apply_to_members(F.col("given")),
         required_inputs=rules.apply_to_names(json_schema.required_columns(F.col("schema"))),
     )
     required = F.filter(outputs, lambda output: F.array_contains("required_inputs", F.try_element_at(copies, output)))
@@ -172,16 +192,19 @@ def _filled_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines.where(~is_blank(F.col("line_text"))))
 
 
-def _declared_key() -> Column:
-    return jsons.string_items(F.col("key_properties"))
+def _renamed_key(rules: ColumnRules) -> Column:
+    """The declared key's new names, with null for a column that is dropped or overwritten by another."""
 
+    def renamed(key: Column) -> Column:
+        names = F.concat(F.array_except(key, F.map_keys("given")), F.map_keys("given"))
+        outputs = F.map_entries(rules.apply_to_members(F.map_from_arrays(names, names)))
+        return F.transform(key, lambda name: first_where(outputs, lambda output: output["value"] == name)["key"])
 
-def _schema_members() -> Column:
-    return json_text.nested_texts(F.col("message"), "schema")
+    return bind(jsons.string_items(F.col("key_properties")), renamed)
 
 
 def _definitions() -> Column:
-    return json_text.nested_texts(_schema_members(), "properties")
+    return json_text.nested_texts(F.col("body"), "properties")
 
 
 def _schema_text(definitions: Column, required: Column | None) -> Column:
@@ -189,7 +212,7 @@ def _schema_text(definitions: Column, required: Column | None) -> Column:
 
     Empty properties are not added where there were none, and an empty list of required names is left out.
     """
-    members = _schema_members()
+    members = F.col("body")
     has_columns = (F.size(definitions) > 0) | (F.size(json_schema.properties(F.col("schema"))) > 0)
     updates = {"properties": F.when(has_columns, json_text.render(definitions))}
     if required is not None:

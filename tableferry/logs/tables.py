@@ -17,22 +17,32 @@ from tableferry.logs.messages import (
     LINE_ID,
     RECORD,
     classify,
-    is_delete,
     is_type,
+    key_identity,
+    marks_delete,
     mentioning,
+    record_texts,
     records_under_schema,
 )
-from tableferry.logs.records import record_texts
 from tableferry.logs.validation import NO_KEY, NO_SCHEMA
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import spread, with_computed
-from tableferry.operators.keys import latest_per_key
+from tableferry.operators.keys import latest_per_key, within_key_range
 from tableferry.sinks.parquet import ParquetTable
+from tableferry.storage import Scratch
 
 LOADED = "loaded"
 REMOVED = "removed"
 QUARANTINED = "quarantined"
 
+_ROW_KEY = ["sync_id", "stream", "row_key"]
+
+
+def stream_records(lines: DataFrame, stream: str) -> DataFrame:
+    """The lines that are RECORDs of the stream, with their ``record`` member."""
+    candidates = lines if stream == DEFAULT_STREAM else mentioning(lines, stream)
+    return classify(spread(candidates), "record").where(is_type(RECORD) & (F.col("stream") == stream))
+
 
 def decode_records(
     lines: DataFrame, stream: str, schema: Mapping[str, Any], keep: Sequence[Column | str] = ()
@@ -41,9 +51,7 @@ def decode_records(
 
     ``schema`` is the stream's JSON Schema. A value that doesn't fit it becomes null, and the row stays.
     """
-    candidates = lines if stream == DEFAULT_STREAM else mentioning(lines, stream)
-    found = classify(spread(candidates), "record").where(is_type(RECORD) & (F.col("stream") == stream))
-    return found.select(*keep, *decode_fields(F.col("record"), from_json_schema(schema)))
+    return stream_records(lines, stream).select(*keep, *decode_fields(F.col("record"), from_json_schema(schema)))
 
 
 class LogTables:
@@ -51,11 +59,12 @@ class LogTables:
 
     All of them share one Parquet table, since a folder for each would mean millions of tiny files. It
     is sorted by sync and stream, so that reading one skips the others' files and row groups. Deletes
-    are remembered, so logs can be loaded in any order and any number of times. Each load rewrites the table.
+    are remembered, so logs can be loaded in any order and any number of times. A load rewrites only
+    the files that hold one of its keys.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = ParquetTable(spark, path, partition_by=["status"])
+        self._table = ParquetTable(spark, path)
 
     def load(self, lines: DataFrame, runs: DataFrame) -> None:
         """Apply the records of the successful runs, all or nothing.
@@ -63,11 +72,17 @@ class LogTables:
         Per key the last record wins, by the run's start, job and line. A stream without a key is appended
         to. Records without a schema or a key value are quarantined.
         """
-        entries = _keyed_records(lines, runs)
-        if self._table.exists():
-            entries = entries.unionByName(self._table.read())
-        current = latest_per_key(entries, ["sync_id", "stream", "row_key"], ["started_at", *LINE_ID])
-        self._table.overwrite(current.orderBy("status", "sync_id", "stream", *LINE_ID))
+        entries, order = _keyed_records(lines, runs), ["started_at", *LINE_ID]
+        latest = latest_per_key(entries, _ROW_KEY, order)
+        if not self._table.exists():
+            self._table.append(latest.orderBy(*_ROW_KEY))
+            return
+        with Scratch(lines.sparkSession, "log-load") as scratch:
+            latest = scratch.materialize(latest)
+            nearby = within_key_range(self._table.read(), latest, _ROW_KEY)
+            compared = latest.join(nearby.select(*_ROW_KEY, F.struct(*order).alias("stored")), _ROW_KEY, "left")
+            newer = compared.where(F.isnull("stored") | (F.struct(*order) > F.col("stored"))).drop("stored")
+            self._table.merge(scratch.materialize(newer), _ROW_KEY)
 
     def rows(self) -> DataFrame:
         """The loaded records of all syncs and streams."""
@@ -88,33 +103,24 @@ class LogTables:
 def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The records of successful runs. One that has no usable key gets its own line as ``row_key``."""
     found = records_under_schema(
-        lines,
+        lines.join(runs.where(succeeded()).select("job_id", "sync_id", "started_at"), "job_id"),
         struct_of(key=jsons.string_items(F.col("key_properties"))),
+        with_copies=True,
         fields=record_texts(),
-        is_delete=is_delete(F.col("record")),
-    )
-    good_runs = runs.where(succeeded()).select("job_id", "sync_id", "started_at")
-    names = F.col("declared.key")
-
-    def value_text(name: Column) -> Column:
-        return F.coalesce(F.try_element_at("fields", name), F.lit("null"))
-
-    keyed = with_computed(
-        found.join(good_runs, "job_id"),
-        key_values=F.transform(names, value_text),
-        data=ColumnRules().apply_to_members(F.col("fields")),
+        sync_id=F.col("sync_id"),
+        started_at=F.col("started_at"),
     )
-    reason = first_label({NO_SCHEMA: F.isnull("declared"), NO_KEY: F.array_contains("key_values", "null")})
-    # Going through a variant gives equal JSON values one spelling.
-    key_text = F.to_json(F.parse_json(F.format_string("[%s,%s]", F.to_json(names), F.array_join("key_values", ","))))
+    fields, names = F.col("fields"), F.col("declared.key")
+    keyed = with_computed(found, key=key_identity(fields, names), data=ColumnRules().apply_to_members(fields))
+    reason = first_label({NO_SCHEMA: F.isnull("declared"), NO_KEY: (F.size(names) > 0) & F.isnull("key")})
     return keyed.select(
         "sync_id",
         "stream",
-        F.when(F.isnull(reason) & (F.size(names) > 0), key_text).otherwise(F.concat_ws(":", *LINE_ID)).alias("row_key"),
+        F.coalesce("key", F.concat_ws(":", *LINE_ID)).alias("row_key"),
         "started_at",
         *LINE_ID,
         F.sort_array(F.map_keys("data")).alias("field_names"),
         json_text.render(F.col("data")).alias("record_json"),
         reason.alias("reason"),
-        first_label({QUARANTINED: F.isnotnull(reason), REMOVED: F.col("is_delete")}, LOADED).alias("status"),
+        first_label({QUARANTINED: F.isnotnull(reason), REMOVED: marks_delete(fields)}, LOADED).alias("status"),
     )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import json_schema, jsons
-from tableferry.functions.expressions import first_label, holds, string_array, struct_of
-from tableferry.logs.messages import LINE_ID, is_delete, records_under_schema
-from tableferry.storage import save_table
+from tableferry.functions import json_schema, json_text, jsons
+from tableferry.functions.expressions import bind, first_label, holds, string_array, struct_of
+from tableferry.logs.messages import LINE_ID, marks_delete, record_texts, records_under_schema, with_line_text
+from tableferry.storage import Scratch, save_table
 
 NO_SCHEMA = "no_schema"
 NO_KEY = "no_key"
@@ -25,29 +25,35 @@ class Screening:
     quarantined_records: int
 
 
+def allowed_types(schema: Column) -> Column:
+    """A map from each of a schema's columns to the JSON types that it declares. An untyped column has them all."""
+    any_type = string_array([*json_schema.SPARK_TYPES, "null"])
+    return F.transform_values(json_schema.column_types(schema), lambda _, types: F.coalesce(types, any_type))
+
+
+def is_allowed(kind: Column, types: Column) -> Column:
+    """Whether the declared types admit a value of this JSON type. Integers are numbers too."""
+    return holds(types, kind) | ((kind == "integer") & holds(types, "number"))
+
+
 def validate_records(lines: DataFrame) -> DataFrame:
-    """One row per record, with its raw line and its ``faults``: an array of fault and field.
+    """One row per record, with its ``faults``: an array of fault and field.
 
     A record without a schema has just that fault. Otherwise a member can be ``undeclared``, of the
     ``wrong_type`` or ``null_not_allowed``, and a key column without a value gives ``no_key``.
     """
-    any_type = string_array([*json_schema.SPARK_TYPES, "null"])
-    declared_types = json_schema.column_types(F.col("schema"))
-    declaration = struct_of(
-        types=F.transform_values(declared_types, lambda _, types: F.coalesce(types, any_type)),
-        key=F.array_distinct(jsons.string_items(F.col("key_properties"))),
-    )
-    kinds = jsons.member_kinds(jsons.members(F.col("record")))
-    checked = records_under_schema(lines, declaration, kinds=kinds, line_text=F.col("line_text"))
+    key = F.array_distinct(jsons.string_items(F.col("key_properties")))
+    declaration = struct_of(types=allowed_types(F.col("schema")), key=key)
+    checked = records_under_schema(lines, declaration, kinds=json_text.member_kinds(record_texts()))
 
     member_faults = F.map_values(F.map_zip_with("kinds", "declared.types", _member_fault))
     all_faults = F.array_compact(F.concat(member_faults, F.transform("declared.key", _key_fault)))
     no_schema = F.array(struct_of(fault=F.lit(NO_SCHEMA), field=F.lit("")))
-    return checked.select(*LINE_ID, "stream", "line_text", F.nvl2("declared", all_faults, no_schema).alias("faults"))
+    return checked.select(*LINE_ID, "stream", F.nvl2("declared", all_faults, no_schema).alias("faults"))
 
 
 def _member_fault(name: Column, kind: Column, types: Column) -> Column:
-    fits = F.isnull(kind) | holds(types, kind) | ((kind == "integer") & holds(types, "number"))
+    fits = F.isnull(kind) | is_allowed(kind, types)
     fault = first_label({"undeclared": F.isnull(types), "null_not_allowed": kind == "null"}, "wrong_type")
     return F.when(~fits, struct_of(fault=fault, field=name))
 
@@ -58,13 +64,12 @@ def _key_fault(name: Column) -> Column:
 
 
 def quarantine_invalid_records(lines: DataFrame, path: str) -> Screening:
-    """Write the records that have faults to a new table, counting all records in the same pass."""
-    is_faulty, counts = F.size("faults") > 0, Observation()
-    validated = validate_records(lines).observe(
-        counts, F.count_if(~is_faulty).alias("valid"), F.count_if(is_faulty).alias("faulty")
-    )
-    quarantine = save_table(validated.where(is_faulty), path)
-    return Screening(quarantine, counts.get.get("valid", 0), counts.get.get("faulty", 0))
+    """Write the records that have faults to a new table, with their raw lines, and count all records."""
+    is_faulty = F.size("faults") > 0
+    with Scratch(lines.sparkSession, "faults") as scratch:
+        checked = scratch.materialize(validate_records(lines))
+        counts = checked.select(F.count_if(~is_faulty), F.count_if(is_faulty)).first()
+        return Screening(save_table(with_line_text(checked.where(is_faulty), lines), path), *counts)
 
 
 def check_required_fields(lines: DataFrame) -> DataFrame:
@@ -73,14 +78,13 @@ def check_required_fields(lines: DataFrame) -> DataFrame:
     A field is required if its schema lists it so and gives it a type without null. Deletes carry
     only their key and are skipped.
     """
-    record = F.col("record")
-    checked = records_under_schema(
-        lines,
-        struct_of(required=json_schema.required_columns(F.col("schema"))),
-        is_null=F.transform_values(jsons.members(record), lambda _, value: ~jsons.has_value(value)),
-        is_delete=is_delete(record),
-    )
-    fields = checked.where(~F.col("is_delete")).withColumn("field", F.explode("declared.required"))
+
+    def nulls_unless_deleted(texts: Column) -> Column:
+        return F.when(~marks_delete(texts), F.transform_values(texts, lambda _, text: text == "null"))
+
+    required = struct_of(required=json_schema.required_columns(F.col("schema")))
+    checked = records_under_schema(lines, required, is_null=bind(record_texts(), nulls_unless_deleted))
+    fields = checked.where(F.isnotnull("is_null")).withColumn("field", F.explode("declared.required"))
     is_null = F.try_element_at("is_null", F.col("field"))
     return fields.groupBy("job_id", "stream", "field").agg(
         F.count("*").alias("checked"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.expressions import any_of, column
+from tableferry.functions.inference import KINDS
 from tableferry.functions.json_schema import REQUIRED
 from tableferry.functions.sql_types import SQL_TYPE, SqlType
 from tableferry.operators.columns import data_columns
@@ -37,7 +38,8 @@ def override_types(rows: DataFrame, sql_types: Mapping[str, str]) -> DataFrame:
 
     outputs = {name: tag.alias(name) for name, tag in tags.items()}
     for name, target in targets.items():
-        outputs[name] = F.col(slots[name]).alias(name, metadata={**rows.schema[name].metadata, SQL_TYPE: target.name})
+        facts = {fact: value for fact, value in rows.schema[name].metadata.items() if fact != KINDS}
+        outputs[name] = F.col(slots[name]).alias(name, metadata={**facts, SQL_TYPE: target.name})
     return converted.select(*(outputs.get(name, column(name)) for name in rows.columns))
 
 

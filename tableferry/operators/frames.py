@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.storage import Location
-
-FEW_FILES = 4
-SMALL_SCAN_BYTES = 32 * 2**20
+SPREAD_SETTING = "spark.tableferry.spreadPartitions"
+LOOKUP_BYTES_SETTING = "spark.tableferry.maxLookupBytes"
+DEFAULT_LOOKUP_BYTES = 32 * 2**20
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,16 +27,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan of a few small files among all cores, ahead of costly per-row work.
+    """Deal the rows out to as many tasks as ``SPREAD_SETTING`` asks for, ahead of costly per-row work.
 
-    Spark splits anything larger by itself, so large inputs are never shuffled for this.
+    Unless it is set, nothing happens. It is worth a shuffle for inputs that Spark can't split, such as one gzip file.
     """
-    spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= min(FEW_FILES, cores // 2):
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, *keys) if size < SMALL_SCAN_BYTES else rows
+    partitions = rows.sparkSession.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(partitions), *keys) if partitions else rows
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """A written table as the small side of a join: broadcast if it measures small enough, and otherwise shuffled."""
+    limit = int(table.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:

@@ -6,7 +6,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VariantType,
+)
 
 from tableferry.functions.expressions import any_of, column
 
@@ -26,6 +38,15 @@ def has_null(key: Sequence[str]) -> Column:
     return any_of(F.isnull(column(name)) for name in key)
 
 
+def within_key_range(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table's rows within the span of the wanted rows' first key column. Row groups outside it are skipped."""
+    first, data_type = column(key[0]), wanted.schema[key[0]].dataType
+    if not isinstance(data_type, (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)):
+        return table
+    bounds = wanted.select(F.min(first).cast("string"), F.max(first).cast("string")).first()
+    return table.where(first.between(*(F.lit(bound).cast(data_type) for bound in bounds)))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest in ``order_by``, where null is lowest.
 

@@ -16,6 +16,7 @@ from tableferry.operators.columns import data_columns, strip_metadata
 OUTCOME = "_sdc_outcome"
 DETAIL = "_sdc_detail"
 REJECTED_INPUT = "_sdc_input"
+TAGS = (OUTCOME, DETAIL, REJECTED_INPUT)
 _PASSES_FILTER = "_sdc_passes"
 
 KEPT = "kept"

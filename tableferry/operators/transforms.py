@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,18 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tableferry.functions.json_schema import JSON_TYPE, REQUIRED, SPARK_TYPES, common_type
+from tableferry.functions.inference import inferred_field
+from tableferry.functions.json_schema import REQUIRED
 from tableferry.operators.columns import METADATA_PREFIX, data_columns, select_exactly
 from tableferry.operators.frames import spread, with_computed
 from tableferry.operators.outcomes import KEPT, OUTCOME, with_filter, with_outcomes
 from tableferry.scripting.lineage import copied_columns
 from tableferry.scripting.runner import SHAPE, UNTYPED_VALUES, TableMapper, Transform, load_script
-from tableferry.scripting.values import WIDE_INTEGER
 from tableferry.storage import Scratch
 
-# A script that invents more column names than this is turning data into names.
-MAX_INFERRED_COLUMNS = 10_000
-
 Pin = Callable[[DataFrame], DataFrame]
 
 
@@ -118,7 +116,7 @@ def _with_inferred_columns(output: DataFrame) -> DataFrame:
     typed = data_columns(output)
     seen = _kinds_by_column(output)
     names = typed if seen is None else list(seen)
-    new_fields = [_inferred_field(name, seen[name]) for name in names if name not in typed]
+    new_fields = [inferred_field(name, seen[name]) for name in names if name not in typed]
     carried = [name for name in output.columns if name not in (*typed, UNTYPED_VALUES, SHAPE)]
     if new_fields:
         values = F.from_json(F.coalesce(UNTYPED_VALUES, F.lit("{}")), StructType(new_fields))
@@ -133,19 +131,8 @@ def _kinds_by_column(output: DataFrame) -> dict[str, list[str]] | None:
         shapes.select(F.posexplode(F.from_json(SHAPE, "map<string,string>")))
         .groupBy("key")
         .agg(F.max("pos").alias("pos"), F.collect_set("value").alias("kinds"))
-        .orderBy("pos", "key")
-        .take(MAX_INFERRED_COLUMNS + 1)
     )
-    if len(seen) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The script returns more than {MAX_INFERRED_COLUMNS} different column names.")
-    return {row["key"]: row["kinds"] for row in seen} or None
-
-
-def _inferred_field(name: str, kinds: Sequence[str]) -> StructField:
-    json_type = common_type(["integer" if kind == WIDE_INTEGER else kind for kind in kinds])
-    # Integers beyond 64 bits keep all their digits as text.
-    spark_type = StringType() if json_type == "integer" and WIDE_INTEGER in kinds else SPARK_TYPES[json_type]
-    return StructField(name, spark_type, True, {JSON_TYPE: json_type})
+    return {row["key"]: row["kinds"] for row in sorted(seen.collect(), key=itemgetter("pos", "key"))} or None
 
 
 @dataclass(frozen=True)

@@ -9,33 +9,41 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import column
+from tableferry.functions.expressions import any_of, column, differs
 from tableferry.functions.options import UPSERT
 from tableferry.operators import changes
 from tableferry.operators.columns import data_columns, select_exactly
 from tableferry.operators.conversion import override_types
-from tableferry.operators.frames import spread
+from tableferry.operators.frames import spread, union_all
 from tableferry.operators.keys import has_null, inherit_key, latest_per_key
 from tableferry.operators.outcomes import (
+    BAD_RETURN,
     DELETE,
     KEPT,
     LIVE,
     NULL_KEY,
     OUTCOME,
     REJECTED,
+    TAGS,
     kept_rows,
     rejected_rows,
     rejection,
+    with_outcomes,
 )
 from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.plans.request import InvalidRequestError, SyncRequest
-from tableferry.sinks.base import DELETED
+from tableferry.sinks.base import DELETED, Destination
 from tableferry.sources.base import Stream
 from tableferry.storage import Scratch
 
 # A change's log position, carried beside its values.
 POSITION = "_sdc_lsn"
 
+_IS_DELETE = "_sdc_is_delete"
+_INPUT_KEY = "_sdc_input_key"
+# Marks the rows that show that deletes would miss their rows, or hit the wrong ones.
+_DEFEATS_DELETES = "_sdc_defeats_deletes"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -46,23 +54,33 @@ class Tally:
     deletes: int
     rejected: int
     last_position: int | None
+    unmatchable: int
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Tagged rows, and the key to upsert them on. ``key_was_unique`` says that it holds a snapshot's unique key."""
+    """Tagged rows, and the key to upsert them on.
+
+    ``holds_source_key`` says that the key is likely unique in a snapshot, and ``key_is_enforced`` that
+    it is for certain. A mirror whose upsert key isn't the source's has that as its ``moving_key``, and
+    merges on the source's.
+    """
 
     request: SyncRequest
     rows: DataFrame
     key: Sequence[str] = ()
-    key_was_unique: bool = False
+    holds_source_key: bool = False
+    key_is_enforced: bool = False
+    moving_key: Sequence[str] = ()
 
     @cached_property
     def tally(self) -> Tally:
         """The outcomes, counted on first use. Only the columns that decide them are read."""
-        outcomes = self.rows.select(POSITION, OUTCOME).distinct() if self.request.reads_changes else self.rows
+        defeats_deletes = F.col(_DEFEATS_DELETES) if _DEFEATS_DELETES in self.rows.columns else F.lit(False)
+        outcomes = self.rows.select(self._position.alias(POSITION), OUTCOME, defeats_deletes.alias(_DEFEATS_DELETES))
+        outcomes = outcomes.distinct() if self.request.reads_changes else outcomes
         counts = (F.count_if(F.col(OUTCOME).isin(*wanted)) for wanted in ([KEPT], [DELETE], REJECTED))
-        return Tally(*outcomes.agg(F.count("*"), *counts, F.max(self._position)).first())
+        return Tally(*outcomes.agg(F.count("*"), *counts, F.max(POSITION), F.count_if(_DEFEATS_DELETES)).first())
 
     @property
     def has_deletes(self) -> bool:
@@ -79,11 +97,12 @@ class Batch:
     def has_unique_key(self) -> bool:
         """Whether the kept rows are known to have one row per key, which saves shuffling them.
 
-        A key that a transform or a conversion may have changed is checked, on the key columns alone.
+        A key that nothing enforces, or that a transform or a conversion may have changed, is checked, on
+        the key columns alone.
         """
-        if not self.key_was_unique:
+        if not self.holds_source_key or self.request.reads_changes:
             return False
-        if not self.request.transform and self.request.sql_types.keys().isdisjoint(self.key):
+        if self.key_is_enforced and not self.request.transform and self.request.sql_types.keys().isdisjoint(self.key):
             return True
         copies = self.kept().groupBy(*map(column, self.key)).agg(F.count("*").alias("_sdc_copies"))
         return copies.where(F.col("_sdc_copies") > 1).isEmpty()
@@ -97,13 +116,15 @@ class Batch:
         rejects = rejected_rows(self.rows, self._position.alias("lsn"))
         return rejects.distinct() if self.request.reads_changes else rejects
 
-    def net_changes(self) -> DataFrame:
-        """The one row per key that a merge has to apply."""
+    def net_changes(self, destination: Destination) -> DataFrame:
+        """The one row per key that a merge into the destination has to apply."""
         if not self.request.reads_changes:
             return self.kept() if self.has_unique_key else latest_per_key(self.kept(), self.key, self.request.order_by)
         names = data_columns(self.rows) if self.knows_columns else self.key
         live = self.rows.where(F.col(OUTCOME).isin(*LIVE))
         live = live.select(*map(column, names), POSITION, (F.col(OUTCOME) == DELETE).alias(DELETED))
+        if self.moving_key:
+            return _with_displaced(live, self.key, self.moving_key, destination)
         if not self.has_deletes:
             live = live.where(~F.col(DELETED)).drop(DELETED)
         return changes.latest_changes(live, self.key, POSITION)
@@ -113,57 +134,115 @@ class Batch:
         return (F.col(POSITION) if self.request.reads_changes else F.lit(None)).cast("bigint")
 
 
+def _with_displaced(
+    live: DataFrame, key: Sequence[str], moving_key: Sequence[str], destination: Destination
+) -> DataFrame:
+    """Each source key's last change, and a delete for every row whose moving key a later change has taken."""
+    claims = live.where(~F.col(DELETED)).groupBy(*map(column, moving_key)).agg(F.max(POSITION).alias(POSITION))
+    holders = claims.select(POSITION, F.lit(False).alias(DELETED))
+    latest = changes.latest_changes(live.drop(DELETED), key, POSITION).join(holders, POSITION, "left")
+    latest = latest.withColumn(DELETED, F.isnull(DELETED))
+    if not destination.exists():
+        return latest
+    displaced = destination.read().join(claims, list(moving_key), "left_semi").join(live, list(key), "left_anti")
+    return union_all([latest, displaced.select(*map(column, key), F.lit(True).alias(DELETED)).distinct()])
+
+
 def prepare_batch(stream: Stream, request: SyncRequest, scratch: Scratch) -> Batch:
     """Apply a request's column rules, transform, types and key to a stream's rows.
 
     A batch is evaluated several times. So the output of a script, which is costly and may be random,
     and the rows of a source that can change are first written to ``scratch``.
     """
-    rows, lineage = _project(stream, request)
+    sources = input_columns(stream, request)
+    rows, input_key = _project(stream, request, sources), inherit_key(stream.key, sources)
     transform = request.transform or SqlTransform()
-    lineage = {output: lineage[name] for output, name in transform.sources(data_columns(rows)).items()}
+    copies = transform.sources(list(sources))
+    if request.applies_deletes:
+        matched_on = input_key if stream.key else [copies[name] for name in request.upsert_key if name in copies]
+        rows = _ready_for_deletes(rows, list(dict.fromkeys(matched_on)))
     pin = None if stream.repeatable and transform.repeatable else scratch.materialize
     rows = transform.apply(spread(rows) if isinstance(transform, RowScript) else rows, pin)
-    batch = Batch(request, override_types(rows, request.sql_types))
-    return _with_key(batch, stream, lineage) if request.load_method == UPSERT else batch
+    if request.load_method != UPSERT:
+        return Batch(request, override_types(rows, request.sql_types))
 
+    copies = {output: name for output, name in copies.items() if output in rows.columns}
+    inherited = inherit_key(input_key, copies)
+    key = list(dict.fromkeys(request.upsert_key)) or inherited
+    if not key:
+        raise InvalidRequestError("An upsert needs a key, but the source's key is absent or lost. Give an upsert_key.")
+    unknown = [name for name in (*key, *request.order_by) if name not in data_columns(rows)]
+    if unknown and Batch(request, rows).knows_columns:
+        raise InvalidRequestError(f"The upsert key and order must name output columns, unlike {unknown}.")
+    if request.applies_deletes:
+        return _mirror_batch(request, rows, inherited if stream.key else key, [] if unknown else key, copies)
+    if unknown:
+        return Batch(request, rows)
+    rows = _without_null_keys(override_types(rows, request.sql_types), key, F.col(OUTCOME) == KEPT)
+    return Batch(request, rows, key, bool(inherited) and set(inherited) <= set(key), stream.key_is_unique)
 
-def _project(stream: Stream, request: SyncRequest) -> tuple[DataFrame, dict[str, str]]:
-    """The rows after the column rules, and each column's source.
+
+def input_columns(stream: Stream, request: SyncRequest) -> dict[str, str]:
+    """The columns that the transform sees, each with its source column."""
+    if request.reads_changes and not changes.is_change_feed(stream.rows):
+        raise InvalidRequestError(f"{stream.name} is no change feed: it needs {changes.LSN} and {changes.OP} columns.")
+    envelope = changes.ENVELOPE if request.reads_changes else ()
+    return request.column_rules.resolve(name for name in stream.rows.columns if name not in envelope)
+
+
+def _project(stream: Stream, request: SyncRequest, sources: Mapping[str, str]) -> DataFrame:
+    """The rows after the column rules.
 
     A change's position and operation move to metadata columns, so that deletes bypass the transform.
     """
+    sources = {**sources, **{tag: tag for tag in TAGS if tag in stream.rows.columns}}
     if not request.reads_changes:
-        sources = request.column_rules.resolve(stream.rows.columns)
-        return select_exactly(stream.rows, sources), sources
-    if not changes.is_change_feed(stream.rows):
-        raise InvalidRequestError(f"{stream.name} is no change feed: it needs {changes.LSN} and {changes.OP} columns.")
-
-    sources = request.column_rules.resolve(name for name in stream.rows.columns if name not in changes.ENVELOPE)
-    rows = select_exactly(stream.rows, {**sources, POSITION: changes.LSN, OUTCOME: changes.OP})
-    rows = rows.withColumn(OUTCOME, F.when(changes.is_delete(OUTCOME), DELETE).otherwise(KEPT))
+        return select_exactly(stream.rows, sources)
+    rows = with_outcomes(select_exactly(stream.rows, {**sources, POSITION: changes.LSN, _IS_DELETE: changes.OP}))
+    is_delete = changes.is_delete(_IS_DELETE) & (F.col(OUTCOME) == KEPT)
+    rows = rows.withColumns({_IS_DELETE: is_delete, OUTCOME: F.when(is_delete, DELETE).otherwise(F.col(OUTCOME))})
     # A plain upsert keeps one change per key anyway, so redeliveries need no shuffle of their own.
     is_plain_upsert = request.load_method == UPSERT and not request.transform
-    return rows if is_plain_upsert else rows.dropDuplicates([POSITION]), sources
+    return rows if is_plain_upsert else rows.dropDuplicates([POSITION])
 
 
-def _with_key(batch: Batch, stream: Stream, lineage: Mapping[str, str]) -> Batch:
-    """Choose or inherit the key, check it, and reject the rows in which it holds a null."""
-    request, rows = batch.request, batch.rows
-    lineage = {output: source for output, source in lineage.items() if output in rows.columns}
-    inherited = inherit_key(stream.key, lineage)
-    key = list(dict.fromkeys(request.upsert_key)) or inherited
+def _ready_for_deletes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Carry the key past the transform, and leave a delete nothing else that a later step could reject it for."""
     if not key:
-        raise InvalidRequestError("An upsert needs a key, but the source's key is absent or lost. Give an upsert_key.")
-    unknown = [name for name in (*key, *request.order_by) if name not in data_columns(rows)]
-    if unknown and batch.knows_columns:
-        raise InvalidRequestError(f"The upsert key and order must name output columns, unlike {unknown}.")
-    if request.applies_deletes and (computed := [name for name in key if name not in lineage]):
-        raise InvalidRequestError(f"Deletes bypass the transform, so they can't be matched on the computed {computed}.")
-    if unknown:
-        return batch
-
-    unusable = has_null(key) if request.applies_deletes else has_null(key) & (F.col(OUTCOME) == KEPT)
-    rows = rows.withColumns(rejection(rows, unusable, NULL_KEY, F.lit(f"The key {key} holds a null.")))
-    holds_source_key = bool(inherited) and set(inherited) <= set(key)
-    return Batch(request, rows, key, holds_source_key and stream.key_is_unique and not request.reads_changes)
+        return rows
+    others = {field.name: field for field in rows.schema if field.name in set(data_columns(rows)) - set(key)}
+    is_row = F.col(OUTCOME) != DELETE
+    values = (
+        F.when(is_row, column(name)).alias(name, metadata=others[name].metadata) if name in others else column(name)
+        for name in rows.columns
+    )
+    return rows.select(*values, F.struct(*map(column, key)).alias(_INPUT_KEY))
+
+
+def _mirror_batch(
+    request: SyncRequest, rows: DataFrame, key: Sequence[str], upsert_key: Sequence[str], copies: Mapping[str, str]
+) -> Batch:
+    """A batch whose deletes are applied. They bypass the transform, so ``key`` has to pass through it unchanged."""
+    if not key or not set(key) <= copies.keys():
+        raise InvalidRequestError("Deletes carry only the source's key, which the output lacks or has computed anew.")
+    is_changed = any_of(
+        differs(column(name), F.col(_INPUT_KEY)[copies[name]].try_cast(rows.schema[name].dataType)) for name in key
+    )
+    is_kept = F.col(OUTCOME) == KEPT
+    rows = override_types(rows.withColumn(_DEFEATS_DELETES, is_kept & is_changed), request.sql_types)
+    moving_key = upsert_key if set(upsert_key) != set(key) else ()
+    rows = _without_null_keys(rows, key, F.lit(True))
+    rows = _without_null_keys(rows, moving_key, is_kept) if moving_key else rows
+    is_lost = F.col(_IS_DELETE) & F.col(OUTCOME).isin(NULL_KEY, BAD_RETURN)
+    rows = rows.withColumn(_DEFEATS_DELETES, F.col(_DEFEATS_DELETES) | is_lost)
+    batch = Batch(request, rows, key, moving_key=moving_key)
+    if batch.tally.unmatchable:
+        raise InvalidRequestError(
+            f"Deletes can't be matched on {key}: in {batch.tally.unmatchable} changes, "
+            "the transform alters that key or a delete has no usable value for it."
+        )
+    return batch
+
+
+def _without_null_keys(rows: DataFrame, key: Sequence[str], among: Column) -> DataFrame:
+    return rows.withColumns(rejection(rows, has_null(key) & among, NULL_KEY, F.lit(f"The key {key} holds a null.")))

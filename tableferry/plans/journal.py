@@ -16,9 +16,10 @@ from tableferry.storage import Location
 REPORT_SCHEMA = """
     job_id string, method string, destination string, stream string, status string, rows_read bigint,
     rows_upserted bigint, rows_dropped bigint, rows_rejected bigint, rows_deleted bigint, lsn_end bigint,
-    error string, duration_seconds double
+    error string, duration_seconds double, sync_id string, organization_id string
 """
-REJECT_SCHEMA = "job_id string, lsn bigint, reason string, detail string, record_json string"
+REJECT_SCHEMA = "job_id string, lsn bigint, reason string, detail string, record_json string, sync_id string"
+_RELEASE_SCHEMA = "job_id string, lsn bigint"
 
 
 @dataclass
@@ -31,6 +32,7 @@ class RunReport:
         rows_dropped: Rows filtered out or rejected. The ``rows_rejected`` among them are in quarantine.
         rows_deleted: Destination rows that deletes removed.
         lsn_end: The bookmark after the run.
+        sync_id: The request's, or else the source's identity with the stream. It names the bookmark.
     """
 
     job_id: str
@@ -46,6 +48,8 @@ class RunReport:
     lsn_end: int | None = None
     error: str | None = None
     duration_seconds: float = 0.0
+    sync_id: str | None = None
+    organization_id: str | None = None
 
     def raise_unless_completed(self) -> RunReport:
         if self.status != COMPLETED:
@@ -60,20 +64,37 @@ class Journal:
         self._spark = spark
         self._runs = Location(spark, folder) / "runs"
         self._rejects = Location(spark, folder) / "rejects"
+        self._releases = Location(spark, folder) / "releases"
+        self._drafts = Location(spark, folder) / "drafts"
 
     def record(self, report: RunReport) -> None:
         (self._runs / f"{uuid.uuid4().hex}.json").publish_text(json.dumps(asdict(report)))
 
-    def quarantine(self, job_id: str, rejects: DataFrame) -> None:
-        rejects.select(F.lit(job_id).alias("job_id"), "*").write.parquet(f"{self._rejects.path}/{uuid.uuid4().hex}")
+    def quarantine(self, job_id: str, sync_id: str | None, rejects: DataFrame, *, once: bool = False) -> None:
+        """Keep a job's rejects, all or none. With ``once``, a job that is repeated doesn't add them again."""
+        name = uuid.uuid5(uuid.NAMESPACE_OID, json.dumps([sync_id, job_id])) if once else uuid.uuid4()
+        owners = F.lit(job_id).alias("job_id"), F.lit(sync_id).cast("string").alias("sync_id")
+        self._publish(rejects.select("*", *owners), self._rejects / name.hex)
+
+    def release(self, rejects: DataFrame) -> None:
+        """Take rejected changes out of the quarantine."""
+        self._publish(rejects.select("job_id", "lsn"), self._releases / uuid.uuid4().hex)
+
+    def _publish(self, rows: DataFrame, target: Location) -> None:
+        if not target.exists():
+            draft = self._drafts / uuid.uuid4().hex
+            rows.write.parquet(draft.path)
+            draft.move_to(target)
 
     def runs(self) -> DataFrame:
         """One row per report."""
         return self._read(self._runs, "json", REPORT_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        """One row per run and rejected row, with the reason and the row's values as JSON."""
-        return self._read(self._rejects, "parquet", REJECT_SCHEMA)
+        """One row per run and row that is still in quarantine, with the reason and the row's values as JSON."""
+        rejects = self._read(self._rejects, "parquet", REJECT_SCHEMA)
+        released = self._read(self._releases, "parquet", _RELEASE_SCHEMA)
+        return rejects.join(released, released.columns, "left_anti").select(rejects.columns)
 
     def _read(self, folder: Location, file_format: str, schema: str) -> DataFrame:
         if not folder.exists():

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.columns import ColumnRules, select_exactly, strip_metadata
-from tableferry.operators.outcomes import KEPT, OUTCOME
+from tableferry.operators.conversion import override_types
+from tableferry.operators.outcomes import KEPT, OUTCOME, TAGS
 from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.plans.request import as_transform
 from tableferry.scripting.runner import Transform
+from tableferry.session import exact_column_names
 from tableferry.sources.base import Source, open_stream
 
 DEFAULT_PREVIEW_ROWS = 50
-LEADING_ROWS_PER_RESULT = 20
 
 
 @dataclass(frozen=True)
@@ -36,29 +38,31 @@ def preview(
     drop_columns: Collection[str] = (),
     column_map: Mapping[str, str] | None = None,
     transform: str | Transform | RowScript | SqlTransform | None = None,
+    sql_types: Mapping[str, str] | None = None,
     in_key_order: bool = True,
 ) -> Preview:
-    """The first ``limit`` rows that survive the column rules and the transform. Nothing is written.
+    """The first ``limit`` rows that a sync with these options would write, in its types. Nothing is written.
 
-    In key order the result is repeatable, at the price of a scan in which each task keeps only its
-    first rows. Otherwise, or without a key, reading stops once there are enough rows. The transform
-    is tried on the leading rows, and on the whole table only if too few of those survive.
+    The transform sees each row once. In key order the result is repeatable, at the price of a scan in
+    which each task keeps only its first rows. Otherwise reading stops once there are enough rows,
+    unless a script declares no columns: their types depend on all of its output.
     """
-    transform, limit = as_transform(transform) or SqlTransform(), max(limit, 0)
-    opened = open_stream(source, stream)
+    transform, opened = as_transform(transform) or SqlTransform(), open_stream(source, stream)
     order = {f"_sdc_order_{index}": name for index, name in enumerate(opened.key if in_key_order else ())}
     sources = ColumnRules(drop_columns, column_map or {}).resolve(opened.rows.columns)
-    rows = select_exactly(opened.rows, {**sources, **order})
+    tags = {tag: tag for tag in TAGS if tag in opened.rows.columns}
+    with ExitStack() as cleanup:
 
-    def leading(frame: DataFrame, count: int) -> DataFrame:
-        return (frame.orderBy(*order) if order else frame).limit(count)
+        def cached(output: DataFrame) -> DataFrame:
+            cleanup.callback(output.unpersist)
+            return output.persist()
 
-    def first_survivors(tagged: DataFrame) -> DataFrame:
-        survivors = leading(tagged.where(F.col(OUTCOME) == KEPT), limit)
-        return source.spark.createDataFrame(survivors.toArrow(), tagged.schema)
-
-    for candidates in (leading(rows, LEADING_ROWS_PER_RESULT * limit), rows):
-        shown = strip_metadata(transform.apply(candidates, first_survivors))
-        if (total := shown.count()) == limit:
-            break
-    return Preview(shown, sorted(shown.columns) if total else [], total)
+        if isinstance(transform, RowScript):
+            cleanup.enter_context(exact_column_names(source.spark))
+        rows = select_exactly(opened.rows, {**sources, **order, **tags})
+        rows = override_types(transform.apply(rows, None if transform.declares_columns else cached), sql_types or {})
+        survivors = rows.where(F.col(OUTCOME) == KEPT)
+        first = strip_metadata((survivors.orderBy(*order) if order else survivors).limit(max(limit, 0)))
+        fetched = first.toArrow()
+        shown = source.spark.createDataFrame(fetched, first.schema)
+    return Preview(shown, sorted(shown.columns) if len(fetched) else [], len(fetched))

@@ -9,6 +9,7 @@ from tableferry.functions.options import DEFAULT_SCHEMA, FULL_TABLE, LOAD_METHOD
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.scripting.runner import Transform
+from tableferry.sources.base import Catalog, ReadOptions
 
 
 class InvalidRequestError(ValueError):
@@ -33,7 +34,12 @@ class SyncRequest:
         upsert_key: Output columns to upsert on, in place of the source's key.
         order_by: Output columns that decide which of a snapshot's rows with one key wins: the greatest.
         hard_delete: Whether an upsert of changes removes deleted rows. Otherwise deletes are ignored.
-        bookmark_name: The name under which the bookmark is saved; by default the stream's.
+        sync_id: Names the standing sync that the request belongs to. It owns the bookmark, and is
+            reported with ``organization_id``. Without it, the source's identity and the stream own it.
+        catalog: The source's catalog as ``discover`` gave it, in place of a new discovery. Columns that
+            were removed from it aren't read.
+        partition_column: The column by which ``readers`` share a database table, in place of its key.
+        replayable: Whether an upsert of changes keeps each key's position, so that rejects can be replayed.
     """
 
     stream: str
@@ -48,7 +54,12 @@ class SyncRequest:
     upsert_key: Sequence[str] = ()
     order_by: Sequence[str] = ()
     hard_delete: bool = False
-    bookmark_name: str | None = None
+    sync_id: str | int | None = None
+    organization_id: str | int | None = None
+    catalog: Catalog | None = None
+    partition_column: str | None = None
+    readers: int | None = None
+    replayable: bool = False
 
     def __post_init__(self) -> None:
         method = self.method.upper()
@@ -60,9 +71,15 @@ class SyncRequest:
         for name in ("drop_columns", "upsert_key", "order_by"):
             if isinstance(getattr(self, name), str):
                 raise InvalidRequestError(f"{name} must be a list of names, not one string.")
+        if self.readers is not None and self.readers < 1:
+            raise InvalidRequestError("A table needs at least one reader.")
         canonical = {"method": method, "write_mode": write_mode, "transform": as_transform(self.transform)}
+        for name in ("sync_id", "organization_id"):
+            canonical[name] = None if getattr(self, name) is None else str(getattr(self, name))
         for name, value in canonical.items():
             object.__setattr__(self, name, value)
+        if self.replayable and not self.upserts_changes:
+            raise InvalidRequestError("Only the rejects of a LOG_BASED upsert can be replayed.")
 
     @property
     def load_method(self) -> str:
@@ -72,9 +89,17 @@ class SyncRequest:
     def reads_changes(self) -> bool:
         return self.method == LOG_BASED
 
+    @property
+    def upserts_changes(self) -> bool:
+        return self.reads_changes and self.load_method == UPSERT
+
     @property
     def applies_deletes(self) -> bool:
-        return self.hard_delete and self.reads_changes and self.load_method == UPSERT
+        return self.hard_delete and self.upserts_changes
+
+    @property
+    def read_options(self) -> ReadOptions:
+        return ReadOptions(self.reads_changes, self.partition_column, self.readers)
 
     @property
     def column_rules(self) -> ColumnRules:

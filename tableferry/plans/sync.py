@@ -8,22 +8,29 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.functions.options import APPEND, OVERWRITE
 from tableferry.functions.runs import FAILED, INTERRUPTED, MAX_ERROR_CHARS
-from tableferry.operators.changes import changes_after
-from tableferry.plans.batch import Batch, prepare_batch
+from tableferry.operators.changes import LSN, OP, UPDATE_OP, changes_after
+from tableferry.operators.columns import select_exactly
+from tableferry.operators.keys import inherit_key
+from tableferry.operators.outcomes import BAD_RETURN, ERROR, KEPT, OUTCOME
+from tableferry.operators.transforms import RowScript
+from tableferry.plans.batch import POSITION, Batch, Tally, input_columns, prepare_batch
 from tableferry.plans.bookmarks import read_bookmark, with_bookmark
 from tableferry.plans.journal import Journal, RunReport
-from tableferry.plans.request import SyncRequest
-from tableferry.sinks.base import PLAIN_COMMIT, Commit, Destination, Target
-from tableferry.sources.base import Source, open_stream
+from tableferry.plans.positions import Positions
+from tableferry.plans.request import InvalidRequestError, SyncRequest
+from tableferry.session import exact_column_names
+from tableferry.sinks.base import Commit, Destination, Target
+from tableferry.sources.base import Source, Stream, open_stream
 from tableferry.storage import Scratch
 
 logger = logging.getLogger(__name__)
@@ -89,18 +96,46 @@ class Replicator:
             before_commit: Called when the write is ready but not yet visible. Raising fails the run.
             stop: Lets another thread interrupt the run.
         """
-        started = time.monotonic()
-        stop = stop or StopSignal(self.source.spark)
+        sync = partial(self._sync, snapshot_bookmark=snapshot_bookmark)
+        return self._reported(sync, request, job_id, before_commit, stop)
+
+    def replay_rejects(
+        self,
+        request: SyncRequest,
+        *,
+        job_id: str | None = None,
+        before_commit: Callable[[], None] | None = None,
+        stop: StopSignal | None = None,
+    ) -> RunReport:
+        """Run the changes that a ``replayable`` sync's script failed on through the request's corrected script.
+
+        Those that now pass are merged, unless their key has changed since, and then leave the quarantine.
+        The source's rows aren't read and the bookmark stays. The other arguments are those of ``run``.
+        """
+        return self._reported(self._replay, request, job_id, before_commit, stop)
+
+    def positions(self, request: SyncRequest, sync_id: str, key: Sequence[str]) -> Positions:
+        """The positions that a ``replayable`` sync keeps beside its destination."""
+        name = uuid.uuid5(uuid.NAMESPACE_OID, f"{request.dest_table} {sync_id}").hex
+        return Positions(self.target.table(request.dest_schema, f"_sdc_positions_{name}"), key)
+
+    def _reported(
+        self,
+        work: Callable[[SyncRequest, RunReport, Commit, Scratch], None],
+        request: SyncRequest,
+        job_id: str | None,
+        before_commit: Callable[[], None] | None,
+        stop: StopSignal | None,
+    ) -> RunReport:
+        started, spark = time.monotonic(), self.source.spark
+        stop = stop or StopSignal(spark)
         report = RunReport(job_id or uuid.uuid4().hex, request.method, f"{request.dest_schema}.{request.dest_table}")
+        report.sync_id, report.organization_id = request.sync_id, request.organization_id
+        # A script may return names that differ only in case, which nothing shows beforehand.
+        naming = exact_column_names(spark) if isinstance(request.transform, RowScript) else nullcontext()
         try:
-            with stop.watching(), Scratch(self.source.spark, "sync") as scratch:
-                batch, commit = self._prepare(request, report, scratch, snapshot_bookmark)
-                stop.check()
-                guarded = replace(commit, guard=partial(_last_checks, before_commit, stop))
-                report.rows_deleted = _load(batch, self.destination(request), guarded, scratch)
-                report.rows_upserted = batch.tally.kept
-                if commit.state is not None:
-                    report.lsn_end = read_bookmark(commit.state, request.bookmark_name or report.stream)
+            with stop.watching(), naming, Scratch(spark, "sync") as scratch:
+                work(request, report, Commit(guard=partial(_last_checks, before_commit, stop)), scratch)
         except Exception as error:
             if stop.is_set:
                 report = replace(report, status=INTERRUPTED, rows_read=0, rows_dropped=0, rows_rejected=0)
@@ -133,28 +168,74 @@ class Replicator:
         reports = {index: report for queue in pending for index, report in queue.result().items()}
         return [reports[index] for index in range(len(requests))]
 
-    def _prepare(
-        self, request: SyncRequest, report: RunReport, scratch: Scratch, snapshot_bookmark: int | None
-    ) -> tuple[Batch, Commit]:
-        """Read, reshape and quarantine, filling in the report. Gives the batch and the state to commit with it."""
-        stream = open_stream(self.source, request.stream)
+    def _open(self, request: SyncRequest, report: RunReport) -> Stream:
+        stream = open_stream(self.source, request.stream, request.read_options, request.catalog)
         report.stream = stream.name
-        state, bookmark_name = self.destination(request).state(), request.bookmark_name or stream.name
+        if report.sync_id is None and self.source.identity:
+            report.sync_id = f"{self.source.identity} {stream.name}"
+        return stream
+
+    def _sync(
+        self, request: SyncRequest, report: RunReport, commit: Commit, scratch: Scratch, snapshot_bookmark: int | None
+    ) -> None:
+        """Read, reshape, quarantine and write, filling in the report."""
+        stream, destination = self._open(request, report), self.destination(request)
+        if report.sync_id is None and (request.reads_changes or snapshot_bookmark is not None):
+            raise InvalidRequestError("A bookmark needs an owner: a sync_id, or a source with an identity.")
+        state = destination.state()
         if request.reads_changes:
-            report.lsn_end = read_bookmark(state, bookmark_name)
+            report.lsn_end = read_bookmark(state, report.sync_id)
+            if report.lsn_end is not None and request.load_method == OVERWRITE:
+                raise InvalidRequestError("Replacing a table with only its new changes would lose all other rows.")
             stream = replace(stream, rows=changes_after(stream.rows, report.lsn_end))
 
         batch = prepare_batch(stream, request, scratch)
-        tally = batch.tally
-        report.rows_read, report.rows_rejected = tally.read, tally.rejected
-        report.rows_dropped = tally.read - tally.kept - tally.deletes
+        tally = _counted(batch, report)
         if tally.rejected:
-            self.journal.quarantine(report.job_id, batch.rejects())
-
+            self.journal.quarantine(report.job_id, report.sync_id, batch.rejects())
         bookmark = tally.last_position if request.reads_changes else snapshot_bookmark
-        if bookmark is None:
-            return batch, PLAIN_COMMIT
-        return batch, Commit(with_bookmark(state, bookmark_name, bookmark), expected_state=state)
+        if bookmark is not None:
+            commit = replace(commit, state=with_bookmark(state, report.sync_id, bookmark), expected_state=state)
+        positions = self.positions(request, report.sync_id, batch.key) if request.replayable else None
+        report.rows_deleted = _load(batch, destination, commit, scratch, positions)
+        report.rows_upserted = tally.kept
+        report.lsn_end = report.lsn_end if bookmark is None else bookmark
+
+    def _replay(self, request: SyncRequest, report: RunReport, commit: Commit, scratch: Scratch) -> None:
+        stream, destination = self._open(request, report), self.destination(request)
+        state = destination.state()
+        report.lsn_end = read_bookmark(state, report.sync_id)
+        # What a failed run quarantined beyond the bookmark is left to the next run, which reads it again.
+        is_own = (F.col("sync_id") == report.sync_id) & (F.col(LSN) <= F.lit(report.lsn_end))
+        rejects = scratch.materialize(self.journal.rejects().where(is_own & F.col("reason").isin(ERROR, BAD_RETURN)))
+        without_rules = replace(request, drop_columns=(), column_map={})
+        batch = prepare_batch(_as_feed(rejects, stream, request), without_rules, scratch)
+        if not request.replayable or batch.moving_key:
+            raise InvalidRequestError("Only the rejects of a replayable sync on the source's own key can be replayed.")
+        if not _counted(batch, report).kept:
+            return
+        positions = self.positions(request, report.sync_id, batch.key)
+        changes = scratch.materialize(positions.newer(scratch.materialize(batch.net_changes(destination))))
+        destination.merge(changes, batch.key, replace(commit, state=state, expected_state=state))
+        positions.record(changes, by_replay=True)
+        passed = batch.rows.where(F.col(OUTCOME) == KEPT).select(F.col(POSITION).alias(LSN))
+        self.journal.release(rejects.join(passed, LSN, "left_semi"))
+        report.rows_upserted = changes.count()
+
+
+def _as_feed(rejects: DataFrame, stream: Stream, request: SyncRequest) -> Stream:
+    """Quarantined changes as a feed of what their script saw."""
+    sources = input_columns(stream, request)
+    records = F.from_json("record_json", select_exactly(stream.rows, sources).schema, {"mode": "FAILFAST"})
+    rows = rejects.select(LSN, F.lit(UPDATE_OP).alias(OP), F.inline(F.array(records)))
+    return Stream(stream.name, rows, inherit_key(stream.key, sources))
+
+
+def _counted(batch: Batch, report: RunReport) -> Tally:
+    tally = batch.tally
+    report.rows_read, report.rows_rejected = tally.read, tally.rejected
+    report.rows_dropped = tally.read - tally.kept - tally.deletes
+    return tally
 
 
 def _last_checks(before_commit: Callable[[], None] | None, stop: StopSignal) -> None:
@@ -163,7 +244,7 @@ def _last_checks(before_commit: Callable[[], None] | None, stop: StopSignal) ->
     stop.check()
 
 
-def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scratch) -> int:
+def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scratch, positions: Positions | None) -> int:
     """Write a batch in its request's mode, and give the number of rows deleted."""
     request = batch.request
     if not batch.tally.kept and not _needs_write_without_rows(batch, destination):
@@ -173,7 +254,11 @@ def _load(batch: Batch, destination: Destination, commit: Commit, scratch: Scrat
     elif request.load_method == OVERWRITE:
         destination.overwrite(batch.kept(), commit)
     else:
-        changes = batch.net_changes() if batch.has_unique_key else scratch.materialize(batch.net_changes())
+        changes = batch.net_changes(destination)
+        changes = changes if batch.has_unique_key else scratch.materialize(changes)
+        if positions:
+            # If the merge then fails, the next run applies the same changes, so being ahead does no harm.
+            positions.record(changes)
         return destination.merge(changes, batch.key, commit)
     return 0
 

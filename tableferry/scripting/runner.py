@@ -20,6 +20,7 @@ from tableferry.scripting.values import (
     json_values,
     native_values,
     to_array,
+    with_exact_numbers,
 )
 
 Transform = Callable[[dict[str, Any]], Any]
@@ -131,7 +132,7 @@ class TableMapper:
         rejected = [position for position, detail in enumerate(details) if detail and inputs[position] is None]
         encode = json_encoder().encode
         for position, record in zip(rejected, self._records(batch.take(pa.array(rejected, pa.int32())))):
-            inputs[position] = encode(record)
+            inputs[position] = encode(with_exact_numbers(record))
         return inputs
 
 

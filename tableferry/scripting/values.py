@@ -12,9 +12,10 @@ from uuid import UUID
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tableferry.functions.inference import LONG_INTEGER, WIDE_INTEGER
+
 # Decimals of up to this many digits survive a trip through a float.
 FLOAT_DIGITS = 15
-WIDE_INTEGER = "wide_integer"
 
 MISFIT_ERRORS = (TypeError, ValueError, ArithmeticError, RecursionError, pa.ArrowException)
 
@@ -69,6 +70,20 @@ def _json_shaped(value: Any) -> Any:
     return value
 
 
+def with_exact_numbers(value: Any) -> Any:
+    """The value with its long decimals as text, which JSON would otherwise round to floats."""
+    match value:
+        case dict():
+            return {name: with_exact_numbers(item) for name, item in value.items()}
+        case list():
+            return [with_exact_numbers(item) for item in value]
+        case ExactNumber():
+            return with_exact_numbers(value.exact)
+        case Decimal() if len(value.as_tuple().digits) > FLOAT_DIGITS:
+            return str(value)
+    return value
+
+
 def _json_substitute(value: Any) -> Any:
     shaped = _json_shaped(value)
     if shaped is value:
@@ -82,14 +97,16 @@ def json_encoder(allow_nan: bool = True) -> json.JSONEncoder:
 
 
 def json_kind(value: Any) -> str | None:
-    """The JSON type of a value, or ``None`` for null. Integers beyond 64 bits are told apart."""
+    """The JSON type of a value, or ``None`` for null. Integers beyond 53 and 64 bits are told apart."""
     match value:
         case None:
             return None
         case bool():
             return "boolean"
+        case int() if abs(value) <= 2**53:
+            return "integer"
         case int():
-            return "integer" if -(2**63) <= value < 2**63 else WIDE_INTEGER
+            return LONG_INTEGER if -(2**63) <= value < 2**63 else WIDE_INTEGER
         case float() | Decimal():
             return "number"
         case list() | tuple():

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CASE_SETTING = "spark.sql.caseSensitive"
+_naming: dict[SparkSession, tuple[int, str]] = {}
+_naming_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the library. Results are the same in any other session."""
@@ -48,6 +53,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let tables hold columns whose names differ only in case, for the duration of the block."""
-    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+@contextmanager
+def exact_column_names(spark: SparkSession) -> Iterator[None]:
+    """Let tables hold columns whose names differ only in case, until the last of the threads that asked is done."""
+    with _naming_lock:
+        users, before = _naming.get(spark) or (0, spark.conf.get(_CASE_SETTING))
+        _naming[spark] = users + 1, before
+        spark.conf.set(_CASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _naming_lock:
+            users, before = _naming.pop(spark)
+            if users > 1:
+                _naming[spark] = users - 1, before
+            else:
+                spark.conf.set(_CASE_SETTING, before)

@@ -8,10 +8,12 @@ from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, NullType, StringType, StructField, StructType
 
 from tableferry.functions.expressions import column
-from tableferry.functions.sql_types import cast_or_null
+from tableferry.functions.inference import widened
+from tableferry.functions.json_schema import LOSSLESS_JSON
+from tableferry.functions.sql_types import SqlType, is_nested, sql_type_name
 from tableferry.operators.columns import METADATA_PREFIX
 
 # An optional boolean column of the rows given to ``merge``: true removes the key.
@@ -59,12 +61,14 @@ class Destination(Protocol):
         """Add all rows."""
 
     def overwrite(self, rows: DataFrame, commit: Commit = PLAIN_COMMIT) -> None:
-        """Replace the table's rows and columns."""
+        """Replace the table's rows. Files also lose their other columns; a database table keeps its definition."""
 
     def merge(self, changes: DataFrame, key: Sequence[str], commit: Commit = PLAIN_COMMIT) -> int:
         """Apply one change per non-null key, and give the number of rows that deletes removed.
 
-        A change replaces all rows with its key, or is inserted. ``changes`` may be evaluated more than once.
+        A change replaces all rows with its key, or is inserted. Columns that the changes lack become
+        null in files, and are left to a database, which may fill them itself. ``changes`` may be
+        evaluated more than once.
         """
 
     def save_state(self, commit: Commit) -> None:
@@ -79,11 +83,11 @@ class Target(Protocol):
 
 
 def evolve(existing: StructType | None, rows: DataFrame) -> StructType:
-    """The existing columns with their types, followed by the rows' new data columns."""
+    """The existing columns, with the inferred ones widened for the rows, followed by the rows' new data columns."""
     fields = {field.name: field for field in existing or ()}
     for field in rows.schema.toNullable():
         if not field.name.startswith(METADATA_PREFIX):
-            fields.setdefault(field.name, field)
+            fields[field.name] = widened(fields[field.name], field) if field.name in fields else field
     return StructType(list(fields.values()))
 
 
@@ -95,11 +99,25 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _fitted(field: StructField, given_type: DataType | None) -> Column:
-    """A column in the field's type. A value that would be lost, or lose its fraction, fails the write."""
+    """A column in the field's type. A value that would be lost, even in part, fails the write."""
     value, wanted = column(field.name), field.dataType
-    if given_type is None:
+    if given_type in (None, NullType()):
         return F.lit(None).cast(wanted)
     if given_type.simpleString() == wanted.simpleString():
         return value
     misfit = F.raise_error(f"A value of {field.name} doesn't fit the type {wanted.simpleString()}.")
-    return F.coalesce(cast_or_null(value, given_type, wanted), F.when(value.isNotNull(), misfit))
+    return F.coalesce(_exact_or_null(value, given_type, wanted), F.when(value.isNotNull(), misfit))
+
+
+def _exact_or_null(value: Column, given: DataType, wanted: DataType) -> Column:
+    """Text is parsed strictly, and any other value must come back unchanged from the new type."""
+    if isinstance(wanted, StringType):
+        return F.to_json(value, LOSSLESS_JSON) if is_nested(given) else value.cast("string")
+    if isinstance(given, StringType) and (name := sql_type_name(wanted)):
+        is_rounded = value.rlike(rf"\.\d{{{wanted.scale}}}0*[1-9]") if isinstance(wanted, DecimalType) else F.lit(False)
+        return F.when(~is_rounded, SqlType.named(name).parse(value))
+    converted = value.try_cast(wanted)
+    before, after = (
+        F.to_json(side, LOSSLESS_JSON) if is_nested(given) else side for side in (value, converted.try_cast(given))
+    )
+    return F.when(before == after, converted)

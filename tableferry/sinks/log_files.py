@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.json_schema import LOSSLESS_JSON, to_json_schema
-from tableferry.logs.messages import LINE_ID, RECORD, SCHEMA, once_per_line
+from tableferry.logs.messages import RECORD, SCHEMA, distinct_lines
 from tableferry.operators.columns import strip_metadata
 from tableferry.storage import Location
 
 # Sorts before the "part-" files that Spark writes.
 SCHEMA_FILE = "0-schema.txt"
-JOB_SEPARATOR = "\t"
+# Finds the job in the path of a file that ``write_job_logs`` wrote.
+JOB_FOLDER = r"/job_id=(-?\d+)/[^/]*\z"
 
 
 def export_table(rows: DataFrame, stream: str, key: Sequence[str], path: str) -> None:
@@ -33,10 +34,8 @@ def export_table(rows: DataFrame, stream: str, key: Sequence[str], path: str) ->
 
 
 def write_job_logs(lines: DataFrame, path: str) -> None:
-    """Write the lines of many jobs to a new folder, in order and each once.
+    """Write each job's lines, unchanged, in order and each once, to a folder of its own below a new one.
 
-    A file per job would be tiny for most jobs and unsplittable work for the largest. So jobs share
-    evenly sized files, and each line starts with its job's id and a tab.
+    A large job is cut into several files, so that neither writing nor reading it falls to one task.
     """
-    ordered = once_per_line(lines.select(*LINE_ID, "line_text")).orderBy(*LINE_ID)
-    ordered.select(F.concat_ws(JOB_SEPARATOR, "job_id", "line_text")).write.text(path)
+    distinct_lines(lines).select("job_id", "line_text").write.partitionBy("job_id").text(path)

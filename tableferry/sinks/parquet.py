@@ -21,13 +21,10 @@ from pyspark.sql.types import StructType
 
 from tableferry.functions.expressions import column
 from tableferry.operators.frames import local_table
-from tableferry.operators.keys import latest_per_key
+from tableferry.operators.keys import latest_per_key, within_key_range
 from tableferry.sinks.base import DELETED, PLAIN_COMMIT, Commit, ConcurrentWriteError, conform, evolve
 from tableferry.storage import Location
 
-# Up to this many files, rewriting all of them is quicker than first finding out which ones change.
-FEW_FILES = 8
-
 # Named like a partition, so that Spark can read the partitioned folders of several writes together.
 _FOLDER_PREFIX = "_sdc_write=v"
 
@@ -89,14 +86,14 @@ class ParquetTable:
         base = self.manifest()
         schema = evolve(base.schema, rows)
         folder = self._write(base, rows, schema)
-        self._publish(base, commit, schema, [*base.paths, folder], appended=folder)
+        self._publish(base, commit, schema, [*self._widened_paths(base, schema), folder], appended=folder)
 
     def overwrite(self, rows: DataFrame, commit: Commit = PLAIN_COMMIT) -> None:
         base, schema = self.manifest(), evolve(None, rows)
         self._publish(base, commit, schema, [self._write(base, rows, schema)])
 
     def merge(self, changes: DataFrame, key: Sequence[str], commit: Commit = PLAIN_COMMIT) -> int:
-        """Rewrite only the files that hold a changed key."""
+        """Rewrite only the files that hold a changed key, and in key ranges, so that nearby keys stay together."""
         if self.partition_by:
             raise ValueError("A partitioned table can only be appended to or overwritten.")
         base = self.manifest()
@@ -109,10 +106,10 @@ class ParquetTable:
             # Keys that differed as they were given, such as "7" and "07", can be equal in the table's type.
             changes = latest_per_key(changes, key)
         rows = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
-        touched, untouched, deleted = self._split_files(base.paths, schema, changes, key)
+        touched, untouched, deleted = self._split_files(self._widened_paths(base, schema), schema, changes, key)
         if touched:
             staying = self._scan(touched, schema).join(changes.select(*map(column, key)), list(key), "left_anti")
-            rows = staying.unionByName(rows)
+            rows = staying.unionByName(rows).orderBy(*map(column, key))
         self._publish(base, commit, schema, [*untouched, self._write(base, rows, schema)])
         return deleted
 
@@ -135,22 +132,33 @@ class ParquetTable:
         settled = (name for name in names if int(name.removeprefix(_FOLDER_PREFIX).partition("-")[0]) <= latest.version)
         return [f"{self._data}/{name}" for name in settled if name not in in_use]
 
+    def _widened_paths(self, base: Manifest, schema: StructType) -> Sequence[str]:
+        """The table's paths, after rewriting its rows if the schema gives a column a wider type."""
+        if all(stored.dataType == schema[stored.name].dataType for stored in base.schema or ()):
+            return base.paths
+        return [self._write(base, self._scan(base.paths, base.schema), schema)]
+
     def _split_files(
         self, paths: Sequence[str], schema: StructType, changes: DataFrame, key: Sequence[str]
     ) -> tuple[Sequence[str], Sequence[str], int]:
-        """The paths that hold a changed key, the other paths, and the number of rows that deletes hit."""
-        current = self._scan(paths, schema)
-        files = ["/".join(uri.split("/")[-2:]) for uri in current.inputFiles()]
-        has_deletes = DELETED in changes.columns
-        if not files or (len(files) <= FEW_FILES and not has_deletes):
-            return paths, [], 0
-        keys = list(map(column, key))
+        """The files that hold a changed key, the other paths, and the number of rows that deletes hit.
+
+        Only folders with such a file are taken apart, so the manifest doesn't come to list every file.
+        """
+        if not paths:
+            return [], [], 0
+        current, keys = within_key_range(self._scan(paths, schema), changes, key), list(map(column, key))
         file = F.substring_index(current.metadataColumn("_metadata")["file_path"], "/", -2)
         stored = current.select(*keys, file.alias("_sdc_file"))
-        changed = changes.select(*keys, DELETED if has_deletes else F.lit(False).alias(DELETED))
+        changed = changes.select(*keys, DELETED if DELETED in changes.columns else F.lit(False).alias(DELETED))
         deleted_per_file = dict(stored.join(changed, list(key)).groupBy("_sdc_file").agg(F.count_if(DELETED)).collect())
-        untouched = [name for name in files if name not in deleted_per_file]
-        return list(deleted_per_file) if untouched else paths, untouched, sum(deleted_per_file.values())
+        opened = {name.partition("/")[0] for name in deleted_per_file}
+        parts = (part for path in paths for part in (self._files_in(path) if path in opened else [path]))
+        untouched = [part for part in parts if part not in deleted_per_file]
+        return list(deleted_per_file), untouched, sum(deleted_per_file.values())
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, f"{self._data}/{folder}").names("*.parquet")]
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:

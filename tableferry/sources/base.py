@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.json_schema import to_json_schema
 from tableferry.functions.options import LOG_BASED, stream_match_rule
-from tableferry.operators.changes import is_change_feed
+from tableferry.operators.changes import ENVELOPE, is_change_feed
+from tableferry.operators.columns import METADATA_PREFIX, data_columns, drop_columns
 from tableferry.operators.frames import local_table
+from tableferry.operators.outcomes import TAGS
+
+Catalog = str | Mapping[str, Any]
 
 
 class UnknownStreamError(LookupError):
@@ -22,58 +26,96 @@ class UnknownStreamError(LookupError):
 
 @dataclass(frozen=True)
 class Stream:
-    """One source table: a snapshot or a change feed.
+    """One source table: a snapshot or a change feed. Rows that the source couldn't read may be tagged as rejected.
 
-    ``key_is_unique`` promises that a snapshot has one row per key. ``repeatable`` says that evaluating
-    ``rows`` again is cheap and gives the same rows, unlike decoding a log or querying a live database.
+    ``key_is_unique`` says that something enforces one row per key, so that a sync needn't check.
+    ``repeatable`` says that evaluating ``rows`` again is cheap and gives the same rows, unlike decoding
+    a log or querying a live database. ``settings`` go into the catalog, and come back with it.
     """
 
     name: str
     rows: DataFrame
     key: Sequence[str] = ()
-    key_is_unique: bool = True
+    key_is_unique: bool = False
     repeatable: bool = True
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class ReadOptions:
+    """How a stream is to be read. A source ignores what doesn't apply to it.
+
+    ``key`` and ``settings`` come from the caller's catalog, and spare the source finding them out.
+    """
+
+    as_changes: bool = False
+    partition_column: str | None = None
+    readers: int | None = None
+    key: Sequence[str] | None = None
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Source(Protocol):
-    """A set of streams, each named ``schema-table``."""
+    """A set of streams, each named ``schema-table``. Its ``identity`` keeps its bookmarks apart from other sources'."""
 
     spark: SparkSession
+    identity: str | None
 
     def stream_names(self) -> list[str]:
         """The names of all streams."""
 
-    def open(self, name: str) -> Stream:
+    def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
         """The stream with exactly this name. No rows are read yet."""
 
 
-def open_stream(source: Source, wanted: str) -> Stream:
-    """The one stream that best matches a loosely spelled name."""
-    names = source.stream_names()
+def open_stream(
+    source: Source, wanted: str, options: ReadOptions = ReadOptions(), catalog: Catalog | None = None
+) -> Stream:
+    """The one stream that best matches a loosely spelled name.
+
+    With a ``catalog`` as ``discover`` gives it, the source isn't asked for its streams, and the stream
+    has the catalog's key and only its columns.
+    """
+    if catalog is None:
+        return source.open(_best_match(source.spark, source.stream_names(), wanted), options)
+    listed = (json.loads(catalog) if isinstance(catalog, str) else catalog)["streams"]
+    entries = {entry.get("tap_stream_id") or entry["stream"]: entry for entry in listed}
+    name = _best_match(source.spark, list(entries), wanted)
+    entry, key = entries[name], entries[name].get("key_properties") or ()
+    settings = next((each["metadata"] for each in entry.get("metadata", ()) if not each["breadcrumb"]), {})
+    stream = source.open(name, replace(options, key=key, settings=settings))
+    columns, present = entry["schema"]["properties"], stream.rows.columns
+    if absent := [each for each in columns if each not in present and not each.startswith(METADATA_PREFIX)]:
+        raise LookupError(f"The catalog is stale: {name} has no columns {absent}.")
+    needed = {*columns, *(ENVELOPE if options.as_changes else ())}
+    return replace(stream, rows=drop_columns(stream.rows, set(data_columns(stream.rows)) - needed), key=key)
+
+
+def _best_match(spark: SparkSession, names: Sequence[str], wanted: str) -> str:
     if wanted in names:
-        return source.open(wanted)
+        return wanted
     name = F.col("name")
-    listing = local_table(source.spark, ([each] for each in names), "name string")
+    listing = local_table(spark, ([each] for each in names), "name string")
     rules = dict(listing.select(name, stream_match_rule(name, name, F.lit(wanted)).alias("rule")).dropna().collect())
     best = sorted(each for each, rule in rules.items() if rule == min(rules.values()))
     if len(best) != 1:
         raise UnknownStreamError(
             f"{wanted!r} matches {'several streams: ' + ', '.join(best) if best else 'no stream'}."
         )
-    return source.open(best[0])
+    return best[0]
 
 
 def discover(source: Source) -> str:
     """The source's catalog document: every stream with its JSON Schema, key and replication settings."""
 
     def entry(stream: Stream) -> dict:
-        settings = {"replication-method": LOG_BASED} if is_change_feed(stream.rows) else {}
+        method = {"replication-method": LOG_BASED} if is_change_feed(stream.rows) else {}
         return {
             "tap_stream_id": stream.name,
             "stream": stream.name,
-            "schema": to_json_schema(stream.rows.schema),
+            "schema": to_json_schema(drop_columns(stream.rows, TAGS).schema),
             "key_properties": list(stream.key),
-            "metadata": [{"breadcrumb": [], "metadata": settings}],
+            "metadata": [{"breadcrumb": [], "metadata": {**stream.settings, **method}}],
         }
 
     return json.dumps({"streams": [entry(source.open(name)) for name in source.stream_names()]})

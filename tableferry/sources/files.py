@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.functions.options import DEFAULT_SCHEMA
-from tableferry.sources.base import Stream
+from tableferry.sources.base import ReadOptions, Stream
 from tableferry.storage import Location
 
 
@@ -33,6 +33,7 @@ class FolderSource:
     ) -> None:
         self.spark = spark
         self._folder = Location(spark, folder)
+        self.identity = self._folder.path
         self._keys = keys or {}
         self._schemas = schemas or {}
         self._tables = tables
@@ -44,7 +45,7 @@ class FolderSource:
         found = (name.removesuffix(f".{self._format}") for name in self._folder.names(f"*.{self._format}"))
         return [self._prefix + table for table in found if self._tables is None or table in self._tables]
 
-    def open(self, name: str) -> Stream:
+    def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
         table = name.removeprefix(self._prefix)
         path = f"{self._folder.path}/{table}.{self._format}"
         rows = self.spark.read.load(path, self._format, self._schemas.get(table), **self._read_options)
@@ -56,6 +57,7 @@ class CatalogSource:
 
     def __init__(self, spark: SparkSession, database: str, keys: Mapping[str, Sequence[str]] | None = None) -> None:
         self.spark = spark
+        self.identity = f"catalog:{database}"
         self._database = database
         self._keys = keys or {}
 
@@ -63,7 +65,7 @@ class CatalogSource:
         tables = self.spark.catalog.listTables(self._database)
         return [f"{self._database}-{table.name}" for table in tables if not table.isTemporary]
 
-    def open(self, name: str) -> Stream:
+    def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
         table = name.removeprefix(f"{self._database}-")
         return Stream(name, self.spark.table(f"{self._database}.`{table}`"), self._keys.get(table, ()))
 
@@ -71,12 +73,13 @@ class CatalogSource:
 class FrameSource:
     """Streams given as DataFrames, for anything else that Spark can read."""
 
-    def __init__(self, spark: SparkSession, streams: Iterable[Stream]) -> None:
+    def __init__(self, spark: SparkSession, streams: Iterable[Stream], identity: str | None = None) -> None:
         self.spark = spark
+        self.identity = identity
         self._streams = {stream.name: stream for stream in streams}
 
     def stream_names(self) -> list[str]:
         return list(self._streams)
 
-    def open(self, name: str) -> Stream:
+    def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
         return self._streams[name]

@@ -6,103 +6,174 @@ Files are in the natural order of their paths, in which ``log-9`` comes before `
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from tableferry.functions.expressions import is_blank, struct_of
-from tableferry.logs.messages import SCHEMA, classify, is_delete, is_type, possible_schemas
-from tableferry.logs.tables import decode_records
-from tableferry.operators.columns import strip_metadata
-from tableferry.operators.frames import local_table
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from tableferry.functions import json_text, jsons
+from tableferry.functions.expressions import column, first_label, is_blank, string_array, struct_of
+from tableferry.functions.json_schema import decode_fields, from_json_schema
+from tableferry.logs.messages import (
+    CHANGE_POSITION,
+    SCHEMA,
+    classify,
+    data_members,
+    is_delete,
+    is_type,
+    possible_schemas,
+    record_texts,
+)
+from tableferry.logs.tables import stream_records
+from tableferry.operators.changes import DELETE_OP, ENVELOPE, LSN, OP, UPDATE_OP
+from tableferry.operators.frames import with_computed
 from tableferry.operators.keys import has_null, latest_per_key
-from tableferry.sinks.log_files import JOB_SEPARATOR
-from tableferry.sources.base import Stream
+from tableferry.operators.outcomes import DETAIL, KEPT, OUTCOME, REJECTED_INPUT, UNCONVERTIBLE
+from tableferry.sinks.log_files import JOB_FOLDER
+from tableferry.sources.base import ReadOptions, Stream
+
+# Field metadata that marks a column on whose type the stream's schemas disagree.
+_WIDENED = "widened"
+_LONGEST_FILE_NAME = 255
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line_text`` below a path, with its ``file``. ``split`` and then ``scan_order`` give the order."""
-    file = F.col("_metadata.file_path").alias("file")
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file).collect()
-    files = local_table(
-        spark, enumerate(sorted((row.file for row in listing), key=_natural_key)), "file_no int, file string"
-    )
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        file,
+    """Every ``line_text`` below a path, with its ``file``, in which ``offset`` and ``scan_order`` order it."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line_text"),
     )
-    return lines.join(files, "file", "left").select(
-        "file", F.struct("file_no", "offset").alias("split"), "scan_order", "line_text"
-    )
 
 
-def _natural_key(path: str) -> tuple:
-    parts = re.split(r"([0-9]+)", path)
-    return [int(part) if index % 2 else part for index, part in enumerate(parts)], path
+def _natural_order() -> list[Column]:
+    """What sorts the files: each run of digits by its value, and the text between them as it is."""
+    parts = F.regexp_extract_all("file", F.lit(r"\d+|\D+"), 0)
+    padded = F.transform(parts, lambda part: F.when(part.rlike(r"\A\d"), F.lpad(part, _LONGEST_FILE_NAME, "0")))
+    return [F.zip_with(padded, parts, lambda number, text: F.coalesce(number, text)), F.col("file")]
 
 
-def read_job_logs(spark: SparkSession, path: str, job_in_path: str | None = None) -> DataFrame:
+def read_job_logs(spark: SparkSession, path: str, job_in_path: str = JOB_FOLDER) -> DataFrame:
     """The lines that aren't blank, as ``job_id``, ``line_no`` and ``line_text``, numbered from 1 per job.
 
-    Each line starts with its job's id and a tab. For plain logs, ``job_in_path`` is instead a pattern
-    whose first group finds the id in a file's path. Lines without an id are kept, under a null job.
-
-    Lines are numbered within each file split, and then shifted by the sizes of the job's earlier
-    splits, so that no task handles a whole job.
+    ``job_in_path`` is a pattern whose first group finds the job's id in a file's path. Lines of files
+    without one are kept, under a null job. Lines are numbered within each file split, and then shifted
+    by the sizes of the job's earlier splits, so that no task handles a whole job.
     """
-    line = F.col("line_text")
-    if job_in_path:
-        label, text = F.regexp_extract("file", job_in_path, 1), line
-    else:
-        label = F.regexp_extract(line, rf"\A-?\d+{JOB_SEPARATOR}", 0)
-        text = F.substr(line, F.length(label) + 1)
-    # As a struct, a null job still joins with itself.
-    job = struct_of(id=label.try_cast("bigint"))
-    lines = read_text_lines(spark, path).withColumns({"job": job, "line_text": text}).where(~is_blank(line))
-
-    lines_so_far = F.sum("count").over(Window.partitionBy("job").orderBy("split"))
-    shifts = lines.groupBy("job", "split").count().withColumn("shift", lines_so_far - F.col("count"))
-    in_split = F.row_number().over(Window.partitionBy("job", "split").orderBy("scan_order"))
-    return (
-        lines.withColumn("in_split", in_split)
-        .join(shifts, ["job", "split"])
-        .select(F.col("job.id").alias("job_id"), (F.col("shift") + F.col("in_split")).alias("line_no"), "line_text")
-    )
+    lines, split = read_text_lines(spark, path).where(~is_blank(F.col("line_text"))), ["file", "offset"]
+    # The sizes and the numbering read this one shuffle, so the files are scanned once.
+    lines = lines.select(*split, struct_of(order="scan_order", text="line_text").alias("line")).repartition(*split)
+    numbered = lines.withColumn("in_split", F.row_number().over(Window.partitionBy(*split).orderBy("line")))
+    sizes = numbered.groupBy(*split).agg(F.max("in_split").alias("size"))
+    sizes = sizes.withColumn("job_id", F.regexp_extract("file", job_in_path, 1).try_cast("bigint"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("job_id").orderBy(*_natural_order(), "offset"))
+    shifted = numbered.join(sizes.withColumn("shift", lines_so_far - F.col("size")), split)
+    return shifted.selectExpr("job_id", "shift + in_split as line_no", "line.text as line_text")
 
 
 class LogSource:
-    """A plain message log as a source. Each stream has the types and the key of its last SCHEMA."""
+    """A plain message log as a source: the table that each stream leaves behind, or its changes by ``_sdc_lsn``.
+
+    A stream has every column that any of its SCHEMAs declares. Where they disagree, an integer and a
+    number make a double, and anything else text. A record with a value that its column can't hold, or
+    for which no column is declared, is quarantined with its raw line.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
+        self.identity = path.rstrip("/")
         self._lines = read_text_lines(spark, path)
 
     def stream_names(self) -> list[str]:
         return list(self._declarations)
 
     def records(self, name: str, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """Every record of the stream as a typed row, after the ``keep`` columns of its line."""
-        return decode_records(self._lines, name, self._declarations[name].get("schema") or {}, keep)
-
-    def open(self, name: str) -> Stream:
-        """The table that the log leaves behind: the last record of each key, unless that is a delete."""
-        key = self._declarations[name].get("key_properties") or ()
-        place, deleted = F.struct("split", "scan_order"), is_delete(F.col("record"))
-        rows = self.records(name, [place.alias("_sdc_place"), deleted.alias("_sdc_is_delete")])
+        """Every record of the stream as a typed and tagged row, after the ``keep`` columns of its line."""
+        return self._decoded(self._lines, name, keep)
+
+    def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
+        keys = {tuple(declared.get("key_properties") or ()) for declared in self._declarations[name]}
+        if options.key is None and len(keys) > 1:
+            raise ValueError(f"The log declares several keys for {name}: {sorted(keys)}. Give one in a catalog.")
+        key = list(keys.pop() if options.key is None else options.key)
+        rows = self._changes(name) if options.as_changes else self._snapshot(name, key)
+        return Stream(name, rows, key, key_is_unique=True, repeatable=False)
+
+    def _changes(self, name: str) -> DataFrame:
+        if clashing := set(ENVELOPE) & set(self._schema(name).names):
+            raise ValueError(f"{name} can't be read as changes, as its columns {sorted(clashing)} are a feed's own.")
+        unplaced = F.raise_error(f"A record of {name} has no integer {CHANGE_POSITION}, so the log is no change feed.")
+        position = F.coalesce(jsons.as_integer(jsons.member(F.col("record"), CHANGE_POSITION)), unplaced)
+        operation = F.when(is_delete(F.col("record")), DELETE_OP).otherwise(UPDATE_OP)
+        return self.records(name, [F.inline(F.array(struct_of(**{LSN: position, OP: operation})))])
+
+    def _snapshot(self, name: str, key: Sequence[str]) -> DataFrame:
+        """The last record of each key, unless that is a delete."""
+        # The listing has one row per file, as does the plan of any scan of them.
+        files = self.spark.read.load(self.identity, "binaryFile", recursiveFileLookup=True)
+        files = files.select(F.col("_metadata.file_path").alias("file"))
+        files = files.withColumn("file_no", F.row_number().over(Window.orderBy(*_natural_order())))
+        place, deleted = F.struct("file_no", "offset", "scan_order"), is_delete(F.col("record"))
+        lines = self._lines.join(F.broadcast(files), "file", "left")
+        rows = self._decoded(lines, name, [place.alias("_sdc_place"), deleted.alias("_sdc_is_delete")])
+        is_rejected = F.col(OUTCOME) != KEPT
         if key:
-            # Records with a null in the key are unrelated to each other, so each is a group of its own.
-            rows = rows.withColumn("_sdc_alone", F.when(has_null(key), F.col("_sdc_place")))
+            # Rejected records, and those with a null in the key, replace nothing, so each is a group of its own.
+            rows = rows.withColumn("_sdc_alone", F.when(has_null(key) | is_rejected, F.col("_sdc_place")))
             rows = latest_per_key(rows, [*key, "_sdc_alone"], ["_sdc_place"])
-        return Stream(name, strip_metadata(rows.where(~F.col("_sdc_is_delete"))), key, repeatable=False)
+        return rows.where(is_rejected | ~F.col("_sdc_is_delete")).drop("_sdc_place", "_sdc_is_delete", "_sdc_alone")
+
+    def _decoded(self, lines: DataFrame, name: str, keep: Sequence[Column | str]) -> DataFrame:
+        schema, record = self._schema(name), F.col("record")
+        found = stream_records(lines, name)
+        if any(_WIDENED in field.metadata for field in schema):
+            found = with_computed(found, texts=record_texts())
+        values = [
+            _widened_value(field) if _WIDENED in field.metadata else decoded
+            for field, decoded in zip(schema, decode_fields(record, schema))
+        ]
+        slots = [f"_sdc_value_{number}" for number in range(len(values))]
+        found = with_computed(found, _sdc_members=data_members(record), **dict(zip(slots, values)))
+        filled = F.map_keys(F.map_filter("_sdc_members", lambda _, value: jsons.has_value(value)))
+        stored = [F.when(F.isnotnull(slot), field.name) for slot, field in zip(slots, schema)]
+        found = with_computed(found, _sdc_lost=F.array_except(filled, F.array(*stored) if stored else string_array([])))
+        is_misfit = F.size("_sdc_lost") > 0
+        return found.select(
+            *keep,
+            *(column(slot).alias(field.name, metadata=field.metadata) for slot, field in zip(slots, schema)),
+            first_label({UNCONVERTIBLE: is_misfit}, KEPT).alias(OUTCOME),
+            F.when(is_misfit, F.array_join("_sdc_lost", ", ")).alias(DETAIL),
+            F.when(is_misfit, F.col("line_text")).alias(REJECTED_INPUT),
+        )
+
+    def _schema(self, name: str) -> StructType:
+        fields: dict[str, StructField] = {}
+        for declared in self._declarations[name]:
+            for field in from_json_schema(declared.get("schema") or {}):
+                types = {fields.setdefault(field.name, field).dataType, field.dataType}
+                if len(types) > 1:
+                    common = DoubleType() if types == {LongType(), DoubleType()} else StringType()
+                    fields[field.name] = StructField(field.name, common, True, {_WIDENED: True})
+        return StructType(list(fields.values()))
 
     @cached_property
-    def _declarations(self) -> Mapping[str, Mapping[str, Any]]:
+    def _declarations(self) -> dict[str, list[dict]]:
+        """Each stream's different SCHEMA messages, in the order in which they first appear."""
         schemas = classify(possible_schemas(self._lines)).where(is_type(SCHEMA))
-        latest = schemas.groupBy("stream").agg(F.max_by("line_text", F.struct("split", "scan_order")))
-        return {stream: json.loads(line.strip()) for stream, line in latest.collect()}
+        place = F.min(F.struct(*_natural_order(), "offset", "scan_order")).alias("place")
+        different = schemas.groupBy("stream", "line_text").agg(place)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
+        found = different.groupBy("stream").agg(in_order).collect()
+        return {stream: [json.loads(line.strip()) for line in lines] for stream, lines in found}
+
+
+def _widened_value(field: StructField) -> Column:
+    """Any value as text, or a number as a double unless it is an integer that would be rounded."""
+    text = json_text.member_text(F.col("texts"), field.name)
+    kind = json_text.kind(text)
+    if isinstance(field.dataType, StringType):
+        return F.when(kind != "null", json_text.unquoted(text))
+    return F.when((kind == "number") | text.try_cast("bigint").between(-(2**53), 2**53), text.try_cast("double"))

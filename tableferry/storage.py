@@ -99,9 +99,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, by default in the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

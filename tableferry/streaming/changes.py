@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.functions.expressions import column, seconds_between
+from tableferry.functions.expressions import seconds_between
 from tableferry.functions.options import UPSERT
 from tableferry.operators.changes import COMMITTED_AT, LSN, is_delete
 from tableferry.operators.columns import strip_metadata
-from tableferry.plans.batch import POSITION, prepare_batch
+from tableferry.plans.batch import prepare_batch
 from tableferry.plans.journal import Journal
+from tableferry.plans.positions import Positions
 from tableferry.plans.request import InvalidRequestError, SyncRequest
 from tableferry.sinks.base import Destination
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.base import Stream
 from tableferry.storage import Scratch
-from tableferry.streaming.tables import fold_appended, unseen
+from tableferry.streaming.tables import BUCKET, fold_appended, unseen
 
 COMMIT_DATE = "commit_date"
 CAPTURED_AT = "_sdc_extracted_at"
@@ -39,28 +39,26 @@ def mirror_changes(
         raise InvalidRequestError("A mirror needs the LOG_BASED method and the upsert mode.")
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        with Scratch(rows.sparkSession, "mirror") as scratch:
+        with Scratch(spark, "mirror") as scratch:
             batch = prepare_batch(replace(feed, rows=rows), request, scratch)
-            if batch.tally.rejected:
-                journal.quarantine(f"{feed.name}-batch-{batch_id}", batch.rejects())
-            if not (batch.tally.kept or batch.has_deletes):
+            if batch.moving_key:
+                raise InvalidRequestError("Changes that may come late can only be mirrored on the source's own key.")
+            if (tally := batch.tally).rejected:
+                # Batch numbers start again with a new checkpoint, so the name also says what the batch held.
+                name = f"{feed.name}-batch-{batch_id}-of-{tally.read}-to-{tally.last_position}"
+                journal.quarantine(name, request.sync_id, batch.rejects(), once=True)
+            if not (tally.kept or batch.has_deletes):
                 return
-            changes = scratch.materialize(_not_yet_applied(batch.net_changes(), batch.key, positions))
+            applied = Positions(positions, batch.key)
+            changes = scratch.materialize(applied.newer(batch.net_changes(destination)))
             if batch.knows_columns or destination.exists():
                 destination.merge(changes, batch.key)
-            positions.merge(changes.select(*map(column, batch.key), F.col(POSITION).alias(LSN)), batch.key)
+            applied.record(changes)
 
+    spark = feed.rows.sparkSession
     return feed.rows.writeStream.foreachBatch(apply_batch)
 
 
-def _not_yet_applied(changes: DataFrame, key: Sequence[str], positions: Destination) -> DataFrame:
-    if not positions.exists():
-        return changes
-    applied = positions.read().join(changes, list(key), "left_semi").withColumnRenamed(LSN, "_sdc_applied")
-    is_newer = F.isnull("_sdc_applied") | (F.col(POSITION) > F.col("_sdc_applied"))
-    return changes.join(applied, list(key), "left").where(is_newer).select(*map(column, changes.columns))
-
-
 def change_archive(spark: SparkSession, path: str) -> ParquetTable:
     """The table that ``archive_changes`` fills: one folder per commit date."""
     return ParquetTable(spark, path, partition_by=[COMMIT_DATE])
@@ -70,7 +68,7 @@ def archive_changes(feed: DataFrame, archive: ParquetTable) -> DataStreamWriter:
     """Append every change to the archive exactly once, without the reader's metadata."""
 
     def append_batch(rows: DataFrame, _batch_id: int) -> None:
-        fresh = unseen(rows, archive, [LSN], ranges=[COMMIT_DATE, LSN])
+        fresh = unseen(rows, archive, [LSN], COMMIT_DATE)
         archive.append(fresh.hint("rebalance", COMMIT_DATE).sortWithinPartitions(COMMIT_DATE, LSN))
 
     return (
@@ -83,11 +81,12 @@ def archive_changes(feed: DataFrame, archive: ParquetTable) -> DataStreamWriter:
 def track_lag(
     feed: DataFrame, ledger: ParquetTable, totals: Destination, late_after_seconds: int = 3600
 ) -> DataStreamWriter:
-    """Keep change counts and capture lags per hour of commit time. The ledger lists the changes counted so far."""
+    """Keep change counts and capture lags per hour of commit time. The ledger lists the counted changes by day."""
     committed, lag = F.col(COMMITTED_AT), F.col("lag_seconds")
     hour_start = committed.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(committed))
     facts = feed.select(
         LSN,
+        F.unix_date(committed.cast("date")).alias(BUCKET),
         hour_start.alias("hour_start"),
         is_delete().alias("is_delete"),
         seconds_between(committed, F.col(CAPTURED_AT)).alias("lag_seconds"),
@@ -104,7 +103,7 @@ def track_lag(
         )
 
     def count_batch(rows: DataFrame, _batch_id: int) -> None:
-        ledger.append(unseen(rows, ledger, [LSN], ranges=[LSN]))
+        ledger.append(unseen(rows, ledger, [LSN], BUCKET).hint("rebalance", BUCKET))
         sums = dict.fromkeys(("change_count", "delete_count", "total_lag_seconds", "late_count"), F.sum)
         fold_appended(ledger, totals, measure, ["hour_start"], {**sums, "max_lag_seconds": F.max})
 

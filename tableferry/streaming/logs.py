@@ -12,18 +12,22 @@ from tableferry.logs.states import end_bookmark, state_of
 from tableferry.operators.frames import with_computed
 from tableferry.sinks.base import Destination
 from tableferry.sinks.parquet import ParquetTable
-from tableferry.streaming.tables import fold_appended, unseen
+from tableferry.streaming.tables import BUCKET, fold_appended, unseen
 
 RECORDS = "records"
 CONTROL = "control"
 DEAD_LETTER = "dead_letter"
 
+# So many consecutive job ids share a folder, which is the least that a batch reads to recognize a repeated line.
+JOBS_PER_BUCKET = 1024
+
 
 class RoutedLogs:
     """Log lines stored by route: a folder of records per stream, other messages, and lines that are no messages."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = ParquetTable(spark, path, partition_by=["route", "folder"])
+    def __init__(self, spark: SparkSession, path: str, jobs_per_bucket: int = JOBS_PER_BUCKET) -> None:
+        self._table = ParquetTable(spark, path, partition_by=["route", "folder", BUCKET])
+        self._jobs_per_bucket = jobs_per_bucket
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """Store every arriving line that isn't blank, unchanged and exactly once."""
@@ -31,24 +35,27 @@ class RoutedLogs:
 
     def lines(self) -> DataFrame:
         """All stored lines with their ``route`` and ``stream``."""
-        return self._table.read().drop("folder")
+        return self._table.read().drop("folder", BUCKET)
 
     def records(self, stream: str) -> DataFrame:
         """The records of one stream. Only its own folders are read."""
         in_folder = (F.col("route") == RECORDS) & (F.col("folder") == _folder_of(F.lit(stream)))
-        return self._table.read().where(in_folder & (F.col("stream") == stream)).drop("folder")
+        return self._table.read().where(in_folder & (F.col("stream") == stream)).drop("folder", BUCKET)
 
     def _store_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        fresh = classify(unseen(batch, self._table, LINE_ID, ranges=["job_id"]))
+        batch, folders = _with_bucket(batch, self._jobs_per_bucket), self._table.partition_by
+        fresh = classify(unseen(batch, self._table, LINE_ID, BUCKET))
         routed = fresh.select(
             *batch.columns,
             F.coalesce("stream", F.lit("")).alias("stream"),
             first_label({RECORDS: is_type(RECORD), CONTROL: F.isnotnull("message_type")}, DEAD_LETTER).alias("route"),
             F.when(is_type(RECORD), _folder_of(F.col("stream"))).otherwise("all").alias("folder"),
         )
-        self._table.append(
-            routed.hint("rebalance", "route", "folder").sortWithinPartitions("route", "folder", *LINE_ID)
-        )
+        self._table.append(routed.hint("rebalance", *folders).sortWithinPartitions(*folders, *LINE_ID))
+
+
+def _with_bucket(lines: DataFrame, jobs_per_bucket: int) -> DataFrame:
+    return lines.withColumn(BUCKET, F.floor(F.col("job_id") / jobs_per_bucket))
 
 
 def _folder_of(stream: Column) -> Column:
@@ -56,11 +63,14 @@ def _folder_of(stream: Column) -> Column:
     return F.concat_ws("-", F.left(F.regexp_replace(stream, r"[^\w-]", "_"), F.lit(100)), F.hex(F.crc32(stream)))
 
 
-def track_progress(lines: DataFrame, ledger: ParquetTable, progress: Destination) -> DataStreamWriter:
+def track_progress(
+    lines: DataFrame, ledger: ParquetTable, progress: Destination, jobs_per_bucket: int = JOBS_PER_BUCKET
+) -> DataStreamWriter:
     """Keep each job's last line, records read and latest state. The ledger lists the lines counted so far."""
 
     def count_batch(batch: DataFrame, _batch_id: int) -> None:
-        ledger.append(unseen(_line_facts(batch), ledger, LINE_ID, ranges=["job_id"]))
+        fresh = unseen(_with_bucket(batch, jobs_per_bucket), ledger, LINE_ID, BUCKET, describe=_line_facts)
+        ledger.append(fresh.hint("rebalance", BUCKET))
         combine = {"last_line": F.max, "last_seen_at": F.max, "rows_read": F.sum, "state": F.max}
         fold_appended(ledger, progress, _as_progress, ["job_id"], combine)
 
@@ -72,7 +82,7 @@ def _line_facts(lines: DataFrame) -> DataFrame:
     state = struct_of(state_line="line_no", state_lsn=end_bookmark(F.col("state_json"))["lsn"])
     is_record = F.col("message_type").eqNullSafe(RECORD)
     return parsed.select(
-        *LINE_ID, "captured_at", is_record.alias("is_record"), F.when(is_type(STATE), state).alias("state")
+        *LINE_ID, BUCKET, "captured_at", is_record.alias("is_record"), F.when(is_type(STATE), state).alias("state")
     )
 
 

@@ -4,29 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import all_of
 from tableferry.sinks.base import PLAIN_COMMIT, Commit, Destination
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.storage import Scratch
 
+BUCKET = "bucket"
+
 _FOLDED_VERSION = "folded_version"
 
 
-def unseen(batch: DataFrame, table: Destination, identity: Sequence[str], ranges: Sequence[str]) -> DataFrame:
-    """The batch's rows that the table doesn't hold yet, each once.
+def new_ledger(spark: SparkSession, path: str) -> ParquetTable:
+    """A table for the rows that a stream has counted, with a folder per ``BUCKET``."""
+    return ParquetTable(spark, path, partition_by=[BUCKET])
+
+
+def unseen(
+    batch: DataFrame,
+    table: Destination,
+    identity: Sequence[str],
+    partition: str,
+    describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The batch's rows that the table doesn't hold yet, each once, as ``describe`` reduces them before the shuffle.
 
-    Copies of a row are equal in all columns. So only the part of the table that lies within the batch's
-    own range of the ``ranges`` columns is read, and folders and row groups outside it are skipped.
+    Copies of a row are equal in all columns. So only those of the table's partitions are read that the
+    batch has rows for, and a late row opens one more, not everything since.
     """
-    fresh = batch.dropDuplicates(list(identity))
+    fresh = describe(batch).dropDuplicates(list(identity))
     if not table.exists():
         return fresh
-    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in ranges)).first()
-    nearby = table.read().where(all_of(F.col(name).between(*bound) for name, bound in zip(ranges, bounds)))
-    return fresh.join(nearby, list(identity), "left_anti").select(*batch.columns)
+    held = [value for (value,) in batch.select(partition).distinct().collect()]
+    nearby = table.read().where(F.col(partition).isin(held))
+    return fresh.join(nearby, list(identity), "left_anti").select(*fresh.columns)
 
 
 def fold_into(

@@ -97,6 +97,8 @@ VALUE_TEXTS += [
     '{"a": {"_sdc_x": 2, "type": "RECORD"}, "b": 1}',
     '"NaN"',
 ]
+DEEP_TEXTS = ["[" * 13 + "1.0" + "]" * 13, '{"z": "],", "a": [' * 20 + "1" + "0" * 40 + "]}" * 20]
+VALUE_TEXTS += [*DEEP_TEXTS, "1" * 40, "1" * 39 + "2", "12345678901234567890.0", "1000", "0.01E+5"]
 TIME_TEXTS = [
     "2024-02-29",
     "2025-02-29",
@@ -297,6 +299,7 @@ class _Maker:
                 ["id"],
                 ["id"],
                 ["company_id", "id"],
+                ["company_id", "email"],
                 ["id", "id"],
                 ["is_live"],
                 ["source_id"],
@@ -311,7 +314,8 @@ class _Maker:
         def bookmark():
             return self.pick([self.object_text({"lsn": self.pick(POSITION_TEXTS)})] * 6 + ["{}", "5", "null"])
 
-        usual = self.object_text({"bookmarks": self.object_text({name: bookmark() for name in self.some(STREAMS, 4)})})
+        bookmarks = self.object_text({name: bookmark() for name in self.some(STREAMS, 4)})
+        usual = self.object_text({"bookmarks": bookmarks, "cursor": self.pick([None, None, *DEEP_TEXTS])})
         return self.pick([usual] * 12 + ["{}", "[1]", "null", '{"bookmarks": []}', '{"other": 1.0}', json.dumps(usual)])
 
     def record_text(self):

@@ -15,6 +15,7 @@ from tests.brute_force.documents import (
     parse_object,
     properties,
     required_columns,
+    string_map,
     strings,
     succeeded,
     text_or_none,
@@ -248,7 +249,7 @@ def transform_log_scripted(tables):
                         line.line_no,
                         line.type,
                         None,
-                        line.text if line.type is None else output_line(line.message),
+                        line.text.strip(SPACE) if line.type is None else output_line(line.message),
                     )
                 )
             elif "id" in line.record and line.record.get("status") != "draft":
@@ -260,12 +261,80 @@ def transform_log_scripted(tables):
         yield from ((job_id, out_no, *line) for out_no, line in enumerate(output, start=1))
 
 
-def load_log_tables(tables):
-    def by_value(value):
-        if isinstance(value, dict):
-            return frozenset((name, by_value(item)) for name, item in value.items())
-        return tuple(map(by_value, value)) if isinstance(value, list) else (isinstance(value, bool), value)
+def by_value(value):
+    if isinstance(value, dict):
+        return frozenset((name, by_value(item)) for name, item in value.items())
+    return tuple(map(by_value, value)) if isinstance(value, list) else (isinstance(value, bool), value)
+
+
+def successful_logs(tables):
+    """Each successful run with its lines, in the order in which they started."""
+    lines = grouped(all_lines(tables), lambda line: line.job_id)
+    runs = sorted(filter(succeeded, tables["sync_runs"]), key=lambda run: (run.started_at, run.job_id))
+    return [(run, lines[run.job_id]) for run in runs]
+
 
+def run_stored_requests(tables):
+    def loosely(stream):
+        return stream.lower().replace(".", "-")
+
+    def key_of(members, names):
+        return by_value([members.get(name) for name in names])
+
+    requests = {request.job_id: request for request in tables["sync_requests"] if not request.transform_script}
+    destinations = {}
+    for run, lines in successful_logs(tables):
+        if not (request := requests.get(run.job_id)):
+            continue
+        schema = "public" if request.dest_schema is None else request.dest_schema
+        rows = destinations.setdefault((request.dest_connection_id, schema, request.dest_table), [])
+        mode, renames = (request.emit_method or "").strip(SPACE).lower(), string_map(request.column_map)
+        for line in lines:
+            if line.type != "RECORD" or loosely(line.stream) != loosely(request.source_stream):
+                continue
+            kept = (name for name in line.data if name not in (request.drop_columns or ()))
+            members = {renames.get(name, name): line.data[name] for name in kept}
+            key = request.upsert_key or [renames.get(name, name) for name in strings(line.declared, "key_properties")]
+            if mode == "upsert" and (not key or None in map(members.get, key)):
+                continue
+            if mode == "upsert" and (request.hard_delete or not line.is_delete):
+                identity = key_of(members, key)
+                rows[:] = [row for row in rows if key_of(row[1], key) != identity]
+            if mode in ("replace", "overwrite") and not line.is_delete and rows and rows[0][0][0] != line.job_id:
+                rows.clear()
+            if not line.is_delete:
+                rows.append((line.id, members))
+    return [(*line_id, *name, sorted(row), Json(row)) for name, rows in destinations.items() for line_id, row in rows]
+
+
+def mirrored_invoices(tables):
+    """The line and the fields of each sync's remaining invoices, and each sync's final bookmark."""
+
+    def fits(name, value, declared):
+        types = type_names(properties(declared).get(name))
+        kinds = {KINDS[type(value)], *(["number"] if type(value) is int else [])}
+        return name in properties(declared) and (types is None or kinds & set(types))
+
+    def position(state):
+        return whole_number(positions(state).get("public-invoices"))
+
+    rows, marks = {}, {saved.sync_id: position(parse_object(saved.state_json)) for saved in tables["saved_states"]}
+    for run, lines in successful_logs(tables):
+        mark = marks.get(run.sync_id)
+        for line in lines:
+            if line.type == "STATE" and position(line.message.get("value")) is not None:
+                marks[run.sync_id] = position(line.message["value"])
+            lsn = line.record.get("_sdc_lsn")
+            is_replay = type(lsn) is int and mark is not None and lsn <= mark
+            if (line.type, line.stream) != ("RECORD", "public-invoices") or is_replay:
+                continue
+            fields = {name: value for name, value in line.data.items() if value is not None}
+            if integer(fields.get("id")) is not None and all(fits(*field, line.declared) for field in fields.items()):
+                rows[run.sync_id, fields["id"]] = line, fields
+    return {key: row for key, row in rows.items() if not row[0].is_delete}, marks
+
+
+def load_log_tables(tables):
     good = {run.job_id for run in tables["sync_runs"] if succeeded(run)}
     records = in_run_order(
         tables, (line for line in of_type(tables, "RECORD") if line.job_id in good and line.declared)
@@ -394,13 +463,14 @@ def transform_messages(tables):
             message["record"] = with_destination_names(line.record)
             names = sorted(message["record"])
         if line.type == "SCHEMA":
-            schema = get(message, "schema", dict)
+            schema, declared = get(message, "schema", dict), list(dict.fromkeys(strings(message, "key_properties")))
+            inputs = [*(name for name in declared if name not in properties(message)), *properties(message)]
+            new_names = {old: new for new, old in with_destination_names(dict(zip(inputs, inputs))).items()}
             required = list(with_destination_names(dict.fromkeys(strings(schema, "required"))))
             schema.pop("required", None)
             schema.update({"required": required} if required else {})
             schema.update({"properties": with_destination_names(properties(message))} if properties(message) else {})
             names = sorted(properties(message))
-            message["key_properties"] = key = list(
-                with_destination_names(dict.fromkeys(strings(message, "key_properties")))
-            )
+            is_whole = set(declared) <= new_names.keys()
+            message["key_properties"] = key = [new_names[name] for name in declared if is_whole]
         yield *line.id, line.type, names, key, line.text.strip(SPACE) if message is None else output_line(message)

@@ -7,8 +7,9 @@ import pytest
 
 from tableferry import build_session
 from tableferry.operators.timeline import SEGMENT_ROWS_SETTING
+from tableferry.session import session_settings
 from tests import awkward_tables
-from tests.support import Tables, session_settings
+from tests.support import Tables
 
 
 def pytest_addoption(parser):

@@ -3,7 +3,6 @@
 import json
 import math
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 from decimal import Decimal
 from functools import cached_property
 from pathlib import Path
@@ -14,6 +13,9 @@ import pyarrow.parquet as pq
 
 from tableferry.operators.frames import local_table
 
+# Settings under which small tables get the plans of large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Tables:
     """A folder of input tables, readable as Python rows and through DuckDB."""
@@ -101,18 +103,3 @@ def grouped(items, key):
 def plan_of(dataframe):
     """The physical plan as text."""
     return dataframe._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tableferry import Database, DatabaseSource, ParquetTable, Warehouse, discover
 from tableferry.database import embedded_database
 from tableferry.jobs.database_syncs import introspect_table
+from tableferry.session import session_settings
 from tableferry.sinks import jdbc
 from tableferry.sinks.base import DELETED, Commit, ConcurrentWriteError
 from tableferry.sinks.dialects import POSTGRESQL
 from tableferry.sinks.jdbc import DatabaseTable
+from tableferry.sources.base import ReadOptions
 from tableferry.sources.jdbc import list_columns
-from tests.support import assert_rows, frame, plan_of
+from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of
 
 ROWS = "id bigint, name string"
 CHANGES = f"{ROWS}, {DELETED} boolean"
@@ -80,6 +82,36 @@ def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, tmp_path):
     assert table.read(version=1).count() == 200
 
 
+def test_adjacent_keys_still_touch_few_files_after_a_scattered_merge(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path / "t")
+    table.overwrite(spark.range(16_000, numPartitions=16))
+    with session_settings(spark, AS_IF_LARGE):
+        table.merge(spark.range(0, 16_000, 100), ["id"])
+        before = set(table.read().inputFiles())
+        table.merge(spark.range(5000, 5100), ["id"])
+    assert len(before) >= 8 and len(before - set(table.read().inputFiles())) <= 2
+    assert_rows(table.read(), zip(range(16_000)))
+
+
+@pytest.mark.parametrize(
+    ("stored_type", "given_type", "fitting", "lossy"),
+    [
+        ("decimal(5,2)", "decimal(9,4)", Decimal("1.2300"), Decimal("1.2345")),
+        ("decimal(5,2)", "string", "1.230", "1.2301"),
+        ("date", "timestamp_ntz", datetime(2025, 1, 1), datetime(2025, 1, 1, 12)),
+        ("double", "bigint", 2**53, 2**53 + 1),
+        ("boolean", "int", 1, 7),
+        ("bigint", "double", 2.0, 1.5),
+    ],
+)
+def test_a_write_that_would_lose_part_of_a_value_fails(spark, destination, stored_type, given_type, fitting, lossy):
+    destination.overwrite(frame(spark, f"x {stored_type}"))
+    destination.append(frame(spark, f"x {given_type}", [fitting]))
+    with pytest.raises(Exception, match="doesn't fit"):
+        destination.append(frame(spark, f"x {given_type}", [lossy]))
+    assert destination.read().where("x is not null").count() == 1
+
+
 def test_table_names_cannot_leave_the_warehouse(spark, tmp_path):
     table = Warehouse(spark, tmp_path / "warehouse").table("..", "../é *")
     table.append(spark.range(2))
@@ -129,6 +161,16 @@ def test_three_readers_share_a_table_evenly_whatever_its_keys(spark, database, t
     assert "GreaterThan(id,5)" in plan_of(stream.rows.where("id > 5"))
 
 
+@pytest.mark.parametrize(("key", "partition_column"), [(["tenant", "id"], None), ([], None), ([], "day")])
+def test_readers_are_even_without_a_key_or_with_a_dominant_value(spark, database, tmp_path, key, partition_column):
+    day = "if(id < 50, date'2025-01-01' + int(id), null) AS day"
+    rows = spark.range(60).selectExpr("if(id < 55, 1, 2) AS tenant", "if(id % 2 = 0, 7, null) AS sparse", day, "id")
+    DatabaseTable(database, tmp_path.name, "t").create(rows, key)
+    stream = DatabaseSource(database).open(f"{tmp_path.name}-t", ReadOptions(partition_column=partition_column))
+    assert_rows(stream.rows.groupBy(F.spark_partition_id()).count(), [(0, 20), (1, 20), (2, 20)])
+    assert_rows(stream.rows.select("id"), zip(range(60)))
+
+
 def test_a_database_describes_its_tables(spark, database):
     DatabaseTable(database, "shop", "items").create(frame(spark, ROWS), ["id"], Commit({"step": 1}))
     streams = {entry["stream"]: entry for entry in json.loads(discover(DatabaseSource(database)))["streams"]}

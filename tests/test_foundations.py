@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.functions import expressions, jsons
+from tableferry.functions import expressions, json_text, jsons
 from tableferry.functions.sql_types import SqlType
-from tableferry.operators.frames import spread
+from tableferry.operators.frames import LOOKUP_BYTES_SETTING, SPREAD_SETTING, lookup, spread
+from tableferry.session import session_settings
 from tableferry.storage import Location, Scratch, shared_folder
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, grouped, plan_of, rows_of
 
 
 def evaluate(spark, expression_of, texts):
@@ -55,8 +56,26 @@ def test_only_exactly_one_strict_object_parses(spark):
 
 def test_json_types_follow_how_a_value_is_written(spark):
     expected = {"1": "integer", "9" * 38: "integer", "1.0": "number", "1e2": "number", '"1"': "string", "null": "null"}
-    expected.update({"false": "boolean", "[]": "array", "{}": "object"})
-    assert evaluate(spark, lambda text: jsons.kind(F.parse_json(text)), expected) == expected
+    expected.update({"false": "boolean", "[]": "array", "{}": "object", "9" * 60: "integer", "9" * 20 + ".0": "number"})
+    assert evaluate(spark, json_text.kind, expected) == expected
+
+
+def test_json_values_are_identified_by_their_exact_value(spark):
+    equal_groups = [
+        ["1", "1.0", "1e0", "0.10E+1"],
+        ["0", "-0.0", "0e7"],
+        ["10", "1e1"],
+        ["-1"],
+        ["0.1", "1e-1"],
+        ["1" * 40],
+        ["1" * 39 + "2"],
+        ['"1"', '"\\u0031"'],
+        ['"n1e1"'],
+        ["true"],
+        ['{"a":[1,"é"],"b":false}', '{ "b": false, "a": [1.0, "\\u00e9"] }'],
+    ]
+    identities = evaluate(spark, json_text.identity, dict.fromkeys(sum(equal_groups, [])))
+    assert list(grouped(identities, identities.get).values()) == equal_groups
 
 
 @pytest.mark.parametrize(
@@ -79,13 +98,17 @@ def test_text_converts_strictly(spark, sql_type, expected):
     assert evaluate(spark, SqlType.named(sql_type).parse, expected) == expected
 
 
-def test_only_a_few_small_files_are_spread(spark, tmp_path):
-    spark.range(100, numPartitions=5).write.parquet(str(tmp_path / "many"))
-    many = spark.read.parquet(str(tmp_path / "many"))
-    assert "Exchange" not in plan_of(spread(many))
-    assert (
-        spread(spark.read.parquet(many.inputFiles()[0])).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    )
+def test_rows_are_spread_only_on_request(spark):
+    rows = spark.range(100, numPartitions=1)
+    assert "Exchange" not in plan_of(spread(rows))
+    with session_settings(spark, {SPREAD_SETTING: "5"}):
+        assert spread(rows).rdd.getNumPartitions() == 5
+
+
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
+    with session_settings(spark, {LOOKUP_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = [plan_of(spark.range(9).join(lookup(spark.range(size)), "id")) for size in (10, 1000)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

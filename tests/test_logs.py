@@ -3,13 +3,19 @@
 import json
 from datetime import datetime
 
-from tableferry import ColumnRules, LogSource, RowScript
+import pyarrow.parquet as pq
+
+from tableferry import ColumnRules, Journal, LogSource, ParquetTable, Replicator, RowScript, SyncRequest, Warehouse
 from tableferry.logs import rewrite, validation
+from tableferry.logs.changes import StreamMirror
 from tableferry.logs.tables import LogTables
+from tableferry.operators.outcomes import kept_rows
+from tableferry.operators.timeline import SEGMENT_ROWS_SETTING
+from tableferry.session import session_settings
 from tableferry.sinks.log_files import export_table, write_job_logs
 from tableferry.sources.log_files import read_job_logs
 from tableferry.storage import Scratch
-from tests.support import assert_rows, frame, rows_of, session_settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of
 from tests.test_transforms import EVERY_TYPE, EVERY_VALUE
 
 LINES = "job_id bigint, line_no bigint, line_text string"
@@ -41,8 +47,8 @@ def test_a_table_of_every_type_survives_a_log(spark, tmp_path):
     export_table(rows, "s", ["big"], str(tmp_path / "log"))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         stream = LogSource(spark, str(tmp_path / "log")).open("s")
-        assert (stream.rows.dtypes, stream.key) == (rows.dtypes, ["big"])
-        assert_rows(stream.rows, rows_of(rows))
+        assert (kept_rows(stream.rows).dtypes, stream.key) == (rows.dtypes, ["big"])
+        assert_rows(kept_rows(stream.rows), rows_of(rows))
     written = [line for file in sorted((tmp_path / "log").glob("*.txt")) for line in file.read_text().splitlines()]
     assert [json.loads(line)["type"] for line in written] == ["SCHEMA", "RECORD", "RECORD"]
     assert all(list(json.loads(line)["record"]) == rows.columns for line in written[1:])
@@ -100,7 +106,7 @@ def test_values_pass_through_as_written_at_any_depth(spark):
         "1e400",
         "-0.10",
         '[0.1234567890123456789012345678901234567890,{"b":"] \\"}","a":2}]',
-        "[" * 40 + "]" * 40,
+        '{"z":[' * 200 + "1.0," + "1" * 41 + '],"a":0}' * 200,
     ]
     texts = [f'{{"type":"RECORD","record":{{"a\\\\":{value},"z":"{"x" * 100_000}"}}}}' for value in values]
     padded = (text.replace('"record":{', ' "record" :\t{ "_sdc_x" : [ 1 ] , ') for text in texts)
@@ -141,3 +147,76 @@ def test_logs_can_be_loaded_in_any_order_and_again(spark, tmp_path):
         tables.load(lines, runs)
     assert_rows(tables.table(7, "s").select("record_json"), [('{"id":2,"n":1}',), ('{"id":3}',)])
     assert_rows(tables.quarantine().select("line_no", "reason"), [(1, "no_schema"), (6, "no_key")])
+
+
+def test_a_second_load_leaves_the_files_of_other_syncs_alone(spark, tmp_path):
+    runs = frame(spark, RUNS, *((job_id, job_id % 8, datetime(2025, 3, 1), 0, 0, 0) for job_id in range(9)))
+    messages = list(map(json.dumps, [SCHEMA, *(record(id=key) for key in range(50))]))
+    lines = frame(spark, LINES, *((job_id, *line) for job_id in range(9) for line in enumerate(messages)))
+    tables = LogTables(spark, str(tmp_path))
+    with session_settings(spark, AS_IF_LARGE):
+        tables.load(lines.where("job_id < 8"), runs)
+        before = set(tables.rows().inputFiles())
+        tables.load(lines.where("job_id = 8"), runs)
+    assert len(before) == 8 and len(before - set(tables.rows().inputFiles())) <= 2
+    assert_rows(tables.table(0, "s").groupBy("job_id").count(), [(8, 50)])
+
+
+def test_a_key_that_loses_a_column_is_no_longer_declared(spark):
+    lines = log(spark, {**SCHEMA, "key_properties": ["id", "secret"]})
+    for shorten_keys, expected in {False: [], True: ["key"]}.items():
+        rewritten = rewrite.transform_log(lines, rewrite.LogOptions(RULES, shorten_keys=shorten_keys))
+        assert rewritten.first().key_columns == expected
+
+
+def test_the_files_of_a_job_that_is_split_are_in_output_order(spark, tmp_path):
+    lines, script = log(spark, SCHEMA, *(record(id=key) for key in range(300))), RowScript(lambda row: row)
+    with session_settings(spark, {**AS_IF_LARGE, SEGMENT_ROWS_SETTING: "20"}), Scratch(spark, "log") as scratch:
+        rewritten = rewrite.transform_log_with_script(lines, rewrite.LogOptions(), script, scratch)
+        rewritten.write.parquet(str(tmp_path / "out"))
+    files = [pq.read_table(file)["out_no"].to_pylist() for file in sorted(tmp_path.glob("out/*.parquet"))]
+    assert len(files) > 1 and sum(files, []) == list(range(1, 302))
+
+
+def declaring(**types):
+    return {**SCHEMA, "schema": {"properties": {name: {"type": kind} for name, kind in types.items()}}}
+
+
+def test_a_log_source_widens_changed_columns_and_its_deletes_reach_earlier_rows(spark, tmp_path):
+    def sync(name, *messages, **options):
+        (tmp_path / "log" / name).write_text("\n".join(map(json.dumps, messages)))
+        replicator = Replicator(LogSource(spark, str(tmp_path / "log")), Warehouse(spark, tmp_path / "tables"), journal)
+        request = SyncRequest(stream="s", write_mode="upsert", hard_delete=True, **options)
+        replicator.run(request, job_id=name).raise_unless_completed()
+        return replicator.destination(request).read()
+
+    (tmp_path / "log").mkdir()
+    journal, mirror = Journal(spark, str(tmp_path / "journal")), {"dest_table": "mirror", "method": "LOG_BASED"}
+    first = [
+        declaring(id="integer", code="integer", size="integer", gone="boolean"),
+        record(id=1, code=5, size=2, gone=True, _sdc_lsn=1),
+        declaring(id="integer", code="string", size="number"),
+        record(id=2, code="x", size=0.5, _sdc_lsn=2),
+        record(id=2, size="large", _sdc_lsn=3),
+    ]
+    assert_rows(sync("1", *first, **mirror), [(1, "5", 2.0, True), (2, "x", 0.5, None)])
+    assert_rows(sync("2", dest_table="snapshot"), [(1, "5", 2.0, True), (2, "x", 0.5, None)])
+    assert_rows(sync("3", record(id=1, _sdc_deleted_at="now", _sdc_lsn=4), **mirror), [(2, "x", 0.5, None)])
+    rejects = journal.rejects().select("job_id", "detail", "record_json")
+    assert_rows(rejects, [(job_id, "size", json.dumps(first[-1])) for job_id in "12"])
+
+
+def test_a_mirrored_stream_widens_its_columns_between_loads(spark, tmp_path):
+    table, positions, quarantine = (ParquetTable(spark, tmp_path / name) for name in "abc")
+    mirror = StreamMirror("s", ["id"], table, positions, quarantine)
+    state = {"type": "STATE", "value": {"bookmarks": {"s": {"lsn": 5}}}}
+    logs = [
+        [declaring(id="integer", n="integer"), record(id=1, n=2), record(id=2), record(id=3, n="x"), state],
+        [declaring(id="integer", n="number"), record(id=1, n=9, _sdc_lsn=5), record(id=2, _sdc_deleted_at="now")],
+    ]
+    for job_id, (messages, stored_type) in enumerate(zip(logs, ("bigint", "double"))):
+        runs = frame(spark, RUNS, (job_id, 7, datetime(2025, 3, 1), 0, 0, 0))
+        mirror.load(log(spark, *messages, job_id=job_id), runs)
+        assert dict(table.read().dtypes)["n"] == stored_type
+    assert_rows(table.read().select("_sync_id", "id", "n"), [(7, 1, 2.0)])
+    assert_rows(quarantine.read().select("reason", "line_text"), [("breaks_schema", json.dumps(record(id=3, n="x")))])

@@ -1,11 +1,13 @@
 """The jobs whose results hold free text or durations, checked on what is fixed about them."""
 
 import json
+from collections import Counter
 
-from tableferry.jobs import catalogs, drills, inputs, logs, sales, transforms
+from tableferry.jobs import catalogs, change_syncs, database_syncs, drills, inputs, logs, sales, transforms
 from tableferry.operators.columns import strip_metadata
 from tableferry.scripting.lineage import copied_columns
 from tests.brute_force.documents import KINDS, parse_object, without_metadata
+from tests.brute_force.logs import by_value, mirrored_invoices
 from tests.support import assert_rows, rows_of
 
 
@@ -75,3 +77,45 @@ def test_lineage_of_all_requests(spark, tables):
 
 def test_orders_survive_the_trip_through_a_log(spark, tables):
     assert_rows(sales.read_messages(spark, tables.folder), [tuple(vars(row).values()) for row in tables["orders"]])
+
+
+def test_a_moving_key_gives_what_applying_the_changes_one_by_one_gives(spark, tables):
+    sites, site_of = {}, {}
+    for _, change in sorted({change.lsn: change for change in tables["location_changes"]}.items()):
+        site = change.company_id, change.site_code
+        if change.op != "delete" and None in site:
+            continue
+        sites.pop(site_of.pop(change.location_id, None), None)
+        if change.op != "delete":
+            if site in sites:
+                del site_of[sites[site].location_id]
+            sites[site], site_of[change.location_id] = change, site
+    result = change_syncs.sync_changes_moving_key(spark, tables.folder)
+    assert_rows(result, [[getattr(change, name) for name in result.columns] for change in sites.values()])
+
+
+def test_a_keyless_table_is_copied_whole_by_evenly_loaded_readers(spark, tables):
+    result, stock = database_syncs.sync_database_keyless(spark, tables.folder), tables["stock_extracts"]
+    names = ["extract_date", "location_id", "sku", "quantity", "counted_at"]
+    assert result.columns == [*names, "reader_no"]
+    assert_rows(result.drop("reader_no"), [[getattr(row, name) for name in names] for row in stock])
+    readers, sizes = rows_of(result.select("location_id", "reader_no")), Counter(row.location_id for row in stock)
+    assert len(set(readers)) == len(sizes)
+    unavoidable = sizes.pop(None, 0) + max(sizes.values(), default=0)
+    for reader, load in Counter(reader for _, reader in readers).items():
+        assert reader in (1, 2, 3) and load <= 0.35 * len(stock) + unavoidable
+
+
+def test_mirrored_invoices_keep_every_value(spark, tables):
+    def is_kept(stored, value):
+        is_widened = isinstance(stored, str) and not isinstance(value, str)
+        return by_value(json.loads(stored) if is_widened else stored) == by_value(value)
+
+    expected, bookmarks = mirrored_invoices(tables)
+    rows = rows_of(logs.sync_log_changes(spark, tables.folder), record_json=json.loads)
+    assert_rows(
+        [row[:-1] for row in rows],
+        [(*key, *line.id, bookmarks.get(key[0]), sorted(fields)) for key, (line, fields) in expected.items()],
+    )
+    pairs = ((row[-1][name], value) for row in rows for name, value in expected[row[:2]][1].items())
+    assert [pair for pair in pairs if not is_kept(*pair)] == []

@@ -5,10 +5,12 @@ import re
 
 import pytest
 
-from tableferry import SqlTransform, SyncRequest
+from tableferry import ParquetTable, SqlTransform, SyncRequest
 from tableferry.jobs import inputs
 from tableferry.jobs.registry import all_jobs
+from tableferry.logs import rewrite, validation
 from tableferry.plans.batch import prepare_batch
+from tableferry.sources.log_files import read_job_logs
 from tableferry.storage import Scratch
 from tests.support import plan_of
 
@@ -27,10 +29,11 @@ def scanned_columns(plan_text):
     return [sorted(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan_text)]
 
 
-def test_a_sync_without_a_transform_is_one_pruned_scan(spark, data_dir):
+def test_a_sync_without_a_transform_is_one_pruned_scan(spark, data_dir, tmp_path):
+    destination = ParquetTable(spark, tmp_path)
     stream = inputs.source(spark, data_dir, "orders").open("public-orders")
     request = SyncRequest(stream=stream.name, dest_table="t", write_mode="upsert", drop_columns=stream.rows.columns[2:])
-    text = plan_of(prepare_batch(stream, request, Scratch(spark, "plan")).net_changes())
+    text = plan_of(prepare_batch(stream, request, Scratch(spark, "plan")).net_changes(destination))
     assert scanned_columns(text) == [["o_custkey", "o_orderkey"]]
     assert "Exchange" not in text
 
@@ -70,3 +73,20 @@ def test_each_task_cuts_a_preview_before_the_shuffle(plan):
 @pytest.mark.parametrize("job", ["destination_conflicts", "source_load_peaks"])
 def test_overlaps_join_runs_only_with_their_requests(plan, job):
     assert len(re.findall(r"\w+Join ", plan(job))) == 1
+
+
+def test_a_log_is_rewritten_with_one_shuffle_and_one_parse(spark, data_dir):
+    text = plan_of(rewrite.transform_log(inputs.read(spark, data_dir, "tap_lines"), rewrite.LogOptions()))
+    assert text.count("Exchange") == text.count("from_json(") == 1
+
+
+def test_records_are_validated_without_shuffling_their_text(spark, data_dir):
+    above_the_first_shuffle = plan_of(validation.validate_records(inputs.read(spark, data_dir, "tap_lines")))
+    assert "line_text" not in above_the_first_shuffle.rpartition("Exchange")[0]
+
+
+def test_log_files_are_scanned_once(spark, tmp_path):
+    (tmp_path / "log").write_text("one\ntwo")
+    lines = read_job_logs(spark, str(tmp_path))
+    assert len(lines.collect()) == 2
+    assert plan_of(lines).partition("Initial Plan")[0].count("FileScan") == 1

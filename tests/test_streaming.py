@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tableferry import Journal, ParquetTable, Stream, SyncRequest
 from tableferry.streaming import changes, logs
 from tableferry.streaming.replay import Replay, backfill, drain
+from tableferry.streaming.tables import BUCKET, new_ledger, unseen
 from tests.support import assert_rows, frame, rows_of
 
 NOON = datetime(2025, 3, 1, 12)
@@ -27,15 +28,15 @@ class Inbox:
 
 
 class CrashingTable(ParquetTable):
-    """Fails its next merge when told to."""
+    """Fails its next write when told to."""
 
     crash_next = False
 
-    def merge(self, *arguments):
+    def _write(self, *arguments):
         if self.crash_next:
             self.crash_next = False
             raise OSError("crash")
-        return super().merge(*arguments)
+        return super()._write(*arguments)
 
 
 def change(lsn, op, key, name=None):
@@ -64,12 +65,12 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     inbox.deliver(change(1, "insert", 1, "old"), change(2, "insert", 2, "old"), change(3, "insert", 3, "late"))
     drain(writer, checkpoint)
     assert_rows(destination.read(), [(2, "NEW"), (3, "LATE")])
-    assert_rows(journal.rejects().select("lsn", "reason").distinct(), [(7, "error")])
+    assert_rows(journal.rejects().select("lsn", "reason"), [(7, "error")])
 
 
 def test_totals_survive_a_crash_a_compaction_and_a_lost_checkpoint(spark, tmp_path):
     inbox, totals = Inbox(spark, tmp_path / "inbox", FEED), CrashingTable(spark, tmp_path / "totals")
-    ledger = ParquetTable(spark, tmp_path / "ledger")
+    ledger = new_ledger(spark, tmp_path / "ledger")
     writer = changes.track_lag(inbox.stream, ledger, totals)
     inbox.deliver(change(1, "insert", 1), change(2, "delete", 1), change(2, "delete", 1))
     crash_then_resume(totals, writer, str(tmp_path / "checkpoint"))
@@ -78,6 +79,16 @@ def test_totals_survive_a_crash_a_compaction_and_a_lost_checkpoint(spark, tmp_pa
     assert_rows(changes.hourly_lag(totals.read()), [(NOON, 2, 1, 0.0, 0.0, 0)])
 
 
+def test_a_late_row_opens_only_its_own_bucket(spark, tmp_path):
+    ledger, schema = new_ledger(spark, tmp_path), f"id int, {BUCKET} int"
+    ledger.append(frame(spark, schema, *((key, key // 10) for key in range(100))))
+    # Deliberately corrupted, so that reading any of these files would fail.
+    for file in tmp_path.glob(f"data/*/{BUCKET}=[1-8]/*.parquet"):
+        file.write_bytes(b"?" * file.stat().st_size)
+    batch = frame(spark, schema, (3, 0), (99, 9), (100, 10))
+    assert_rows(unseen(batch, ledger, ["id"], BUCKET), [(100, 10)])
+
+
 def test_a_replayed_batch_adds_nothing_to_the_archive(spark, tmp_path):
     inbox, archive = Inbox(spark, tmp_path / "inbox", FEED), changes.change_archive(spark, str(tmp_path / "archive"))
     inbox.deliver(change(1, "insert", 1), change(1, "insert", 1))

@@ -1,5 +1,6 @@
 """Running syncs: write modes, keys, bookmarks, failures and stops."""
 
+import json
 import os
 import threading
 import time
@@ -12,6 +13,7 @@ from pyspark import TaskContext
 
 from tableferry import (
     CatalogSource,
+    ColumnRules,
     FrameSource,
     InvalidRequestError,
     Journal,
@@ -22,11 +24,14 @@ from tableferry import (
     Stream,
     SyncRequest,
     Warehouse,
+    discover,
     preview,
 )
 from tableferry.functions.sql_types import SQL_TYPE
 from tableferry.plans.bookmarks import UnreadableStateError, read_bookmark
+from tableferry.plans.repair import repair_table
 from tableferry.scripting.runner import ScriptError
+from tableferry.session import exact_column_names
 from tableferry.sinks.base import Commit
 from tableferry.sources.base import UnknownStreamError, open_stream
 from tableferry.storage import Location, shared_folder
@@ -51,6 +56,8 @@ DROP_ALL = "def transform(record):\n    return None"
 class Bench:
     """One destination and journal, into which a test syncs whatever rows it likes."""
 
+    source_identity = "shop"
+
     def __init__(self, spark, folder):
         self.spark = spark
         self.warehouse, self.journal = Warehouse(spark, f"{folder}/tables"), Journal(spark, f"{folder}/journal")
@@ -61,7 +68,8 @@ class Bench:
         return self
 
     def replicator(self, rows, key=("id",)):
-        return Replicator(FrameSource(self.spark, [Stream("public-things", rows, key)]), self.warehouse, self.journal)
+        source = FrameSource(self.spark, [Stream("public-things", rows, key)], self.source_identity)
+        return Replicator(source, self.warehouse, self.journal)
 
     def snapshot(self, schema, rows, key=("id",), run=None, **options):
         request = SyncRequest(stream="public-things", dest_table="copy", **options)
@@ -309,7 +317,7 @@ def test_deletes_cannot_be_matched_on_a_computed_key(bench):
 
 
 def test_unreadable_state_fails_a_change_run_but_not_a_snapshot(bench):
-    bench.table.save_state(Commit({"bookmarks": {"public-things": {"lsn": "0/16B"}}}))
+    bench.table.save_state(Commit({"bookmarks": {"shop public-things": {"lsn": "0/16B"}}}))
     assert "UnreadableStateError" in bench.changes(CHANGES).error
     assert bench.snapshot(ROWS, [(1, "a")]).status == "completed"
 
@@ -338,3 +346,134 @@ def test_a_preview_finds_survivors_however_far_back_they_are(spark):
     source = FrameSource(spark, [Stream("s", spark.range(5000), ["id"])])
     shown = preview(source, "s", limit=2, transform=lambda record: record if record["id"] % 2000 == 3 else None)
     assert rows_of(shown.rows) == [(3,), (2003,)]
+
+
+def test_a_preview_has_the_rows_and_types_that_the_sync_writes(spark, bench):
+    script = "def transform(record):\n    return {'id': record['id'], 'x': 'text' if record['id'] > 400 else 1}"
+    options = {"transform": script, "sql_types": {"id": "int"}}
+    replicator = bench.replicator(spark.range(500))
+    replicator.run(SyncRequest(stream="things", dest_table="copy", **options))
+    shown, written = preview(replicator.source, "things", limit=2, **options).rows, bench.table.read()
+    assert shown.dtypes == written.dtypes and rows_of(shown) == rows_of(written.orderBy("id").limit(2))
+
+
+def test_two_sources_with_one_stream_name_fill_one_table(bench):
+    bench.changes([(100, "insert", 1, "a")])
+    bench.source_identity = "other shop"
+    assert bench.changes([(7, "insert", 2, "b")]).rows_read == 1
+    bench.source_identity = None
+    assert "owner" in bench.changes([(3, "insert", 3, "c")]).error
+    bench.changes([(3, "insert", 3, "c")], sync_id=5, organization_id=6)
+    assert_rows(bench.table.read(), [(1, "a"), (2, "b"), (3, "c")])
+    assert_rows(bench.journal.runs().where("sync_id = '5'").select("organization_id", "lsn_end"), [("6", 3)])
+
+
+@pytest.mark.parametrize(
+    ("last_change", "options"),
+    [
+        ((3, "delete", 2, None), {"transform": lambda record: {**record, "id": record["id"] + 1}}),
+        ((3, "delete", 2, None), {"upsert_key": ["name"], "drop_columns": ["id"]}),
+        ((3, "delete", 2, None), {"upsert_key": ["name"], "key": ()}),
+        ((3, "delete", None, None), {}),
+    ],
+)
+def test_a_run_whose_deletes_could_miss_their_rows_fails_and_keeps_its_bookmark(bench, last_change, options):
+    feed = [(1, "insert", 1, "a"), (2, "insert", 2, "b"), last_change]
+    report = bench.seed().changes(feed, hard_delete=True, **options)
+    assert (report.status, report.lsn_end) == ("failed", None) and "Deletes" in report.error
+    assert_rows(bench.table.read(), OLD_ROWS)
+
+
+@pytest.mark.parametrize("split", [0, 2, 4])
+def test_rows_move_with_their_upsert_key_wherever_the_feed_is_split(bench, split):
+    moves = [(1, "a"), (2, "b"), (3, "a"), (3, "c"), (2, None), (4, "d")]
+    feed = [*((lsn, "update", *move) for lsn, move in enumerate(moves)), (9, "delete", 4, None)]
+    for landed in (feed[:split], feed):
+        bench.changes(landed, hard_delete=True, upsert_key=["name"]).raise_unless_completed()
+    assert_rows(bench.table.read().select("id", "name"), [(2, "b"), (3, "c")])
+    assert_rows(bench.journal.rejects().select("lsn", "reason"), [(4, "null_key")])
+
+
+def test_changes_replace_a_table_only_until_there_is_a_bookmark(bench):
+    bench.seed().changes(CHANGES[:2], write_mode="replace").raise_unless_completed()
+    assert bench.changes(CHANGES, write_mode="replace").status == "failed"
+    assert_rows(bench.table.read(), [(1, "a"), (2, "b")])
+
+
+def test_a_key_that_nothing_enforces_is_not_trusted(bench):
+    bench.snapshot(f"{ROWS}, age int", [(1, "z", 1), (1, "a", 2)], write_mode="upsert", order_by=["age"])
+    assert_rows(bench.table.read(), [(1, "a", 2)])
+
+
+def test_any_finite_double_converts_to_numeric(bench):
+    values = [12345678.5, 0.0005, 1e17, 1e-300, 2.5, float("nan")]
+    assert bench.snapshot("id long, x double", enumerate(values), sql_types={"x": "numeric"}).rows_rejected == 1
+    assert_rows(bench.table.read(), enumerate(["12345678.5", "0.0005", "1" + "0" * 17, "1.0E-300", "2.5"]))
+
+
+@pytest.mark.parametrize(
+    ("write_mode", "values", "stored"),
+    [
+        ("upsert", [None, 0, 1.5], [None, 0.0, 1.5]),
+        ("append", [2**53 + 1, 1.5], ["9007199254740993", "1.5"]),
+        ("upsert", [[1], True, "x"], ["[1]", "true", "x"]),
+    ],
+)
+def test_an_inferred_column_widens_as_if_the_feed_had_come_at_once(spark, bench, tmp_path, write_mode, values, stored):
+    feed = [(number, "insert", number, json.dumps(value)) for number, value in enumerate(values)]
+    script = "import json\ndef transform(record):\n    return {'id': record['id'], 'x': json.loads(record['name'])}"
+    for landed in range(len(feed)):
+        bench.changes(feed[: landed + 1], transform=script, write_mode=write_mode).raise_unless_completed()
+    at_once = Bench(spark, tmp_path / "at once")
+    at_once.changes(feed, transform=script, write_mode=write_mode)
+    assert bench.table.read().schema == at_once.table.read().schema
+    for table in (bench.table, at_once.table):
+        assert_rows(table.read(), enumerate(stored))
+
+
+def test_a_script_may_return_names_that_differ_only_in_case(spark, bench):
+    bench.snapshot(ROWS, [(1, "a")], transform=lambda _: {"Color": 1, "color": "x"}).raise_unless_completed()
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    with exact_column_names(spark):
+        assert bench.table.read().toArrow().to_pylist() == [{"Color": 1, "color": "x"}]
+
+
+def test_a_callers_catalog_chooses_the_columns_and_the_key(spark, bench):
+    catalog = json.loads(discover(bench.replicator(frame(spark, ROWS), key=["name"]).source))
+    rows = [(1, "a", "secret"), (2, "a", "secret")]
+    bench.snapshot(f"{ROWS}, hidden string", rows, write_mode="upsert", catalog=catalog)
+    assert_rows(bench.table.read(), [(2, "a")])
+    assert "stale" in bench.snapshot("id bigint", [(1,)], catalog=json.dumps(catalog)).error
+
+
+def test_a_replay_loads_what_now_passes_and_undoes_nothing_newer(spark, bench):
+    def script(divisor):
+        return RowScript(lambda row: {**row, "share": 6 // divisor(row)}, {"id": None, "x": None, "share": "bigint"})
+
+    exact = Decimal("12345678901234567890.12")
+    feed = [(1, "insert", 1, exact), (2, "insert", 2, exact), (3, "delete", 2, None), (4, "insert", 3, exact)]
+    feed += [(5, "update", 3, None), (6, "insert", 0, exact)]
+    replicator = bench.replicator(frame(spark, "lsn bigint, op string, id bigint, x decimal(30,2)", *feed))
+    options = {"method": "LOG_BASED", "write_mode": "upsert", "hard_delete": True, "replayable": True}
+    request = SyncRequest(stream="things", dest_table="copy", transform=script(lambda row: not row["x"]), **options)
+    assert replicator.run(request).rows_rejected == 4
+    corrected = replace(request, transform=script(lambda row: row["id"]))
+    assert replicator.replay_rejects(corrected, before_commit=fail).status == "failed"
+    assert bench.journal.rejects().count() == 4
+    assert [replicator.replay_rejects(corrected).raise_unless_completed().rows_upserted for _ in range(2)] == [1, 0]
+    assert_rows(bench.table.read(), [(1, exact, 6), (3, None, 6)])
+    assert_rows(bench.journal.rejects().select("lsn"), [(6,)])
+
+
+def test_a_repair_applies_only_the_differences(spark, bench, tmp_path):
+    def repair(name, *rows):
+        found = repair_table(frame(spark, ROWS, *rows), ColumnRules(), ["id"], bench.table, str(tmp_path / name))
+        return found.rows_inserted, found.rows_updated, found.rows_deleted
+
+    bench.seed().table.append(frame(spark, ROWS, (5, "twice"), (5, "twice")))
+    wanted = [(1, "old"), (2, "new"), (3, None), (5, "twice")]
+    assert [repair(name, *wanted) for name in ("first", "second")] == [(1, 2, 1), (0, 0, 0)]
+    with pytest.raises(ValueError, match="repeats"):
+        repair("third", (1, "a"), (1, "b"))
+    assert_rows(bench.table.read(), wanted)
+    assert repair("fourth") == (0, 0, 4) and bench.table.read().isEmpty()

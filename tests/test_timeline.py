@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tableferry.operators import timeline
 from tableferry.operators.timeline import SEGMENT_ROWS_SETTING, Timeline
-from tests.support import assert_rows, frame, grouped, plan_of, session_settings
+from tableferry.session import session_settings
+from tests.support import assert_rows, frame, grouped, plan_of
 
 
 def expected_scans(rows):
