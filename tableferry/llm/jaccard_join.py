@@ -134,7 +134,7 @@ def _blocks_for(condition: Column, match: ShingleMatch) -> Column:
 
 
 def _unsettled(members: DataFrame, components: DataFrame, match: ShingleMatch, scratch: Scratch) -> DataFrame:
-    """The ``tiles`` in which all members meet, but for those of a neighbourhood's largest component among themselves."""
+    """The ``tiles`` in which any two members meet, unless both are in their neighbourhood's largest component."""
     labelled = members.join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
     labelled = scratch.materialize(labelled)
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import find_words
 from tableferry.llm.batches import text_function
-from tableferry.llm.tables import lookup, publish, workspace
+from tableferry.llm.tables import publish, workspace
+from tableferry.operators.frames import lookup
 from tableferry.storage import Scratch
 
 _LAST_RANK = 2**63 - 1

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tableferry.llm.arrays import GOLDEN, differs_from_previous, expand, text_bytes
 from tableferry.llm.batches import map_batches, map_groups, text_blocks
 from tableferry.llm.suffix_array import common_prefixes, suffix_array
-from tableferry.llm.tables import fingerprint, lookup, publish, text_or_empty, workspace
-from tableferry.operators.frames import as_lookup, with_computed
+from tableferry.llm.tables import fingerprint, publish, text_or_empty, workspace
+from tableferry.operators.frames import as_lookup, lookup, with_computed
 from tableferry.storage import Scratch
 
 _SCAN_BYTES = 2**15

@@ -7,7 +7,7 @@ from math import ceil, log, sqrt
 
 import numpy as np
 
-from tableferry.llm.arrays import GOLDEN, expand, mix
+from tableferry.llm.arrays import GOLDEN, mix
 
 _BLOCKS = 4
 # The caps of one code that a vector lies in, on average.
@@ -68,7 +68,8 @@ class CapFilters:
         for shortfalls in best[:, :, None] - products:
             partials, words = np.nonzero(shortfalls[rows] <= slack[:, None])
             rows = rows[partials]
-            slack, keys = slack[partials] - shortfalls[rows, words], mix(keys[partials] * GOLDEN + words.view(np.uint64))
+            slack = slack[partials] - shortfalls[rows, words]
+            keys = mix(keys[partials] * GOLDEN + words.view(np.uint64))
         return rows, keys
 
     def _count_caught(self, left: np.ndarray, right: np.ndarray) -> int:

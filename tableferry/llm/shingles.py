@@ -17,7 +17,7 @@ _SLICES = 256
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles in ascending order. A shorter text is one shingle, and one without words has none."""
+    """Each text's distinct shingles, sorted. A shorter text is one shingle, and one without words has none."""
     words = find_words(pc.ascii_lower(texts))
     counts = np.diff(words.bounds)
     # Zeros after each text complete the only shingle of a short one.

@@ -1,3 +1,4 @@
+-- For each document, the one that stays of all with the same text but for white space.
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content

@@ -1,3 +1,4 @@
+-- The record that each page reads back as: a response, or a revisit of the first page with its payload.
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
     FROM pages

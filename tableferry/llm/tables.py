@@ -8,12 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.operators.frames import lookup
 from tableferry.session import session_settings
 from tableferry.storage import Scratch, new_folder, save_table
 
-BROADCAST_BYTES_SETTING = "spark.tableferry.maxLookupBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
-
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
@@ -28,13 +26,6 @@ def publish(rows: DataFrame, label: str) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, label))
 
 
-def lookup(table: DataFrame) -> DataFrame:
-    """A written table as the small side of a join: broadcast if it measures small enough, and otherwise shuffled."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
-
-
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in the one column of ``ids``."""
     return _join_ids(docs, ids, "left_semi")

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import map_batches, text_blocks
-from tableferry.llm.tables import lookup, publish, text_or_empty, workspace
+from tableferry.llm.tables import publish, text_or_empty, workspace
 from tableferry.llm.warc_salvage import BLANK_LINE, Gap, Record, salvage
-from tableferry.operators.frames import as_lookup
+from tableferry.operators.frames import as_lookup, lookup
 from tableferry.storage import Location
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"

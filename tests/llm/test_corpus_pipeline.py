@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tableferry.llm import jobs
 from tableferry.storage import Scratch
 from tests.llm.support import CLASHING_NAMES, cluttered, data_dir, prose, stored
 

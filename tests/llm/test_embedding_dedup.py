@@ -56,7 +56,8 @@ def test_clusters_chains_copies_and_near_misses(spark):
     borderline = [at_cosine(lone[10:40], 0.950001, random), at_cosine(lone[40:70], 0.949999, random)]
     vectors = random.permutation(np.vstack([lone, cluster, cluster[:20], 3 * cluster[:5], *chain, *borderline]))
     rows = list(enumerate(vectors.tolist(), start=-100))
-    assert in_order(dedup_embeddings(cluttered(spark, rows, VECTORS), block_rows=32).collect()) == by_comparing_all(rows)
+    found = dedup_embeddings(cluttered(spark, rows, VECTORS), block_rows=32)
+    assert in_order(found.collect()) == by_comparing_all(rows)
 
 
 def test_odd_vectors(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm import jobs
 from tableferry.llm.exact_dedup import ExactDeduplicator, drop_exact_copies, find_exact_copies
-from tableferry.llm.tables import BROADCAST_BYTES_SETTING
+from tableferry.operators.frames import LOOKUP_BYTES_SETTING
 from tableferry.session import session_settings
 from tests.llm.support import cluttered, data_dir, in_order, prose
 
@@ -77,7 +77,7 @@ def test_a_batch_that_is_replayed_counts_once(spark, tmp_path):
 
 def test_one_row_of_each_text_stays_also_without_broadcasts(spark):
     docs = cluttered(spark, ROWS)
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {LOOKUP_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = drop_exact_copies(docs)
         assert kept.dtypes == docs.dtypes
         expected = [ROWS[number] for number in (1, 2, 5, 7, 8, 9, 11, 14)]

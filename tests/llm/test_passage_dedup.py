@@ -82,8 +82,6 @@ def test_repetitive_texts_and_crowded_anchors(spark, size, max_excerpts):
 
 
 def test_the_job_agrees_with_counting_windows(spark):
-    docs = stored("documents", "doc_id", "text", scale="sf0.001")
-    expected = [
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in by_counting_windows(docs, 400)
-    ]
+    cleaned = by_counting_windows(stored("documents", "doc_id", "text", scale="sf0.001"), 400)
+    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in cleaned]
     assert in_order(jobs.passage_dedup(spark, data_dir("sf0.001")).collect()) == in_order(expected)
