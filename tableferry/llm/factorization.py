@@ -1,4 +1,4 @@
-"""A second-order factorization machine (Rendle, 2010) over features that are present or absent."""
+"""A second-order factorization machine (Rendle, 2010) over bags of features, in which one may occur repeatedly."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ _STEPS = 600
 _BATCH_ROWS = 512
 _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.02
 # Penalties for the whole sample, so that they matter less the more labels there are.
-_WEIGHT_L1, _FACTOR_L2 = 0.2, 2.0
+_WEIGHT_L1, _FACTOR_L2 = 0.3, 10.0
+# The share of occurrences hidden in each step, so that a feature learns to count without those it usually comes with.
+_DROPOUT = 0.15
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def predict(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
-        """Each row's probability, from distinct pairs of a row number and a feature that it has."""
+        """Each row's probability, from a pair of a row number and a feature for each occurrence."""
         return self._forward(rows, features, n_rows)[0]
 
     def _forward(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,20 +40,25 @@ class FactorizationMachine:
     def fit(
         cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_features: int, rank: int, seed: int
     ) -> FactorizationMachine:
-        """Minimize the penalized log loss with Adam. Row ``i`` has ``features[bounds[i] : bounds[i + 1]]``."""
+        """Minimize the penalized log loss with Adam. Row ``i`` has ``features[bounds[i] : bounds[i + 1]]``.
+
+        Both classes weigh the same in all, so that a threshold means the same however rare one of them is.
+        """
         random = np.random.default_rng(seed)
         prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
         model = cls(prior, np.zeros(n_features), random.normal(0, 0.01, (rank, n_features)))
         if not n_features:
             return model
         bias, weights, factors = _Adam(model.bias), _Adam(model.weights), _Adam(model.factors)
-        sizes = np.diff(bounds)
+        sizes, importance = np.diff(bounds), 0.5 / np.where(labels, labels.mean(), 1 - labels.mean())
         for step in range(_STEPS):
             batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
             rows, places = expand(sizes[batch])
+            shown = random.random(len(rows)) >= _DROPOUT
+            rows, places = rows[shown], places[shown]
             present = features[bounds[batch][rows] + places]
             probabilities, sums = model._forward(rows, present, len(batch))
-            errors = (probabilities - labels[batch]) / len(batch)
+            errors = (probabilities - labels[batch]) * importance[batch] / len(batch)
             by_feature = np.bincount(present, errors[rows], n_features)
             by_factor = _sum_by(present, (sums * errors)[:, rows], n_features) - model.factors * by_feature
             decay = 1 - step / _STEPS

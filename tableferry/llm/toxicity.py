@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a lower-cased word or its first few bytes, which lets inflected forms share evidence. Terms
-count as present or absent, so an insult isn't diluted by a long text. Besides a weight each term has
-a vector of factors, and two terms that are harmless alone can be toxic together.
+A term is a lower-cased word or its first few bytes, which lets inflected forms share evidence. It
+counts once for each different word that has it, up to a few, so an insult is neither diluted by a long
+text nor inflated by repetition. Besides a weight each term has a vector of factors, and two terms that
+are harmless alone can be toxic together.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import distinct, find_words, hash_slices, list_array
+from tableferry.llm.arrays import expand, find_words, hash_slices, list_array
 from tableferry.llm.batches import text_function
 from tableferry.llm.factorization import FactorizationMachine
 from tableferry.llm.tables import text_or_empty, workspace
 
 TOXIC_FROM = 0.7
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+_MAX_COUNT = 4
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
-# The likelihood-ratio statistic that a term unrelated to the label exceeds once in 100,000 times.
+# The likelihood-ratio statistic that independent counts, unrelated to the label, exceed once in 100,000 times.
 _MIN_EVIDENCE = 19.5
 _SIEVE_MASK = 2**20 - 1
 
@@ -74,16 +76,15 @@ def fit_toxicity(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     with workspace(docs.sparkSession, "toxicity") as scratch:
-        hashed = texts.select("toxic", text_function(lambda: _term_sets, "array<int>")("text").alias("terms"))
+        hashed = texts.select("toxic", text_function(lambda: _term_lists, "array<int>")("text").alias("terms"))
         examples = scratch.materialize(hashed.distinct())
         terms = _telling_terms(examples, max_terms)
-        features = F.arrow_udf(_feature_sets(terms), "array<int>")("terms").alias("features")
+        features = F.arrow_udf(_feature_lists(terms), "array<int>")("terms").alias("features")
         sample = examples.select(F.xxhash64("terms", "toxic").alias("order"), "toxic", features).toArrow()
     sample = sample.sort_by("order")
-    sets = sample["features"].combine_chunks()
-    toxic = sample["toxic"].to_numpy().astype(float)
-    machine = FactorizationMachine.fit(sets.values.to_numpy(), sets.offsets.to_numpy(), toxic, len(terms), rank, seed)
-    return ToxicityModel(terms, machine)
+    lists, toxic = sample["features"].combine_chunks(), sample["toxic"].to_numpy().astype(float)
+    bags = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return ToxicityModel(terms, FactorizationMachine.fit(*bags, toxic, len(terms), rank, seed))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -92,8 +93,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose presence says most about the label, by the G-test."""
-    n_all, n_toxic = (F.lit(count) for count in examples.select(F.count("*"), F.count_if("toxic")).first())
+    """The terms whose counts say most about the label, by the G-test."""
+    n_all, n_toxic = (F.lit(_MAX_COUNT * rows) for rows in examples.select(F.count("*"), F.count_if("toxic")).first())
     occurrences = examples.select("toxic", F.explode("terms").alias("term"))
     counts = occurrences.groupBy("term").agg(F.count("*").alias("all"), F.count_if("toxic").alias("toxic"))
 
@@ -104,47 +105,51 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     split += log_likelihood(n_toxic - F.col("toxic"), n_all - F.col("all"))
     ranked = counts.select("term", (2 * (split - log_likelihood(n_toxic, n_all))).alias("evidence"))
     best = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    return np.array(sorted(row.term for row in best.collect()), np.int64)
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a term, the number of its text and its 31-bit hash."""
+    """The number of a text and the 31-bit hash of a term, for each different word of the text that has the term."""
     words = find_words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")), _WORD_BYTES)
-    owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    rows, hashes = [owners], [hash_slices(words.data, words.starts, words.lengths)]
+    owners, whole = expand(np.diff(words.bounds))[0], hash_slices(words.data, words.starts, words.lengths)
+    _, firsts = np.unique(whole + owners.view(np.uint64), return_index=True)
+    rows, hashes = [owners[firsts]], [whole[firsts]]
     for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= size)
-        rows.append(owners[long_enough])
-        hashes.append(~hash_slices(words.data, words.starts[long_enough], np.full(len(long_enough), size)))
+        firsts = firsts[words.lengths[firsts] >= size]
+        rows.append(owners[firsts])
+        hashes.append(~hash_slices(words.data, words.starts[firsts], np.full(len(firsts), size)))
     return np.concatenate(rows), (np.concatenate(hashes) >> 33).view(np.int64)
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct(rows << 32 | values)
+def _counted(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, each as often as it counts."""
+    pairs = np.sort(rows << 32 | hashes)
+    pairs = np.delete(pairs, np.flatnonzero(pairs[_MAX_COUNT:] == pairs[:-_MAX_COUNT]))
     return pairs >> 32, pairs.astype(np.int32)
 
 
 def _known_terms(terms: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the number of one of ``terms`` that it has."""
+    """The counted pairs whose hash is one of ``terms``, with its number in place of the hash."""
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     sieve[terms & _SIEVE_MASK] = True
     likely = np.flatnonzero(sieve[hashes & _SIEVE_MASK])
-    numbers = np.minimum(np.searchsorted(terms, hashes[likely]), len(terms) - 1)
-    found = terms[numbers] == hashes[likely]
-    return _distinct_pairs(rows[likely[found]], numbers[found])
+    rows, hashes = _counted(rows[likely], hashes[likely])
+    numbers = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    found = terms[numbers] == hashes
+    return rows[found], numbers[found]
 
 
-def _as_sets(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
-    return list_array(values, np.searchsorted(rows, np.arange(n_rows + 1)))
+def _as_lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
+    return list_array(values.astype(np.int32), np.searchsorted(rows, np.arange(n_rows + 1)))
 
 
-def _term_sets(texts: pa.Array) -> pa.Array:
-    return _as_sets(*_distinct_pairs(*_hashed_terms(texts)), len(texts))
+def _term_lists(texts: pa.Array) -> pa.Array:
+    return _as_lists(*_counted(*_hashed_terms(texts)), len(texts))
 
 
-def _feature_sets(terms: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    def feature_sets(term_sets: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(term_sets)), np.diff(term_sets.offsets))
-        return _as_sets(*_known_terms(terms, rows, term_sets.flatten().to_numpy()), len(term_sets))
+def _feature_lists(terms: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    def feature_lists(term_lists: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(term_lists)), np.diff(term_lists.offsets))
+        return _as_lists(*_known_terms(terms, rows, term_lists.flatten().to_numpy()), len(term_lists))
 
-    return feature_sets
+    return feature_lists
