@@ -5,16 +5,22 @@ Each job replays its input in several batches, stops after the first, and resume
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tableferry.jobs.inputs import read
-from tableferry.jobs.locations import CHANGES, NOT_REPLICATED, changes_request
+from tableferry.jobs.inputs import SCHEMAS, read
+from tableferry.jobs.locations import CHANGES, DIM_COLUMNS, RENAMES, changes_request
 from tableferry.jobs.outputs import output_folder
 from tableferry.operators.changes import ENVELOPE
 from tableferry.plans.journal import Journal
 from tableferry.sinks.parquet import ParquetTable
 from tableferry.sources.base import Stream
+from tableferry.storage import Location
 from tableferry.streaming import changes, logs, requests
 from tableferry.streaming.replay import Replay, backfill
 from tableferry.streaming.tables import new_ledger
@@ -23,46 +29,43 @@ from tableferry.streaming.tables import new_ledger
 def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the change feed into a copy of ``dim_locations``, with hard deletes and late changes."""
     folder = output_folder(spark, "mirror")
-    feed = Replay(read(spark, data_dir, "location_changes").drop(*NOT_REPLICATED), f"{folder}/feed")
+    replicated = [*ENVELOPE, *RENAMES, *DIM_COLUMNS]
+    feed = _replay(spark, data_dir, "location_changes", changes.CAPTURED_AT, folder, replicated)
     destination, positions = ParquetTable(spark, f"{folder}/dim_locations"), ParquetTable(spark, f"{folder}/positions")
     destination.overwrite(read(spark, data_dir, "dim_locations"))
-    request = changes_request(write_mode="upsert", hard_delete=True)
-    stream = Stream(CHANGES, feed.stream(), ["location_id"])
-    writer = changes.mirror_changes(stream, request, destination, positions, Journal(spark, f"{folder}/journal"))
-    backfill(writer, [feed], f"{folder}/checkpoint")
+    request, journal = changes_request(write_mode="upsert", hard_delete=True), Journal(spark, f"{folder}/journal")
+
+    def mirror(rows: DataFrame) -> DataStreamWriter:
+        return changes.mirror_changes(Stream(CHANGES, rows, ["location_id"]), request, destination, positions, journal)
+
+    backfill(mirror, [feed], f"{folder}/checkpoint")
     return destination.read()
 
 
 def stream_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the change feed by commit date, each change exactly once."""
     folder = output_folder(spark, "archive")
-    feed, archive = (
-        Replay(read(spark, data_dir, "location_changes"), f"{folder}/feed"),
-        changes.change_archive(spark, f"{folder}/archive"),
-    )
-    backfill(changes.archive_changes(feed.stream(), archive), [feed], f"{folder}/checkpoint")
-    return (
-        archive.read().select(*ENVELOPE, changes.COMMIT_DATE, "location_id", "location_name", "status", "monthly_rent")
-    )
+    feed = _replay(spark, data_dir, "location_changes", changes.CAPTURED_AT, folder)
+    archive = changes.change_archive(spark, f"{folder}/archive")
+    backfill(partial(changes.archive_changes, archive=archive), [feed], f"{folder}/checkpoint")
+    shown = ("location_id", "location_name", "status", "monthly_rent")
+    return archive.read().select(*ENVELOPE, changes.COMMIT_DATE, *shown)
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume and capture lag of the change feed per hour of commit time."""
     folder = output_folder(spark, "lag")
-    feed = Replay(read(spark, data_dir, "location_changes").select(*ENVELOPE, changes.CAPTURED_AT), f"{folder}/feed")
+    feed = _replay(spark, data_dir, "location_changes", changes.CAPTURED_AT, folder, ENVELOPE)
     ledger, totals = new_ledger(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/hourly")
-    backfill(changes.track_lag(feed.stream(), ledger, totals), [feed], f"{folder}/checkpoint")
+    backfill(partial(changes.track_lag, ledger=ledger, totals=totals), [feed], f"{folder}/checkpoint")
     return changes.hourly_lag(totals.read())
 
 
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split arriving logs into records per stream, control messages and dead letters, and count what was stored."""
     folder = output_folder(spark, "routing")
-    lines, routed = (
-        Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines"),
-        logs.RoutedLogs(spark, f"{folder}/routed"),
-    )
-    backfill(routed.writer(lines.stream()), [lines], f"{folder}/checkpoint")
+    routed = logs.RoutedLogs(spark, f"{folder}/routed")
+    backfill(routed.writer, [_replay(spark, data_dir, "tap_lines", "captured_at", folder)], f"{folder}/checkpoint")
     return routed.lines().groupBy("job_id", "route", "stream").agg(
         F.count("*").alias("line_count"),
         F.min("line_no").alias("first_line"),
@@ -74,19 +77,26 @@ def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each job's records read and latest announced log position."""
     folder = output_folder(spark, "progress")
-    lines = Replay(read(spark, data_dir, "tap_lines"), f"{folder}/lines")
+    lines = _replay(spark, data_dir, "tap_lines", "captured_at", folder)
     ledger, progress = new_ledger(spark, f"{folder}/ledger"), ParquetTable(spark, f"{folder}/progress")
-    backfill(logs.track_progress(lines.stream(), ledger, progress), [lines], f"{folder}/checkpoint")
+    backfill(partial(logs.track_progress, ledger=ledger, progress=progress), [lines], f"{folder}/checkpoint")
     return logs.job_progress(progress.read())
 
 
 def stream_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with finished runs, to find those that were answered late or never."""
     folder = output_folder(spark, "open-requests")
-    asked = Replay(
-        read(spark, data_dir, "sync_requests").select("job_id", "sync_id", "requested_at"), f"{folder}/requests"
-    )
-    ended = Replay(read(spark, data_dir, "sync_runs").select("job_id", "ended_at"), f"{folder}/runs")
+    asked = _replay(spark, data_dir, "sync_requests", "requested_at", folder, ["job_id", "sync_id"])
+    ended = _replay(spark, data_dir, "sync_runs", "ended_at", folder, ["job_id"])
     statuses = ParquetTable(spark, f"{folder}/statuses")
-    backfill(requests.track_requests(asked.stream(), ended.stream(), statuses), [asked, ended], f"{folder}/checkpoint")
+    backfill(partial(requests.track_requests, statuses=statuses), [asked, ended], f"{folder}/checkpoint")
     return requests.request_answers(statuses.read())
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, arrived_at: str, folder: str, needed: Collection[str] = ()
+) -> Replay:
+    """An input table with the column that says when a row arrived, and the ``needed`` ones, by default all."""
+    fields = (each for each in StructType.fromDDL(SCHEMAS[table]) if not needed or each.name in (*needed, arrived_at))
+    stored = Location(spark, f"{data_dir}/{table}.parquet")
+    return Replay.of(stored, StructType(list(fields)), arrived_at, f"{folder}/{table}")

@@ -12,6 +12,9 @@ from tableferry.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this option, a file stream skips the files that are a week older than the newest it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -39,6 +42,15 @@ class Location:
         """The sorted names in the folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def count(self, pattern: str = "*") -> int:
+        """How many names match, without fetching them."""
+        return len(self._glob(pattern))
+
+    def first_name(self, pattern: str = "*") -> str | None:
+        """The least matching name, without fetching the others."""
+        found = self._glob(pattern)
+        return found[0].getPath().getName() if found else None
+
     def last_name(self, pattern: str = "*") -> str | None:
         """The greatest matching name, without fetching the others."""
         found = self._glob(pattern)

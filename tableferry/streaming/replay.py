@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tableferry.storage import Location
+from tableferry.storage import EVERY_FILE, Location
 
-_DELIVERY = "delivery"
+BATCHES = 3
+_FILES = "*.parquet"
 
 
+@dataclass(frozen=True)
 class Replay:
-    """A table cut into deliveries of unchanged rows, which arrive in an inbox folder when they are released.
-
-    Rows are dealt out at random, so they arrive as far out of order as they ever could.
-    """
-
-    def __init__(self, rows: DataFrame, folder: str, deliveries: int = 3) -> None:
-        self._rows = rows
-        self._held = Location(rows.sparkSession, folder) / "held"
-        self._inbox = Location(rows.sparkSession, folder) / "inbox"
-        self._inbox.make_folder()
-        rows.withColumn(_DELIVERY, F.floor(F.rand(seed=0) * deliveries)).write.partitionBy(_DELIVERY).parquet(
-            self._held.path
-        )
-        if not self._held.names(f"{_DELIVERY}=*"):
-            # An empty table is one empty delivery, so that the stream still creates its tables.
-            rows.write.parquet(f"{self._held.path}/{_DELIVERY}=0")
-        self._waiting = self._held.names(f"{_DELIVERY}=*")
-        self._files_per_delivery = max(len((self._held / name).names("*.parquet")) for name in self._waiting)
-
-    def stream(self) -> DataFrame:
-        """The inbox as a stream with the table's schema, in batches of about one delivery."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.options(maxFilesPerTrigger=self._files_per_delivery, recursiveFileLookup=True).parquet(
-            self._inbox.path
-        )
-
-    def release(self, deliveries: int | None = None) -> None:
-        """Let the next deliveries arrive, by default all that are left."""
-        for name in self._waiting[:deliveries]:
-            (self._held / name).move_to(self._inbox / name)
-            self._waiting.remove(name)
+    """A folder of Parquet files, streamed where it lies under a declared schema."""
+
+    folder: Location
+    schema: StructType
+
+    @classmethod
+    def of(cls, table: Location, schema: StructType, arrival_order: str, spare_folder: str) -> Replay:
+        """A stream takes whole files, so a table that is only one is first cut into several in the spare folder."""
+        if table.count(_FILES) > 1:
+            return cls(table, schema)
+        rows = table.spark.read.schema(schema).parquet(table.path)
+        rows.repartitionByRange(BATCHES, arrival_order).write.parquet(spare_folder)
+        return cls(Location(table.spark, spare_folder), schema)
+
+    def stream(self, *, first_file_only: bool = False) -> DataFrame:
+        reader = self.folder.spark.readStream.schema(self.schema).options(**EVERY_FILE)
+        reader = reader.option("maxFilesPerTrigger", ceil(self.folder.count(_FILES) / BATCHES))
+        names = self.folder.first_name(_FILES) if first_file_only else _FILES
+        return reader.parquet(self.folder.path, pathGlobFilter=names)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -52,9 +44,7 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(writer: DataStreamWriter, replays: Sequence[Replay], checkpoint: str) -> None:
-    """Run a stream over the replays in two sittings, the second resuming from the first one's checkpoint."""
-    for deliveries in (1, None):
-        for replay in replays:
-            replay.release(deliveries)
-        drain(writer, checkpoint)
+def backfill(writer_of: Callable[..., DataStreamWriter], replays: Sequence[Replay], checkpoint: str) -> None:
+    """Run a stream over each table's first file, and then resume from the checkpoint with all the others."""
+    for first_file_only in (True, False):
+        drain(writer_of(*(replay.stream(first_file_only=first_file_only) for replay in replays)), checkpoint)

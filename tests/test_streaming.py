@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry import Journal, ParquetTable, Stream, SyncRequest
+from tableferry.storage import Location
 from tableferry.streaming import changes, logs
 from tableferry.streaming.replay import Replay, backfill, drain
 from tableferry.streaming.tables import BUCKET, new_ledger, unseen
@@ -110,13 +111,17 @@ def test_each_stream_can_be_read_alone_whatever_its_name(spark, tmp_path):
         assert_rows(routed.records(name).select("line_no", "stream"), [(number, name)])
 
 
-def test_a_backfill_delivers_every_row_once_over_several_batches_and_a_restart(spark, tmp_path):
-    replay, batches = Replay(spark.range(300, numPartitions=2), str(tmp_path / "replay")), {}
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_backfill_delivers_every_row_once_over_several_batches_and_a_restart(spark, tmp_path, files):
+    table, batches = spark.range(300, numPartitions=files), {}
+    table.write.parquet(str(tmp_path / "table"))
+    replay = Replay.of(Location(spark, tmp_path / "table"), table.schema, "id", str(tmp_path / "copy"))
+    assert (tmp_path / "copy").exists() == (files == 1)
 
     def note(rows, batch_id):
         (running,) = spark.streams.active
         batches[batch_id] = running.runId, rows_of(rows)
 
-    backfill(replay.stream().writeStream.foreachBatch(note), [replay], str(tmp_path / "checkpoint"))
+    backfill(lambda rows: rows.writeStream.foreachBatch(note), [replay], str(tmp_path / "checkpoint"))
     assert list(batches) == [0, 1, 2] and batches[0][0] != batches[1][0] == batches[2][0]
     assert_rows([row for _, rows in batches.values() for row in rows], zip(range(300)))
