@@ -19,7 +19,7 @@ from tableferry.llm.arrays import WHITE_SPACE
 from tableferry.llm.tables import only, publish, text_or_empty, without, workspace
 from tableferry.operators.frames import as_lookup
 from tableferry.session import session_settings
-from tableferry.storage import Location, Scratch, glob_literal, stream_path
+from tableferry.storage import EVERY_FILE, Location, Scratch, glob_literal, stream_path
 
 _DOCUMENTS = "doc_id bigint, text string"
 _VERDICTS = "doc_id bigint, digest string, n_chars int, variant string"
@@ -62,8 +62,7 @@ class ExactDeduplicator:
         reader = self._spark.readStream.schema(_DOCUMENTS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default, a file that is a week older than the newest would be skipped.
-        files = reader.option("maxFileAge", "36500d").parquet(stream_path(self._source))
+        files = reader.options(**EVERY_FILE).parquet(stream_path(self._source))
         entry = F.struct(F.current_timestamp().alias("seen_at"), "doc_id", _locator(), _n_chars())
         # Both branches below read this narrow shuffle, so each text is hashed once.
         arrivals = files.select(self._digest(_content()).alias("digest"), entry.alias("entry")).repartition("entry")
