@@ -67,7 +67,7 @@ def _search(vectors: DataFrame, filters: CapFilters, threshold: float, block_row
     """Per tile and linked ``member``: its ``n_links`` there, and the ``root`` of its component in the tile."""
     passed = map_batches(vectors, partial(_passed_filters, filters=filters), "member bigint, keys array<bigint>")
     postings = scratch.materialize(passed).select("member", F.explode("keys").alias("key"))
-    members = scratch.materialize(neighbourhoods(postings))
+    members = scratch.materialize(neighbourhoods(postings, scratch))
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     tiles = tiles_with(block_of_member(F.col("blocks")), F.col("blocks"))
     visits = members.join(as_lookup(sizes), "leader").select("member", "leader", tiles.alias("tiles"))

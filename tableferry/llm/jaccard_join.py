@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
-With all shingles in one order, two similar sets must share one of their first few. Documents that do
-are brought together, and joined there through a prefix tree. A task reports only enough links to
-connect its documents, so a group of near copies costs rows in proportion to its size.
+Each set has keys of which any similar set must share one. Documents that do are brought together, and
+joined there through a prefix tree. A task reports only enough links to connect its documents, so a
+group of near copies costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from tableferry.llm.batches import map_batches, text_blocks
 from tableferry.llm.components import connected_components, unite
 from tableferry.llm.neighbourhoods import block_of_member, map_tiles, neighbourhoods, tile, tiles_with
 from tableferry.llm.set_trie import SetTrie
-from tableferry.llm.shingles import count_shingles, rarest, shingle_sets
+from tableferry.llm.shingles import count_shingles, meeting_keys, shingle_sets
 from tableferry.llm.tables import fingerprint, only, publish, text_or_empty, without, workspace
 from tableferry.operators.frames import as_lookup
 from tableferry.storage import Scratch
 
 # A document takes the room of at least this many shingles in a block, which bounds a block's documents too.
 _MIN_WEIGHT = 256
-_PREFIXES = "doc_id bigint, digest binary, n_shingles bigint, prefix array<bigint>"
+_PROFILES = "doc_id bigint, digest binary, n_shingles bigint, keys array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,18 @@ def jaccard_classes(docs: DataFrame, match: ShingleMatch = ShingleMatch()) -> Da
     texts = texts.withColumn("digest", fingerprint(F.col("text")))
     with workspace(spark, "shingles") as scratch:
         counts = spark.sparkContext.broadcast(count_shingles(texts, match.n_words, match.counter_bits))
-        prefixes = scratch.materialize(map_batches(texts, partial(_prefixes, counts=counts, match=match), _PREFIXES))
+        profiles = scratch.materialize(map_batches(texts, partial(_profiles, counts=counts, match=match), _PROFILES))
         counts.destroy()
         chosen = F.min(F.struct("digest", "n_shingles")).alias("chosen")
-        documents = prefixes.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
+        documents = profiles.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
         documents = documents.select("doc_id", "chosen.*", "n_rows")
         firsts = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("member"))
         documents = scratch.materialize(documents.join(as_lookup(firsts), "digest", "left"))
 
         originals = documents.where("doc_id = member").select("doc_id", "digest", "member", "n_shingles")
-        postings = prefixes.join(originals, ["doc_id", "digest"]).select("member", F.explode("prefix").alias("key"))
-        members = neighbourhoods(postings).join(originals.select("member", "n_shingles"), "member")
+        keyed = without(profiles, documents.where("doc_id != member").select("doc_id"))
+        postings = keyed.select(F.col("doc_id").alias("member"), F.explode("keys").alias("key"))
+        members = neighbourhoods(postings, scratch).join(originals.select("member", "n_shingles"), "member")
         members = scratch.materialize(members)
         suspects = only(texts, members.select("member").distinct()).join(originals, ["doc_id", "digest"])
         suspects = scratch.materialize(suspects.dropDuplicates(["doc_id", "digest"]).select("member", "text"))
@@ -99,14 +100,13 @@ def drop_near_copies(docs: DataFrame, match: ShingleMatch = ShingleMatch()) -> D
     return without(docs, classes.where(~stays | (F.col("n_rows") > 1)).select("doc_id")).union(one_of_each)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], counts: Broadcast, match: ShingleMatch) -> Iterator[list]:
-    """Each set's size, and so many of its rarest shingles that any similar set has one of them among its own."""
-    part, whole = match.ratio.as_integer_ratio()
+def _profiles(batches: Iterator[pa.RecordBatch], counts: Broadcast, match: ShingleMatch) -> Iterator[list]:
+    threshold = match.ratio
     for batch in batches:
         for block in text_blocks(batch["text"]):
             sets = shingle_sets(batch["text"][block], match.n_words)
-            prefixes = [rarest(one, counts.value, len(one) * (whole - part) // whole + 1) for one in sets]
-            listed = list_array(np.concatenate(prefixes).view(np.int64), bounds_of([len(one) for one in prefixes]))
+            keys = [meeting_keys(one, counts.value, threshold) for one in sets]
+            listed = list_array(np.concatenate(keys).view(np.int64), bounds_of([len(one) for one in keys]))
             yield [batch["doc_id"][block], batch["digest"][block], [len(one) for one in sets], listed]
 
 

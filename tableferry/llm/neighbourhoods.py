@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import map_groups
-from tableferry.operators.frames import as_lookup
+from tableferry.storage import Scratch
 
 
-def neighbourhoods(postings: DataFrame) -> DataFrame:
+def neighbourhoods(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """From ``key`` and ``member`` to ``leader`` and ``member``. Two members with a common key get a common leader."""
     spans = postings.groupBy("key").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
-    leaders = as_lookup(spans.where("leader != last").select("key", "leader"))
+    leaders = scratch.materialize(spans.where("leader != last").select("key", "leader"))
     return postings.join(leaders, "key").select("leader", "member").distinct()
 
 

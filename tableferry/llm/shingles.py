@@ -1,19 +1,25 @@
-"""Word shingles as 64-bit hashes, and a corpus-wide order in which rare ones come first."""
+"""Word shingles as 64-bit hashes, their corpus-wide counts, and keys that similar sets of them must share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tableferry.llm.arrays import GOLDEN, distinct, find_words, hash_slices, mix
+from tableferry.llm.arrays import GOLDEN, differs_from_previous, distinct, find_words, hash_slices, mix
 from tableferry.llm.batches import map_batches, text_blocks
 
 _SLICES = 256
+# Sets are cut into this many parts for each shingle by which the largest of their size class may differ.
+_PARTS_PER_DIFFERENCE = 1.6
+# Smaller sets, and sets under lower thresholds, would often have to use an empty part as a key.
+_MIN_CLASS_FOR_PARTS, _MIN_THRESHOLD_FOR_PARTS = 6, 0.7
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -48,9 +54,36 @@ def count_shingles(docs: DataFrame, n_words: int, counter_bits: int) -> np.ndarr
     return totals.ravel()
 
 
-def rarest(shingles: np.ndarray, counts: np.ndarray, how_many: int) -> np.ndarray:
-    """The first of a sorted set of shingles, by their count and then by their hash."""
-    return shingles[np.argsort(counts[_counters(shingles, len(counts))], kind="stable")[:how_many]]
+def meeting_keys(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Keys of a sorted set, of which it shares at least one with every set that is similar enough.
+
+    A single shingle makes a weak key, as unrelated documents share ever more of them the larger a
+    corpus gets. So the range of hashes is cut into parts, and a key is all that a set has in one part.
+    Sets that differ by ``d`` shingles differ in at most ``d`` parts, so with all parts in one order
+    their first ``d + 1`` overlap. The number of parts follows the smaller set's size class, its bit length.
+    """
+    size, frequencies = len(shingles), counts[_counters(shingles, len(counts))]
+    part, whole = threshold.as_integer_ratio()
+    keys = []
+    for size_class in range((-(-size * part // whole)).bit_length(), size.bit_length() + 1):
+        if size_class < _MIN_CLASS_FOR_PARTS or part < _MIN_THRESHOLD_FOR_PARTS * whole:
+            keys = [shingles[np.argsort(frequencies, kind="stable")[: size * (whole - part) // whole + 1]]]
+            continue
+        largest_partner = size * whole // part if size_class == size.bit_length() else 2**size_class - 1
+        differences = (size + largest_partner) * (whole - part) // (whole + part)
+        n_parts = ceil(_PARTS_PER_DIFFERENCE * 2**size_class * (whole - part) / part) + 1
+        keys.append(_parts_by_rarity(shingles, frequencies, n_parts)[: differences + 1])
+    return np.concatenate(keys)
+
+
+def _parts_by_rarity(shingles: np.ndarray, frequencies: np.ndarray, n_parts: int) -> np.ndarray:
+    """A hash of each part, ordered by its rarest shingle. A lone shingle yields to fuller parts of about its count."""
+    parts = ((shingles >> 32) * np.uint64(n_parts) >> 32).view(np.int64)
+    starts = np.flatnonzero(differs_from_previous(parts))
+    keys, rarity = (np.arange(n_parts, dtype=np.uint64) + np.uint64(n_parts << 32)) * GOLDEN, np.full(n_parts, np.inf)
+    keys[parts[starts]] += np.add.reduceat(shingles, starts)
+    rarity[parts[starts]] = np.sqrt(np.minimum.reduceat(frequencies, starts))
+    return keys[np.argsort(rarity + 3 * (np.bincount(parts, minlength=n_parts) == 1), kind="stable")]
 
 
 def _counters(shingles: np.ndarray, n_counters: int) -> np.ndarray:

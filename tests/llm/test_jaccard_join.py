@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise
+from math import ceil
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tableferry.llm import jobs
 from tableferry.llm.components import connected_components
 from tableferry.llm.jaccard_join import ShingleMatch, drop_near_copies, jaccard_classes
 from tableferry.llm.set_trie import SetTrie
+from tableferry.llm.shingles import meeting_keys
 from tableferry.operators.frames import local_table
 from tableferry.storage import Scratch
 from tests.llm.support import cluttered, components, data_dir, in_order, prose, stored, words
@@ -35,6 +37,19 @@ def test_the_trie_finds_exactly_the_similar_sets(threshold):
     assert found == {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(4, 5), Fraction(19, 20)])
+def test_sets_right_at_the_threshold_share_a_key_at_every_size(threshold):
+    generator = np.random.default_rng(1)
+    for union in [*range(1, 330), 1000, 1100, 1280]:
+        shingles, shared = generator.integers(2**64, size=union, dtype=np.uint64), ceil(threshold * union)
+        # What the sets share is frequent, so their keys are spent on their differences first.
+        counts = np.ones(2**16, np.uint32)
+        counts[shingles[:shared] % 2**16] = 1000
+        for own in (0, (union - shared) // 2):
+            sets = shingles[: shared + own], np.delete(shingles, slice(shared, shared + own))
+            assert len(np.intersect1d(*(meeting_keys(np.sort(one), counts, threshold) for one in sets)))
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     chooser = random.Random(2)
     links = [*pairwise(range(200)), *pairwise(chooser.sample(range(200, 400), 200)), (7, 7)]
