@@ -86,17 +86,19 @@ def lowest_values(start: DataFrame, links: DataFrame, cross: Cross, chain: Chain
     adds longer shortcuts. They stand for real paths, so the result stays exact.
     """
     identity = [name for name in start.columns if name != "value"]
-    known = scratch.materialize(start).withColumn("improved", F.lit(True))
-    lowest, improved = F.min("value"), differs(F.min("value"), F.min("before"))
+    whole_identity, lowest = F.struct(*identity).alias("identity"), F.min("value").alias("value")
+    # Each pass writes only the rows that it improved.
+    improvements = [scratch.materialize(start)]
     for usable in _links_per_pass(links, chain, scratch):
-        old = known.select(*start.columns, F.col("value").alias("before"))
-        arrived = known.where("improved").join(usable, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
-        new = cross(arrived).select(*start.columns)
-        merged = union_all([old, new]).groupBy(*identity).agg(lowest.alias("value"), improved.alias("improved"))
-        known, counts = scratch.measure(merged, improved=F.count_if("improved"))
-        if not counts["improved"]:
+        arrived = improvements[-1].join(usable, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
+        new = cross(arrived).groupBy(whole_identity).agg(lowest)
+        old = union_all(improvements).select(whole_identity, F.col("value").alias("before")).alias("old")
+        is_no_better = (F.col("new.identity") == F.col("old.identity")) & (F.col("before") <= F.col("value"))
+        better = new.alias("new").join(old, is_no_better, "left_anti").select("identity.*", "value")
+        improvements.append(scratch.materialize(better))
+        if improvements[-1].isEmpty():
             break
-    return known.drop("improved")
+    return union_all(improvements).groupBy(*identity).agg(lowest)
 
 
 def _links_per_pass(links: DataFrame, chain: Chain, scratch: Scratch) -> Iterator[DataFrame]:
