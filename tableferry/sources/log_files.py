@@ -32,7 +32,8 @@ from tableferry.operators.frames import with_computed
 from tableferry.operators.keys import has_null, latest_per_key
 from tableferry.operators.outcomes import DETAIL, KEPT, OUTCOME, REJECTED_INPUT, UNCONVERTIBLE
 from tableferry.sinks.log_files import JOB_FOLDER
-from tableferry.sources.base import ReadOptions, Stream
+from tableferry.sources.base import ReadOptions, Stream, UnknownStreamError
+from tableferry.storage import new_folder, save_table
 
 # Field metadata that marks a column on whose type the stream's schemas disagree.
 _WIDENED = "widened"
@@ -86,16 +87,17 @@ class LogSource:
         self.spark = spark
         self.identity = path.rstrip("/")
         self._lines = read_text_lines(spark, path)
+        self._declared: dict[str, list[dict]] = {}
 
     def stream_names(self) -> list[str]:
-        return list(self._declarations)
+        return sorted(name for (name,) in self._schema_lines.select("stream").distinct().collect())
 
     def records(self, name: str, keep: Sequence[Column | str] = ()) -> DataFrame:
         """Every record of the stream as a typed and tagged row, after the ``keep`` columns of its line."""
         return self._decoded(self._lines, name, keep)
 
     def open(self, name: str, options: ReadOptions = ReadOptions()) -> Stream:
-        keys = {tuple(declared.get("key_properties") or ()) for declared in self._declarations[name]}
+        keys = {tuple(declared.get("key_properties") or ()) for declared in self._declarations(name)}
         if options.key is None and len(keys) > 1:
             raise ValueError(f"The log declares several keys for {name}: {sorted(keys)}. Give one in a catalog.")
         key = list(keys.pop() if options.key is None else options.key)
@@ -151,7 +153,7 @@ class LogSource:
 
     def _schema(self, name: str) -> StructType:
         fields: dict[str, StructField] = {}
-        for declared in self._declarations[name]:
+        for declared in self._declarations(name):
             for field in from_json_schema(declared.get("schema") or {}):
                 types = {fields.setdefault(field.name, field).dataType, field.dataType}
                 if len(types) > 1:
@@ -159,15 +161,21 @@ class LogSource:
                     fields[field.name] = StructField(field.name, common, True, {_WIDENED: True})
         return StructType(list(fields.values()))
 
+    def _declarations(self, name: str) -> list[dict]:
+        """The stream's different SCHEMA messages, in the order in which they first appear."""
+        if name not in self._declared:
+            found = sorted(self._schema_lines.where(F.col("stream") == name).select("place", "line_text").collect())
+            if not found:
+                raise UnknownStreamError(f"The log has no SCHEMA for {name!r}.")
+            self._declared[name] = [json.loads(line.strip()) for _, line in found]
+        return self._declared[name]
+
     @cached_property
-    def _declarations(self) -> dict[str, list[dict]]:
-        """Each stream's different SCHEMA messages, in the order in which they first appear."""
+    def _schema_lines(self) -> DataFrame:
+        """Each different SCHEMA line with its first place, written down so that one scan serves all streams."""
         schemas = classify(possible_schemas(self._lines)).where(is_type(SCHEMA))
         place = F.min(F.struct(*_natural_order(), "offset", "scan_order")).alias("place")
-        different = schemas.groupBy("stream", "line_text").agg(place)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
-        found = different.groupBy("stream").agg(in_order).collect()
-        return {stream: [json.loads(line.strip()) for line in lines] for stream, lines in found}
+        return save_table(schemas.groupBy("stream", "line_text").agg(place), new_folder(self.spark, "log-schemas"))
 
 
 def _widened_value(field: StructField) -> Column:

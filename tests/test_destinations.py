@@ -16,7 +16,7 @@ from tableferry.sinks.base import DELETED, Commit, ConcurrentWriteError
 from tableferry.sinks.dialects import POSTGRESQL
 from tableferry.sinks.jdbc import DatabaseTable
 from tableferry.sources.base import ReadOptions
-from tableferry.sources.jdbc import list_columns
+from tableferry.sources.jdbc import COLUMN_LISTING, list_columns
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of
 
 ROWS = "id bigint, name string"
@@ -181,6 +181,16 @@ def test_a_database_describes_its_tables(spark, database):
         list_columns(database, "shop", "item_")
 
 
+def test_a_standard_column_listing_is_used_where_the_database_has_one(spark):
+    facts = ("id", 1, "bigint", "int8", "NO", None, "YES", "ALWAYS", None, 64, 0)
+    with embedded_database(spark) as settings:
+        database = Database.from_settings(spark, settings)
+        DatabaseTable(database, "shop", "items").append(frame(spark, ROWS))
+        listing = frame(spark, COLUMN_LISTING, ("shop", "items", *facts), ("shop", "other", *facts))
+        DatabaseTable(database, "information_schema", "columns").append(listing)
+        assert_rows(list_columns(database, "shop", "items"), [("shop", "items", *facts)])
+
+
 def test_a_typed_sync_creates_typed_columns(spark, tables):
     facts = ("column_no", "column_name", "data_type", "is_nullable", "numeric_precision", "numeric_scale")
     assert_rows(

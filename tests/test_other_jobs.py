@@ -1,6 +1,7 @@
 """The jobs whose results hold free text or durations, checked on what is fixed about them."""
 
 import json
+import re
 from collections import Counter
 
 from tableferry.jobs import catalogs, change_syncs, database_syncs, drills, inputs, logs, sales, transforms
@@ -75,6 +76,15 @@ def test_lineage_of_all_requests(spark, tables):
     assert_rows(catalogs.script_lineage(spark, tables.folder), copies)
 
 
+def test_every_reported_copy_stands_in_its_scripts_text(spark, tables):
+    scripts = {row.job_id: row.transform_script for row in tables["sync_requests"]}
+    for job_id, output, source in rows_of(catalogs.script_lineage(spark, tables.folder)):
+        text, name = scripts[job_id].replace("'", '"'), re.escape(source)
+        read = rf'record(?:\["{name}"\]|\.get\("{name}"|\.{name}\b)'
+        values = "|".join([read, *re.findall(rf"(\w+) = {read}", text)])
+        assert re.search(rf'"{re.escape(output)}": (?:{values})', text), text
+
+
 def test_orders_survive_the_trip_through_a_log(spark, tables):
     assert_rows(sales.read_messages(spark, tables.folder), [tuple(vars(row).values()) for row in tables["orders"]])
 
