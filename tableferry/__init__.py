@@ -5,9 +5,10 @@ from tableferry.operators.columns import ColumnRules
 from tableferry.operators.transforms import RowScript, SqlTransform
 from tableferry.plans.journal import Journal, RunReport
 from tableferry.plans.preview import Preview, preview
+from tableferry.plans.repair import repair_table
 from tableferry.plans.request import InvalidRequestError, SyncRequest
 from tableferry.plans.sync import Replicator, StopSignal
-from tableferry.session import build_session
+from tableferry.session import build_session, exact_column_names
 from tableferry.sinks.jdbc import DatabaseTarget
 from tableferry.sinks.parquet import ParquetTable, Warehouse
 from tableferry.sources.base import Stream, discover
@@ -38,5 +39,7 @@ __all__ = [
     "Warehouse",
     "build_session",
     "discover",
+    "exact_column_names",
     "preview",
+    "repair_table",
 ]
