@@ -19,7 +19,7 @@ from tableferry.llm.tables import publish, workspace
 from tableferry.operators.frames import as_lookup
 from tableferry.storage import Scratch
 
-_DECODED_ROWS = 1024
+_DECODED_ROWS = 4096
 
 
 def dedup_embeddings(
@@ -39,8 +39,10 @@ def dedup_embeddings(
     rows = embeddings.where("vec_id is not null").select(F.col("vec_id").cast("bigint"), _usable().alias("vector"))
     with workspace(embeddings.sparkSession, "embeddings") as scratch:
         rows = scratch.materialize(rows.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-        usable = rows.where("vector is not null")
-        vectors = usable.groupBy("vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies"))
+        usable = rows.where("vector is not null").withColumn("digest", _digest())
+        vectors = usable.groupBy("digest").agg(
+            F.first("vector").alias("vector"), F.min("vec_id").alias("member"), F.count("*").alias("copies")
+        )
         vectors = scratch.materialize(vectors)
         count, dimensions = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
         filters = CapFilters.design(dimensions or 0, count, threshold, miss_rate, seed)
@@ -48,7 +50,7 @@ def dedup_embeddings(
         components = connected_components(found.select("member", "root"), scratch)
         degrees = found.groupBy("member").agg(F.sum("n_links").alias("n_others"))
         classes = vectors.join(degrees, "member", "left").join(components, "member", "left")
-        linked = usable.join(classes, "vector").select(
+        linked = usable.join(classes, "digest").select(
             "vec_id",
             (F.col("copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links"),
             F.coalesce("component", "member").alias("component_id"),
@@ -63,9 +65,15 @@ def _usable() -> Column:
     return F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
 
 
+def _digest() -> Column:
+    """128 bits that stand for a vector, which are far cheaper to compare than its components."""
+    return F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), F.reverse("vector")))
+
+
 def _search(vectors: DataFrame, filters: CapFilters, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
     """Per tile and linked ``member``: its ``n_links`` there, and the ``root`` of its component in the tile."""
-    passed = map_batches(vectors, partial(_passed_filters, filters=filters), "member bigint, keys array<bigint>")
+    decode = partial(_passed_filters, filters=filters)
+    passed = map_batches(vectors.select("member", "vector"), decode, "member bigint, keys array<bigint>")
     postings = scratch.materialize(passed).select("member", F.explode("keys").alias("key"))
     members = scratch.materialize(neighbourhoods(postings, scratch))
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))

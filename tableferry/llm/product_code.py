@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from math import ceil, log, sqrt
 
 import numpy as np
 
 from tableferry.llm.arrays import GOLDEN, mix
 
-_BLOCKS = 4
-# The caps of one code that a vector lies in, on average.
-_CAPS_PER_CODE = 6
-# Codes have this many directions for each vector, so that unrelated vectors seldom share a cap.
-_DIRECTIONS_PER_VECTOR = 1000
+# A code has this many directions for each vector, and a vector lies in one of their caps on average,
+# so unrelated vectors seldom share one.
+_DIRECTIONS_PER_VECTOR, _MIN_DIRECTIONS = 100, 2**12
+_MAX_WORDS = 256
 # Shorter vectors are padded with zeros, which leaves their angles as they are.
 _MIN_DIMENSIONS = 64
-_TRIAL_CODES, _TRIAL_PAIRS = 4, 500
+_TRIAL_CODES, _TRIAL_PAIRS = 8, 1000
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,15 @@ class CapFilters:
     """Several independent codes. A vector passes a filter if its product with the direction reaches ``height``.
 
     A code rotates space at random and cuts it into blocks, each with its own random words. A direction
-    is one word from each block, so a few hundred words give millions of directions. ``words`` is indexed
-    by code, block, coordinate and word, with the rotation already applied.
+    is one word from each block, so a few hundred words give millions of directions. Each code is made
+    from its seed where it is needed, so nothing that grows with the data is sent to the tasks.
     """
 
-    words: np.ndarray
+    dimensions: int
+    n_blocks: int
+    n_words: int
     height: float
+    seeds: Sequence[int] = ()
 
     @classmethod
     def design(cls, dimensions: int, n_vectors: int, cosine: float, miss_rate: float, seed: int) -> CapFilters:
@@ -37,34 +40,39 @@ class CapFilters:
 
         The chance that one code catches such a pair doesn't depend on the pair, and is measured on random ones.
         """
-        random = np.random.default_rng(seed)
-        dimensions = max(_MIN_DIMENSIONS, ceil(dimensions / _BLOCKS) * _BLOCKS)
-        n_words = max(16, ceil((n_vectors * _DIRECTIONS_PER_VECTOR) ** (1 / _BLOCKS)))
-        height = _cap_height(dimensions, _CAPS_PER_CODE / n_words**_BLOCKS)
+        random, directions = np.random.default_rng(seed), max(_MIN_DIRECTIONS, n_vectors * _DIRECTIONS_PER_VECTOR)
+        n_blocks = ceil(log(directions, _MAX_WORDS))
+        n_words = ceil(directions ** (1 / n_blocks))
+        dimensions = ceil(max(dimensions, _MIN_DIMENSIONS) / n_blocks) * n_blocks
+        shape = cls(dimensions, n_blocks, n_words, _cap_height(dimensions, n_words**-n_blocks))
 
         def codes(count: int) -> CapFilters:
-            return cls(np.array([_random_code(random, dimensions, n_words) for _ in range(count)], np.float32), height)
+            return replace(shape, seeds=random.integers(2**63, size=count).tolist())
 
         caught = sum(codes(1)._count_caught(*_random_pairs(random, dimensions, cosine)) for _ in range(_TRIAL_CODES))
         if caught < 20:
             raise ValueError(f"A cosine of {cosine} is too low for cap filters to find its pairs.")
         return codes(ceil(log(miss_rate) / log(1 - caught / (_TRIAL_CODES * _TRIAL_PAIRS + 1))))
 
-    @property
-    def dimensions(self) -> int:
-        return self.words.shape[2]
+    def words(self, seed: int) -> np.ndarray:
+        """One code's words by block, coordinate and number, with its rotation already applied."""
+        random = np.random.default_rng(seed)
+        rotation, _ = np.linalg.qr(random.normal(size=(self.dimensions, self.dimensions)))
+        words = _unit(random.normal(size=(self.n_blocks, self.dimensions // self.n_blocks, self.n_words)), axis=1)
+        return (np.array(np.hsplit(rotation, self.n_blocks)) @ words / sqrt(self.n_blocks)).astype(np.float32)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a unit vector's row number and the key of a filter that it passes."""
-        found = [self._list_decode(vectors.astype(np.float32) @ code, number) for number, code in enumerate(self.words)]
-        return np.concatenate([rows for rows, _ in found]), np.concatenate([keys for _, keys in found]).view(np.int64)
+        vectors = vectors.astype(np.float32)
+        rows, keys = zip(*(self._list_decode(vectors @ self.words(seed), seed) for seed in self.seeds))
+        return np.concatenate(rows), np.concatenate(keys).view(np.int64)
 
-    def _list_decode(self, products: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+    def _list_decode(self, products: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Extend partial directions block by block, but only those that the best remaining words can complete."""
         best = products.max(axis=2)
         slack = best.sum(axis=0) - np.float32(self.height)
         rows = np.flatnonzero(slack >= 0)
-        slack, keys = slack[rows], np.full(len(rows), code + 1, np.uint64)
+        slack, keys = slack[rows], np.full(len(rows), seed, np.uint64)
         for shortfalls in best[:, :, None] - products:
             partials, words = np.nonzero(shortfalls[rows] <= slack[:, None])
             rows = rows[partials]
@@ -81,12 +89,6 @@ def _unit(vectors: np.ndarray, axis: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=axis, keepdims=True)
 
 
-def _random_code(random: np.random.Generator, dimensions: int, n_words: int) -> np.ndarray:
-    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    words = _unit(random.normal(size=(_BLOCKS, dimensions // _BLOCKS, n_words)), axis=1) / sqrt(_BLOCKS)
-    return np.array(np.hsplit(rotation, _BLOCKS)) @ words
-
-
 def _random_pairs(random: np.random.Generator, dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     first, other = _unit(random.normal(size=(2, _TRIAL_PAIRS, dimensions)), axis=2)
     across = _unit(other - first * (first * other).sum(axis=1, keepdims=True), axis=1)

@@ -28,20 +28,17 @@ def by_comparing_all(rows):
 
 
 def test_list_decoding_finds_exactly_the_directions_that_exceed():
-    filters = CapFilters.design(64, 10, 0.95, 0.1, seed=1)
-    vectors = unit(np.random.default_rng(2).normal(size=(30, 64)))
-    expected = [
-        sum((reduce(np.add.outer, vector @ code) >= filters.height).sum() for code in filters.words)
-        for vector in vectors
-    ]
+    filters = CapFilters.design(66, 1000, 0.95, 0.1, seed=1)
+    vectors, codes = unit(np.random.default_rng(2).normal(size=(30, 66))), list(map(filters.words, filters.seeds))
+    expected = [sum((reduce(np.add.outer, one @ code) >= filters.height).sum() for code in codes) for one in vectors]
     assert np.bincount(filters.decode(vectors)[0], minlength=30).tolist() == expected
 
 
 def test_recall_at_the_threshold_holds_for_filters_of_any_size():
     random = np.random.default_rng(3)
-    vectors = unit(random.normal(size=(1000, 64)))
-    for n_vectors in (10**3, 10**8):
+    for n_vectors in (10**3, 10**8, 10**10):
         filters = CapFilters.design(64, n_vectors, 0.95, 1e-4, seed=4)
+        vectors = unit(random.normal(size=(1000, filters.dimensions)))
         common = set(zip(*filters.decode(vectors))) & set(zip(*filters.decode(at_cosine(vectors, 0.95, random))))
         assert len({row for row, _ in common}) >= 998
 
