@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,17 @@ from tableferry.llm.arrays import differs_from_previous
 
 BLOCK_BYTES = 2**19
 _OUTPUT_BYTES = 2**21
+_INPUT_BYTES_SETTING, _INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _bound_input_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    Texts fill batches of the default size, and several copies of each live outside the executor's heap.
+    Results are computed lazily, so the setting has to stay.
+    """
+    if spark.conf.get(_INPUT_BYTES_SETTING, None) is None:
+        spark.conf.set(_INPUT_BYTES_SETTING, _INPUT_BYTES)
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -36,7 +47,9 @@ def text_function(
         for texts in columns:
             for block in text_blocks(texts, block_bytes):
                 yield function(texts[block])
+            pa.default_memory_pool().release_unused()
 
+    _bound_input_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
@@ -57,6 +70,7 @@ def map_batches(
         if pending:
             yield pa.concat_batches(pending)
 
+    _bound_input_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

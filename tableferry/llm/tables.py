@@ -12,17 +12,12 @@ from tableferry.operators.frames import lookup
 from tableferry.session import session_settings
 from tableferry.storage import Scratch, new_folder, save_table
 
-_WORK_SETTINGS = {
-    # A table's shuffle files go as soon as it is written.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Python workers live outside the heap, and need several times their batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_WORK_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
-    """Tables in the shared folder that last for the block, and settings that keep disk and memory low."""
+    """Tables in the shared folder that last for the block. A table's shuffle files go as soon as it is written."""
     with session_settings(spark, _WORK_SETTINGS), Scratch(spark, f"{label}-work") as scratch:
         yield scratch
 

@@ -20,7 +20,7 @@ from tableferry.llm.piece_transducer import PieceTransducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # A word is solved once per block, so larger blocks trade memory for speed.
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**20
 _DECODED_ROWS = 256
 
 
