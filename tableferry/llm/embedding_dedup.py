@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from tableferry.llm.arrays import expand, list_array
 from tableferry.llm.batches import map_batches
 from tableferry.llm.components import connected_components, unite
-from tableferry.llm.neighbourhoods import block_of_member, map_tiles, neighbourhoods, tiles_with
+from tableferry.llm.neighbourhoods import map_tiles, neighbourhoods, tiles_across_classes
 from tableferry.llm.product_code import CapFilters
 from tableferry.llm.tables import publish, workspace
 from tableferry.operators.frames import as_lookup
 from tableferry.storage import Scratch
 
 _DECODED_ROWS = 4096
+_ROUNDING_MARGIN = 1e-12
 
 
 def dedup_embeddings(
@@ -29,8 +31,9 @@ def dedup_embeddings(
 
     Takes ``vec_id`` and ``embedding``, and gives ``vec_id``, ``n_links``, ``component_id`` (the smallest id
     that links reach) and ``kept``. No link is false. A pair right at the threshold is missed with a
-    probability of about ``miss_rate``, and a closer one far less often. Equal vectors are searched once.
-    Links are counted inside tiles of ``block_rows`` squared, and never written out.
+    probability of about ``miss_rate``, and a closer one far less often. Equal vectors are searched once,
+    and a tight cluster's links are counted without comparing its members. All others are counted inside
+    tiles of ``block_rows`` squared. No link is ever written out.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     vectors of different lengths don't link. Rows without an id are left out. Rows that share an id are
@@ -71,19 +74,41 @@ def _digest() -> Column:
 
 
 def _search(vectors: DataFrame, filters: CapFilters, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Per tile and linked ``member``: its ``n_links`` there, and the ``root`` of its component in the tile."""
+    """Rows of a ``member``, some of its ``n_links``, and a ``root`` that those links connect it to."""
     decode = partial(_passed_filters, filters=filters)
     passed = map_batches(vectors.select("member", "vector"), decode, "member bigint, keys array<bigint>")
     postings = scratch.materialize(passed).select("member", F.explode("keys").alias("key"))
     members = scratch.materialize(neighbourhoods(postings, scratch))
-    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    tiles = tiles_with(block_of_member(F.col("blocks")), F.col("blocks"))
-    visits = members.join(as_lookup(sizes), "leader").select("member", "leader", tiles.alias("tiles"))
-    routes = visits.groupBy("member").agg(
+    balls = scratch.materialize(_balls(members, vectors, threshold))
+    totals = as_lookup(balls.groupBy("class").agg(F.sum("copies").alias("total")))
+    within_balls = balls.join(totals, "class").select("member", F.col("total") - F.col("copies"), "class")
+
+    classed = scratch.materialize(members.join(balls, "member").withColumn("weight", F.lit(1)))
+    routes = tiles_across_classes(classed, block_rows).groupBy("member").agg(
         F.collect_list("leader").alias("leaders"), F.flatten(F.collect_list("tiles")).alias("tiles")
     )
-    rows = vectors.join(routes, "member").select("member", "vector", "copies", "leaders", F.inline("tiles"))
-    return map_tiles(rows, partial(_verify, threshold=threshold), "member bigint, n_links bigint, root bigint")
+    rows = vectors.select("member", "vector").join(balls, "member").join(routes, "member")
+    rows = rows.select("member", "vector", "copies", "class", "leaders", F.inline("tiles"))
+    verify = partial(_verify, threshold=threshold)
+    return map_tiles(rows, verify, "member bigint, n_links bigint, root bigint").union(within_balls)
+
+
+def _balls(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each member's ``class``: its first leader if that lies within half the threshold's angle, and else itself.
+
+    By the triangle inequality, all members of a class are linked to each other.
+    """
+    firsts = members.groupBy("member").agg(F.min("leader").alias("leader")).join(vectors.drop("digest"), "member")
+    centres = vectors.select(F.col("member").alias("leader"), F.col("vector").alias("centre"))
+    place = partial(_place_in_balls, min_cosine=sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    return map_batches(firsts.join(centres, "leader"), place, "member bigint, copies bigint, class bigint")
+
+
+def _place_in_balls(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[list]:
+    for batch in batches:
+        units, lengths = _unit_rows(pa.concat_arrays([batch["vector"], batch["centre"]]))
+        is_near = (np.multiply(*np.split(units, 2)).sum(axis=1) >= min_cosine) & np.equal(*np.split(lengths, 2))
+        yield [batch["member"], batch["copies"], np.where(is_near, batch["leader"], batch["member"])]
 
 
 def _unit_rows(vectors: pa.ListArray, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +131,9 @@ def _passed_filters(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> I
 
 
 def _verify(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float) -> list:
-    units, lengths = _unit_rows(rows["vector"])
-    linked = (units[left] @ units[right].T >= threshold) & (lengths[left, None] == lengths[right])
+    (units, lengths), classes = _unit_rows(rows["vector"]), rows["class"].to_numpy()
+    is_open = (lengths[left, None] == lengths[right]) & (classes[left, None] != classes[right])
+    linked = is_open & (units[left] @ units[right].T >= threshold)
     if np.array_equal(left, right):
         linked = np.triu(linked, 1)
     members, copies = rows["member"].to_numpy(), rows["copies"].to_numpy()

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tableferry.llm.arrays import bounds_of, list_array
 from tableferry.llm.batches import map_batches, text_blocks
 from tableferry.llm.components import connected_components, unite
-from tableferry.llm.neighbourhoods import block_of_member, map_tiles, neighbourhoods, tile, tiles_with
+from tableferry.llm.neighbourhoods import (
+    block_of_member,
+    blocks_needed,
+    map_tiles,
+    neighbourhoods,
+    tile,
+    tiles_across_classes,
+)
 from tableferry.llm.set_trie import SetTrie
 from tableferry.llm.shingles import count_shingles, meeting_keys, shingle_sets
 from tableferry.llm.tables import fingerprint, only, publish, text_or_empty, without, workspace
@@ -112,7 +119,8 @@ def _profiles(batches: Iterator[pa.RecordBatch], counts: Broadcast, match: Shing
 
 def _components(members: DataFrame, texts: DataFrame, match: ShingleMatch, scratch: Scratch) -> DataFrame:
     """Join within the blocks of each neighbourhood, and then across blocks where that could still connect anything."""
-    sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), match).alias("blocks"))
+    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
+    sizes = members.groupBy("leader").agg(blocks_needed(match.block_shingles, F.lit(True)).alias("blocks"))
     members = scratch.materialize(members.join(as_lookup(sizes), "leader"))
     blocks = F.col("blocks")
     # The leader visits every block, which ties the blocks of a group of near copies together.
@@ -122,34 +130,12 @@ def _components(members: DataFrame, texts: DataFrame, match: ShingleMatch, scrat
     divided = members.where("blocks > 1")
     if divided.isEmpty():
         return components
-    unsettled = _unsettled(divided, components, match, scratch)
+    classed = divided.join(components, "member", "left").withColumn("class", F.coalesce("component", "member"))
+    unsettled = tiles_across_classes(scratch.materialize(classed), match.block_shingles)
     further = scratch.materialize(_links(unsettled, F.col("tiles"), texts, match))
     return components if further.isEmpty() else connected_components(components.union(further), scratch)
 
 
-def _blocks_for(condition: Column, match: ShingleMatch) -> Column:
-    """As an aggregate, the number of blocks for the members that meet the condition."""
-    weight = F.sum(F.when(condition, F.greatest("n_shingles", F.lit(_MIN_WEIGHT))).otherwise(0))
-    return F.least(F.ceil(weight / match.block_shingles), F.count_if(condition))
-
-
-def _unsettled(members: DataFrame, components: DataFrame, match: ShingleMatch, scratch: Scratch) -> DataFrame:
-    """The ``tiles`` in which any two members meet, unless both are in their neighbourhood's largest component."""
-    labelled = members.join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
-    labelled = scratch.materialize(labelled)
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    majorities = labelled.groupBy("leader", "component").count().groupBy("leader").agg(largest)
-    labelled = labelled.join(as_lookup(majorities), "leader")
-    is_major = F.col("component") == F.col("largest")
-    sizes = labelled.groupBy("leader").agg(
-        _blocks_for(~is_major, match).alias("minor"), _blocks_for(is_major, match).alias("major")
-    )
-    minor, major = F.col("minor"), F.col("major")
-    as_major = tiles_with(minor + block_of_member(major), minor)
-    tiles = F.when(is_major, as_major).otherwise(tiles_with(block_of_member(minor), minor + major))
-    return labelled.join(as_lookup(sizes.where("minor > 0")), "leader").select("member", tiles.alias("tiles"))
-
-
 def _links(members: DataFrame, tiles: Column, texts: DataFrame, match: ShingleMatch) -> DataFrame:
     rows = members.select("member", F.inline(tiles)).join(texts, "member")
     return map_tiles(rows, partial(_join_tile, match=match), "member bigint, root bigint")

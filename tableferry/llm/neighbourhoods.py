@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import map_groups
+from tableferry.operators.frames import as_lookup
 from tableferry.storage import Scratch
 
 
@@ -31,9 +32,28 @@ def block_of_member(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("member"), blocks)
 
 
-def tiles_with(block: Column, partners: Column) -> Column:
-    """The tiles in which a block meets each of the first ``partners`` blocks."""
-    return F.transform(F.sequence(F.lit(0), partners - 1), lambda other: tile(block, other))
+def blocks_needed(block_weight: int, among: Column) -> Column:
+    """As an aggregate, the number of blocks for the ``weight`` of the members that meet a condition."""
+    return F.least(F.ceil(F.sum(F.when(among, F.col("weight")).otherwise(0)) / block_weight), F.count_if(among))
+
+
+def tiles_across_classes(members: DataFrame, block_weight: int) -> DataFrame:
+    """``leader``, ``member`` and ``tiles``, in which any two members meet unless both are in the largest class.
+
+    Members have a ``weight``, and a ``class`` within which there is nothing left to find. So a
+    neighbourhood that is one class has no tiles, and one that is nearly so has tiles in proportion to its size.
+    """
+    largest = F.max(F.struct("count", "class"))["class"].alias("largest")
+    majorities = members.groupBy("leader", "class").count().groupBy("leader").agg(largest)
+    members = members.join(as_lookup(majorities), "leader")
+    is_major, minor, major = F.col("class") == F.col("largest"), F.col("minor"), F.col("major")
+    sizes = members.groupBy("leader").agg(
+        blocks_needed(block_weight, ~is_major).alias("minor"), blocks_needed(block_weight, is_major).alias("major")
+    )
+    block = F.when(is_major, minor + block_of_member(major)).otherwise(block_of_member(minor))
+    partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
+    tiles = F.transform(partners, lambda other: tile(block, other)).alias("tiles")
+    return members.join(as_lookup(sizes.where(minor > 0)), "leader").select("leader", "member", tiles)
 
 
 def tile(block: Column, other: Column) -> Column:

@@ -47,6 +47,7 @@ def test_clusters_chains_copies_and_near_misses(spark):
     random = np.random.default_rng(5)
     lone = unit(random.normal(size=(200, 24)))
     cluster = at_cosine(np.repeat(lone[:1], 150, axis=0), 0.975, random)
+    cluster = np.vstack([cluster, *(at_cosine(np.repeat(lone[n : n + 1], 90, axis=0), 0.995, random) for n in (0, 2))])
     chain = [lone[1:2]]
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.96, random))
