@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import WHITE_SPACE
@@ -23,18 +23,21 @@ from tableferry.storage import Scratch
 _WIDTH_BITS = 4
 # From this many lines with one segment on, it pays to compare their signatures before their texts.
 _CROWD = 4
+_LINE = ["place", "line", "length", "signature"]
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """Lines match if they are equal, or both have ``min_length`` code points and are within ``max_edits``.
 
-    A segment that more than ``lines_per_task`` lines have is spread over several tasks.
+    The other fields don't change the result. A segment that more than ``lines_per_task`` lines have is
+    spread over several tasks. Beyond ``lines_per_segment``, its lines are cut anew to avoid it.
     """
 
     max_edits: int = 2
     min_length: int = 12
     lines_per_task: int = 256
+    lines_per_segment: int = 4096
 
     def __post_init__(self) -> None:
         if self.min_length <= self.max_edits:
@@ -140,6 +143,9 @@ def _keys(width: Column, match: LineMatch) -> Column:
 def _links(docs: DataFrame, firsts: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """``earlier``, ``later`` and ``distance`` of matching lines, once per segment that they share."""
     hits = _hits(docs, firsts, match, scratch)
+    is_crowded = F.col("n_indexed") > match.lines_per_segment
+    if not hits.where(is_crowded).isEmpty():
+        hits = hits.where(~is_crowded).unionByName(_finer_hits(hits.where(is_crowded), match, scratch))
     slices = F.ceil(F.col("n_indexed") / match.lines_per_task)
     index = hits.where("is_segment").withColumn("slice", F.pmod(F.xxhash64("place"), slices))
     probes = hits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -159,13 +165,38 @@ def _hits(docs: DataFrame, firsts: DataFrame, match: LineMatch, scratch: Scratch
     """The keys under which a line meets another, with that line's text."""
     postings = firsts.select("place", F.posexplode("keys").alias("number", "key"))
     postings = postings.select("place", "key", (F.col("number") <= match.max_edits).alias("is_segment"))
+    suspects = scratch.materialize(_meeting(postings))
+    lines = _lines(only(docs, suspects.select("place.doc.doc_id").distinct())).join(suspects, "place")
+    signature = F.when(F.col("crowd") >= _CROWD, parity_signature(F.col("line")))
+    lines = scratch.materialize(lines.dropDuplicates(["place"]).withColumn("signature", signature))
+    return lines.select(*_LINE, F.inline("hits"))
+
+
+def _meeting(postings: DataFrame) -> DataFrame:
+    """Each place whose keys meet another's, with those ``hits`` and the largest ``crowd`` under any of them."""
     counts = postings.groupBy("key").agg(F.count("*").alias("n_lines"), F.count_if("is_segment").alias("n_indexed"))
     found = postings.join(as_lookup(counts.where("n_lines > 1 and n_indexed > 0")), "key")
-    suspects = found.groupBy("place").agg(
+    return found.groupBy("place").agg(
         F.collect_list(F.struct("key", "is_segment", "n_indexed")).alias("hits"), F.max("n_lines").alias("crowd")
     )
-    suspects = scratch.materialize(suspects)
-    lines = _lines(only(docs, suspects.select("place.doc.doc_id").distinct())).join(suspects, "place")
-    signature = F.when(F.col("crowd") >= _CROWD, parity_signature(F.col("line")))
-    lines = scratch.materialize(lines.dropDuplicates(["place"]).withColumn("signature", signature))
-    return lines.select("place", "line", "length", "signature", F.inline("hits"))
+
+
+def _finer_hits(hits: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """New hits for lines that follow a template, whose even segments are mostly the template's own.
+
+    Any ``max_edits + 1`` segments that don't overlap will do. So these lines are cut into many short
+    ones and indexed by their rarest, which lie where the lines differ.
+    """
+    lines = scratch.materialize(hits.select(*_LINE).dropDuplicates(["place"]))
+    width, shifts = match.min_length // (match.max_edits + 1), range(-match.max_edits, match.max_edits + 1)
+    starts = F.sequence(F.lit(0), F.col("length") + match.max_edits - width, F.lit(width))
+    pieces = lines.withColumn("start", F.explode(starts)).withColumn("shift", F.explode(F.lit(list(shifts))))
+    key = F.xxhash64("start", F.substr("line", F.col("start") + F.col("shift") + 1, F.lit(width)))
+    inside = pieces.where((F.col("start") + F.col("shift")).between(0, F.col("length") - width))
+    probes = inside.groupBy("place", key.alias("key")).agg(F.bool_or(F.col("shift") == 0).alias("is_own"))
+    probes = scratch.materialize(probes)
+    frequencies = as_lookup(probes.groupBy("key").agg(F.count("*").alias("frequency")))
+    rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("is_own"), "frequency", "key"))
+    postings = probes.join(frequencies, "key").select("place", "key", (rank <= match.max_edits + 1).alias("is_segment"))
+    found = lines.join(_meeting(scratch.materialize(postings)), "place")
+    return scratch.materialize(found).select(*_LINE, F.inline("hits"))

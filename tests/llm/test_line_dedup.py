@@ -63,7 +63,7 @@ def test_the_bit_parallel_distance_and_its_filter(spark, max_edits):
     assert all(passes for distance, passes in zip(found, plausible) if distance <= max_edits)
 
 
-@pytest.mark.parametrize("match", [LineMatch(1, 2, 256), LineMatch(2, 3, 4), LineMatch(3, 10, 256)])
+@pytest.mark.parametrize("match", [LineMatch(1, 2), LineMatch(2, 3, 4), LineMatch(3, 10), LineMatch(2, 9, 4, 2)])
 def test_every_link_is_found_at_every_length(spark, match):
     chooser = random.Random(match.max_edits)
     originals = ["".join(chooser.choices(ALPHABET, k=length)) for length in [*range(1, 70), *range(94, 135)]]
@@ -84,6 +84,17 @@ def test_the_job_agrees_with_comparing_all_lines(spark):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_very_many_lines_of_one_template(spark):
+    def line(token):
+        return F.concat(F.lit("Your request "), token, F.lit(" could not be served, so please try again later."))
+
+    token = F.substring(F.md5(F.col("id").cast("string")), 1, 16)
+    originals = spark.range(10_000).select(F.col("id").alias("doc_id"), line(token).alias("text"))
+    typos = spark.range(50).select(F.col("id") + 10_000, line(F.overlay(token, F.lit("?"), 7, 2)))
+    removed = dedup_lines(originals.union(typos)).where("n_near_removed > 0").select("doc_id")
+    assert sorted(doc_id for (doc_id,) in removed.collect()) == list(range(10_000, 10_050))
+
+
 def test_odd_documents(spark):
     long = prose(40_000, 1)
     docs = [
