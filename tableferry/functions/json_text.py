@@ -7,51 +7,58 @@ exact text of its value. Numbers of any size and the order of nested members the
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.expressions import bind, first_label, last_wins_map, struct_of, trim
+from tableferry.functions.expressions import bind, first_label, last_wins_map, struct_of
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
+# A container with few levels is skipped in one match. That only saves time: deeper ones are entered step by step.
+_SHALLOW = reduce(lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]', range(5), "(?!)")
+_NEXT_SHALLOW_VALUE = rf'\G[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|{_SHALLOW}|[\w.+-]++)\s*+'
 # A bracket, comma or colon, and all that follows it without changing the depth of nesting.
-_STEP = rf'[\[\]{{}},:](?:{_STRING}|[^"\[\]{{}},:]++|{_FLAT_CONTAINER})*+'
+_STEP = rf'[\[\]{{}},:](?:{_STRING}|[^"\[\]{{}},:]++|{_SHALLOW})*+'
 _SCALAR_OR_OTHER = rf'{_STRING}|[-\d][-+.\deE]*+|[^-"\d]++'
 _NEXT_SPACE = rf'\G((?:{_STRING}|[^"\s]++)*+)\s++'
 
+# Follows the depth over an object's steps to find the colon before each of its own values, and the mark after it.
+_CUT_VALUES = r"""
+    object -> aggregate(
+        object.steps,
+        named_struct('depth', 0, 'at', 1, 'edges', cast(array() AS array<int>)),
+        (seen, step) -> named_struct(
+            'depth', seen.depth + decode(left(step, 1), '{', 1, '[', 1, '}', -1, ']', -1, 0),
+            'at', seen.at + octet_length(step),
+            'edges', if(seen.depth = 1 AND left(step, 1) IN (':', ',', '}'), seen.edges || array(seen.at), seen.edges)
+        ),
+        seen -> transform(object.names, (name, i) -> btrim(
+            string(substr(object.bytes, seen.edges[2 * i] + 1, seen.edges[2 * i + 1] - seen.edges[2 * i] - 1)),
+            ' \t\r\n'
+        ))
+    )
+"""
+
 
 def member_texts(text: Column) -> Column:
     """The member texts of an object that isn't padded. Any other value, or null, has none."""
 
     def split(source: Column) -> Column:
         def paired(found: Column) -> Column:
-            def value(_name: Column, number: Column) -> Column:
-                colon, end = found["edges"][2 * number], found["edges"][2 * number + 1]
-                return trim(F.substr(found["bytes"], colon + 1, end - colon - 1).cast("string"))
-
-            return bind(F.transform(found["names"], value), lambda values: last_wins_map(found["names"], values))
+            names, shallow = found[0], found[1]
+            values = F.when(F.size(shallow) == F.size(names), shallow).otherwise(_values_at_any_depth(source, names))
+            return bind(values, lambda texts: last_wins_map(names, texts))
 
-        found = struct_of(names=F.json_object_keys(source), edges=_value_edges(source), bytes=source.cast("binary"))
+        found = F.array(F.json_object_keys(source), F.regexp_extract_all(source, F.lit(_NEXT_SHALLOW_VALUE)))
         return F.when(source.startswith("{"), bind(found, paired)).otherwise(F.create_map())
 
     return bind(text, split)
 
 
-def _value_edges(source: Column) -> Column:
-    """The byte positions of the colon before each of an object's own values, and of the mark after it."""
-
-    def advance(seen: Column, step: Column) -> Column:
-        opens, closes = step.startswith("{") | step.startswith("["), step.startswith("}") | step.startswith("]")
-        is_edge = (seen["depth"] == 1) & ~opens
-        return struct_of(
-            depth=seen["depth"] + first_label({1: opens, -1: closes}, 0),
-            at=seen["at"] + F.octet_length(step),
-            edges=F.when(is_edge, F.concat(seen["edges"], F.array(seen["at"]))).otherwise(seen["edges"]),
-        )
-
-    start = struct_of(depth=F.lit(0), at=F.lit(1), edges=F.array().cast("array<int>"))
-    return F.aggregate(F.regexp_extract_all(source, F.lit(_STEP), 0), start, advance)["edges"]
+def _values_at_any_depth(source: Column, names: Column) -> Column:
+    parts = struct_of(names=names, steps=F.regexp_extract_all(source, F.lit(_STEP), 0), bytes=source.cast("binary"))
+    return F.call_function("transform", F.array(parts), F.expr(_CUT_VALUES))[0]
 
 
 def kind(text: Column) -> Column:

@@ -15,12 +15,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import column, first_label, is_blank, string_array, struct_of
-from tableferry.functions.json_schema import decode_fields, from_json_schema
+from tableferry.functions.json_schema import decode, from_json_schema
+from tableferry.functions.sql_types import SQL_TYPE
 from tableferry.logs.messages import (
     CHANGE_POSITION,
     SCHEMA,
     classify,
-    data_members,
     is_delete,
     is_type,
     possible_schemas,
@@ -28,6 +28,7 @@ from tableferry.logs.messages import (
 )
 from tableferry.logs.tables import stream_records
 from tableferry.operators.changes import DELETE_OP, ENVELOPE, LSN, OP, UPDATE_OP
+from tableferry.operators.columns import is_data_name
 from tableferry.operators.frames import with_computed
 from tableferry.operators.keys import has_null, latest_per_key
 from tableferry.operators.outcomes import DETAIL, KEPT, OUTCOME, REJECTED_INPUT, UNCONVERTIBLE
@@ -129,17 +130,13 @@ class LogSource:
         return rows.where(is_rejected | ~F.col("_sdc_is_delete")).drop("_sdc_place", "_sdc_is_delete", "_sdc_alone")
 
     def _decoded(self, lines: DataFrame, name: str, keep: Sequence[Column | str]) -> DataFrame:
-        schema, record = self._schema(name), F.col("record")
-        found = stream_records(lines, name)
+        schema = self._schema(name)
+        found = with_computed(stream_records(lines, name), members=jsons.members(F.col("record")))
         if any(_WIDENED in field.metadata for field in schema):
             found = with_computed(found, texts=record_texts())
-        values = [
-            _widened_value(field) if _WIDENED in field.metadata else decoded
-            for field, decoded in zip(schema, decode_fields(record, schema))
-        ]
-        slots = [f"_sdc_value_{number}" for number in range(len(values))]
-        found = with_computed(found, _sdc_members=data_members(record), **dict(zip(slots, values)))
-        filled = F.map_keys(F.map_filter("_sdc_members", lambda _, value: jsons.has_value(value)))
+        slots = [f"_sdc_value_{number}" for number in range(len(schema))]
+        found = with_computed(found, **dict(zip(slots, map(_value_of, schema)))) if slots else found
+        filled = F.map_keys(F.map_filter("members", lambda key, value: is_data_name(key) & jsons.has_value(value)))
         stored = [F.when(F.isnotnull(slot), field.name) for slot, field in zip(slots, schema)]
         found = with_computed(found, _sdc_lost=F.array_except(filled, F.array(*stored) if stored else string_array([])))
         is_misfit = F.size("_sdc_lost") > 0
@@ -178,8 +175,10 @@ class LogSource:
         return save_table(schemas.groupBy("stream", "line_text").agg(place), new_folder(self.spark, "log-schemas"))
 
 
-def _widened_value(field: StructField) -> Column:
-    """Any value as text, or a number as a double unless it is an integer that would be rounded."""
+def _value_of(field: StructField) -> Column:
+    """A member in its column's type, or null. A widened column takes any value as text, or any number it can hold."""
+    if _WIDENED not in field.metadata:
+        return decode(F.try_element_at("members", F.lit(field.name)), field.dataType, SQL_TYPE in field.metadata)
     text = json_text.member_text(F.col("texts"), field.name)
     kind = json_text.kind(text)
     if isinstance(field.dataType, StringType):
