@@ -8,7 +8,6 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -17,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import map_batches, text_blocks
+from tableferry.llm.batches import BLOCK_BYTES, map_batches, text_blocks
+from tableferry.llm.file_bytes import file_streams, read_pieces
 from tableferry.llm.tables import publish, text_or_empty, workspace
 from tableferry.llm.warc_salvage import BLANK_LINE, Gap, Record, salvage
-from tableferry.operators.frames import as_lookup, lookup
+from tableferry.operators.frames import as_lookup, lookup, union_all
 from tableferry.storage import Location
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRIES = "archive string, offset bigint, length bigint, problem string, fields map<string, string>, payload binary"
-_ENTRIES_PER_BATCH = 256
+# About what an entry takes besides its payload.
+_ENTRY_BYTES = 1024
 # Spark's text writer ends each row with a separator, so a member is handed over without its last byte.
 _LAST_BYTE = b"\0"
 
@@ -117,18 +118,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     member or version line that passes, so damage costs only the records that it touches.
 
     Every row has its ``archive``, ``offset`` and ``length``. A gap has a ``problem``, and a record has
-    ``fields`` and a ``payload``. An archive is read by one task, and must fit in its memory.
+    ``fields`` and a ``payload``. Offsets count from after a byte order mark, if a file starts with one.
+    An archive streams through one task, which holds one member or record at a time, so it may have any size.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return map_batches(files.select("path", "content"), _entries, _ENTRIES)
+    pieces = union_all(read_pieces(spark, path, extension) for extension in (".warc", ".warc.gz"))
+    return map_batches(pieces, _entries, _ENTRIES)
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = (_entry(path, found) for found in salvage(content.as_py()))
-            while some := list(islice(rows, _ENTRIES_PER_BATCH)):
-                yield [list(column) for column in zip(*some)]
+    rows, held = [], 0
+    for path, size, chunks in file_streams(batches):
+        for found in salvage(chunks, size):
+            rows.append(_entry(path, found))
+            held += _ENTRY_BYTES + (len(found.block) if isinstance(found, Record) else 0)
+            if held >= BLOCK_BYTES:
+                yield [list(column) for column in zip(*rows)]
+                rows, held = [], 0
+    if rows:
+        yield [list(column) for column in zip(*rows)]
 
 
 def _entry(path: str, found: Record | Gap) -> tuple:

@@ -1,4 +1,4 @@
-"""Finding the intact WARC records in bytes that may be damaged anywhere."""
+"""Finding the intact WARC records in a stream of bytes that may be damaged anywhere."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/\d{1,4}\.\d{1,4}\r\n")
+_LONGEST_START = len(b"WARC/0000.0000\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _FOLD = re.compile(rb"\r\n[ \t]+")
@@ -46,28 +47,68 @@ class Gap(NamedTuple):
 
 
 class _FailedCheck(Exception):
-    pass
+    """A failure that is only final if the window held the ``needs`` bytes that the check depends on."""
+
+    def __init__(self, problem: str, needs: int = 0) -> None:
+        super().__init__(problem)
+        self.needs = needs
+
+
+class _Window:
+    """The part of a stream that is in memory: ``data``, which starts at ``offset``."""
+
+    def __init__(self, chunks: Iterable[bytes], size: int) -> None:
+        self.data, self.offset = b"", 0
+        self._chunks, self._size = iter(chunks), size
+
+    def slide(self, start: int, end: int) -> bool:
+        """Forget the bytes before ``start`` and read on to ``end``. Says whether that brought any new bytes.
+
+        What stays is at least doubled, so reading a long record again after each slide takes linear time in all.
+        """
+        if not len(self.data) < end <= self._size - self.offset:
+            return False
+        parts, missing = [], max(end - len(self.data), len(self.data) - start)
+        while missing > 0 and (chunk := next(self._chunks, None)) is not None:
+            parts.append(chunk)
+            missing -= len(chunk)
+        if not any(parts):
+            return False
+        self.data, self.offset = b"".join([self.data[start:], *parts]), self.offset + start
+        return True
+
 
+def salvage(chunks: Iterable[bytes], size: int, *, compressed_members: bool = True) -> Iterator[Record | Gap]:
+    """The records and gaps of a stream of at most ``size`` bytes, in order and wherever its chunks are cut.
 
-def salvage(data: bytes, *, compressed_members: bool = True) -> Iterator[Record | Gap]:
-    """The records and gaps in order. After a failed check, reading resumes at the next start that passes all."""
+    After a failed check, reading resumes at the next start that passes all. Only the member or record
+    that is being checked is kept in memory.
+    """
     starts = _ANY_START if compressed_members else _VERSION_LINE
-    at, damage = 0, None
-    while at < len(data):
+    window, at, damage = _Window(chunks, size), 0, None
+    while True:
+        if at == len(window.data):
+            if not window.slide(at, at + 1):
+                break
+            at = 0
+        data = window.data
         try:
             is_member = compressed_members and data.startswith(_GZIP_MAGIC, at)
             found, end = _read_member(data, at) if is_member else _read_record(data, at)
         except _FailedCheck as failure:
-            damage = damage or Gap(at, 0, str(failure))
+            if window.slide(at, failure.needs):
+                at = 0
+                continue
+            damage = damage or Gap(window.offset + at, 0, str(failure))
             following = starts.search(data, at + 1)
-            at = following.start() if following else len(data)
+            at = following.start() if following else max(at + 1, len(data) - _LONGEST_START)
             continue
         if damage:
-            yield damage._replace(length=at - damage.offset)
-        yield from found
+            yield damage._replace(length=window.offset + at - damage.offset)
+        yield from (entry._replace(offset=window.offset + entry.offset) for entry in found)
         at, damage = end, None
     if damage:
-        yield damage._replace(length=at - damage.offset)
+        yield damage._replace(length=window.offset + at - damage.offset)
 
 
 def _read_member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
@@ -75,21 +116,21 @@ def _read_member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
     while not inflater.eof:
         step = data[at : at + _INFLATE_STEP]
         if not step:
-            raise _FailedCheck("truncated_member")
+            raise _FailedCheck("truncated_member", needs=at + 1)
         try:
             parts.append(inflater.decompress(step))
         except zlib.error as error:
             raise _FailedCheck("corrupt_member") from error
         at += len(step)
     end = at - len(inflater.unused_data)
-    inside = salvage(b"".join(parts), compressed_members=False)
+    inside = salvage([b"".join(parts)], sum(map(len, parts)), compressed_members=False)
     return [found._replace(offset=start, length=end - start) for found in inside], end
 
 
 def _read_record(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
     version = _VERSION_LINE.match(data, start)
     if not version:
-        raise _FailedCheck("no_version_line")
+        raise _FailedCheck("no_version_line", needs=start + _LONGEST_START)
     fields, at = {}, version.end()
     while field := _FIELD.match(data, at):
         name, value = field[1].decode().lower(), _FOLD.sub(b" ", field[2]).strip().decode(errors="replace")
@@ -98,10 +139,10 @@ def _read_record(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
         fields[name], at = f"{fields[name]}, {value}" if name in fields else value, field.end()
     is_complete = data.startswith(b"\r\n", at) and all(name in fields for name in _MANDATORY)
     if not is_complete or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
-        raise _FailedCheck("bad_header")
+        raise _FailedCheck("bad_header", needs=len(data) + 1 if data.find(b"\n", at) < 0 else 0)
     block_end = at + 2 + int(fields["content-length"])
     if not data.startswith(BLANK_LINE, block_end):
-        raise _FailedCheck("bad_length")
+        raise _FailedCheck("bad_length", needs=block_end + len(BLANK_LINE))
     block, end = data[at + 2 : block_end], block_end + len(BLANK_LINE)
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _FailedCheck("bad_digest")

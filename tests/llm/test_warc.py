@@ -2,6 +2,9 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+from codecs import BOM_UTF8
+from itertools import chain, repeat
 
 import duckdb
 import pytest
@@ -9,6 +12,7 @@ import pytest
 from tableferry.llm import jobs
 from tableferry.llm.warc import index_archives, read_archives, write_archives
 from tableferry.llm.warc_salvage import Gap, Record, salvage
+from tableferry.session import session_settings
 from tests.llm.support import cluttered, data_dir, in_order, prose
 
 PAGES = "page_id bigint, url string, html string"
@@ -25,6 +29,10 @@ def record(number, block=None):
     return head.encode() + block + b"\r\n\r\n"
 
 
+def salvaged(data, chunk_bytes=2**20):
+    return list(salvage((data[at : at + chunk_bytes] for at in range(0, len(data), chunk_bytes)), len(data)))
+
+
 def assert_job_agrees_with_sql(spark, folder, pattern):
     database = duckdb.connect()
     database.read_parquet(f"{folder}/{pattern}").create_view("pages")
@@ -66,7 +74,8 @@ def test_damage_costs_only_the_records_that_it_touches(pack, seed):
         padded = part[:at] + b"\x1f\x8b\x08WARC/1.1\r\n" + chooser.randbytes(30) + part[at:]
         parts[number] = chooser.choice([part[:at], part[:30], part[at:], flipped, padded])
     data = b"".join(parts)
-    found = list(salvage(data))
+    found = salvaged(data)
+    assert all(salvaged(data, chunk_bytes) == found for chunk_bytes in (1, 7, 100, 1000))
     assert [entry.block for entry in found if isinstance(entry, Record)] == [
         prose(40, number).encode() for number in range(12) if number not in damaged
     ]
@@ -75,7 +84,7 @@ def test_damage_costs_only_the_records_that_it_touches(pack, seed):
 
 
 def test_one_member_may_hold_many_records():
-    found = list(salvage(gzip.compress(record(1) + b"junk" + record(2, block=record(3)))))
+    found = salvaged(gzip.compress(record(1) + b"junk" + record(2, block=record(3))))
     assert [type(entry) for entry in found] == [Record, Gap, Record]
     assert found[0].fields["note"] == "folded line" and found[2].payload == record(3)
 
@@ -91,3 +100,40 @@ def test_gaps_are_logged_with_their_place_and_problem(spark, tmp_path):
         (len(bad + good), len(record(3)), "bad_digest"),
     ]
     assert read_archives(spark, str(tmp_path)).where("problem is null").first().payload == prose(40, 1).encode()
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_memory_follows_the_records_and_not_the_archive_or_its_gaps(pack):
+    good, junk = pack(record(1, random.Random(1).randbytes(2**16))), bytes(2**16)
+    endless = record(2).replace(b"Content-Length: ", b"Content-Length: 999999999")
+    size = len(endless) + 500 * len(junk + good)
+    tracemalloc.start()
+    try:
+        kinds = [type(found) for found in salvage(chain([endless], repeat(junk, 500), repeat(good, 500)), size)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Gap] + [Record] * 500 and peak < size / 30
+
+
+def test_archives_larger_than_a_split_and_a_batch_are_read_as_they_are_stored(spark, tmp_path):
+    records = [record(number, random.Random(number).randbytes(20_000) + b"\r\r\n\r") for number in range(40)]
+    stored = {
+        "packed.warc.gz": b"".join(map(gzip.compress, records)),
+        "plain.warc": b"".join(records),
+        "cut.warc": b"\r\n" + b"".join(records)[:-1],
+        "marked.warc": BOM_UTF8 + records[0] + b"junk",
+        "blank.warc": b"\r\n",
+        "empty.warc.gz": b"",
+    }
+    for name, data in stored.items():
+        (tmp_path / name).write_bytes(data)
+    small = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, small):
+        rows = read_archives(spark, str(tmp_path)).collect()
+    assert in_order((row.archive.rpartition("/")[2], row.offset, row.length, row.payload) for row in rows) == in_order(
+        (name, found.offset, found.length, found.payload if isinstance(found, Record) else None)
+        for name, data in stored.items()
+        for found in salvaged(data.removeprefix(BOM_UTF8))
+    )
+    assert sum(row.problem is None for row in rows) == 120
