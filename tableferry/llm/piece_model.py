@@ -13,7 +13,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 # Field numbers of that file's messages, for the fields that decide how a text is encoded.
-_MODEL = {1: "piece", 2: "trainer", 3: "normaliser"}
+_MODEL = {1: "piece", 2: "trainer", 3: "normaliser", 5: "denormaliser"}
 _PIECE = {1: "text", 2: "score", 3: "kind"}
 _TRAINER = {3: "model_type", 24: "whitespace_as_suffix", 35: "byte_fallback", 44: "unknown_text"}
 _NORMALISER = {2: "character_map", 3: "add_dummy_prefix", 4: "remove_extra_whitespaces", 5: "escape_whitespaces"}
@@ -27,6 +27,7 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_text: str
@@ -36,15 +37,16 @@ class PieceModel:
         """Read a BPE or unigram model with byte fallback. Raises ``ValueError`` for any other kind."""
         parts = list(_fields(content, _MODEL))
         pieces = [dict(_fields(value, _PIECE)) for name, value in parts if name == "piece"]
-        trainer = dict(_fields(dict(parts).get("trainer", b""), _TRAINER))
-        normaliser = dict(_fields(dict(parts).get("normaliser", b""), _NORMALISER))
+        trainer = _merged(parts, "trainer", _TRAINER)
+        normaliser = _merged(parts, "normaliser", _NORMALISER)
+        denormaliser = _merged(parts, "denormaliser", _NORMALISER)
         kinds = [piece.get("kind", NORMAL) for piece in pieces]
         unsupported = {
             "word or character pieces": trainer.get("model_type", UNIGRAM) not in (UNIGRAM, BPE),
             "no byte fallback": not trainer.get("byte_fallback"),
             "white space as a suffix": trainer.get("whitespace_as_suffix"),
             "unescaped white space": not normaliser.get("escape_whitespaces", True),
-            "a character map": normaliser.get("character_map"),
+            "rules for rewriting decoded text": denormaliser.get("character_map"),
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
         }
         if found := [feature for feature, present in unsupported.items() if present]:
@@ -54,6 +56,7 @@ class PieceModel:
             scores=[piece.get("score", 0.0) for piece in pieces],
             kinds=kinds,
             is_bpe=trainer.get("model_type") == BPE,
+            character_map=normaliser.get("character_map", b""),
             adds_prefix=bool(normaliser.get("add_dummy_prefix", True)),
             squeezes_spaces=bool(normaliser.get("remove_extra_whitespaces", True)),
             unknown_text=trainer.get("unknown_text", " ⁇ ".encode()).decode(),
@@ -67,6 +70,11 @@ class PieceModel:
         return {UNKNOWN: self.unknown_text, CONTROL: ""}.get(kind, piece).encode()
 
 
+def _merged(parts: list[tuple[str, bytes]], wanted: str, names: dict[int, str]) -> dict[str, int | float | bytes]:
+    """The fields of a nested message, which may be missing or given in several parts."""
+    return dict(_fields(b"".join(value for name, value in parts if name == wanted), names))
+
+
 def _fields(message: bytes, names: dict[int, str]) -> Iterator[tuple[str, int | float | bytes]]:
     """The named fields of a protocol buffer message."""
     at = 0

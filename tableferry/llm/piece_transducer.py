@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tableferry.llm.arrays import binary_array, bounds_of, list_array, text_bytes
+from tableferry.llm.arrays import binary_array, bounds_of, expand, list_array, text_bytes
+from tableferry.llm.character_map import CharacterMap
 from tableferry.llm.piece_grammar import MergeGrammar
 from tableferry.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
@@ -33,6 +34,7 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel) -> None:
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         kinds = np.array(model.kinds)
         surfaces = [model.surface(piece) for piece in range(len(kinds))]
         normal = np.flatnonzero(kinds == NORMAL).tolist()
@@ -52,6 +54,7 @@ class PieceTransducer:
         drops_space = (kinds == NORMAL) & (model.adds_prefix or model.squeezes_spaces)
         openings = [text.removeprefix(b" ") if drops else text for text, drops in zip(surfaces, drops_space)]
         self._outputs = pa.array(surfaces + openings, pa.large_binary())
+        self._opens_text = np.array([bool(text) for text in (openings if model.squeezes_spaces else surfaces)])
 
     def _compile_lexicon(self, pieces: dict[bytes, int]) -> None:
         arcs: dict[tuple[int, int], int] = {}
@@ -81,10 +84,13 @@ class PieceTransducer:
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
+        is_empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.apply(texts)
         if self._squeezes_spaces:
             texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
         if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         return pc.utf8_rtrim(texts, " ") if self._squeezes_spaces else texts
 
@@ -172,13 +178,14 @@ class PieceTransducer:
                 source += 1
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
-        """Run the machine backwards, which is deterministic. A text's first piece loses the prefixed space."""
+        """Run the machine backwards, which is deterministic. The pieces that open a text lose a space."""
         bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
         ids = sequences.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._sizes)), ids, self._unknown)
-        visible = np.append(np.flatnonzero((self._sizes > 0)[ids]), len(ids))
+        visible = np.append(np.flatnonzero(self._opens_text[ids]), len(ids))
         openers = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[openers[openers < bounds[1:]]] += len(self._sizes)
+        owners, places = expand(np.minimum(openers + 1, bounds[1:]) - bounds[:-1])
+        ids[bounds[owners] + places] += len(self._sizes)
         data, offsets = text_bytes(self._outputs.take(ids))
         texts = binary_array(data, offsets[bounds])
         try:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tableferry.llm import jobs
 from tableferry.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
@@ -33,7 +33,7 @@ def model():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-def made_up_model(model_type, seed, *, prefix=1, squeeze=0, fallback=1):
+def made_up_model(model_type, seed, *, prefix=1, squeeze=0, fallback=1, rules=None):
     """A small model file of random pieces. Its BPE scores have ties, and don't follow any order of training."""
 
     def nested(number, content):
@@ -49,7 +49,10 @@ def made_up_model(model_type, seed, *, prefix=1, squeeze=0, fallback=1):
     levels = 8 if model_type == BPE else 2**12
     pieces += [piece(text, -chooser.randrange(1, levels) / 256, NORMAL) for text in sorted(texts)]
     trainer = bytes([0x18, model_type, 0x98, 0x02, fallback])
-    return b"".join(pieces) + nested(2, trainer) + nested(3, bytes([0x18, prefix, 0x20, squeeze]))
+    # A message that is given twice is merged, so the settings below join the library's built-in rules.
+    built_in = SentencePieceNormalizer(rule_name=rules).serialized_model_proto() if rules else b""
+    normaliser = bytes([0x18, prefix, 0x20, squeeze, 0x28, 1])
+    return built_in + b"".join(pieces) + nested(2, trainer) + nested(3, normaliser)
 
 
 def assert_same_as_the_library(content, texts):
@@ -73,6 +76,20 @@ def test_other_models(model_type, seed, prefix, squeeze):
     assert_same_as_the_library(made_up_model(model_type, seed, prefix=prefix, squeeze=squeeze), texts)
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("model_type", "prefix", "squeeze"), [(BPE, 1, 0), (BPE, 0, 1), (UNIGRAM, 1, 1)])
+def test_models_with_a_character_map(rules, model_type, prefix, squeeze):
+    chooser = random.Random(5)
+    # Odd spaces, combining accents, and the parts of a Hangul and of a half-width kana syllable.
+    points = [0xA0, 0x200B, 0x301, 0x302, 0x323, 0x1100, 0x1161, 0x11A8, 0xFF76, 0xFF9E]
+    alphabet = [*"aAbBeE  \t\0\x01¨▁ａﬁ㍿😀", *map(chr, points)]
+    texts = ["".join(chooser.choices(alphabet, k=chooser.randrange(12))) for _ in range(5000)]
+    characters = [chr(point) for point in (*range(0x3400), *range(0xF900, 0x10000))]
+    content = made_up_model(model_type, 5, prefix=prefix, squeeze=squeeze, rules=rules)
+    assert_same_as_the_library(content, [*texts, *characters, "e\N{COMBINING ACUTE ACCENT}" * 200])
+    assert_same_as_the_library(content, [""])
+
+
 def test_a_model_that_would_encode_differently_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         PieceModel.parse(made_up_model(BPE, 1, fallback=0))
