@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tableferry.llm.arrays import expand, list_array
 from tableferry.llm.batches import map_batches
 from tableferry.llm.components import connected_components, unite
-from tableferry.llm.neighbourhoods import map_tiles, neighbourhoods, tiles_across_classes
+from tableferry.llm.neighbourhoods import (
+    first_found,
+    link_counts,
+    map_tiles,
+    neighbourhoods,
+    routes,
+    tiles_across_classes,
+)
 from tableferry.llm.product_code import CapFilters
 from tableferry.llm.tables import publish, workspace
 from tableferry.operators.frames import as_lookup
@@ -84,10 +91,8 @@ def _search(vectors: DataFrame, filters: CapFilters, threshold: float, block_row
     within_balls = balls.join(totals, "class").select("member", F.col("total") - F.col("copies"), "class")
 
     classed = scratch.materialize(members.join(balls, "member").withColumn("weight", F.lit(1)))
-    routes = tiles_across_classes(classed, block_rows).groupBy("member").agg(
-        F.collect_list("leader").alias("leaders"), F.flatten(F.collect_list("tiles")).alias("tiles")
-    )
-    rows = vectors.select("member", "vector").join(balls, "member").join(routes, "member")
+    routed = routes(tiles_across_classes(classed, block_rows))
+    rows = vectors.select("member", "vector").join(balls, "member").join(routed, "member")
     rows = rows.select("member", "vector", "copies", "class", "leaders", F.inline("tiles"))
     verify = partial(_verify, threshold=threshold)
     return map_tiles(rows, verify, "member bigint, n_links bigint, root bigint").union(within_balls)
@@ -133,27 +138,10 @@ def _passed_filters(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> I
 def _verify(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float) -> list:
     (units, lengths), classes = _unit_rows(rows["vector"]), rows["class"].to_numpy()
     is_open = (lengths[left, None] == lengths[right]) & (classes[left, None] != classes[right])
-    linked = is_open & (units[left] @ units[right].T >= threshold)
-    if np.array_equal(left, right):
-        linked = np.triu(linked, 1)
-    members, copies = rows["member"].to_numpy(), rows["copies"].to_numpy()
-    n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-    if linked.any():
-        linked &= ~_meet_earlier(rows, left, right)
-        n_links[left] += linked @ copies[right]
-        n_links[right] += copies[left] @ linked
-        for row in np.flatnonzero(linked.any(axis=1)):
-            unite(roots, np.append(right[linked[row]], left[row]))
+    linked = first_found(rows, left, right, is_open & (units[left] @ units[right].T >= threshold))
+    members, roots = rows["member"].to_numpy(), np.arange(rows.num_rows)
+    for row in np.flatnonzero(linked.any(axis=1)):
+        unite(roots, np.append(right[linked[row]], left[row]))
+    n_links = link_counts(rows, left, right, linked)
     found = np.flatnonzero(n_links)
     return [members[found], n_links[found], members[roots[found]]]
-
-
-def _meet_earlier(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs also share a neighbourhood with a smaller leader. A link is counted only in the first."""
-    leaders = rows["leaders"].flatten().to_numpy()
-    owners, _ = expand(np.diff(rows["leaders"].offsets))
-    earlier = leaders < rows["leader"][0].as_py()
-    names, columns = np.unique(leaders[earlier], return_inverse=True)
-    visits = np.zeros((rows.num_rows, len(names)), np.float32)
-    visits[owners[earlier], columns] = 1
-    return visits[left] @ visits[right].T > 0

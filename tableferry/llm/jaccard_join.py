@@ -24,8 +24,11 @@ from tableferry.llm.components import connected_components, unite
 from tableferry.llm.neighbourhoods import (
     block_of_member,
     blocks_needed,
+    first_found,
+    link_counts,
     map_tiles,
     neighbourhoods,
+    routes,
     tile,
     tiles_across_classes,
 )
@@ -63,13 +66,16 @@ class ShingleMatch:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def jaccard_classes(docs: DataFrame, match: ShingleMatch = ShingleMatch()) -> DataFrame:
+def jaccard_classes(docs: DataFrame, match: ShingleMatch = ShingleMatch(), *, count_links: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``n_rows``.
 
     Words are the runs between ASCII white space in the whole text, with A to Z in lower case. A text
     with fewer words than a shingle is one shingle. Null, empty and blank texts have none and link with
     nothing. Rows without an id are left out. The ``n_rows`` rows that share an id are one document, with
     the text whose digest is least. No rows give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other documents that link directly. No pair is written
+    out for that either, but all different texts of a group are compared, which the classes alone don't need.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -88,13 +94,17 @@ def jaccard_classes(docs: DataFrame, match: ShingleMatch = ShingleMatch()) -> Da
         keyed = without(profiles, documents.where("doc_id != member").select("doc_id"))
         postings = keyed.select(F.col("doc_id").alias("member"), F.explode("keys").alias("key"))
         members = neighbourhoods(postings, scratch).join(originals.select("member", "n_shingles"), "member")
-        members = scratch.materialize(members)
+        members = scratch.materialize(members).withColumn("weight", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
         suspects = only(texts, members.select("member").distinct()).join(originals, ["doc_id", "digest"])
         suspects = scratch.materialize(suspects.dropDuplicates(["doc_id", "digest"]).select("member", "text"))
 
         classes = documents.join(_components(members, suspects, match, scratch), "member", "left")
         component = F.coalesce("component", "member", "doc_id").alias("component_id")
-        return publish(classes.select("doc_id", "n_shingles", component, "n_rows"), "shingle-classes")
+        columns = ["doc_id", "n_shingles", component, "n_rows"]
+        if count_links:
+            classes = classes.join(as_lookup(_degrees(documents, members, suspects, match, scratch)), "member", "left")
+            columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        return publish(classes.select(*columns), "shingle-classes")
 
 
 def drop_near_copies(docs: DataFrame, match: ShingleMatch = ShingleMatch()) -> DataFrame:
@@ -119,7 +129,6 @@ def _profiles(batches: Iterator[pa.RecordBatch], counts: Broadcast, match: Shing
 
 def _components(members: DataFrame, texts: DataFrame, match: ShingleMatch, scratch: Scratch) -> DataFrame:
     """Join within the blocks of each neighbourhood, and then across blocks where that could still connect anything."""
-    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
     sizes = members.groupBy("leader").agg(blocks_needed(match.block_shingles, F.lit(True)).alias("blocks"))
     members = scratch.materialize(members.join(as_lookup(sizes), "leader"))
     blocks = F.col("blocks")
@@ -147,3 +156,26 @@ def _join_tile(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, match:
         unite(roots, np.append(partners, stored))
     linked = members != members[roots]
     return [members[linked], members[roots][linked]]
+
+
+def _degrees(
+    documents: DataFrame, members: DataFrame, texts: DataFrame, match: ShingleMatch, scratch: Scratch
+) -> DataFrame:
+    """The ``n_links`` of each different text: with its own copies, and with all copies of the texts that it matches."""
+    copies = documents.where("member is not null").groupBy("member").agg(F.count("*").alias("copies"))
+    copies = scratch.materialize(copies)
+    routed = routes(tiles_across_classes(members.withColumn("class", F.col("member")), match.block_shingles))
+    rows = routed.join(copies, "member").join(texts, "member")
+    rows = rows.select("member", "text", "copies", "leaders", F.inline("tiles"))
+    counted = map_tiles(rows, partial(_count_tile, match=match), "member bigint, n_links bigint")
+    own = copies.select("member", F.col("copies") - 1)
+    return counted.union(own).groupBy("member").agg(F.sum("n_links").alias("n_links"))
+
+
+def _count_tile(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, match: ShingleMatch) -> list:
+    linked = np.zeros((rows.num_rows, rows.num_rows), bool)
+    for stored, partners in SetTrie(shingle_sets(rows["text"], match.n_words)).join(left, right, match.ratio):
+        linked[stored, partners] = True
+    n_links = link_counts(rows, left, right, first_found(rows, left, right, linked[np.ix_(left, right)]))
+    found = np.flatnonzero(n_links)
+    return [rows["member"].take(found), n_links[found]]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.llm.arrays import expand
 from tableferry.llm.batches import map_groups
 from tableferry.operators.frames import as_lookup
 from tableferry.storage import Scratch
@@ -79,3 +80,37 @@ def map_tiles(
         return function(members, np.flatnonzero(block == low), np.flatnonzero(block == high))
 
     return map_groups(rows, ["leader", "low", "high"], apply, schema)
+
+
+def routes(tiled: DataFrame) -> DataFrame:
+    """From ``leader``, ``member`` and ``tiles`` to one row per ``member``, with all its ``leaders`` and ``tiles``."""
+    return tiled.groupBy("member").agg(
+        F.collect_list("leader").alias("leaders"), F.flatten(F.collect_list("tiles")).alias("tiles")
+    )
+
+
+def first_found(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Of a tile's matrix of links, those that no other tile or cell reports. The rows carry their ``leaders``.
+
+    A pair belongs to the first of the neighbourhoods that it shares.
+    """
+    if np.array_equal(left, right):
+        linked = np.triu(linked, 1)
+    if not linked.any():
+        return linked
+    leaders = rows["leaders"].flatten().to_numpy()
+    owners, _ = expand(np.diff(rows["leaders"].offsets))
+    earlier = leaders < rows["leader"][0].as_py()
+    names, columns = np.unique(leaders[earlier], return_inverse=True)
+    visits = np.zeros((rows.num_rows, len(names)), np.float32)
+    visits[owners[earlier], columns] = 1
+    return linked & (visits[left] @ visits[right].T == 0)
+
+
+def link_counts(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Each row's links in a matrix that has each pair once, where a row stands for so many ``copies``."""
+    copies, counts = rows["copies"].to_numpy(), np.zeros(rows.num_rows, np.int64)
+    if linked.any():
+        counts[left] += linked @ copies[right]
+        counts[right] += copies[left] @ linked
+    return counts

@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from math import ceil
 
 import numpy as np
@@ -16,14 +17,16 @@ from tableferry.storage import Scratch
 from tests.llm.support import cluttered, components, data_dir, in_order, prose, stored, words
 
 
-def by_comparing_all(docs):
+def by_comparing_all(docs, count_links=False):
     sets = {}
     for doc_id, text in docs:
         sequence = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(sequence[at : at + 5]) for at in range(max(len(sequence) - 4, bool(sequence)))}
     alike = ((a, b) for a, b in combinations(sets, 2) if 0 < 4 * len(sets[a]) <= 5 * len(sets[b]) <= 7 * len(sets[a]))
-    roots = components(sets, ((a, b) for a, b in alike if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])))
-    return in_order((doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in sets.items())
+    links = [(a, b) for a, b in alike if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    roots, degrees = components(sets, links), Counter(chain(*links))
+    rows = ((doc_id, len(shingles), roots[doc_id], degrees[doc_id]) for doc_id, shingles in sets.items())
+    return in_order(row if count_links else row[:-1] for row in rows)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
@@ -70,9 +73,10 @@ def test_groups_around_the_threshold_whole_or_in_blocks(spark, block_shingles):
                 copy[at] = "changed"
             texts.append(" ".join(copy))
     texts += [" ".join(words(400, 4)[at : at + 100]) for at in range(0, 300, 10)]
+    texts += [None, "", "", "alone", "twice", "twice", "TWICE"]
     docs = list(enumerate(chooser.sample(texts, len(texts))))
-    found = jaccard_classes(cluttered(spark, docs), ShingleMatch(block_shingles=block_shingles))
-    assert in_order(found.drop("n_rows").collect()) == by_comparing_all(docs)
+    found = jaccard_classes(cluttered(spark, docs), ShingleMatch(block_shingles=block_shingles), count_links=True)
+    assert in_order(found.drop("n_rows").collect()) == by_comparing_all(docs, count_links=True)
 
 
 def test_odd_documents(spark):
@@ -87,6 +91,10 @@ def test_odd_documents(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order([(None,), *{(root,) for *_, root in expected}])
 
 
+def test_no_documents_have_no_links(spark):
+    assert jaccard_classes(cluttered(spark, []), count_links=True).select("n_links").isEmpty()
+
+
 def test_the_job_agrees_with_comparing_all(spark):
     expected = by_comparing_all(stored("documents", "doc_id", "text"))
     assert in_order(jobs.jaccard_join(spark, data_dir()).collect()) == expected
