@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +16,8 @@ from tableferry.scripting.lineage import FUNCTION_NAME
 from tableferry.scripting.values import (
     MISFIT_ERRORS,
     json_encoder,
-    json_kind,
+    json_kinds,
+    json_texts,
     json_values,
     native_values,
     to_array,
@@ -137,27 +138,28 @@ class TableMapper:
 
 
 def _encode_untyped(results: list[dict], untyped: set, faults: dict[int, str]) -> tuple[list, list]:
-    """Each row's untyped values and its shape, as JSON. A row with a value that JSON can't hold gets a fault."""
-    encode = json_encoder().encode
+    """Each row's untyped values and its shape, as JSON. A row with a value that JSON can't hold gets a fault.
 
-    @cache
-    def untyped_among(names: tuple) -> list:
-        return [name for name in names if name in untyped]
-
-    @cache
-    def shape_of(names: tuple, *kinds: str | None) -> str:
-        kind_of = dict(zip(untyped_among(names), kinds))
-        return encode({str(name): kind_of.get(name) for name in _data_names(names)})
-
-    texts, shapes = [None] * len(results), []
+    Rows with the same names are encoded together, a column at a time.
+    """
+    encode, layouts = json_encoder().encode, defaultdict(list)
     for position, result in enumerate(results):
-        names = tuple(result)
-        values = {str(name): result[name] for name in untyped_among(names)}
-        shapes.append(shape_of(names, *map(json_kind, values.values())))
-        try:
-            texts[position] = encode(values) if values else None
-        except MISFIT_ERRORS as error:
-            faults[position] = _describe(error)
+        layouts[tuple(result)].append(position)
+    texts, shapes = [None] * len(results), [None] * len(results)
+    for names, positions in layouts.items():
+        columns = {str(name): [results[at][name] for at in positions] for name in names if name in untyped}
+        kinds = list(zip(*map(json_kinds, columns.values()))) or [()] * len(positions)
+        blank = dict.fromkeys(map(str, _data_names(names)))
+        shape_of = {found: encode(blank | dict(zip(columns, found))) for found in set(kinds)}
+        for position, found in zip(positions, kinds):
+            shapes[position] = shape_of[found]
+        members = []
+        for name, values in columns.items():
+            label, (encoded, misfits) = encode(name), json_texts(values)
+            members.append([f"{label}:{text}" for text in encoded])
+            faults.update({positions[at]: _describe(error) for at, error in misfits.items()})
+        for position, listed in zip(positions, map(",".join, zip(*members))):
+            texts[position] = None if position in faults else f"{{{listed}}}"
     return texts, shapes
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+from contextlib import suppress
 from datetime import UTC, date, datetime, time
 from decimal import ROUND_HALF_UP, Context, Decimal
 from typing import Any
@@ -116,6 +117,30 @@ def json_kind(value: Any) -> str | None:
     return "string"
 
 
+def json_kinds(values: list) -> list[str | None]:
+    """``json_kind`` of each value. Only that of an integer depends on more than its type."""
+    found = set(map(type, values))
+    if len(found) == 1 and not isinstance(values[0], int):
+        return [json_kind(values[0])] * len(values)
+    return list(map(json_kind, values))
+
+
+def json_texts(values: list) -> tuple[list[str], dict[int, Exception]]:
+    """Each value as JSON, and by position what is wrong with those that it can't hold, which become null."""
+    encode = json_encoder().encode
+    if values and set(map(type, values)) <= {float, int, bool, type(None)}:
+        with suppress(*MISFIT_ERRORS):
+            return encode(values)[1:-1].split(","), {}
+    texts, misfits = [], {}
+    for position, value in enumerate(values):
+        try:
+            texts.append(encode(value))
+        except MISFIT_ERRORS as error:
+            texts.append("null")
+            misfits[position] = error
+    return texts, misfits
+
+
 def to_array(values: list, target: pa.DataType) -> tuple[pa.Array, list[int]]:
     """The values as a column of the type, and the positions of those that don't fit, which become null."""
     try:

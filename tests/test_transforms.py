@@ -133,6 +133,13 @@ def test_undeclared_columns_are_typed_from_all_rows(spark):
     assert_rows(result.withColumn("list", F.to_json("list")), expected)
 
 
+def test_an_unwritable_value_rejects_only_its_own_row_of_those_with_the_same_columns(spark):
+    answers = [{"n": 1.5, "v": "a,b"}, {"n": None, "v": {1}}, {"n": 2, "v": "c"}]
+    result = RowScript(script(f"return {answers}[record['id']]")).apply(spark.range(3, numPartitions=1))
+    assert_rows(kept_rows(result), [(1.5, "a,b"), (2.0, "c")])
+    assert rejected_rows(result).count() == 1
+
+
 def test_a_script_runs_once_per_row_even_without_declared_columns(spark):
     result = kept_rows(RowScript("import uuid\n" + script("return {'token': uuid.uuid4()}")).apply(spark.range(5)))
     assert_rows(result, rows_of(result))
