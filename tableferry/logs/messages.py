@@ -142,17 +142,21 @@ def records_under_schema(
 
     ``facts`` are computed from the line's columns. The SCHEMA is given as ``declared``, null if there is
     none: the struct that ``declaration`` computes from its ``schema`` and ``key_properties`` members.
-    ``with_copies`` saves a shuffle for callers to whom a repeated line makes no difference.
+    ``with_copies`` is for callers who need whole records and don't mind repeated lines. There is then
+    only one shuffle, and it comes before the parsing, which is thus shared evenly whatever the input's files.
     """
-    messages = parse_lines(lines, "schema", "key_properties").where(is_type(RECORD, SCHEMA))
+    timeline = job_timeline(lines)
+    dealt, marks = (timeline.deal(lines), timeline.marks) if with_copies else (spread(lines, *LINE_ID), [])
+    messages = classify(dealt, "schema", "key_properties").where(is_type(RECORD, SCHEMA))
     slim = messages.select(
         *LINE_ID,
+        *marks,
         "stream",
         F.when(is_type(SCHEMA), declaration).alias("_declares"),
         *(F.when(is_type(RECORD), fact).alias(name) for name, fact in facts.items()),
     )
     rows = slim if with_copies else once_per_line(slim)
-    scanned = job_timeline(lines).scan(rows, within=["stream"], declared=last_before(F.col("_declares")))
+    scanned = timeline.scan(rows, within=["stream"], declared=last_before(F.col("_declares")))
     return scanned.where(F.isnull("_declares")).drop("_declares")
 
 

@@ -123,16 +123,26 @@ class Timeline:
         self.order = list(order)
         self._cuts = _cut_large_keys(rows, self.keys, self.order)
 
+    @property
+    def marks(self) -> list[str]:
+        """The columns that ``deal`` adds."""
+        return [_SEGMENT] if self._cuts else []
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Make a later scan's shuffle now, so that it also spreads the work in between, which must keep ``marks``."""
+        return (self._with_segment(rows) if self._cuts else rows).repartition(*self.keys, *self.marks)
+
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per scan. The non-null ``within`` columns divide each key further."""
         groups = [*self.keys, *within]
         if self._cuts is None:
             return self._scan_locally(rows, groups, scans)
 
-        local = self._scan_locally(self._with_segment(rows), [*groups, _SEGMENT], scans)
+        marked = rows if _SEGMENT in rows.columns else self._with_segment(rows)
+        local = self._scan_locally(marked, [*groups, _SEGMENT], scans)
         merged = (scan.merge(F.col(name), F.col(_CARRIED)[name]).alias(name) for name, scan in scans.items())
         completed = local.join(self._carries(local, groups, scans), [*groups, _SEGMENT], "left")
-        return completed.select(*map(column, rows.columns), *merged)
+        return completed.select(*map(column, rows.columns), *merged).drop(_SEGMENT)
 
     def _scan_locally(self, rows: DataFrame, groups: list[str], scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*self.order)

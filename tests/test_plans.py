@@ -4,11 +4,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry import ParquetTable, SqlTransform, SyncRequest
 from tableferry.jobs import inputs
 from tableferry.jobs.registry import all_jobs
-from tableferry.logs import rewrite, validation
+from tableferry.logs import messages, rewrite, validation
 from tableferry.plans.batch import prepare_batch
 from tableferry.sources.log_files import read_job_logs
 from tableferry.storage import Scratch
@@ -85,6 +86,13 @@ def test_records_are_validated_without_shuffling_their_text(spark, data_dir):
     assert "line_text" not in above_the_first_shuffle.rpartition("Exchange")[0]
 
 
+def test_whole_records_are_parsed_after_their_only_shuffle(spark, data_dir):
+    lines, fields = inputs.read(spark, data_dir, "tap_lines"), messages.record_texts()
+    found = messages.records_under_schema(lines, F.struct("stream"), with_copies=True, fields=fields)
+    after, before = plan_of(found).split("Exchange")
+    assert "from_json(" in after and "from_json(" not in before
+
+
 def test_log_files_are_scanned_once(spark, tmp_path):
     (tmp_path / "log").write_text("one\ntwo")
     lines = read_job_logs(spark, str(tmp_path))

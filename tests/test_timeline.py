@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.operators import timeline
 from tableferry.operators.timeline import SEGMENT_ROWS_SETTING, Timeline
 from tableferry.session import session_settings
-from tests.support import assert_rows, frame, grouped, plan_of
+from tests.support import assert_rows, frame, grouped, plan_of, rows_of
 
 
 def expected_scans(rows):
@@ -70,3 +70,16 @@ def test_without_a_large_key_there_is_one_shuffle_and_no_join(spark):
     rows = spark.range(100).select(F.expr("id % 7 AS key"), "id")
     plan = plan_of(Timeline(rows, ["key"], ["id"]).scan(rows, before=timeline.previous("id")))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("segment_rows", [25, 10_000])
+def test_dealt_rows_are_scanned_without_another_shuffle(spark, segment_rows):
+    rows = spark.range(400).select(F.expr("if(id % 3 = 0, 0, id % 50) AS key"), "id")
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: str(segment_rows)}):
+        order = Timeline(rows, ["key"], ["id"])
+    plain, dealt = (
+        order.scan(given.withColumn("part", F.col("id") % 2), ["part"], before=timeline.sum_before(F.col("id")))
+        for given in (rows, order.deal(rows))
+    )
+    assert plan_of(dealt).count("Exchange hash") <= plan_of(plain).count("Exchange hash")
+    assert_rows(dealt, rows_of(plain))
