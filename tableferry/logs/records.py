@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import bind
-from tableferry.logs.messages import LINE_ID, RECORD, classify, is_type, once_per_line, parse_lines, record_texts
+from tableferry.logs.messages import (
+    LINE_ID,
+    RECORD,
+    classify,
+    is_type,
+    job_timeline,
+    once_per_line,
+    parse_lines,
+    record_texts,
+)
 from tableferry.operators.columns import ColumnRules
 from tableferry.operators.frames import with_computed
+from tableferry.operators.timeline import sum_before
+
+# Up to this many rows per group, Spark cuts a ranking in each task before the shuffle.
+EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def project_records(lines: DataFrame, rules: ColumnRules) -> DataFrame:
@@ -30,10 +43,12 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
     """Per job: its first ``limit`` records that survive the rules and ``keep``, their lines and their columns.
 
     ``keep`` is a condition on a map of the record's members. Each task passes on only its own first
-    records of a job, so no other text is shuffled, and only the final ones are rendered.
+    records of a job, and only the final ones are rendered. No limit sends a large job to one task.
     """
     survives = is_type(RECORD) & keep(rules.apply_to_members(jsons.members(F.col("record"))))
     flagged = parse_lines(lines, "record").select(*LINE_ID, F.when(survives, F.col("line_text")).alias("line_text"))
+    if max(limit, 1) > int(lines.sparkSession.conf.get(EARLY_CUT_SETTING)):
+        flagged = _cut_in_segments(flagged, lines, limit)
     # Other lines sort last and are not filtered out, so that a job without survivors keeps a row.
     place = F.dense_rank().over(Window.partitionBy("job_id").orderBy(F.isnull("line_text"), "line_no"))
     first = flagged.withColumn("place", place).where(F.col("place") <= max(limit, 1))
@@ -51,3 +66,10 @@ def preview_records(lines: DataFrame, rules: ColumnRules, keep: Callable[[Column
         F.sort_array(F.array_distinct(F.flatten("shown.names"))).alias("column_names"),
         F.col("shown.text").alias("records"),
     )
+
+
+def _cut_in_segments(flagged: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
+    """Each job's first ``limit`` lines that have a text, and one row without."""
+    survivors = once_per_line(flagged.where(F.isnotnull("line_text")))
+    first = job_timeline(lines).scan(survivors, earlier=sum_before(F.lit(1))).where(F.col("earlier") < limit)
+    return first.drop("earlier").unionByName(lines.select("job_id").distinct(), allowMissingColumns=True)

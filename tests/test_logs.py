@@ -4,10 +4,12 @@ import json
 from datetime import datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tableferry import ColumnRules, Journal, LogSource, ParquetTable, Replicator, RowScript, SyncRequest, Warehouse
 from tableferry.logs import rewrite, validation
 from tableferry.logs.changes import StreamMirror
+from tableferry.logs.records import preview_records
 from tableferry.logs.tables import LogTables
 from tableferry.operators.outcomes import kept_rows
 from tableferry.operators.timeline import SEGMENT_ROWS_SETTING
@@ -15,7 +17,7 @@ from tableferry.session import session_settings
 from tableferry.sinks.log_files import export_table, write_job_logs
 from tableferry.sources.log_files import read_job_logs
 from tableferry.storage import Scratch
-from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of
+from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, rows_of
 from tests.test_transforms import EVERY_TYPE, EVERY_VALUE
 
 LINES = "job_id bigint, line_no bigint, line_text string"
@@ -220,3 +222,12 @@ def test_a_mirrored_stream_widens_its_columns_between_loads(spark, tmp_path):
         assert dict(table.read().dtypes)["n"] == stored_type
     assert_rows(table.read().select("_sync_id", "id", "n"), [(7, 1, 2.0)])
     assert_rows(quarantine.read().select("reason", "line_text"), [("breaks_schema", json.dumps(record(id=3, n="x")))])
+
+
+def test_a_long_preview_cuts_a_large_job_in_segments(spark):
+    large = log(spark, SCHEMA, *(record(id=number, **({"n": 1} if number % 2 else {})) for number in range(3000)))
+    lines = large.union(large).union(log(spark, SCHEMA, record(id=1), job_id=2))
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: "500"}):
+        previews = preview_records(lines, RULES, lambda members: F.map_contains_key(members, "n"), limit=1200)
+    assert "_segment" in plan_of(previews)
+    assert_rows(previews.select("job_id", "total", "line_nos"), [(1, 1200, list(range(3, 2403, 2))), (2, 0, [])])
