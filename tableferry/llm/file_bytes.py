@@ -22,7 +22,10 @@ _SEPARATOR = b"\r\n"
 
 
 def read_pieces(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The files with an extension at a path, in pieces that ``file_streams`` must get without a shuffle between."""
+    """The files with an extension at a path, in pieces that ``file_streams`` must get without a shuffle between.
+
+    A piece ends at each CR LF, so a stretch of bytes without one is held whole.
+    """
     # The option's name differs between builds of Hadoop.
     options = {"io.compression.codecs": _CODEC, getattr(spark._jvm, _CODEC).OPT_EXTENSION: extension}
     lines = spark.read.options(**options).text(
