@@ -16,7 +16,7 @@ from tableferry.functions import json_text, jsons
 from tableferry.functions.expressions import upper
 from tableferry.operators.columns import ColumnRules, is_data_name
 from tableferry.operators.frames import lookup, spread, with_computed
-from tableferry.operators.timeline import Timeline, last_before
+from tableferry.operators.timeline import Timeline, last_before, previous
 
 LINE_ID = ["job_id", "line_no"]
 
@@ -136,27 +136,35 @@ def job_timeline(lines: DataFrame) -> Timeline:
 
 
 def records_under_schema(
-    lines: DataFrame, declaration: Column, *, with_copies: bool = False, **facts: Column
+    lines: DataFrame, declaration: Column, *, whole_records: bool = False, **facts: Column
 ) -> DataFrame:
     """One row per RECORD, with its ``facts`` and the last earlier SCHEMA of its job and stream.
 
     ``facts`` are computed from the line's columns. The SCHEMA is given as ``declared``, null if there is
     none: the struct that ``declaration`` computes from its ``schema`` and ``key_properties`` members.
-    ``with_copies`` is for callers who need whole records and don't mind repeated lines. There is then
-    only one shuffle, and it comes before the parsing, which is thus shared evenly whatever the input's files.
+    Small facts are shuffled in place of their lines. If they are ``whole_records`` that saves nothing, so
+    the lines are shuffled once, before the parsing, which is thus shared evenly whatever the input's files.
     """
     timeline = job_timeline(lines)
-    dealt, marks = (timeline.deal(lines), timeline.marks) if with_copies else (spread(lines, *LINE_ID), [])
-    messages = classify(dealt, "schema", "key_properties").where(is_type(RECORD, SCHEMA))
-    slim = messages.select(
-        *LINE_ID,
-        *marks,
-        "stream",
-        F.when(is_type(SCHEMA), declaration).alias("_declares"),
-        *(F.when(is_type(RECORD), fact).alias(name) for name, fact in facts.items()),
-    )
-    rows = slim if with_copies else once_per_line(slim)
-    scanned = timeline.scan(rows, within=["stream"], declared=last_before(F.col("_declares")))
+
+    def described(given: DataFrame, *carried: str) -> DataFrame:
+        messages = classify(given, "schema", "key_properties").where(is_type(RECORD, SCHEMA))
+        return messages.select(
+            *LINE_ID,
+            *carried,
+            "stream",
+            F.when(is_type(SCHEMA), declaration).alias("_declares"),
+            *(F.when(is_type(RECORD), fact).alias(name) for name, fact in facts.items()),
+        )
+
+    declared = last_before(F.col("_declares"))
+    if whole_records:
+        rows = described(timeline.deal(lines), *timeline.marks)
+        scanned = timeline.scan(rows, within=["stream"], declared=declared, _before=previous("line_no"))
+        scanned = scanned.where(~F.col("_before").eqNullSafe(F.struct("line_no"))).drop("_before")
+    else:
+        rows = once_per_line(described(spread(lines, *LINE_ID)))
+        scanned = timeline.scan(rows, within=["stream"], declared=declared)
     return scanned.where(F.isnull("_declares")).drop("_declares")
 
 

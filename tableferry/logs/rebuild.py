@@ -78,7 +78,8 @@ def _jobs(requests: DataFrame, runs: DataFrame) -> DataFrame:
 def _records(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """The requested records as their jobs reshape them: whether each ``adds`` a row, and the key that it discards."""
     declaration = struct_of(key=jsons.string_items(F.col("key_properties")))
-    found = records_under_schema(lines.join(jobs, "job_id", "left_semi"), declaration, texts=record_texts())
+    wanted = lines.join(jobs, "job_id", "left_semi")
+    found = records_under_schema(wanted, declaration, whole_records=True, texts=record_texts())
     requested = found.join(jobs, "job_id").where(options.normalize_stream(F.col("stream")) == F.col("wanted_stream"))
     inherited = F.transform("declared.key", lambda name: F.coalesce(F.try_element_at("renames", name), name))
     shaped = with_computed(

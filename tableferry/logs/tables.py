@@ -105,7 +105,7 @@ def _keyed_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
     found = records_under_schema(
         lines.join(runs.where(succeeded()).select("job_id", "sync_id", "started_at"), "job_id"),
         struct_of(key=jsons.string_items(F.col("key_properties"))),
-        with_copies=True,
+        whole_records=True,
         fields=record_texts(),
         sync_id=F.col("sync_id"),
         started_at=F.col("started_at"),

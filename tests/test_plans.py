@@ -88,7 +88,7 @@ def test_records_are_validated_without_shuffling_their_text(spark, data_dir):
 
 def test_whole_records_are_parsed_after_their_only_shuffle(spark, data_dir):
     lines, fields = inputs.read(spark, data_dir, "tap_lines"), messages.record_texts()
-    found = messages.records_under_schema(lines, F.struct("stream"), with_copies=True, fields=fields)
+    found = messages.records_under_schema(lines, F.struct("stream"), whole_records=True, fields=fields)
     after, before = plan_of(found).split("Exchange")
     assert "from_json(" in after and "from_json(" not in before
 
