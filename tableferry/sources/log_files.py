@@ -32,13 +32,19 @@ from tableferry.operators.columns import is_data_name
 from tableferry.operators.frames import with_computed
 from tableferry.operators.keys import has_null, latest_per_key
 from tableferry.operators.outcomes import DETAIL, KEPT, OUTCOME, REJECTED_INPUT, UNCONVERTIBLE
-from tableferry.sinks.log_files import JOB_FOLDER
+from tableferry.sinks.log_files import JOB_SEPARATOR, PACKED_FOLDER
 from tableferry.sources.base import ReadOptions, Stream, UnknownStreamError
 from tableferry.storage import new_folder, save_table
 
+# Finds the job in the path of a file that lies in a folder of that job alone.
+JOB_FOLDER = r"/job_id=(-?\d+)/[^/]*\z"
+
 # Field metadata that marks a column on whose type the stream's schemas disagree.
 _WIDENED = "widened"
 _LONGEST_FILE_NAME = 255
+# A block is a run of at most so many consecutive lines of one file split.
+_BLOCK_LINES = 2**14
+_BLOCK = ["file", "offset", "block"]
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,19 +67,42 @@ def _natural_order() -> list[Column]:
 def read_job_logs(spark: SparkSession, path: str, job_in_path: str = JOB_FOLDER) -> DataFrame:
     """The lines that aren't blank, as ``job_id``, ``line_no`` and ``line_text``, numbered from 1 per job.
 
-    ``job_in_path`` is a pattern whose first group finds the job's id in a file's path. Lines of files
-    without one are kept, under a null job. Lines are numbered within each file split, and then shifted
-    by the sizes of the job's earlier splits, so that no task handles a whole job.
+    The files of ``write_job_logs`` name the job in each line. For others, ``job_in_path`` is a pattern whose
+    first group finds the job's id in the file's path. Lines without one are kept, under a null job. Lines are
+    numbered within blocks of a file, and then shifted by the sizes of the job's earlier blocks, so that no
+    task handles a whole job.
     """
-    lines, split = read_text_lines(spark, path).where(~is_blank(F.col("line_text"))), ["file", "offset"]
+    lines = _with_job(read_text_lines(spark, path), job_in_path).where(~is_blank(F.col("line_text")))
+    lines = lines.withColumn("block", F.expr(f"scan_order div {_BLOCK_LINES}"))
+    line = struct_of(order="scan_order", text="line_text").alias("line")
     # The sizes and the numbering read this one shuffle, so the files are scanned once.
-    lines = lines.select(*split, struct_of(order="scan_order", text="line_text").alias("line")).repartition(*split)
-    numbered = lines.withColumn("in_split", F.row_number().over(Window.partitionBy(*split).orderBy("line")))
-    sizes = numbered.groupBy(*split).agg(F.max("in_split").alias("size"))
-    sizes = sizes.withColumn("job_id", F.regexp_extract("file", job_in_path, 1).try_cast("bigint"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("job_id").orderBy(*_natural_order(), "offset"))
-    shifted = numbered.join(sizes.withColumn("shift", lines_so_far - F.col("size")), split)
-    return shifted.selectExpr("job_id", "shift + in_split as line_no", "line.text as line_text")
+    lines = lines.select(*_BLOCK, "job_id", line).repartition(*_BLOCK)
+    numbered = lines.withColumn("in_block", F.row_number().over(Window.partitionBy(*_BLOCK, "job_id").orderBy("line")))
+    sizes = numbered.groupBy(*_BLOCK, "job_id").agg(F.max("in_block").alias("size"))
+    shifted = numbered.join(_shifts(sizes), _BLOCK, "left")
+    shift = F.coalesce(F.try_element_at("shifts", F.struct("job_id")), F.lit(0))
+    return shifted.select("job_id", (shift + F.col("in_block")).alias("line_no"), F.col("line.text").alias("line_text"))
+
+
+def _with_job(lines: DataFrame, job_in_path: str) -> DataFrame:
+    """Add ``job_id``, and take it off the text of the lines that start with it."""
+    is_packed = F.substring_index("file", "/", -2).startswith(f"{PACKED_FOLDER}/")
+    label = F.substring_index("line_text", JOB_SEPARATOR, 1)
+    job = F.when(is_packed, label).otherwise(F.regexp_extract("file", job_in_path, 1))
+    text = F.when(is_packed, F.substr("line_text", F.length(label) + 2)).otherwise(F.col("line_text"))
+    return lines.withColumns({"job_id": F.nullif(job, F.lit("")).try_cast("bigint"), "line_text": text})
+
+
+def _shifts(sizes: DataFrame) -> DataFrame:
+    """Per block, a map from each job that other blocks hold too, to the number of its lines in earlier ones.
+
+    The map's keys are structs, as a job can be null.
+    """
+    of_job = Window.partitionBy("job_id")
+    divided = sizes.withColumn("blocks", F.count("*").over(of_job)).where("blocks > 1")
+    lines_so_far = F.sum("size").over(of_job.orderBy(*_natural_order(), "offset", "block"))
+    shifts = F.map_from_entries(F.collect_list(F.struct(F.struct("job_id"), "shift")))
+    return divided.withColumn("shift", lines_so_far - F.col("size")).groupBy(*_BLOCK).agg(shifts.alias("shifts"))
 
 
 class LogSource:

@@ -81,6 +81,24 @@ def test_line_order_does_not_depend_on_how_files_are_split(spark, tmp_path):
         assert_rows(read_job_logs(spark, str(tmp_path / "logs")), lines)
 
 
+def test_small_jobs_share_files_and_keep_their_lines(spark, tmp_path):
+    texts = ["\ufeff7\tfirst", " \t", None, "", "second\r\nthird "]
+    jobs = [None, *range(-1, 40)]
+    lines = frame(spark, LINES, *((job_id, *line) for job_id in jobs for line in enumerate(texts)))
+    write_job_logs(lines.union(lines), str(tmp_path / "logs"))
+    assert len(list(tmp_path.rglob("*.txt"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = list(enumerate([texts[0], "second", "third "], start=1))
+    assert_rows(read_job_logs(spark, str(tmp_path / "logs")), [(job_id, *line) for job_id in jobs for line in expected])
+
+
+def test_the_lines_of_one_long_file_are_numbered_by_several_tasks(spark, tmp_path):
+    (tmp_path / "log").write_text("\n".join(map(str, range(1, 100_001))))
+    with session_settings(spark, AS_IF_LARGE):
+        in_place = read_job_logs(spark, str(tmp_path)).where("line_no = line_text")
+        tasks = [size for _, size in in_place.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 100_000 and len(tasks) > 1
+
+
 def test_plain_log_files_are_read_in_the_natural_order_of_their_names(spark, tmp_path):
     for name, text in {"job-7.log.10": "third\r\n", "job-7.log.9": "first\n \nsecond", "job-8.log": "other\n"}.items():
         (tmp_path / name).write_text(text)
