@@ -111,6 +111,21 @@ def test_each_stream_can_be_read_alone_whatever_its_name(spark, tmp_path):
         assert_rows(routed.records(name).select("line_no", "stream"), [(number, name)])
 
 
+def test_a_batch_adds_one_file_per_stream_however_many_jobs_it_holds(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "job_id bigint, line_no bigint, line_text string")
+    routed, checkpoint = logs.RoutedLogs(spark, tmp_path / "t"), str(tmp_path / "checkpoint")
+    texts = [f'{{"type":"RECORD","stream":"{name}"}}' for name in "ab"]
+    lines = [(bucket * logs.JOBS_PER_BUCKET, *line) for bucket in range(10) for line in enumerate(texts)]
+    inbox.deliver(*lines)
+    drain(routed.writer(inbox.stream), checkpoint)
+    assert len(routed.lines().inputFiles()) == 2
+
+    late = (0, 2, texts[0])
+    inbox.deliver(lines[0], lines[-1], late)
+    drain(routed.writer(inbox.stream), checkpoint)
+    assert_rows(routed.lines().select("job_id", "line_no", "line_text"), [*lines, late])
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_backfill_delivers_every_row_once_over_several_batches_and_a_restart(spark, tmp_path, files):
     table, batches = spark.range(300, numPartitions=files), {}
