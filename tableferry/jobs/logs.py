@@ -18,7 +18,7 @@ from tableferry.logs.messages import LINE_ID, classify, once_per_line
 from tableferry.logs.tables import LogTables, decode_records
 from tableferry.operators import conversion
 from tableferry.operators.columns import ColumnRules
-from tableferry.operators.frames import spread
+from tableferry.operators.frames import lookup, spread
 from tableferry.operators.outcomes import kept_rows
 from tableferry.operators.transforms import RowScript
 from tableferry.plans.preview import DEFAULT_PREVIEW_ROWS
@@ -114,7 +114,7 @@ def sync_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = (column(name) for name in sorted(set(rows.columns) - ORIGIN.keys()))
         record = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("record_json")
         described = rows.select(*(F.col(own).alias(name) for own, name in ORIGIN.items()), "id", record)
-        described = save_table(described.join(positions.read(), "sync_id", "left"), f"{folder}/described")
+        described = save_table(described.join(lookup(positions.read()), "sync_id", "left"), f"{folder}/described")
     names = F.json_object_keys("record_json").alias("field_names")
     return described.select("sync_id", "id", *LINE_ID, "bookmark", names, "record_json")
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tableferry.functions import json_text
 from tableferry.functions.expressions import any_of, column, first_label, first_where
@@ -15,6 +15,7 @@ from tableferry.functions.json_schema import SPARK_TYPES
 from tableferry.functions.runs import succeeded
 from tableferry.logs.messages import (
     CHANGE_POSITION,
+    DEFAULT_STREAM,
     LINE_ID,
     RECORD,
     SCHEMA,
@@ -22,6 +23,7 @@ from tableferry.logs.messages import (
     is_type,
     job_timeline,
     marks_delete,
+    mentioning,
     once_per_line,
     parse_lines,
     record_texts,
@@ -74,17 +76,23 @@ class StreamMirror:
         """
         spark, good = lines.sparkSession, runs.where(succeeded()).select("sync_id", *_RUN_ORDER)
         with exact_column_names(spark), Scratch(spark, "stream-mirror") as scratch:
-            messages = scratch.materialize(self._messages(lines.join(good, "job_id", "left_semi")))
+            timeline, lines = job_timeline(lines), self._candidates(lines)
+            messages = scratch.materialize(self._messages(timeline.join(lines, good.select("job_id").distinct())))
             good = scratch.materialize(self._with_bookmarks(good, messages))
             records = scratch.materialize(self._checked_records(messages, good))
             rejects = records.where(F.isnotnull("reason")).select("sync_id", *LINE_ID, "reason")
             self._quarantine.merge(scratch.materialize(with_line_text(rejects, lines)), LINE_ID)
             valid = records.where(F.isnull("reason"))
-            changes = scratch.materialize(self._net_changes(valid, self._fields(messages, valid)))
+            changes = self._typed(scratch.materialize(self._net_changes(valid)), self._fields(messages, valid))
             self._destination.merge(changes, ["_sync_id", *self._key])
             moved = latest_per_key(good.where(F.isnotnull("announced")), ["sync_id"], _RUN_ORDER)
             self._positions.merge(moved.select("sync_id", F.col("announced").alias("bookmark")), ["sync_id"])
 
+    def _candidates(self, lines: DataFrame) -> DataFrame:
+        """The lines that can matter. Schemas, records and bookmarks name their stream, unless it is the default."""
+        lines = lines.select(*LINE_ID, "line_text")
+        return lines if self._stream == DEFAULT_STREAM else mentioning(lines, self._stream)
+
     def _messages(self, lines: DataFrame) -> DataFrame:
         """Each line that matters, once: a schema's ``types``, a record's ``texts``, or the position ``announced``."""
         is_own = F.col("stream") == self._stream
@@ -110,13 +118,15 @@ class StreamMirror:
 
     def _checked_records(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
         """The records that are no replays, each with its non-null ``fields`` and any ``reason`` to quarantine it."""
-        records = job_timeline(messages).scan(messages, declared=last_before(F.col("types"))).where("texts is not null")
+        timeline = job_timeline(messages)
+        in_runs = timeline.join(messages.drop("announced"), runs.select("sync_id", *_RUN_ORDER, "bookmark"))
+        records = timeline.scan(in_runs, declared=last_before(F.col("types"))).where("texts is not null")
         texts, fields = F.col("texts"), F.col("fields")
         position = json_text.member_text(texts, CHANGE_POSITION)
         is_behind = F.coalesce(position.try_cast("bigint") <= F.col("bookmark"), position.startswith("-"))
         is_replay = (json_text.kind(position) == "integer") & F.isnotnull("bookmark") & is_behind
         fresh = with_computed(
-            records.join(runs, "job_id").where(~is_replay),
+            records.where(~is_replay),
             fields=F.map_filter(texts, lambda name, text: is_data_name(name) & (text != "null")),
         )
 
@@ -145,11 +155,23 @@ class StreamMirror:
             for name, names in kinds.items()
         ]
 
-    def _net_changes(self, records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    def _net_changes(self, records: DataFrame) -> DataFrame:
         last = F.max_by(F.struct(*LINE_ID, "fields", "is_delete"), F.struct(*_RUN_ORDER, "line_no")).alias("last")
-        return records.groupBy("sync_id", "key").agg(last).select("sync_id", "last.*").select(
+        return records.groupBy("sync_id", "key").agg(last).select("sync_id", "key", "last.*")
+
+    def _typed(self, changes: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+        """The changes in the table's columns, of which each row fills only a few.
+
+        One parse puts a row's texts in their places, which spares every column a search among them.
+        The key doesn't depend on that parse, so a merge can match keys without it.
+        """
+        places = StructType([StructField(field.name, StringType()) for field in fields])
+        texts = F.from_json(F.to_json("fields"), places, {"columnNameOfCorruptRecord": "_sdc_corrupt"})
+        keys = {name: F.col("key")[index] for index, name in enumerate(self._key)}
+        values = (keys[field.name] if field.name in keys else _typed_value(field) for field in fields)
+        return changes.withColumn("texts", texts).select(
             *(column(source).alias(name) for name, source in ORIGIN.items()),
-            *map(_typed_value, fields),
+            *(value.alias(field.name, metadata=field.metadata) for field, value in zip(fields, values)),
             F.col("is_delete").alias(DELETED),
         )
 
@@ -164,20 +186,21 @@ def _storage_kind(text: Column) -> Column:
     )
     may_change = (kind != "string") & text.rlike(r"[\d.]{16}|\d[eE][-+]?\d{3}")
     changes = ~json_text.identity(stored).eqNullSafe(json_text.identity(text))
+    # A cast that fails costs an exception, so only integers are tried.
+    is_long = (kind == "integer") & ~text.try_cast("bigint").between(-(2**53), 2**53)
     return (
         F.when(may_change & changes, F.concat(F.lit(WIDE_PREFIX), kind))
-        .when(~text.try_cast("bigint").between(-(2**53), 2**53), LONG_INTEGER)
+        .when(is_long, LONG_INTEGER)
         .otherwise(kind)
     )
 
 
 def _typed_value(field: StructField) -> Column:
-    text = json_text.member_text(F.col("fields"), field.name)
+    text = F.col("texts")[field.name]
     match field.dataType:
         case StringType():
-            value = json_text.unquoted(text)
+            return json_text.unquoted(text)
         case VariantType():
-            value = F.parse_json(text)
+            return F.parse_json(text)
         case data_type:
-            value = text.cast(data_type)
-    return value.alias(field.name, metadata=field.metadata)
+            return text.cast(data_type)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.operators import timeline
 from tableferry.operators.timeline import SEGMENT_ROWS_SETTING, Timeline
 from tableferry.session import session_settings
-from tests.support import assert_rows, frame, grouped, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_rows, frame, grouped, plan_of, rows_of
 
 
 def expected_scans(rows):
@@ -83,3 +83,16 @@ def test_dealt_rows_are_scanned_without_another_shuffle(spark, segment_rows):
     )
     assert plan_of(dealt).count("Exchange hash") <= plan_of(plain).count("Exchange hash")
     assert_rows(dealt, rows_of(plain))
+
+
+@pytest.mark.parametrize("segment_rows", [25, 10_000])
+def test_a_join_by_segments_equals_the_plain_one_and_can_be_scanned(spark, segment_rows):
+    rows = spark.range(400).select(F.expr("if(id % 3 = 0, 0, nullif(id % 50, 4)) AS key"), "id")
+    names = frame(spark, "key bigint, name string", (0, "large"), (0, "twice"), (1, "small"), (None, "no"), (99, "no"))
+    with session_settings(spark, {**AS_IF_LARGE, SEGMENT_ROWS_SETTING: str(segment_rows)}):
+        order = Timeline(rows, ["key"], ["id"])
+        plain, joined = (
+            order.scan(given, ["name"], before=timeline.sum_before(F.col("id")))
+            for given in (rows.join(names, "key"), order.join(rows, names))
+        )
+        assert_rows(joined, rows_of(plain))
